@@ -1,0 +1,49 @@
+"""The few file operations that Spark's readers and writers lack, on whichever file system a path names."""
+
+from __future__ import annotations
+
+import uuid
+
+from pyspark.sql import SparkSession
+
+
+class FileSystem:
+    """Hadoop's view of the file system that holds ``root``, with the session's credentials."""
+
+    def __init__(self, spark: SparkSession, root: str) -> None:
+        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._hadoop = self._path(root).getFileSystem(spark._jsc.hadoopConfiguration())
+
+    def absolute(self, path: str) -> str:
+        """The path with its scheme, independent of any working directory."""
+        return self._hadoop.makeQualified(self._path(path)).toString()
+
+    def exists(self, path: str) -> bool:
+        return self._hadoop.exists(self._path(path))
+
+    def make_folder(self, folder: str) -> None:
+        self._hadoop.mkdirs(self._path(folder))
+
+    def names(self, folder: str) -> list[str]:
+        """The sorted names in a folder; none if it doesn't exist."""
+        if not self.exists(folder):
+            return []
+        return sorted(status.getPath().getName() for status in self._hadoop.listStatus(self._path(folder)))
+
+    def read_text(self, path: str) -> str:
+        stream = self._hadoop.open(self._path(path))
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
+    def create_text(self, path: str, text: str) -> None:
+        """Create a small file that appears whole or not at all. Raises ``FileExistsError`` if the name is taken."""
+        draft = self._path(f"{path}.{uuid.uuid4().hex}.draft")
+        stream = self._hadoop.create(draft, False)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+        if self.exists(path) or not self._hadoop.rename(draft, self._path(path)):
+            raise FileExistsError(path)
