@@ -35,6 +35,7 @@ FULL_BLANKS = dict.fromkeys(Kind, BLANK_CELLS)
 COMPACT_BLANKS = {**dict.fromkeys(Kind, ("",)), Kind.DATE: BLANK_CELLS, Kind.TEXT: ()}
 
 STAGED_RULES = LoadRules(FULL_BLANKS, order=("line_no",))
+FULL_CSV_RULES = LoadRules(FULL_BLANKS, order=("file_id", "line_no"))
 COMPACT_CSV_RULES = LoadRules(COMPACT_BLANKS, order=("file_id", "line_no"), bad_lines_hold_keys=False)
 
 
