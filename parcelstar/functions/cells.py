@@ -51,12 +51,13 @@ def can_misfit(field: Field) -> bool:
     return field.kind is not Kind.TEXT or field.max_length is not None
 
 
-def cell_problem(field: Field, blanks: tuple[str, ...] = BLANK_CELLS) -> Column:
-    """Why the field's text cell can't be stored ('not_number', 'not_date', 'too_long', ...); NULL if it can."""
-    if not can_misfit(field):
-        return F.lit(None).cast("string")
+def cell_problem(field: Field, blanks: tuple[str, ...] = BLANK_CELLS, value: str | None = None) -> Column:
+    """Why the field's text cell can't be stored ('not_number', 'not_date', 'too_long', ...); NULL if it can.
+
+    ``value`` names a column that already holds the result of ``cell_value``, to save converting the cell again.
+    """
     if field.kind is Kind.TEXT:
-        misfit, problem = f"length(`{field.name}`) > {field.max_length}", "too_long"
+        misfit, problem = f"length(`{field.name}`) > {field.max_length or 'NULL'}", "too_long"
     else:
-        misfit, problem = f"{_converted(field)} IS NULL", f"not_{field.kind.name.lower()}"
-    return F.expr(f"if({_filled(field, blanks)} AND {misfit}, '{problem}', NULL)")
+        misfit, problem = f"{value or _converted(field)} IS NULL", f"not_{field.kind.name.lower()}"
+    return F.expr(f"if({misfit} AND {_filled(field, blanks)}, '{problem}', NULL)")

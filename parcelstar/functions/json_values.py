@@ -2,36 +2,36 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from parcelstar.functions.columns import as_column, once
+from parcelstar.functions.columns import once
 
-# Spark's parser stops after the first value and ignores whatever follows it. A text is therefore parsed as the
-# first element of an array that ends in this mark: the mark comes second only if the text is exactly one value.
+# Spark's parser stops after the first value and ignores whatever follows it. A text is therefore parsed inside a box,
+# an array that ends in this mark: the mark comes second only if the text is exactly one value.
 _END_MARK = "end-of-json-text"
+_BOX_END = f',"{_END_MARK}"]'
 
 # The JSON values that each Spark type accepts, as patterns over the result of schema_of_variant.
 _ACCEPTED = {"string": "STRING", "boolean": "BOOLEAN", "int": "BIGINT", "double": "BIGINT|DECIMAL|DOUBLE"}
 
 _BEYOND_BMP = r"[\x{10000}-\x{10FFFF}]"
-_NEEDS_RESPELLING = rf"\d(?:\.0\b|E-?\d)|{_BEYOND_BMP}"
+# A character beyond the basic plane, or the point of a number like 100.0 or 1.5E22.
+_NEEDS_RESPELLING = r"[.\x{10000}-\x{10FFFF}](?:(?<!\.)|0\b|\d+E)"
 _TOKEN = r'"(?:[^"\\]++|\\.)*+"|-?\d[\d.E-]*+|[^"\d-]++'
 _PLAIN_NUMBER_FORMAT = "0." + "#" * 340
 
 
-def _boxed(text: Column | str) -> Column:
-    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]')))
+def _from_box(text: Column | str, take: Callable[[Column], Column]) -> Column:
+    boxed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(_BOX_END)))
+    return once(boxed, lambda box: F.when(F.try_variant_get(box, "$[1]", "string") == _END_MARK, take(box)))
 
 
 def parse_json(text: Column | str, data_type: str) -> Column:
     """Read ``text`` as ``data_type``; NULL unless it is exactly one valid JSON value of that shape."""
-    return once(
-        _boxed(text),
-        lambda box: F.when(
-            F.try_variant_get(box, "$[1]", "string") == _END_MARK, F.try_variant_get(box, "$[0]", data_type)
-        ),
-    )
+    return _from_box(text, lambda box: F.try_variant_get(box, "$[0]", data_type))
 
 
 def canonical_json(text: Column | str) -> Column:
@@ -40,13 +40,12 @@ def canonical_json(text: Column | str) -> Column:
     Keys are sorted by code point at every level, numbers are plain (``2.0`` and ``2e0`` become ``2``), and there
     is no needless white space or escape.
     """
-    rewritten = F.to_json(parse_json(text, "variant"))
-    return once(
-        rewritten,
-        lambda json: F.when(json.rlike(_NEEDS_RESPELLING), _plain_numbers(_keys_by_code_point(json))).when(
-            json != "null", json
-        ),
-    )
+
+    def finish(json: Column) -> Column:
+        respelled = _plain_numbers(_keys_by_code_point(json))
+        return F.when(json.rlike(_NEEDS_RESPELLING), respelled).when(json != "null", json)
+
+    return once(_from_box(text, lambda box: F.substr(F.replace(F.to_json(box), F.lit(_BOX_END)), F.lit(2))), finish)
 
 
 def _keys_by_code_point(json: Column) -> Column:
@@ -79,7 +78,7 @@ def is_object(value: Column | str) -> Column:
 
 def json_type(value: Column | str) -> Column:
     """The JSON type of a variant: null, boolean, number, string, array or object."""
-    spark_type = F.lower(F.regexp_extract(F.schema_of_variant(as_column(value)), "^[A-Z]+", 0))
+    spark_type = F.lower(F.regexp_extract(F.schema_of_variant(value), "^[A-Z]+", 0))
     return once(
         spark_type,
         lambda name: F.when(name.isin("boolean", "string", "array", "object"), name)

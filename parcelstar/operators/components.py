@@ -34,7 +34,7 @@ def with_component(
 def _label_nodes(edges: DataFrame, max_edges_in_one_task: int) -> DataFrame:
     steps: list[DataFrame] = []
     while True:
-        leaders = checkpointed(_choose_leaders(edges, seed=len(steps)))
+        leaders = checkpointed(_choose_leaders(edges, step=len(steps)))
         steps.append(leaders)
         # Unlike a checkpoint, a written table also resets Spark's size estimate, which every join inflates.
         edges = scratch_table(_contract(edges, leaders))
@@ -48,10 +48,14 @@ def _label_nodes(edges: DataFrame, max_edges_in_one_task: int) -> DataFrame:
     return labels
 
 
-def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
-    choice = F.when(F.xxhash64("a", F.lit(seed)) < F.xxhash64("b", F.lit(seed)), F.col("a")).otherwise(F.col("b"))
-    offers = edges.select(F.explode(F.array("a", "b")).alias("node"), choice.alias("offer"))
-    return offers.groupBy("node").agg(F.min_by("offer", F.xxhash64("offer", F.lit(seed))).alias("leader"))
+def _choose_leaders(edges: DataFrame, step: int) -> DataFrame:
+    """The first step goes by the nodes' own order, which at once collapses stars that callers built around a minimum."""
+
+    def priority(node: str) -> str:
+        return f"xxhash64({node}, {step})" if step else node
+
+    offers = edges.selectExpr("explode(array(a, b)) AS node", f"if({priority('a')} < {priority('b')}, a, b) AS offer")
+    return offers.groupBy("node").agg(F.expr(f"min_by(offer, {priority('offer')}) AS leader"))
 
 
 def _contract(edges: DataFrame, leaders: DataFrame) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from parcelstar.functions.cells import can_misfit, cell_problem
 from parcelstar.functions.columns import named
 from parcelstar.model import Table
+from parcelstar.operators.joins import broadcast_if_few
 from parcelstar.operators.stacking import stack
 
 MEMBER = ["key_column", "key"]
@@ -30,8 +31,13 @@ def keys_present(dimensions: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def dangling_keys(facts: DataFrame, dimensions: Mapping[str, DataFrame], keep: Sequence[str]) -> DataFrame:
-    """One row per fact and foreign key that points to no member. NULL keys pass."""
-    return keys_used(facts, list(dimensions), keep).join(keys_present(dimensions), MEMBER, "anti")
+    """One row per fact and foreign key that points to no member. NULL keys pass.
+
+    Only distinct keys are looked up, so a member that most facts share costs no more than any other.
+    """
+    used = keys_used(facts, list(dimensions), keep)
+    missing = used.select(*MEMBER).distinct().join(keys_present(dimensions), MEMBER, "anti")
+    return used.join(broadcast_if_few(missing), MEMBER)
 
 
 def unsound_keys(lines: DataFrame, key: str, within: Sequence[str] = ()) -> DataFrame:

@@ -20,7 +20,8 @@ def one_edit_pairs(texts: DataFrame, text: str, within: Sequence[str]) -> DataFr
     texts = checkpointed(texts.withColumn("_id", F.monotonically_increasing_id()))
     cuts = texts.withColumn("_cut", F.explode(F.sequence(F.lit(1), F.length(text) + 1)))
     forms = cuts.select("_id", F.xxhash64(*within, F.overlay(text, F.lit(""), "_cut", 1)).alias("_form"))
-    meetings = forms.toDF("_id_a", "_form").join(forms.toDF("_id_b", "_form"), "_form")
+    # Spark's size estimate ignores the explode and would broadcast far more than it thinks.
+    meetings = forms.toDF("_id_a", "_form").join(forms.toDF("_id_b", "_form").hint("merge"), "_form")
     pairs = meetings.where("_id_a != _id_b").select("_id_a", "_id_b").distinct()
     for side in "ab":
         pairs = pairs.join(texts.toDF(*(f"{name}_{side}" for name in texts.columns)), f"_id_{side}")

@@ -17,13 +17,13 @@ from pyspark.sql import functions as F
 
 from parcelstar.functions.columns import named
 from parcelstar.functions.geo import earth_centred, great_circle_m
-from parcelstar.operators.joins import lookup
 from parcelstar.operators.ranking import top_rows
 from parcelstar.scratch import checkpointed
 
 SHOWN_PER_CELL = 32
 
 _AXES = ("x", "y", "z")
+_POINT = ("point_id", *_AXES)
 _SHRINK = 4
 
 
@@ -35,70 +35,72 @@ def nearest_neighbours(
     radius_m: int,
     shown_per_cell: int = SHOWN_PER_CELL,
 ) -> DataFrame:
-    """Add ``neighbours`` to the points that have any: the ``count`` nearest ``(distance_m, item)``, nearest first.
+    """Each point's ``count`` nearest candidates but itself, as ``point_id``, ``rank``, ``neighbour_id``, ``distance_m``.
 
-    Both sides have ``latitude``, ``longitude`` and the columns ``by``, which must be equal. A candidate's ``item`` is a
-    unique, orderable value that breaks ties; distances are whole metres.
+    Both sides have a unique ``point_id``, ``latitude``, ``longitude`` and the columns ``by``, which must be equal.
+    Distances are whole metres. Ties go to the candidate with the smaller ``preference``, then the smaller id.
     """
-    spot = [*by, "latitude", "longitude"]
     side = 2.0 ** math.ceil(math.log2(2 * (radius_m + 1)))
+    ordered = candidates.withColumn("_order", F.struct("preference", "point_id"))
     # Of the candidates on one spot, only the first few can be anyone's neighbours.
-    eligible = top_rows(candidates, spot, ["item"], count, "_rank")
-    pool = checkpointed(eligible.select(*by, "item", *named(**earth_centred())))
-    to_open = _cells_in_reach(points.select(*spot).distinct(), by, radius_m, side)
+    eligible = top_rows(ordered, ["latitude", "longitude", *by], ["_order"], count + 1, "_rank")
+    pool = checkpointed(eligible.select(*by, "_order", *named(**earth_centred())))
+    to_open = _cells_in_reach(points, by, radius_m, side)
     held, settled = None, []
     while True:
         contents, pool = _open_cells(pool, by, side, shown_per_cell)
-        seen = _within_reach(to_open, contents, spot)
-        kept = checkpointed(_keep_best(seen if held is None else seen.unionByName(held), spot, count, radius_m))
+        seen = _within_reach(to_open, contents)
+        kept = checkpointed(_keep_best(seen if held is None else seen.unionByName(held), count, radius_m))
         settled.append(kept.where("NOT _searching"))
-        to_open = kept.where("_smaller_cell IS NOT NULL").selectExpr(*spot, "_reach", "_smaller_cell AS _cell")
+        to_open = kept.where("_smaller_cell IS NOT NULL").selectExpr(*_POINT, "_reach", "_smaller_cell AS _cell")
         if to_open.isEmpty():
             break
         held = kept.where("_searching AND _smaller_cell IS NULL").select(*seen.columns)
         side /= _SHRINK
-    found = reduce(DataFrame.unionByName, settled).groupBy(*spot)
-    lists = found.agg(F.sort_array(F.collect_list(F.struct("distance_m", "item"))).alias("neighbours"))
-    return lookup(points, lists, spot, "inner")
+    return reduce(DataFrame.unionByName, settled).selectExpr(
+        "point_id", "int(_beaten_by + 1) AS rank", "_order.point_id AS neighbour_id", "distance_m"
+    )
 
 
 def _cell(by: Sequence[str], side: float) -> Column:
     return F.xxhash64(*by, *(F.expr(f"floor({axis} / {side!r}D)") for axis in _AXES))
 
 
-def _cells_in_reach(spots: DataFrame, by: Sequence[str], radius_m: int, side: float) -> DataFrame:
-    """The at most eight of the coarsest cells that a ball around each spot touches."""
-    cells, margin = spots.withColumns(earth_centred()), radius_m + 1
+def _cells_in_reach(points: DataFrame, by: Sequence[str], radius_m: int, side: float) -> DataFrame:
+    """The at most eight of the coarsest cells that a ball around each point touches."""
+    cells, margin = points.withColumns(earth_centred()), radius_m + 1
     for axis in _AXES:
         indexes = f"sequence(floor(({axis} - {margin}) / {side!r}D), floor(({axis} + {margin}) / {side!r}D))"
-        cells = cells.withColumn(axis, F.explode(F.expr(indexes)))
-    return cells.select(*spots.columns, *named(_reach=F.lit(radius_m), _cell=F.xxhash64(*by, *_AXES)))
+        cells = cells.withColumn(f"_cell_{axis}", F.explode(F.expr(indexes)))
+    cell = F.xxhash64(*by, *(f"_cell_{axis}" for axis in _AXES))
+    return cells.select(*_POINT, *named(_reach=F.lit(radius_m), _cell=cell))
 
 
 def _open_cells(pool: DataFrame, by: Sequence[str], side: float, shown_per_cell: int) -> tuple[DataFrame, DataFrame]:
     """What each cell shows, as boxes in space, and the candidates that stay hidden behind stand-ins."""
     placed = pool.withColumn("_cell", _cell(by, side))
-    shown = checkpointed(top_rows(placed, ["_cell"], ["item"], shown_per_cell, "_rank"))
-    last_shown = shown.where(F.col("_rank") == shown_per_cell).selectExpr("_cell", "item AS _last")
-    hidden = checkpointed(placed.join(last_shown, "_cell").where("item > _last").drop("_last"))
+    shown = checkpointed(top_rows(placed, ["_cell"], ["_order"], shown_per_cell, "_rank"))
+    last_shown = shown.where(F.col("_rank") == shown_per_cell).selectExpr("_cell", "_order AS _last")
+    hidden = checkpointed(placed.join(last_shown, "_cell").where("_order > _last").drop("_last"))
     corners = [(end, axis) for end in ("min", "max") for axis in _AXES]
-    real = shown.selectExpr("_cell", "item", *(f"{axis} AS {end}_{axis}" for end, axis in corners))
+    real = shown.selectExpr("_cell", "_order", *(f"{axis} AS {end}_{axis}" for end, axis in corners))
     stand_ins = hidden.groupBy("_cell", _cell(by, side / _SHRINK).alias("_smaller_cell")).agg(
-        *named(item="min(item)", **{f"{end}_{axis}": f"{end}({axis})" for end, axis in corners})
+        *named(_order="min(_order)", **{f"{end}_{axis}": f"{end}({axis})" for end, axis in corners})
     )
     return real.unionByName(stand_ins, allowMissingColumns=True), hidden
 
 
-def _within_reach(to_open: DataFrame, contents: DataFrame, spot: Sequence[str]) -> DataFrame:
+def _within_reach(to_open: DataFrame, contents: DataFrame) -> DataFrame:
     gaps = [f"greatest(min_{axis} - {axis}, {axis} - max_{axis}, 0D)" for axis in _AXES]
     chord = F.sqrt(F.expr(" + ".join(f"{gap} * {gap}" for gap in gaps)))
-    met = to_open.withColumns(earth_centred()).join(contents, "_cell").withColumn("distance_m", great_circle_m(chord))
-    return met.where("distance_m <= _reach").select(*spot, "distance_m", "item", "_smaller_cell")
+    met = to_open.join(contents, "_cell").withColumn("distance_m", great_circle_m(chord))
+    others = met.where("_smaller_cell IS NOT NULL OR _order.point_id != point_id")
+    return others.where("distance_m <= _reach").select(*_POINT, "distance_m", "_order", "_smaller_cell")
 
 
-def _keep_best(seen: DataFrame, spot: Sequence[str], count: int, radius_m: int) -> DataFrame:
-    """Per spot, what ranks up to its k-th real candidate, that one's distance, and whether stand-ins are left."""
-    ranking = Window.partitionBy(*spot).orderBy("distance_m", "item")
+def _keep_best(seen: DataFrame, count: int, radius_m: int) -> DataFrame:
+    """Per point, what ranks up to its k-th real candidate, that one's distance, and whether stand-ins are left."""
+    ranking = Window.partitionBy("point_id").orderBy("distance_m", "_order")
     everything = ranking.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     real = F.count_if(F.col("_smaller_cell").isNull())
     ranked = seen.withColumn("_beaten_by", real.over(ranking.rowsBetween(Window.unboundedPreceding, -1)))

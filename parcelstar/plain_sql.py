@@ -18,6 +18,11 @@ def _statements() -> dict[str, str]:
     return {path.stem: path.read_text(encoding="utf-8") for path in Path(__file__).parent.rglob("*.sql")}
 
 
+def has_plain_sql(name: str) -> bool:
+    """Whether a query has a statement. Estimates and fitted models have none."""
+    return name in _statements()
+
+
 def plain_sql(name: str) -> str:
     """The statement in ``<name>.sql``, ready to run."""
     return with_used_statements(_statements()[name])

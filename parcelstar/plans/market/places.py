@@ -71,16 +71,10 @@ def _cell_number(rows_away: int, columns_away: int) -> Column:
 def comparable_sales(records: DataFrame, count: int = 5, radius_m: int = 1000) -> DataFrame:
     """For every property, the nearest market sales of its type. Of equally near ones, the more recent comes first."""
     typed = _located(records, "property_type", "last_sale_price", sale_time()).where("property_type IS NOT NULL")
-    subjects = checkpointed(typed)
+    subjects = checkpointed(typed.withColumnRenamed("record_no", "point_id"))
     sales = subjects.where(f"sale_time IS NOT NULL AND last_sale_price >= {MIN_MARKET_PRICE}")
-    item = F.expr("struct(-unix_micros(sale_time) AS recency, record_no, property_id, last_sale_price)")
-    # A property may find its own sale, so one more is fetched.
-    found = nearest_neighbours(subjects, sales.withColumn("item", item), ["property_type"], count + 1, radius_m)
-    others = F.filter("neighbours", lambda neighbour: neighbour["item"]["record_no"] != F.col("record_no"))
-    return found.select("property_id", F.posexplode(F.slice(others, 1, count)).alias("index", "comp")).selectExpr(
-        "property_id",
-        "index + 1 AS comp_rank",
-        "comp.item.property_id AS comp_property_id",
-        "comp.distance_m",
-        "comp.item.last_sale_price AS comp_price",
-    )
+    candidates = sales.withColumn("preference", -F.unix_micros("sale_time"))
+    found = nearest_neighbours(subjects, candidates, ["property_type"], count, radius_m)
+    comps = sales.selectExpr("point_id AS neighbour_id", "property_id AS comp_property_id", "last_sale_price AS comp_price")
+    described = found.join(subjects.select("point_id", "property_id"), "point_id").join(comps, "neighbour_id")
+    return described.selectExpr("property_id", "rank AS comp_rank", "comp_property_id", "distance_m", "comp_price")

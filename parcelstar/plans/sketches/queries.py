@@ -7,12 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from parcelstar.plans.sketches import estimates, sampling
 from parcelstar.plans.transform.cleaning import clean
 from parcelstar.sources.store import TableStore
-from parcelstar.sources.tables import read_records
+from parcelstar.sources.tables import read_records, spread
 
 
 def approx_dimension_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many members each dimension will have, before the star is built."""
-    return estimates.dimension_sizes(clean(read_records(spark, data_dir)))
+    return estimates.dimension_sizes(clean(spread(read_records(spark, data_dir))))
 
 
 def approx_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -80,7 +80,7 @@ def explain_sale_dates(records: DataFrame) -> DataFrame:
     return parsed.select("record_no", status.alias("date_status"), "sale_time").withColumns(calendar_parts("sale_time"))
 
 
-def profile_cleaning(records: DataFrame, cleaned: DataFrame) -> DataFrame:
+def profile_cleaning(records: DataFrame) -> DataFrame:
     """Rows and non-NULL values of every field, at the stages 'raw' and 'clean'."""
-    stages = {"raw": profile(records.select(*RAW_COLUMNS)), "clean": profile(cleaned.select(*CLEAN_COLUMNS))}
+    stages = {"raw": profile(records.select(*RAW_COLUMNS)), "clean": profile(clean(records).select(*CLEAN_COLUMNS))}
     return stack(stages, "stage")

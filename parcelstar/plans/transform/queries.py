@@ -18,21 +18,28 @@ from parcelstar.model import (
     OWNERS,
     TAX_COLUMNS,
     Dimension,
+    Star,
 )
 from parcelstar.operators.stacking import stack
 from parcelstar.plans.transform import cleaning, stars
 from parcelstar.sources.csv_files import read_cells
 from parcelstar.sources.store import TableStore
-from parcelstar.sources.tables import read_records
+from parcelstar.sources.tables import read_records, spread
 
 
-def _cleaned(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cleaning.clean(read_records(spark, data_dir))
+def _dimension(records: DataFrame, dimension: Dimension) -> DataFrame:
+    return stars.members_of(cleaning.clean(records), dimension)
+
+
+def _star(spark: SparkSession, data_dir: str, star: Star, keep_undated: bool = False) -> dict[str, DataFrame]:
+    cleaned = cleaning.clean(spread(read_records(spark, data_dir)), keep_undated)
+    return stars.build_star(stars.prepare(cleaned, star), star)
 
 
 def flatten_nested_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every record's tax amounts, first owner and features as plain columns."""
-    return cleaning.flatten(read_records(spark, data_dir)).select("record_no", *TAX_COLUMNS, "owner_name", "features")
+    flat = cleaning.flatten(spread(read_records(spark, data_dir)))
+    return flat.select("record_no", *TAX_COLUMNS, "owner_name", "features")
 
 
 def sale_date_parts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,54 +49,52 @@ def sale_date_parts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clean_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cleaned, flat, dated records from which the full star is built."""
-    return _cleaned(spark, data_dir).select("record_no", *cleaning.CLEAN_COLUMNS)
+    return cleaning.clean(spread(read_records(spark, data_dir))).select("record_no", *cleaning.CLEAN_COLUMNS)
 
 
 def profile_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows and non-missing values of every column, before and after cleaning."""
-    records = read_records(spark, data_dir)
-    return cleaning.profile_cleaning(records, cleaning.clean(records))
+    return cleaning.profile_cleaning(read_records(spark, data_dir))
 
 
 def dim_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dimension of features text, property type and zoning."""
-    return stars.members_of(_cleaned(spark, data_dir), FEATURES)
+    return _dimension(spread(read_records(spark, data_dir)), FEATURES)
 
 
 def dim_legal(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dimension of deed texts and subdivisions."""
-    return stars.members_of(_cleaned(spark, data_dir), LEGAL)
+    return _dimension(read_records(spark, data_dir), LEGAL)
 
 
 def dim_location(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dimension of street addresses."""
-    return stars.members_of(_cleaned(spark, data_dir), LOCATIONS)
+    return _dimension(read_records(spark, data_dir), LOCATIONS)
 
 
 def dim_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dimension of the sale times that occur, with their calendar parts."""
-    return stars.members_of(_cleaned(spark, data_dir), DATES)
+    return _dimension(read_records(spark, data_dir), DATES)
 
 
 def dim_owner(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dimension of first owners and the occupancy flag."""
-    return stars.members_of(_cleaned(spark, data_dir), OWNERS)
+    return _dimension(read_records(spark, data_dir), OWNERS)
 
 
 def full_star_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The facts of the five-dimension star as built, before any load check."""
-    return stars.build_star(_cleaned(spark, data_dir), FULL_STAR)[FULL_STAR.facts.name]
+    return _star(spark, data_dir, FULL_STAR)[FULL_STAR.facts.name]
 
 
 def compact_star_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The facts of the three-dimension star as built, undated records included, before any load check."""
-    cleaned = cleaning.clean(read_records(spark, data_dir), keep_undated=True)
-    return stars.build_star(cleaned, COMPACT_STAR)[COMPACT_STAR.facts.name]
+    return _star(spark, data_dir, COMPACT_STAR, keep_undated=True)[COMPACT_STAR.facts.name]
 
 
 def _export(spark: SparkSession, data_dir: str) -> TableStore:
     export = TableStore.in_scratch(spark, "export")
-    stars.export_csv(stars.build_star(_cleaned(spark, data_dir)), FULL_STAR, export)
+    stars.export_csv(_star(spark, data_dir, FULL_STAR), FULL_STAR, export)
     return export
 
 
@@ -116,5 +121,5 @@ def exported_facts(spark: SparkSession, data_dir: str) -> DataFrame:
 def backfill_daily_stars(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store one star per snapshot and read the facts of all days back."""
     store = TableStore.in_scratch(spark, "daily-stars")
-    stars.backfill(read_records(spark, data_dir), store)
+    stars.backfill(spread(read_records(spark, data_dir)), store)
     return store.read(FACTS.name).select("record_no", "snapshot_date", *FULL_STAR.foreign_keys, "last_sale_price")

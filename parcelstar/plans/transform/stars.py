@@ -14,11 +14,21 @@ from parcelstar.model import DATES, FULL_STAR, Dimension, Star
 from parcelstar.operators.dimensions import attach_key, build_dimension
 from parcelstar.operators.ordered_groups import OrderedGroups, row_number
 from parcelstar.plans.transform.cleaning import clean
+from parcelstar.scratch import scratch_table
 from parcelstar.sources.csv_files import as_csv_values
 from parcelstar.sources.formats import CSV
 from parcelstar.sources.store import TableStore
 
 
+def prepare(cleaned: DataFrame, star: Star = FULL_STAR, keep: Sequence[str] = ("record_no",)) -> DataFrame:
+    """Compute, once, the cleaned columns that a star is built from, and the columns ``keep``.
+
+    Building reads them once per dimension and again for the facts. As Parquet, each pass costs only its own columns.
+    """
+    used = {*keep, *star.facts.columns, *(name for dimension in star.dimensions for name in dimension.identity)}
+    return scratch_table(cleaned.select(*(name for name in cleaned.columns if name in used)))
+
+
 def members_of(
     cleaned: DataFrame, dimension: Dimension, position: str = "record_no", within: Sequence[str] = ()
 ) -> DataFrame:
@@ -41,7 +51,7 @@ def build_star(
 
     ``position`` is a unique integer column. It orders the members and serves as ``fact_id``, which therefore cannot
     collide and is the same on a rerun. Facts also keep the columns ``lineage``. With ``within``, each group of records
-    gets a star of its own. Every dimension reads just its own columns of ``cleaned``, so that should be columnar.
+    gets a star of its own. Records that are costly to clean should go through ``prepare`` first.
     """
     members = map_together(
         cleaned.sparkSession, lambda dimension: members_of(cleaned, dimension, position, within), star.dimensions
@@ -84,7 +94,7 @@ def backfill(records: DataFrame, store: TableStore, days: Collection[dt.date] |
         days = [row.snapshot_date for row in records.select("snapshot_date").distinct().collect()]
     else:
         records = records.where(F.col("snapshot_date").isin(list(days)))
-    tables = build_star(clean(records), within=["snapshot_date"])
+    tables = build_star(prepare(clean(records), keep=["record_no", "snapshot_date"]), within=["snapshot_date"])
     written = map_together(store.spark, lambda name: store.write_parts(name, tables[name], "snapshot_date"), tables)
     store.commit(dict(zip(tables, written)), parts={day.isoformat() for day in days})
 

@@ -29,6 +29,7 @@ from parcelstar.sources.tables import (
     read_responses,
     read_staged,
     read_staged_star,
+    spread,
 )
 
 _DESCRIPTIVE_ATTRIBUTES = [*OWNERS.attributes, *FEATURES.attributes, *LOCATIONS.attributes, *LEGAL.attributes]
@@ -48,7 +49,7 @@ def loaded_staged_export(spark: SparkSession, data_dir: str) -> Warehouse:
 
 def _records_through_json(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = scratch_folder(spark, "records")
-    write_record_lines(read_records(spark, data_dir), folder)
+    write_record_lines(spread(read_records(spark, data_dir)), folder)
     return read_record_lines(spark, folder)
 
 
@@ -151,7 +152,7 @@ def check_cell_types(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def csv_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Header and row shapes of each CSV file of the compact export."""
-    return checks.audit_csv_files(read_compact_files(spark, data_dir))
+    return checks.audit_csv_files(spread(read_compact_files(spark, data_dir)))
 
 
 def cascade_delete(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -63,14 +63,7 @@ def screen(lines: DataFrame, table: Table, rules: LoadRules, members: Mapping[st
     ``cells`` as JSON. Repeated and dangling keys are found on the key columns alone; as long as they are few, the
     lines themselves are never shuffled.
     """
-    typed = lines.withColumns(
-        {
-            **typed_columns(lines, table, rules.blanks),
-            "_cells": F.struct(*(name for name in lines.columns if name not in (*rules.order, "ragged"))),
-            "_ragged": F.col("ragged") if "ragged" in lines.columns else F.lit(False),
-            "_bad_cell": _has_bad_cell(lines, table, rules),
-        }
-    )
+    typed = _convert(lines, table, rules)
     line_id = list(rules.order or [table.key])
     repeated, orphans = run_together(
         lines.sparkSession, lambda: _repeated_keys(typed, table, rules), lambda: _orphans(typed, members, line_id)
@@ -85,18 +78,26 @@ def screen(lines: DataFrame, table: Table, rules: LoadRules, members: Mapping[st
         .when(F.col("_bad_cell"), "bad_cell")
         .when(F.col("_orphan"), "orphan")
     )
-    judged = marked.withColumns({"reason": reason, "cells": F.when(reason.isNotNull(), F.to_json("_cells"))})
+    judged = marked.withColumn("reason", reason).withColumn("cells", F.expr("if(isnull(reason), NULL, to_json(_cells))"))
     return judged.drop("ragged", "_cells", "_ragged", "_bad_cell", "_first", "_orphan")
 
 
-def _has_bad_cell(lines: DataFrame, table: Table, rules: LoadRules) -> Column:
+def _convert(lines: DataFrame, table: Table, rules: LoadRules) -> DataFrame:
+    """Put typed values in place of the cells, and note what is wrong with each line on its own."""
     types = dict(lines.dtypes)
+    values = {f"_typed_{name}": value for name, value in typed_columns(lines, table, rules.blanks).items()}
     problems = [
-        cell_problem(field, rules.blanks[field.kind])
+        cell_problem(field, rules.blanks[field.kind], value=f"_typed_{field.name}")
         for field in table.fields
         if can_misfit(field) and types.get(field.name) == "string"
     ]
-    return F.coalesce(*problems).isNotNull() if problems else F.lit(False)
+    findings = {
+        "_cells": F.struct(*(name for name in types if name not in (*rules.order, "ragged"))),
+        "_ragged": F.col("ragged") if "ragged" in types else F.lit(False),
+        "_bad_cell": F.coalesce(*problems).isNotNull() if problems else F.lit(False),
+    }
+    converted = lines.withColumns(values).withColumns(findings).drop(*table.columns)
+    return converted.withColumnsRenamed(dict(zip(values, table.columns)))
 
 
 def _position(rules: LoadRules) -> Column:

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from typing import NamedTuple
 
+from parcelstar.model import Kind, Table
+
 
 class RecordField(NamedTuple):
     """A field of a property record: its column, its name in the service's JSON and its Spark type."""
@@ -55,3 +57,11 @@ DELETE_REQUEST_SCHEMA = (
     "request_id bigint, requested_at timestamp, "
     "date_id bigint, owner_id bigint, features_id bigint, location_id bigint, legal_id bigint"
 )
+
+CSV_FILE_SCHEMA = "file_id bigint, target_table string, content string"
+
+
+def staged_schema(table: Table) -> str:
+    """The layout of a table's staged lines: ``line_no``, bigint keys and text cells."""
+    cells = (f"{field.name} {'bigint' if field.kind is Kind.KEY else 'string'}" for field in table.fields)
+    return ", ".join(["line_no bigint", *cells])

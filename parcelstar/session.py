@@ -11,12 +11,16 @@ REQUIRED_SETTINGS = {
     "spark.sql.variant.allowDuplicateKeys": "true",
     # Split the hot key of a join even where the next step then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # The JVM doesn't compile longer methods, and the code generated for a wide record easily is one.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
 }
 
 STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Beyond 2,000 partitions Spark keeps only average block sizes, which would hide hot keys from adaptive execution.
+    "spark.shuffle.accurateBlockSkewedFactor": "5",
     # Recording the Python call site of every column costs more than planning a wide projection.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from parcelstar.model import DATES, FACTS, FEATURES, FULL_STAR, LEGAL, LOCATIONS, OWNERS, Kind, Table
-from parcelstar.schemas import DELETE_REQUEST_SCHEMA, RECORD_SCHEMA, RESPONSE_SCHEMA
+from parcelstar.model import DATES, FACTS, FEATURES, FULL_STAR, LEGAL, LOCATIONS, OWNERS, Table
+from parcelstar.schemas import CSV_FILE_SCHEMA, DELETE_REQUEST_SCHEMA, RECORD_SCHEMA, RESPONSE_SCHEMA, staged_schema
 from parcelstar.session import configure
 
 # The staged export's table for each table of the full star.
@@ -23,6 +23,15 @@ def _read(spark: SparkSession, data_dir: str, name: str, schema: str) -> DataFra
     return configure(spark).read.schema(schema).parquet(f"{data_dir}/{name}.parquet")
 
 
+def spread(scan: DataFrame) -> DataFrame:
+    """Give every core a share of a table that is stored in too few pieces, ahead of costly work on each row.
+
+    A large table has pieces enough and is not shuffled.
+    """
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan if 2 * scan.rdd.getNumPartitions() > cores else scan.repartition(cores, scan.columns[0])
+
+
 def read_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fetched property records of all snapshots, nested and uncleaned."""
     return _read(spark, data_dir, "property_records", RECORD_SCHEMA)
@@ -40,13 +49,12 @@ def read_delete_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_compact_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """An export of the compact star, one row per CSV file."""
-    return _read(spark, data_dir, "compact_csv_files", "file_id bigint, target_table string, content string")
+    return _read(spark, data_dir, "compact_csv_files", CSV_FILE_SCHEMA)
 
 
 def read_staged(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
-    """The staged lines for one table of the full star: ``line_no``, bigint keys and text cells."""
-    cells = ", ".join(f"{field.name} {'bigint' if field.kind is Kind.KEY else 'string'}" for field in table.fields)
-    return _read(spark, data_dir, STAGED_NAMES[table.name], f"line_no bigint, {cells}")
+    """The staged lines for one table of the full star."""
+    return _read(spark, data_dir, STAGED_NAMES[table.name], staged_schema(table))
 
 
 def read_staged_star(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
