@@ -81,7 +81,8 @@ def publish(options: Namespace) -> None:
 
 def refresh(options: Namespace) -> None:
     """Rebuild the full star whenever a newer snapshot lands."""
-    refresh_star(Landing(options.landing, poll_seconds=options.poll_seconds), TableStore(build_session(), options.target))
+    landing = Landing(options.landing, poll_seconds=options.poll_seconds)
+    refresh_star(landing, TableStore(build_session(), options.target))
 
 
 def query(options: Namespace) -> None:

@@ -9,7 +9,7 @@ from parcelstar.functions.columns import as_column
 
 SECONDS_PER_DAY = 86_400
 
-_MONTH_NAMES = "January February March April May June July August September October November December"
+_MONTH_NAMES = "January February March April May June July August September October November December".split()
 
 CALENDAR_DATE = r"(?!0000)\d{4}-\d\d-\d\d"
 _INSTANT = rf"\A{CALENDAR_DATE}T\d\d:\d\d:\d\d\.\d{{1,9}}(Z|[+-]\d\d:?\d\d)\z"
@@ -46,6 +46,6 @@ def calendar_parts(instant: Column | str) -> dict[str, Column]:
     return {
         "sale_year": F.year(day),
         "sale_month": F.month(day),
-        "month_name": F.element_at(F.split(F.lit(_MONTH_NAMES), " "), F.month(day)),
+        "month_name": F.elt(F.month(day), *map(F.lit, _MONTH_NAMES)),
         "sale_quarter": F.quarter(day),
     }

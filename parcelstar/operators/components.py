@@ -49,7 +49,7 @@ def _label_nodes(edges: DataFrame, max_edges_in_one_task: int) -> DataFrame:
 
 
 def _choose_leaders(edges: DataFrame, step: int) -> DataFrame:
-    """The first step goes by the nodes' own order, which at once collapses stars that callers built around a minimum."""
+    """The first step goes by the nodes' own order, which at once collapses a star around its smallest node."""
 
     def priority(node: str) -> str:
         return f"xxhash64({node}, {step})" if step else node

@@ -21,10 +21,16 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "lef
     """
     aliases = {name: f"_table_{name}" for name in on}
     condition = " AND ".join(f"`{name}` <=> `{alias}`" for name, alias in aliases.items())
-    joined = rows.join(table.withColumnsRenamed(aliases), F.expr(condition), how)
-    if how == "right":
-        joined = joined.withColumns({name: F.col(alias) for name, alias in aliases.items()})
-    return joined.drop(*aliases.values())
+    return rows.join(table.withColumnsRenamed(aliases), F.expr(condition), how).drop(*aliases.values())
+
+
+def right_lookup(rows: DataFrame, table: DataFrame, on: Sequence[str]) -> DataFrame:
+    """Every row of ``table`` with each of its ``rows``, or once with NULLs if it has none. NULL matches NULL.
+
+    A right outer join could neither broadcast the table nor split a hot key of ``rows``. Its two halves can.
+    """
+    unused = lookup(table, rows.select(*on).distinct(), on, "anti")
+    return unused.unionByName(lookup(rows, table, on, "inner"), allowMissingColumns=True)
 
 
 def broadcast_if_few(keys: DataFrame, max_rows: int = MAX_BROADCAST_KEYS) -> DataFrame:

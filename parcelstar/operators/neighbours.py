@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from parcelstar.functions.columns import named
 from parcelstar.functions.geo import earth_centred, great_circle_m
+from parcelstar.operators.joins import broadcast_if_few
 from parcelstar.operators.ranking import top_rows
 from parcelstar.scratch import checkpointed
 
@@ -35,7 +36,7 @@ def nearest_neighbours(
     radius_m: int,
     shown_per_cell: int = SHOWN_PER_CELL,
 ) -> DataFrame:
-    """Each point's ``count`` nearest candidates but itself, as ``point_id``, ``rank``, ``neighbour_id``, ``distance_m``.
+    """The ``count`` nearest other candidates of each ``point_id``, as ``rank``, ``neighbour_id`` and ``distance_m``.
 
     Both sides have a unique ``point_id``, ``latitude``, ``longitude`` and the columns ``by``, which must be equal.
     Distances are whole metres. Ties go to the candidate with the smaller ``preference``, then the smaller id.
@@ -87,7 +88,7 @@ def _open_cells(pool: DataFrame, by: Sequence[str], side: float, shown_per_cell:
     stand_ins = hidden.groupBy("_cell", _cell(by, side / _SHRINK).alias("_smaller_cell")).agg(
         *named(_order="min(_order)", **{f"{end}_{axis}": f"{end}({axis})" for end, axis in corners})
     )
-    return real.unionByName(stand_ins, allowMissingColumns=True), hidden
+    return broadcast_if_few(real.unionByName(stand_ins, allowMissingColumns=True)), hidden
 
 
 def _within_reach(to_open: DataFrame, contents: DataFrame) -> DataFrame:

@@ -18,5 +18,5 @@ SELECT
     coalesce(sum(record_limit), 0)::BIGINT AS records_asked,
     coalesce(sum(records), 0)::BIGINT AS records_received,
     coalesce(sum(strays), 0)::BIGINT AS stray_elements
-FROM calendar LEFT JOIN judged_responses USING (snapshot_date) LEFT JOIN sizes USING (response_id)
+FROM calendar LEFT JOIN distinct_responses USING (snapshot_date) LEFT JOIN sizes USING (response_id)
 GROUP BY snapshot_date

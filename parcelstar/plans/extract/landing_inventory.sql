@@ -5,5 +5,5 @@ SELECT
     snapshot_date,
     count(*) AS lines,
     count(DISTINCT response_id) AS responses
-FROM judged_responses LEFT JOIN response_elements USING (response_id, snapshot_date)
+FROM distinct_responses LEFT JOIN response_elements USING (response_id, snapshot_date)
 GROUP BY ALL

@@ -1,7 +1,10 @@
 -- uses: parsed_records
 WITH amounts AS (
     SELECT property_id, fetch_no, label, tax_assessment[label].value AS assessed, property_taxes[label].total AS paid
-    FROM (SELECT *, unnest(list_concat(map_keys(tax_assessment), map_keys(property_taxes))) AS label FROM parsed_records)
+    FROM (
+        SELECT *, unnest(list_concat(map_keys(tax_assessment), map_keys(property_taxes))) AS label
+        FROM parsed_records
+    )
     WHERE property_id <> '' AND label SIMILAR TO '[0-9]{4}'
 ),
 years AS (
@@ -19,4 +22,5 @@ SELECT
     years.*,
     CASE WHEN years.assessed_value > 0 AND earlier.assessed_value > 0
          THEN years.assessed_value / earlier.assessed_value END AS growth_factor
-FROM years LEFT JOIN years AS earlier ON earlier.property_id = years.property_id AND earlier.tax_year = years.tax_year - 1
+FROM years
+LEFT JOIN years AS earlier ON earlier.property_id = years.property_id AND earlier.tax_year = years.tax_year - 1

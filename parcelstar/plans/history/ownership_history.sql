@@ -6,7 +6,10 @@ WITH sightings AS (
 ),
 runs AS (
     SELECT property_id, version_no, owner_name, min(fetched_at) AS valid_from, count(*) AS sightings
-    FROM (SELECT *, sum(starts::INT) OVER (PARTITION BY property_id ORDER BY fetch_no)::INT AS version_no FROM sightings)
+    FROM (
+        SELECT *, sum(starts::INT) OVER (PARTITION BY property_id ORDER BY fetch_no)::INT AS version_no
+        FROM sightings
+    )
     GROUP BY ALL
 )
 SELECT

@@ -75,6 +75,6 @@ def comparable_sales(records: DataFrame, count: int = 5, radius_m: int = 1000) -
     sales = subjects.where(f"sale_time IS NOT NULL AND last_sale_price >= {MIN_MARKET_PRICE}")
     candidates = sales.withColumn("preference", -F.unix_micros("sale_time"))
     found = nearest_neighbours(subjects, candidates, ["property_type"], count, radius_m)
-    comps = sales.selectExpr("point_id AS neighbour_id", "property_id AS comp_property_id", "last_sale_price AS comp_price")
+    comps = sales.select(*named(neighbour_id="point_id", comp_property_id="property_id", comp_price="last_sale_price"))
     described = found.join(subjects.select("point_id", "property_id"), "point_id").join(comps, "neighbour_id")
     return described.selectExpr("property_id", "rank AS comp_rank", "comp_property_id", "distance_m", "comp_price")

@@ -73,7 +73,7 @@ def tax_burden_by_county(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def assessment_ratio_study(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How evenly each county assesses, judged by sale prices."""
+    """How evenly each county assesses, measured against sale prices."""
     return taxes.assessment_ratios(read_records(spark, data_dir))
 
 

@@ -5,8 +5,8 @@ from __future__ import annotations
 from itertools import zip_longest
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from parcelstar.functions.columns import named
 from parcelstar.model import (
     COMPACT_STAR,
     DATES,
@@ -105,10 +105,8 @@ def export_star_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def read_back(dimension: Dimension) -> DataFrame:
         rows = read_cells(spark, export.folders(export.tables[dimension.name]), dimension.columns)
-        padded = zip_longest(cells, dimension.attributes, fillvalue="string(NULL)")
-        return rows.select(
-            F.col(dimension.key).cast("bigint").alias("member_id"), *(F.expr(value).alias(cell) for cell, value in padded)
-        )
+        padded = dict(zip_longest(cells, dimension.attributes, fillvalue="string(NULL)"))
+        return rows.select(*named(member_id=f"bigint({dimension.key})", **padded))
 
     return stack({dimension.label: read_back(dimension) for dimension in FULL_STAR.dimensions}, "dimension")
 

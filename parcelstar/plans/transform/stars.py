@@ -53,11 +53,13 @@ def build_star(
     collide and is the same on a rerun. Facts also keep the columns ``lineage``. With ``within``, each group of records
     gets a star of its own. Records that are costly to clean should go through ``prepare`` first.
     """
+    # Each join trades attributes for a key, so taking the widest dimensions first slims the later shuffles.
+    dimensions = sorted(star.dimensions, key=lambda dimension: -len(dimension.identity))
     members = map_together(
-        cleaned.sparkSession, lambda dimension: members_of(cleaned, dimension, position, within), star.dimensions
+        cleaned.sparkSession, lambda dimension: members_of(cleaned, dimension, position, within), dimensions
     )
     tables, facts = {}, cleaned
-    for dimension, rows in zip(star.dimensions, members):
+    for dimension, rows in zip(dimensions, members):
         facts = attach_key(facts, rows, [*within, *dimension.identity], dimension.key)
         tables[dimension.name] = _as_table(rows, *within, *dimension.columns)
     facts = facts.withColumn(star.facts.key, F.col(position))

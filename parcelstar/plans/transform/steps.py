@@ -10,7 +10,7 @@ from parcelstar.functions.nested import assessment_in, tax_paid_in
 from parcelstar.functions.text import NOT_AVAILABLE, null_if_in
 from parcelstar.model import DATES, LOCATIONS, OWNERS, TAX_YEARS
 from parcelstar.operators.dimensions import attach_key, build_dimension, distinct_members
-from parcelstar.operators.joins import lookup
+from parcelstar.operators.joins import right_lookup
 from parcelstar.plans.records import dated, identified, owner_name, sale_time
 from parcelstar.plans.transform import cleaning, stars
 from parcelstar.sources.tables import read_records
@@ -114,4 +114,4 @@ def date_members_with_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every date member, the undated one too, with its records that have a price, or with NULL if there are none."""
     records = read_records(spark, data_dir).select("record_no", "last_sale_price", sale_time())
     members = stars.members_of(records, DATES).select("sale_time", DATES.key)
-    return lookup(records.where("last_sale_price > 0"), members, DATES.identity, "right")
+    return right_lookup(records.where("last_sale_price > 0"), members, DATES.identity)

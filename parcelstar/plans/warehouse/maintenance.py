@@ -12,7 +12,7 @@ from parcelstar.functions.columns import named
 from parcelstar.functions.text import null_if_in
 from parcelstar.model import DATES, FACTS, Field, Kind, Star, Table
 from parcelstar.operators.constraints import MEMBER, keys_present, keys_used
-from parcelstar.operators.joins import broadcast_if_few, lookup
+from parcelstar.operators.joins import broadcast_if_few, lookup, right_lookup
 from parcelstar.operators.ranking import first_rows
 from parcelstar.operators.stacking import stack
 from parcelstar.plans.warehouse.screening import FULL_BLANKS, typed_columns
@@ -49,16 +49,12 @@ def delete_members(lines: Mapping[str, DataFrame], star: Star, requests: DataFra
 
 def lookalike_members(lines: Mapping[str, DataFrame], star: Star) -> DataFrame:
     """The members that equal one with a smaller key once loaded, in long form, with the ``kept_id`` that stays."""
-    members = stack(
-        {
-            dimension.key: first_lines(lines[dimension.name], dimension).select(
-                F.col(dimension.key).alias("key"),
-                F.array(*(_as_loaded(field) for field in dimension.fields if field.kind is not Kind.KEY)).alias("cells"),
-            )
-            for dimension in star.dimensions
-        },
-        "key_column",
-    )
+
+    def looks(dimension: Table) -> DataFrame:
+        cells = F.array(*(_as_loaded(field) for field in dimension.fields if field.kind is not Kind.KEY))
+        return first_lines(lines[dimension.name], dimension).select(*named(key=dimension.key, cells=cells))
+
+    members = stack({dimension.key: looks(dimension) for dimension in star.dimensions}, "key_column")
     groups = members.groupBy("key_column", "cells").agg(*named(kept_id="min(key)", size="count(*)")).where("size > 1")
     grouped = lookup(members, groups, ["key_column", "cells"], "inner")
     return broadcast_if_few(grouped.where("key != kept_id").select(*MEMBER, "kept_id"))
@@ -101,7 +97,4 @@ def dates_with_facts(dates: DataFrame, facts: DataFrame) -> DataFrame:
     """Every date member with each of its fact lines, or once with NULLs if nothing was sold then."""
     members = _typed(first_lines(dates, DATES), DATES).select(DATES.key, "last_sale_date")
     sales = _typed(facts, FACTS).select(DATES.key, F.col("line_no").alias("fact_line_no"), FACTS.key, "last_sale_price")
-    # An outer join could neither broadcast the members nor split the facts of a busy date; its two halves can.
-    used = lookup(sales, members, [DATES.key], "inner")
-    unused = members.join(sales.select(DATES.key).distinct(), DATES.key, "anti")
-    return unused.unionByName(used, allowMissingColumns=True)
+    return right_lookup(sales, members, [DATES.key])

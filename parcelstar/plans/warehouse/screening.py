@@ -78,8 +78,9 @@ def screen(lines: DataFrame, table: Table, rules: LoadRules, members: Mapping[st
         .when(F.col("_bad_cell"), "bad_cell")
         .when(F.col("_orphan"), "orphan")
     )
-    judged = marked.withColumn("reason", reason).withColumn("cells", F.expr("if(isnull(reason), NULL, to_json(_cells))"))
-    return judged.drop("ragged", "_cells", "_ragged", "_bad_cell", "_first", "_orphan")
+    cells = F.expr("if(reason IS NULL, NULL, to_json(_cells))")
+    screened = marked.withColumn("reason", reason).withColumn("cells", cells)
+    return screened.drop("ragged", "_cells", "_ragged", "_bad_cell", "_first", "_orphan")
 
 
 def _convert(lines: DataFrame, table: Table, rules: LoadRules) -> DataFrame:

@@ -6,15 +6,23 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-REQUIRED_SETTINGS = {
-    # A JSON object may name a key twice; the last value counts.
-    "spark.sql.variant.allowDuplicateKeys": "true",
+# Results depend on this one: a JSON object may name a key twice, and the last value counts.
+REQUIRED_SETTINGS = {"spark.sql.variant.allowDuplicateKeys": "true"}
+
+# These apply unless the session has chosen otherwise.
+PREFERRED_SETTINGS = {
     # Split the hot key of a join even where the next step then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # The JVM doesn't compile longer methods, and the code generated for a wide record easily is one.
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    # The streams never forget a key, so their state belongs on disk rather than on the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# For sessions that the library starts itself.
 STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -26,9 +34,19 @@ STARTUP_SETTINGS = {
 }
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether the session runs its tasks in its own process rather than on a cluster."""
+    return spark.sparkContext.master.split("[")[0] == "local"
+
+
 def configure(spark: SparkSession) -> SparkSession:
-    """Apply the required settings to a session that was started elsewhere."""
-    for key, value in REQUIRED_SETTINGS.items():
+    """Apply the required and preferred settings to a session that was started elsewhere."""
+    preferred = dict(PREFERRED_SETTINGS)
+    if is_local(spark):
+        # Adaptive execution cannot merge the partitions of a stream's state, and one machine has no use for 200.
+        preferred["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    unset = {key: value for key, value in preferred.items() if spark.conf.get(key, None) is None}
+    for key, value in {**unset, **REQUIRED_SETTINGS}.items():
         spark.conf.set(key, value)
     return spark
 

@@ -6,39 +6,47 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from parcelstar.functions.columns import named
-from parcelstar.operators.ranking import last_rows
 from parcelstar.schemas import RESPONSE_SCHEMA
 from parcelstar.sources.responses import ANY_OBJECT, body_elements
 from parcelstar.sources.store import TableStore
 from parcelstar.streaming.landing import Landing
+from parcelstar.streaming.repeats import without_repeats
 
 HEALTH_WINDOWS = "health_windows"
 
-_MEASURES = {
-    "responses": "count(*)",
-    "failures": "count_if(failed)",
-    "throttled": "count_if(status_code = 429)",
-    "avg_latency_ms": "avg(latency_ms)",
-    "max_latency_ms": "max(latency_ms)",
+# What one response adds to the sums of each window that it falls in.
+_SUMMANDS = {
+    "responses": "1L",
+    "failures": "bigint(failed)",
+    "throttled": "bigint(status_code <=> 429)",
+    "timed": "bigint(latency_ms IS NOT NULL)",
+    "total_latency_ms": "bigint(latency_ms)",
 }
 
 
 def watch_fetch_health(landing: Landing, store: TableStore, length: str = "1 hour", slide: str = "15 minutes") -> None:
-    """Keep responses, failures, throttling and latency per window up to date. A repeated response counts once.
+    """Keep the sums of every window up to date. A repeated response counts once, and a late one counts in full.
 
-    Bodies are judged and dropped before the shuffle, so the stream's state holds only ids and window totals.
+    Bodies are checked and dropped before the shuffle, so none of them gets into the stream's state.
     """
+
+    def add_to_windows(store: TableStore, batch: DataFrame, batch_id: int) -> None:
+        shares = batch.withColumn("span", F.window("fetched_at", length, slide)).select(
+            *named(window_start="span.start", window_end="span.end", **_SUMMANDS, max_latency_ms="latency_ms")
+        )
+        windows = store.with_stored(HEALTH_WINDOWS, shares).groupBy("window_start", "window_end")
+        sums = windows.agg(*named(**{name: F.sum(name) for name in _SUMMANDS}, max_latency_ms="max(max_latency_ms)"))
+        store.commit_batch(batch_id, replace={HEALTH_WINDOWS: sums})
+
     responses = landing.follow(store.spark, RESPONSE_SCHEMA).select(
         "response_id", "fetched_at", "status_code", "latency_ms", body_elements(ANY_OBJECT).isNull().alias("failed")
     )
-    windows = responses.dropDuplicates(["response_id"]).groupBy(F.window("fetched_at", length, slide))
-    totals = windows.agg(*named(**_MEASURES)).select(
-        *named(window_start="window.start", window_end="window.end"), *_MEASURES
-    )
+    landing.apply_batches(without_repeats(responses), store, add_to_windows)
 
-    def upsert(changed: DataFrame, _batch_id: int) -> None:
-        # A window only ever gains responses, so its fullest version is its newest, also in a replayed batch.
-        versions = store.with_stored(HEALTH_WINDOWS, changed)
-        store.publish(HEALTH_WINDOWS, last_rows(versions, ["window_start"], ["responses"]))
 
-    landing.run(totals.writeStream.outputMode("update").foreachBatch(upsert), store)
+def read_fetch_health(store: TableStore) -> DataFrame:
+    """Responses, failures, throttled requests, and mean and greatest latency of every window so far."""
+    mean_latency = "try_divide(total_latency_ms, timed) AS avg_latency_ms"
+    return store.read(HEALTH_WINDOWS).selectExpr(
+        "window_start", "window_end", "responses", "failures", "throttled", mean_latency, "max_latency_ms"
+    )

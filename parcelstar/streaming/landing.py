@@ -6,7 +6,6 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
 
 from parcelstar.operators.batches import in_batches
 from parcelstar.scratch import scratch_folder
@@ -41,23 +40,26 @@ class Landing:
             reader = reader.option("maxFilesPerTrigger", self.max_files_per_batch)
         return reader.parquet(self.folder)
 
-    def run(self, writer: DataStreamWriter, store: TableStore) -> None:
-        """Run a stream, with its progress saved in the store's folder."""
-        trigger = {"processingTime": f"{self.poll_seconds} seconds"} if self.poll_seconds else {"availableNow": True}
-        query = writer.option("checkpointLocation", f"{store.root}/_progress").trigger(**trigger).start()
-        try:
-            query.awaitTermination()
-        finally:
-            query.stop()
-
     def apply_batches(self, stream: DataFrame, store: TableStore, apply: ApplyBatch) -> None:
-        """Pass each batch of a stateless stream to ``apply``, except one that is replayed after its commit."""
+        """Run a stream, with its progress saved in the store's folder, and pass each batch to ``apply`` once.
+
+        ``apply`` must commit the batch's id with its effect. A batch that is replayed after that is skipped.
+        """
 
         def apply_once(batch: DataFrame, batch_id: int) -> None:
-            if not store.has_applied(batch_id):
+            if store.has_applied(batch_id):
+                # A stream's own state only moves on if the batch is read to its end.
+                batch.write.format("noop").mode("append").save()
+            else:
                 apply(store, batch, batch_id)
 
-        self.run(stream.writeStream.foreachBatch(apply_once), store)
+        trigger = {"processingTime": f"{self.poll_seconds} seconds"} if self.poll_seconds else {"availableNow": True}
+        writer = stream.writeStream.outputMode("update").foreachBatch(apply_once).trigger(**trigger)
+        query = writer.option("checkpointLocation", f"{store.root}/_progress").start()
+        try:
+            query.awaitTermination()
+        finally:
+            query.stop()
 
 
 def replay(archive: DataFrame, order: str, job: Callable[[Landing, TableStore], None]) -> TableStore:

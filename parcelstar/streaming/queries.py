@@ -47,7 +47,7 @@ def stream_append_star(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_distinct_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every priced sale exactly once, however often it was delivered."""
     records = _sale_records(spark, data_dir, "property_id")
-    return sales.read_distinct_sales(replay(records, "record_no", sales.pass_on_distinct_sales))
+    return replay(records, "record_no", sales.pass_on_distinct_sales).read(sales.DISTINCT_SALES)
 
 
 def stream_new_sale_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,7 +58,7 @@ def stream_new_sale_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_fetch_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Failures and latency of the extract, in hour-long windows every quarter of an hour."""
-    return replay(read_responses(spark, data_dir), "response_id", health.watch_fetch_health).read(health.HEALTH_WINDOWS)
+    return health.read_fetch_health(replay(read_responses(spark, data_dir), "response_id", health.watch_fetch_health))
 
 
 def stream_cascade_tombstones(spark: SparkSession, data_dir: str) -> DataFrame:

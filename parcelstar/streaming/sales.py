@@ -10,24 +10,23 @@ from parcelstar.plans.records import dated, identified, owner_name
 from parcelstar.schemas import RECORD_SCHEMA
 from parcelstar.sources.store import TableStore, batch_part
 from parcelstar.streaming.landing import Landing
+from parcelstar.streaming.repeats import without_repeats
 
+DISTINCT_SALES = "distinct_sales"
 ALERTS = "alerts"
 FIRST_SIGHTINGS = "first_sightings"
 
-_SALE = "property_id string, sale_time timestamp, last_sale_price double"
 _SIGHTING = ["record_no", "property_id", "sale_time"]
 
 
 def pass_on_distinct_sales(landing: Landing, store: TableStore) -> None:
     """Append each priced sale once, however often and however late it comes again. A corrected price is a new row."""
     sales = dated(identified(landing.follow(store.spark, RECORD_SCHEMA))).where("last_sale_price > 0")
-    distinct = sales.select("property_id", "sale_time", "last_sale_price").dropDuplicates()
-    landing.run(distinct.writeStream.format("parquet").option("path", f"{store.root}/sales"), store)
+    landing.apply_batches(without_repeats(sales.select("property_id", "sale_time", "last_sale_price")), store, _pass_on)
 
 
-def read_distinct_sales(store: TableStore) -> DataFrame:
-    """The sales passed on so far."""
-    return store.spark.read.schema(_SALE).parquet(f"{store.root}/sales")
+def _pass_on(store: TableStore, batch: DataFrame, batch_id: int) -> None:
+    store.commit_batch(batch_id, append={DISTINCT_SALES: batch})
 
 
 def raise_sale_alerts(landing: Landing, store: TableStore) -> None:

@@ -12,9 +12,8 @@ from tests.building import day, records, responses, rows_of
 
 def test_only_objects_of_good_responses_land_and_failures_get_a_reason(spark, store):
     good = {"response_id": 0, "body": [None, {"id": 7, "new": [1.5], "gone": None}, "withheld", {}]}
-    log = responses(
-        spark, good, {"status_code": None}, {"status_code": 500, "body": [{}]}, {"body": '[{"id": "a"}, {'}, {"body": "{}"}, good
-    )
+    failed = [{"status_code": None}, {"status_code": 500, "body": [{}]}, {"body": '[{"id": "a"}, {'}, {"body": "{}"}]
+    log = responses(spark, good, *failed, good)
     land_snapshots(LoggedSource(log), store)
     landed = rows_of(read_landed(store), "response_id", "array_index", F.to_json("record"))
     assert landed == [(0, 1, '{"gone":null,"id":7,"new":[1.5]}'), (0, 3, "{}")]
@@ -32,7 +31,8 @@ def test_landing_a_snapshot_again_replaces_only_that_snapshot(spark, store):
 
     land(*({"snapshot_date": day(number), "body": [{"n": number}]} for number in range(3)))
     land({"snapshot_date": day(0), "body": [{"n": 9}]}, {"snapshot_date": day(1), "body": []})
-    assert rows_of(read_landed(store), "snapshot_date", F.to_json("record")) == [(day(0), '{"n":9}'), (day(2), '{"n":2}')]
+    landed = rows_of(read_landed(store), "snapshot_date", F.to_json("record"))
+    assert landed == [(day(0), '{"n":9}'), (day(2), '{"n":2}')]
     assert read_landed(store, [day(2)]).count() == 1
 
 
@@ -44,11 +44,12 @@ def test_a_malformed_value_spoils_only_itself(spark):
             "owner": {"names": ["First", 5]},
             "taxAssessment": {"2021": {"land": 1}, "2022": "bad", "2023": {"value": 7}},
         },
-        {"bedrooms": 3, "bathrooms": True, "owner": {"names": [5, "Second"]}, "taxAssessment": {"2023": {"value": "7"}}},
+        {"bedrooms": 3, "bathrooms": True, "owner": {"names": [5, "Next"]}, "taxAssessment": {"2023": {"value": "7"}}},
         {"owner": {"names": "First"}, "taxAssessment": []},
     ]
     flat = flatten(typed_records(raw_records(responses(spark, {"body": body}))))
-    assert rows_of(flat, "array_index", "bedrooms", "bathrooms", "owner_name", "tax_assessment_2022", "tax_assessment_2023") == [
+    columns = ["array_index", "bedrooms", "bathrooms", "owner_name", "tax_assessment_2022", "tax_assessment_2023"]
+    assert rows_of(flat, *columns) == [
         (0, None, 2.0, "First", None, 7.0),
         (1, 3.0, None, None, None, None),
         (2, None, None, None, None, None),
@@ -72,4 +73,5 @@ def test_a_day_without_a_run_shows_as_zeros(spark):
 
 def test_a_record_is_late_after_any_record_of_a_later_snapshot(spark):
     arrivals = records(spark, *({"snapshot_date": day(number)} for number in (0, 2, 0, 1, 2, 0)))
-    assert rows_of(audits.snapshot_quality(arrivals), "snapshot_date", "late") == [(day(0), 2), (day(1), 1), (day(2), 0)]
+    report = audits.snapshot_quality(arrivals)
+    assert rows_of(report, "snapshot_date", "late") == [(day(0), 2), (day(1), 1), (day(2), 0)]

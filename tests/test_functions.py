@@ -61,6 +61,7 @@ def test_calendar_parts_are_in_utc_whatever_the_session_zone(spark, zone):
         "1969-12-31T23:59:59.5Z": (1969, 12, "December", 4, "1969-12-31 23:59:59+00:00"),
         "2021-03-14T02:30:00.0Z": (2021, 3, "March", 1, "2021-03-14 02:30:00+00:00"),
         "1994-12-31T12:00:00.0Z": (1994, 12, "December", 4, "1994-12-31 12:00:00+00:00"),
+        "undated": (None, None, None, None, None),
     }
     instant = parse_instant("text")
     with settings(spark, {"spark.sql.session.timeZone": zone}):
@@ -110,7 +111,8 @@ def test_canonical_json_agrees_with_the_standard_library_on_random_values(spark)
 
 def test_scalars_are_never_coerced(spark):
     value = F.parse_json("text")
-    found = F.struct(json_type(value), *(scalar_at(value, "$", kind) for kind in ("string", "double", "int", "boolean")))
+    scalars = [scalar_at(value, "$", kind) for kind in ("string", "double", "int", "boolean")]
+    found = F.struct(json_type(value), *scalars)
     expected = {
         '"7"': ("string", "7", None, None, None),
         '"true"': ("string", "true", None, None, None),
@@ -172,16 +174,13 @@ def test_text_length_counts_code_points_and_trailing_spaces(spark):
 
 def test_csv_text_gives_back_what_a_csv_writer_wrote(spark):
     draw = random.Random(2)
-    expected = {}
-    for _ in range(200):
-        rows = [
-            ["".join(draw.choices(['"', ",", "\n", "\r\n", "\\", "#", " ", "é"], k=draw.randrange(4))) for _ in range(3)]
-            for _ in range(draw.randrange(4))
-        ]
+    pieces, expected = ['"', ",", "\n", "\r\n", "\\", "#", " ", "é"], {}
+    for count in range(200):
+        rows = [["".join(draw.choices(pieces, k=draw.randrange(4))) for _ in range(3)] for _ in range(count % 4)]
         text = io.StringIO()
         quoting = draw.choice([csv.QUOTE_MINIMAL, csv.QUOTE_ALL])
         csv.writer(text, lineterminator=draw.choice(["\n", "\r\n", "\n\r\n"]), quoting=quoting).writerows(rows)
-        expected[draw.choice(["", "﻿"]) + text.getvalue()] = rows
+        expected[draw.choice(["", "\N{BYTE ORDER MARK}"]) + text.getvalue()] = rows
     expected['a,"' + '""x,\n' * 50_000 + '"'] = [["a", '"x,\n' * 50_000]]
     assert evaluate(spark, F.transform(csv_rows("text"), csv_cells), expected) == expected
 

@@ -87,7 +87,8 @@ def test_the_summary_withdraws_old_contributions_and_drops_empty_groups(spark, s
 
 
 def test_extending_the_owners_twice_adds_nothing(spark, store):
-    members = frame(spark, "owner_id bigint, owner_name string, owner_occupied string", [(8, "", "0.0"), (3, None, "0.0")])
+    schema = "owner_id bigint, owner_name string, owner_occupied string"
+    members = frame(spark, schema, [(8, "", "0.0"), (3, None, "0.0")])
     incoming = records(spark, *({"names": names, "last_sale_date": sold("2020-01-01")} for names in (["Z"], [], ["A"])))
     incremental.extend_owners(store, members, incoming)
     assert rows_of(incremental.owner_usage(store).drop("owner_occupied")) == [

@@ -72,7 +72,8 @@ def test_chains_of_ids_and_parcels_form_one_cluster_and_placeholders_link_nothin
 def test_a_group_of_co_owners_counts_each_property_once(spark):
     titles = [["C", "B", "b "], ["D", "C"], ["A", "D", "Unknown"], ["Z", "Unknown"], []]
     rows = ({"property_id": f"p{number}", "names": names} for number, names in enumerate(titles))
-    assert rows_of(owners.co_owner_groups(records(spark, *rows))) == [*((name, "a", 4, 3) for name in "abcd"), ("z", "z", 1, 1)]
+    groups = owners.co_owner_groups(records(spark, *rows))
+    assert rows_of(groups) == [*((name, "a", 4, 3) for name in "abcd"), ("z", "z", 1, 1)]
 
 
 @pytest.fixture(scope="module")
@@ -103,7 +104,8 @@ def test_deed_attributes(read_deed, text, kind, attributes):
 
 def test_every_course_of_a_long_boundary_is_read(read_deed):
     square = ["N 30°15'36\" E 100 FT", "S 59°44'24\" E 1,000.5 FT", "S 30°15'36\" W 100 FT", "N 59°44'24\" W 1000.5 FT"]
-    kind, found = read_deed("BEG AT PIN,\r\nTH " + ",\nTH ".join(square * 500) + ", thence North 0 deg West 3 feet TO POB")
+    courses = ",\nTH ".join(square * 500)
+    kind, found = read_deed(f"BEG AT PIN,\r\nTH {courses}, thence North 0 deg West 3 feet TO POB")
     assert (kind, found["course_count"]) == ("metes_and_bounds", 2001)
     assert (found["perimeter_ft"], found["closure_ft"]) == pytest.approx((500 * 2201 + 3, 3))
     azimuths = [course["azimuth_degrees"] for course in json.loads(found["courses"])]

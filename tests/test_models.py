@@ -60,7 +60,8 @@ def test_repeat_sales_index_of_the_sample(spark, sample_dir):
 
 
 def test_repeat_sales_skip_token_prices_and_years_not_linked_to_the_latest(spark):
-    sales = [sale("a", 2010, 1e3), sale("a", 2015, 1.0), sale("a", 2020, 4e3), sale("b", 1990, 1e3), sale("b", 1995, 2e3)]
+    sales = [sale("a", 2010, 1e3), sale("a", 2015, 1.0), sale("a", 2020, 4e3)]
+    sales += [sale("b", 1990, 1e3), sale("b", 1995, 2e3)]
     assert rows_of(indexes.repeat_sales_index(records(spark, *sales))) == [(2010, 1, pytest.approx(25)), (2020, 1, 100)]
 
 
@@ -87,12 +88,14 @@ def test_the_price_model_halves_the_error_and_scores_the_same_once_loaded(spark,
     result = sale_price.learn_and_estimate(source, store).toPandas().set_index("property_id").sort_index()
     assert_fairly_held_out(result, "actual_price")
     held, typical = result[result.held_out], result.actual_price[~result.held_out].median()
-    assert (held.estimated_price / held.actual_price - 1).abs().median() <= (typical / held.actual_price - 1).abs().median() / 2
+    error, plain_error = ((guess / held.actual_price - 1).abs().median() for guess in (held.estimated_price, typical))
+    assert error <= plain_error / 2
     model = sale_price.PriceModel.load(TableStore(spark, store.root))
     again = model.estimate(sale_price.sales_to_price(source)).toPandas().set_index("property_id").sort_index()
     assert np.allclose(again.estimated_price, result.estimated_price)
     absurd = records(spark, sale("a", 9999, None, square_footage=1e300, year_built=-5), sale("b", "0001", None))
-    assert all(0 < row.estimated_price < math.inf for row in model.estimate(sale_price.sales_to_price(absurd)).select("estimated_price").collect())
+    estimates = rows_of(model.estimate(sale_price.sales_to_price(absurd)), "estimated_price")
+    assert [0 < price < math.inf for (price,) in estimates] == [True, True]
 
 
 def test_the_type_model_halves_the_mistakes_and_holds_out_the_same_rows_again(spark, sample_dir):

@@ -56,9 +56,11 @@ def test_numbering_no_rows(skewed):
 
 
 def test_null_attributes_form_members_and_are_found_again(spark):
-    rows = frame(spark, "record_no bigint, a string, b string", [(9, None, "x"), (2, "", "x"), (5, "x", None), (1, None, "x")])
+    sightings = [(9, None, "x"), (2, "", "x"), (5, "x", None), (1, None, "x")]
+    rows = frame(spark, "record_no bigint, a string, b string", sightings)
     dimension = build_dimension(rows, ["a", "b"], "key")
-    assert rows_of(attach_key(rows, dimension, ["a", "b"], "key"), "record_no", "key") == [(1, 1), (2, 2), (5, 3), (9, 1)]
+    keyed = attach_key(rows, dimension, ["a", "b"], "key")
+    assert rows_of(keyed, "record_no", "key") == [(1, 1), (2, 2), (5, 3), (9, 1)]
 
 
 def test_new_members_continue_after_the_greatest_key(spark):
@@ -87,7 +89,7 @@ def test_keys_are_broadcast_only_while_they_are_few(spark):
 
 
 def test_first_and_last_rows_keep_their_nulls(spark):
-    rows = frame(spark, "g string, n int, note string", [(None, 1, None), (None, 2, "b"), ("x", 3, "c"), ("x", 4, None)])
+    rows = frame(spark, "g string, n int, s string", [(None, 1, None), (None, 2, "b"), ("x", 3, "c"), ("x", 4, None)])
     assert rows_of(first_rows(rows, ["g"], ["n"])) == [("x", 3, "c"), (None, 1, None)]
     assert rows_of(last_rows(rows, ["g"], ["n"])) == [("x", 4, None), (None, 2, "b")]
 
@@ -99,7 +101,10 @@ def test_top_rows_are_cut_before_the_shuffle(skewed):
 def test_sliced_windows_equal_plain_ones(skewed):
     def scan(groups):
         first = groups.with_columns(
-            n=scans.row_number(), size=scans.group_size(), before=scans.previous_row("value"), high=scans.max_before("value")
+            n=scans.row_number(),
+            size=scans.group_size(),
+            before=scans.previous_row("value"),
+            high=scans.max_before("value"),
         )
         return first.where("value > 8.5 OR n = 1").with_columns(m=scans.row_number(), after=scans.next_row("n")).rows()
 
@@ -115,7 +120,8 @@ def test_exact_quantiles_equal_numpy(skewed):
     for row in skewed.collect():
         values[row.g].append(row.value)
     found = {row.g: list(row[1:]) for row in exact_quantiles(skewed, ["g"], "value", shares).collect()}
-    assert found == {g: pytest.approx([len(own), *np.quantile(own, list(shares.values()))]) for g, own in values.items()}
+    expected = {g: [len(own), *np.quantile(own, list(shares.values()))] for g, own in values.items()}
+    assert found == {g: pytest.approx(numbers) for g, numbers in expected.items()}
 
 
 @pytest.mark.parametrize("max_edges_in_one_task", [0, 100])

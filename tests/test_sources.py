@@ -64,7 +64,7 @@ def test_committing_parts_leaves_the_other_parts(spark, store):
 
 def test_csv_cells_come_back_unchanged(spark, store):
     texts = ["a,b", 'say "hi"', '"', "back\\slash\\", '\\"', "a\nb", "a\r\nb", "a\rb", " pad ", " ", "007", "#1", "é😀"]
-    texts += ["\n", "NULL", "\0a", "﻿a", "x" * 50_000, ""]
+    texts += ["\n", "NULL", "\0a", "\N{BYTE ORDER MARK}a", "x" * 50_000, ""]
     rows = [(text, other) for text in texts for other in (text, "")]
     files = store.write("t", frame(spark, "a string, b string", [*rows, (None, None)]), file_format=CSV)
     assert rows_of(read_cells(spark, store.folders(files), ["x", "y"])) == sorted([*rows, ("", "")])

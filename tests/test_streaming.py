@@ -59,8 +59,10 @@ def test_an_appended_star_never_renumbers_and_survives_a_crash(spark, deliver):
 def test_a_sale_is_remembered_across_restarts(spark, deliver):
     deliver(sales.pass_on_distinct_sales, records(spark, sighting(1), sighting(2)))
     respelled = sighting(3, last_sale_date="2020-01-01T01:00:00.0+01:00")
-    output = deliver(sales.pass_on_distinct_sales, records(spark, respelled, sighting(4, last_sale_price=6.0)))
-    assert rows_of(sales.read_distinct_sales(output), "last_sale_price") == [(5.0,), (6.0,)]
+    corrected = sighting(4, last_sale_price=6.0)
+    deliver(sales.pass_on_distinct_sales, records(spark, respelled, corrected), crash=True)
+    output = deliver(sales.pass_on_distinct_sales, records(spark, {**corrected, "record_no": 5}))
+    assert rows_of(output.read(sales.DISTINCT_SALES), "last_sale_price") == [(5.0,), (6.0,)]
 
 
 def test_only_a_sale_newer_than_all_before_raises_an_alert(spark, deliver):
@@ -74,7 +76,8 @@ def test_late_responses_count_and_repeated_ones_do_not(spark, deliver):
     first = {"response_id": 1, "body": [], "latency_ms": 10}
     deliver(health.watch_fetch_health, responses(spark, first, {"response_id": 2, "fetched_at": minute(9000)}))
     late = {"response_id": 3, "fetched_at": minute(15), "status_code": 429, "latency_ms": 30}
-    windows = deliver(health.watch_fetch_health, responses(spark, first, late), crash=True).read(health.HEALTH_WINDOWS)
+    deliver(health.watch_fetch_health, responses(spark, first, late), crash=True)
+    windows = health.read_fetch_health(deliver(health.watch_fetch_health, responses(spark, late)))
     assert [row[2:] for row in rows_of(windows)] == [
         (1, 0, 0, 10.0, 10),
         *[(2, 1, 1, 20.0, 30)] * 3,

@@ -96,8 +96,8 @@ def test_the_tax_years_are_a_parameter(spark):
 
 def test_backfilling_one_day_leaves_the_others_untouched(spark, store):
     def sightings(*owners_by_day):
-        rows = ({"snapshot_date": day(n), "names": [name], "last_sale_date": sold("2020-01-01")} for n, name in owners_by_day)
-        return records(spark, *rows)
+        sale = {"last_sale_date": sold("2020-01-01")}
+        return records(spark, *({**sale, "snapshot_date": day(n), "names": [name]} for n, name in owners_by_day))
 
     stars.backfill(sightings((0, "A"), (1, "B"), (1, "A"), (0, "B")), store)
     first_day = {name: files.parts[str(day(0))] for name, files in store.tables.items()}

@@ -14,11 +14,11 @@ from parcelstar.plans.warehouse import checks, jobs, maintenance
 from parcelstar.plans.warehouse.loading import RejectedLines, Warehouse
 from parcelstar.plans.warehouse.resumable import committed_runs, load_or_resume
 from parcelstar.plans.warehouse.screening import STAGED_RULES
-from parcelstar.schemas import DELETE_REQUEST_SCHEMA
+from parcelstar.schemas import CSV_FILE_SCHEMA, DELETE_REQUEST_SCHEMA
 from parcelstar.sources.database import embedded_database
 from parcelstar.sources.service import LoggedSource
 from parcelstar.sources.store import TableStore
-from tests.building import frame, records, responses, rows_of, sold, staged
+from tests.building import day, frame, records, responses, rows_of, sold, staged
 
 LONG_NAME = "Zoë 😀 " * 9000
 
@@ -77,7 +77,7 @@ def test_loaded_tables_are_typed_and_in_the_catalog(spark, loaded):
     def table(name, *columns):
         return rows_of(spark.table(f"{loaded.schema}.{name}"), *columns)
 
-    assert table("owners_dim", "owner_id", *OWNERS.attributes) == [(1, LONG_NAME, 1.0), (3, None, None), (4, None, None)]
+    assert table("owners_dim", *OWNERS.columns) == [(LONG_NAME, 1.0, 1), (None, None, 3), (None, None, 4)]
     assert table("date_dim", "last_sale_date") == [(dt.date(2020, 8, 4),), (None,)]
     assert table("fact_table", "fact_id") == [(10,), (13,), (14,)]
     assert table("legal_dim") == []
@@ -161,6 +161,10 @@ def test_the_daily_job_quarantines_a_location_with_its_facts_and_repeats_exactly
     first_run = contents(warehouse)
     jobs.run_daily(source, *folders, warehouse)
     assert contents(warehouse) == first_run
+    outage = LoggedSource(responses(spark, {"snapshot_date": day(1), "status_code": 503}))
+    with pytest.raises(jobs.EmptySnapshot):
+        jobs.run_daily(outage, *folders, warehouse, days=[day(1)])
+    assert contents(warehouse) == first_run
 
 
 def test_the_full_star_job_stores_its_profile(spark, store):
@@ -174,10 +178,10 @@ def test_the_full_star_job_stores_its_profile(spark, store):
 def test_compact_csv_keeps_text_and_lets_a_good_row_replace_a_bad_one(spark):
     files = frame(
         spark,
-        "file_id bigint, target_table string, content string",
+        CSV_FILE_SCHEMA,
         [
             (2, "features_dim", "h\nlater,,,1\n"),
-            (1, "features_dim", '﻿"H"\r\nshort,1\r\n"a\r\n""b""",,Not available,1\r\nno key,,,\r\n'),
+            (1, "features_dim", '\N{BYTE ORDER MARK}"H"\r\nshort,1\r\n"a\r\n""b""",,Not available,1\r\nno key,,,\r\n'),
             (3, "fact_table", "h\n5,,1,,x,,,,,,,\n5,,1,,2.0,,,,,Not available,,\n6,,2,,,,,,,,,\n7,,,, ,,,,,,,"),
             (4, "elsewhere", "h\n1\n"),
         ],
@@ -192,12 +196,13 @@ def test_compact_csv_keeps_text_and_lets_a_good_row_replace_a_bad_one(spark):
         (2, 1, "duplicate_key"),
     ]
     assert rows_of(warehouse.table(facts), "fact_id", "bedrooms", "last_sale_date") == [(5, 2.0, None)]
-    assert rows_of(warehouse.quarantine(facts), "line_no", "reason") == [(1, "bad_cell"), (3, "orphan"), (4, "bad_cell")]
+    refused = rows_of(warehouse.quarantine(facts), "line_no", "reason")
+    assert refused == [(1, "bad_cell"), (3, "orphan"), (4, "bad_cell")]
 
 
 def test_the_file_audit_counts_rows_not_lines(spark):
-    contents = ['﻿"a",b\r\n\r\n1\n"x\ny",2\n1,2,\n', "A,B", ""]
-    files = frame(spark, "file_id int, target_table string, content string", [(n, "t", c) for n, c in enumerate(contents)])
+    texts = ['\N{BYTE ORDER MARK}"a",b\r\n\r\n1\n"x\ny",2\n1,2,\n', "A,B", ""]
+    files = frame(spark, CSV_FILE_SCHEMA, [(number, "t", text) for number, text in enumerate(texts)])
     assert rows_of(checks.audit_csv_files(files, {"t": ["a", "b"]})) == [
         (0, "t", True, 3, 1, 1, 1),
         (1, "t", False, 0, 0, 0, 0),
