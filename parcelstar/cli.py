@@ -18,11 +18,11 @@ from parcelstar.plans.warehouse.screening import COMPACT_CSV_RULES, FULL_CSV_RUL
 from parcelstar.registry import all_queries
 from parcelstar.schemas import RESPONSE_SCHEMA
 from parcelstar.session import build_session
-from parcelstar.sources.csv_files import read_whole_files
 from parcelstar.sources.database import Database
 from parcelstar.sources.json_files import read_record_arrays, read_record_lines
 from parcelstar.sources.service import HttpSource, LoggedSource, ResponseSource
 from parcelstar.sources.store import TableStore
+from parcelstar.sources.whole_files import read_whole_files
 from parcelstar.streaming.landing import Landing
 from parcelstar.streaming.stars import refresh_star
 

@@ -24,6 +24,10 @@ class FileSystem:
     def make_folder(self, folder: str) -> None:
         self._hadoop.mkdirs(self._path(folder))
 
+    def remove_folder(self, folder: str) -> None:
+        """Remove a folder with all that it holds. Only for one that this run has made itself."""
+        self._hadoop.delete(self._path(folder), True)
+
     def names(self, folder: str) -> list[str]:
         """The sorted names in a folder; none if it doesn't exist."""
         if not self.exists(folder):

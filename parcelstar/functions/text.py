@@ -31,7 +31,7 @@ def known_text(text: Column | str) -> Column:
 def tidy_name(name: Column | str) -> Column:
     """A name in lower case with single spaces; NULL if that leaves nothing or a placeholder."""
     tidy = F.trim(F.regexp_replace(F.lower(name), "  +", " "))
-    return F.get(F.array_except(F.array(tidy), F.lit(["", UNKNOWN.lower(), NOT_AVAILABLE.lower()])), 0)
+    return null_if_in(tidy, ("", UNKNOWN.lower(), NOT_AVAILABLE.lower()))
 
 
 def tidy_names(names: Column | str) -> Column:

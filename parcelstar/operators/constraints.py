@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from parcelstar.functions.cells import can_misfit, cell_problem
 from parcelstar.functions.columns import named
 from parcelstar.model import Table
-from parcelstar.operators.joins import broadcast_if_few
+from parcelstar.operators.joins import broadcast_if_small
 from parcelstar.operators.stacking import stack
 
 MEMBER = ["key_column", "key"]
@@ -30,14 +30,18 @@ def keys_present(dimensions: Mapping[str, DataFrame]) -> DataFrame:
     return stack({key: rows.select(F.col(key).alias("key")) for key, rows in dimensions.items()}, "key_column")
 
 
-def dangling_keys(facts: DataFrame, dimensions: Mapping[str, DataFrame], keep: Sequence[str]) -> DataFrame:
-    """One row per fact and foreign key that points to no member. NULL keys pass.
+def of_dimension(members: DataFrame, key: str) -> DataFrame:
+    """One dimension's rows of a table in long form, under its own key column."""
+    return members.where(F.col("key_column") == key).drop("key_column").withColumnRenamed("key", key)
+
+
+def missing_members(facts: DataFrame, dimensions: Mapping[str, DataFrame]) -> DataFrame:
+    """The members that facts point to but their dimensions lack, in long form. NULL keys point to nothing.
 
     Only distinct keys are looked up, so a member that most facts share costs no more than any other.
     """
-    used = keys_used(facts, list(dimensions), keep)
-    missing = used.select(*MEMBER).distinct().join(keys_present(dimensions), MEMBER, "anti")
-    return used.join(broadcast_if_few(missing), MEMBER)
+    used = keys_used(facts, list(dimensions)).distinct()
+    return broadcast_if_small(used.join(keys_present(dimensions), MEMBER, "anti"))
 
 
 def unsound_keys(lines: DataFrame, key: str, within: Sequence[str] = ()) -> DataFrame:

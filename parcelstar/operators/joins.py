@@ -6,10 +6,11 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType, StructField
 
 from parcelstar.scratch import checkpointed
 
-MAX_BROADCAST_KEYS = 1_000_000
+MAX_BROADCAST_BYTES = 48 << 20
 
 
 def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
@@ -33,10 +34,21 @@ def right_lookup(rows: DataFrame, table: DataFrame, on: Sequence[str]) -> DataFr
     return unused.unionByName(lookup(rows, table, on, "inner"), allowMissingColumns=True)
 
 
-def broadcast_if_few(keys: DataFrame, max_rows: int = MAX_BROADCAST_KEYS) -> DataFrame:
-    """Compute and count a table of fixed-width keys that is usually short, such as a list of faulty lines.
+def broadcast_if_small(table: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
+    """Compute and measure a table that is usually small, such as a list of faulty keys, before joining to it.
 
-    If it is short, the wide side of a join to it is never shuffled. If not, the join is an ordinary one.
+    Spark would learn its size only after starting to shuffle the other side. Now that side stays where it is if the
+    table is small, and there is no join at all if it is empty. Otherwise the join is an ordinary one.
     """
-    keys = checkpointed(keys)
-    return F.broadcast(keys) if keys.count() <= max_rows else keys
+    table = checkpointed(table)
+    row_bytes = " + ".join(_cell_bytes(field) for field in table.schema)
+    size = table.selectExpr(f"sum(bigint({row_bytes}))").first()[0]
+    if size is None:
+        return table.limit(0)
+    return F.broadcast(table) if size <= max_bytes else table
+
+
+def _cell_bytes(field: StructField) -> str:
+    if isinstance(field.dataType, NumericType):
+        return "8"
+    return f"8 + coalesce(octet_length(string(`{field.name}`)), 0)"

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from parcelstar.functions.columns import named
 from parcelstar.functions.geo import earth_centred, great_circle_m
-from parcelstar.operators.joins import broadcast_if_few
+from parcelstar.operators.joins import broadcast_if_small
 from parcelstar.operators.ranking import top_rows
 from parcelstar.scratch import checkpointed
 
@@ -88,7 +88,7 @@ def _open_cells(pool: DataFrame, by: Sequence[str], side: float, shown_per_cell:
     stand_ins = hidden.groupBy("_cell", _cell(by, side / _SHRINK).alias("_smaller_cell")).agg(
         *named(_order="min(_order)", **{f"{end}_{axis}": f"{end}({axis})" for end, axis in corners})
     )
-    return broadcast_if_few(real.unionByName(stand_ins, allowMissingColumns=True)), hidden
+    return broadcast_if_small(real.unionByName(stand_ins, allowMissingColumns=True)), hidden
 
 
 def _within_reach(to_open: DataFrame, contents: DataFrame) -> DataFrame:

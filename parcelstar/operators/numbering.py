@@ -9,7 +9,7 @@ from itertools import accumulate
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from parcelstar.operators.joins import broadcast_if_few, lookup
+from parcelstar.operators.joins import broadcast_if_small, lookup
 from parcelstar.scratch import checkpointed
 
 # monotonically_increasing_id counts a partition's rows in its lower 33 bits.
@@ -35,5 +35,5 @@ def number_rows(rows: DataFrame, order: Sequence[str], name: str, within: Sequen
     numbered = ranges.withColumn(name, start + F.col("_index")).drop("_range", "_index")
     if not within:
         return numbered
-    firsts = broadcast_if_few(numbered.groupBy(*within).agg(F.min(name).alias("_first")))
+    firsts = broadcast_if_small(numbered.groupBy(*within).agg(F.min(name).alias("_first")))
     return lookup(numbered, firsts, within).withColumn(name, F.col(name) - F.col("_first") + 1).drop("_first")

@@ -7,7 +7,9 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from parcelstar.operators.joins import broadcast_if_small, lookup
 from parcelstar.operators.ordered_groups import OrderedGroups, group_size, row_number
+from parcelstar.scratch import checkpointed
 
 
 def exact_quantiles(
@@ -26,6 +28,12 @@ def exact_quantiles(
     )
 
 
+def with_median(rows: DataFrame, by: Sequence[str], value: str) -> DataFrame:
+    """Add ``group_size`` and the exact ``median_<value>`` of each row's group."""
+    rows = checkpointed(rows)
+    return lookup(rows, broadcast_if_small(exact_quantiles(rows, by, value, {f"median_{value}": 0.5})), by)
+
+
 def _quantile(value: str, share: float) -> Column:
     place = f"{share}D * (_size - 1)"
     below = f"max(`{value}`) FILTER (WHERE _rank - 1 = floor({place}))"

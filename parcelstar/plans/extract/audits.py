@@ -61,7 +61,7 @@ def field_types(raw: DataFrame) -> DataFrame:
 
 def snapshot_quality(records: DataFrame) -> DataFrame:
     """Per snapshot, the records that cleaning would drop or whose gaps it would hide behind a default."""
-    with_cutoff = lookup(records, _late_cutoffs(records), ["snapshot_date"])
+    with_cutoff = lookup(records, F.broadcast(_late_cutoffs(records)), ["snapshot_date"])
     return with_cutoff.groupBy("snapshot_date").agg(
         *named(
             record_count="count(*)",
@@ -78,7 +78,7 @@ def snapshot_quality(records: DataFrame) -> DataFrame:
 
 
 def _late_cutoffs(records: DataFrame) -> DataFrame:
-    """For each snapshot, where the first record of any later one arrived. The window sees one row per day."""
+    """For each snapshot, where the first record of any later one arrived. There is one row per calendar day at most."""
     days = records.groupBy("snapshot_date").agg(F.min("record_no").alias("first_record_no"))
     later_days = Window.orderBy(F.desc("snapshot_date")).rowsBetween(Window.unboundedPreceding, -1)
     return days.select("snapshot_date", F.min("first_record_no").over(later_days).alias("late_after"))

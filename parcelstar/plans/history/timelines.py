@@ -112,7 +112,7 @@ def snapshot_changes(records: DataFrame) -> DataFrame:
     shown = last_rows(sightings, ["property_id", "snapshot_date"], FETCH_ORDER)
     # One row per property and snapshot is left, so this window is bounded by the number of days.
     days = Window.partitionBy("property_id").orderBy("snapshot_date")
-    compared = lookup(shown, _neighbouring_snapshots(records), ["snapshot_date"]).withColumns(
+    compared = lookup(shown, F.broadcast(_neighbouring_snapshots(records)), ["snapshot_date"]).withColumns(
         {
             "old": F.when(F.lag("snapshot_date").over(days) == F.col("day_before"), F.lag("new").over(days)),
             "stays": F.lead("snapshot_date").over(days).eqNullSafe(F.col("day_after")),
@@ -144,7 +144,7 @@ def _change(day: str, kind: str, fields: Column | None = None, old: str = "NULL"
 
 
 def _neighbouring_snapshots(records: DataFrame) -> DataFrame:
-    """The snapshots before and after each one. The window sees one row per day."""
+    """The snapshots before and after each one. There is one row per calendar day at most."""
     in_order = Window.orderBy("snapshot_date")
     days = records.select("snapshot_date").distinct()
     return days.withColumns(

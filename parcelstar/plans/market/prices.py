@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -11,7 +9,7 @@ from parcelstar.functions.columns import named
 from parcelstar.functions.dates import utc_date
 from parcelstar.functions.nested import feature_entries
 from parcelstar.operators.joins import lookup
-from parcelstar.operators.quantiles import exact_quantiles
+from parcelstar.operators.quantiles import exact_quantiles, with_median
 from parcelstar.operators.ranking import top_rows
 from parcelstar.plans.records import MIN_MARKET_PRICE, county_or_default, current_sales, owner_name
 from parcelstar.scratch import checkpointed
@@ -24,11 +22,6 @@ def rated_sales(records: DataFrame, *columns: str) -> DataFrame:
     return known.withColumn("rate", F.expr("try_divide(last_sale_price, square_footage)"))
 
 
-def _with_median_rate(sales: DataFrame, market: Sequence[str]) -> DataFrame:
-    sales = checkpointed(sales)
-    return lookup(sales, exact_quantiles(sales, market, "rate", {"median_rate": 0.5}), market)
-
-
 def rate_quartiles(records: DataFrame) -> DataFrame:
     """Exact quartiles of the price per square foot, per ZIP code and sale year."""
     market = ["zip_code", "sale_year"]
@@ -52,7 +45,7 @@ def outliers(records: DataFrame, factor: float = 8) -> DataFrame:
     sales = rated_sales(records, "state").select("property_id", "state", "sale_year", "rate", "record_no")
     rate, median = F.col("rate"), F.col("median_rate")
     direction = F.when(rate > median * factor, "high").when(rate < median / factor, "low")
-    compared = _with_median_rate(sales, ["state", "sale_year"]).select(
+    compared = with_median(sales, ["state", "sale_year"], "rate").select(
         "property_id", "state", "sale_year", "rate", "median_rate", *named(peers="group_size", direction=direction)
     )
     return compared.where("direction IS NOT NULL")
@@ -62,7 +55,7 @@ def feature_premiums(records: DataFrame) -> DataFrame:
     """Per feature and value, the geometric mean of its homes' rates relative to the median of their county and year."""
     market = ["state", "county", "sale_year"]
     sales = rated_sales(records, "state", "county", "features").where(F.col("last_sale_price") >= MIN_MARKET_PRICE)
-    compared = _with_median_rate(sales.select(*market, "features", "rate", "record_no"), market)
+    compared = with_median(sales.select(*market, "features", "rate", "record_no"), market, "rate")
     entries = compared.select(F.expr("ln(rate / median_rate) AS premium"), F.inline(feature_entries("features")))
     return entries.groupBy("feature", "feature_value").agg(
         *named(properties="count(*)", relative_price="exp(avg(premium))")

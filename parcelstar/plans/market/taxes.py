@@ -10,10 +10,8 @@ from pyspark.sql import functions as F
 from parcelstar.functions.columns import named
 from parcelstar.functions.nested import assessment_in, tax_paid_in, yearly_amounts
 from parcelstar.model import TAX_YEARS
-from parcelstar.operators.joins import lookup
-from parcelstar.operators.quantiles import exact_quantiles
+from parcelstar.operators.quantiles import with_median
 from parcelstar.plans.records import county_or_default, current, market_sales
-from parcelstar.scratch import checkpointed
 
 COUNTY = ["state", "county"]
 
@@ -49,16 +47,14 @@ def assessment_ratios(records: DataFrame) -> DataFrame:
         yearly_amounts("tax_assessment", "value"),
         lambda entry: (entry["amount"] > 0) & (entry["tax_year"] <= F.col("sale_year")),
     )
-    assessed = sales.withColumn("assessed", F.array_max(so_far)["amount"])
-    ratios = checkpointed(
-        assessed.selectExpr(*COUNTY, "record_no", "assessed", "last_sale_price", "assessed / last_sale_price AS ratio")
-    ).where("assessed IS NOT NULL")
-    compared = lookup(ratios, exact_quantiles(ratios, COUNTY, "ratio", {"median": 0.5}), COUNTY)
+    assessed = sales.withColumn("assessed", F.array_max(so_far)["amount"]).where("assessed IS NOT NULL")
+    ratios = assessed.select(*COUNTY, "record_no", "assessed", "last_sale_price")
+    compared = with_median(ratios.withColumn("ratio", F.expr("assessed / last_sale_price")), COUNTY, "ratio")
     return compared.groupBy(*COUNTY).agg(
         *named(
             sales="count(*)",
-            median_ratio="max(median)",
+            median_ratio="max(median_ratio)",
             weighted_ratio="sum(assessed) / sum(last_sale_price)",
-            dispersion="try_divide(avg(abs(ratio - median)), max(median))",
+            dispersion="try_divide(avg(abs(ratio - median_ratio)), max(median_ratio))",
         )
     )

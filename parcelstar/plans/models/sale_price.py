@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from parcelstar.concurrency import run_together
 from parcelstar.functions.columns import named
-from parcelstar.operators.joins import lookup
+from parcelstar.operators.joins import broadcast_if_small, lookup
 from parcelstar.plans.models.training import INPUTS, PLAUSIBLE, input_stages, plausible, training_rows, with_held_out
 from parcelstar.plans.records import MIN_MARKET_PRICE, current_sales
 from parcelstar.scratch import checkpointed
@@ -55,7 +55,7 @@ class PriceModel:
         effect = f"sum(least(greatest(error, -{_MAX_PULL}), {_MAX_PULL})) / (count(*) + {_PRIOR_SALES})"
         place_effects = {}
         for level, keys in PLACE_LEVELS.items():
-            place_effects[level] = checkpointed(errors.groupBy(*keys).agg(*named(effect=effect)))
+            place_effects[level] = broadcast_if_small(errors.groupBy(*keys).agg(*named(effect=effect)))
             errors = lookup(errors, place_effects[level], keys).selectExpr(*places, "error - effect AS error")
         return cls(regression, place_effects)
 

@@ -1,4 +1,4 @@
-"""Cleaning and star building, run on the tables of a data folder."""
+"""Cleaning and star building, run on a data folder. What they write goes to the shared scratch folder."""
 
 from __future__ import annotations
 
@@ -28,7 +28,9 @@ from parcelstar.sources.tables import read_records, spread
 
 
 def _dimension(records: DataFrame, dimension: Dimension) -> DataFrame:
-    return stars.members_of(cleaning.clean(records), dimension)
+    store = TableStore.in_scratch(records.sparkSession, "dimension")
+    stars.store_dimension(cleaning.clean(records), dimension, store)
+    return store.read(dimension.name)
 
 
 def _star(spark: SparkSession, data_dir: str, star: Star, keep_undated: bool = False) -> dict[str, DataFrame]:

@@ -14,7 +14,7 @@ from parcelstar.model import DATES, FULL_STAR, Dimension, Star
 from parcelstar.operators.dimensions import attach_key, build_dimension
 from parcelstar.operators.ordered_groups import OrderedGroups, row_number
 from parcelstar.plans.transform.cleaning import clean
-from parcelstar.scratch import scratch_table
+from parcelstar.scratch import checkpointed, removing_scratch_tables, scratch_table
 from parcelstar.sources.csv_files import as_csv_values
 from parcelstar.sources.formats import CSV
 from parcelstar.sources.store import TableStore
@@ -40,6 +40,14 @@ def members_of(
     )
 
 
+def store_dimension(cleaned: DataFrame, dimension: Dimension, store: TableStore) -> None:
+    """Store a single dimension, together with a table that gives every record its member's key."""
+    records = checkpointed(cleaned.select("record_no", *dimension.identity))
+    members = members_of(records, dimension)
+    keys = attach_key(records, members, dimension.identity, dimension.key).select("record_no", dimension.key)
+    store.commit(store.write_all({dimension.name: members, f"{dimension.name}_keys": keys}))
+
+
 def build_star(
     cleaned: DataFrame,
     star: Star = FULL_STAR,
@@ -87,6 +95,7 @@ def export_csv(tables: Mapping[str, DataFrame], star: Star, export: TableStore)
     export.commit(export.write_all(sheets, file_format=CSV))
 
 
+@removing_scratch_tables()
 def backfill(records: DataFrame, store: TableStore, days: Collection[dt.date] | None = None) -> None:
     """Store, for every snapshot or for ``days``, the star that the daily job would have built from it alone.
 

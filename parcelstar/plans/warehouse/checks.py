@@ -11,8 +11,8 @@ from parcelstar.functions.cells import can_misfit
 from parcelstar.functions.columns import named
 from parcelstar.functions.csv_text import csv_cell_count, csv_cells, csv_rows
 from parcelstar.model import Kind, Star, Table
-from parcelstar.operators.constraints import dangling_keys, misfit_cells, unsound_keys
-from parcelstar.operators.joins import broadcast_if_few, lookup
+from parcelstar.operators.constraints import MEMBER, keys_used, misfit_cells, missing_members, unsound_keys
+from parcelstar.operators.joins import broadcast_if_small, lookup
 from parcelstar.operators.stacking import stack
 
 # The header row of each table in a CSV export of the compact star.
@@ -48,7 +48,7 @@ def primary_key_faults(lines: Mapping[str, DataFrame], star: Star) -> DataFrame:
         return lines[table.name].select("line_no", *named(row_key=table.key, content=content))
 
     all_lines = stack({table.name: keyed_contents(table) for table in star.tables}, "table_name")
-    faults = broadcast_if_few(unsound_keys(all_lines, "row_key", within=["table_name"]))
+    faults = broadcast_if_small(unsound_keys(all_lines, "row_key", within=["table_name"]))
     faulty_lines = lookup(all_lines, faults, ["table_name", "row_key"], "inner")
     return faulty_lines.groupBy(*faults.columns).agg(F.count_distinct("content").alias("variants"))
 
@@ -56,8 +56,9 @@ def primary_key_faults(lines: Mapping[str, DataFrame], star: Star) -> DataFrame:
 def foreign_key_faults(lines: Mapping[str, DataFrame], star: Star) -> DataFrame:
     """One row per fact line and foreign key whose value is on no line of its dimension."""
     dimensions = {dimension.key: lines[dimension.name] for dimension in star.dimensions}
-    dangling = dangling_keys(lines[star.facts.name], dimensions, ["line_no", star.facts.key])
-    return dangling.select("line_no", star.facts.key, "key_column", F.col("key").alias("missing_key"))
+    facts, line = lines[star.facts.name], ["line_no", star.facts.key]
+    dangling = keys_used(facts, star.foreign_keys, line).join(missing_members(facts, dimensions), MEMBER)
+    return dangling.select(*line, "key_column", F.col("key").alias("missing_key"))
 
 
 def cell_faults(lines: Mapping[str, DataFrame], star: Star) -> DataFrame:

@@ -11,8 +11,8 @@ from parcelstar.functions.cells import BLANK_CELLS
 from parcelstar.functions.columns import named
 from parcelstar.functions.text import null_if_in
 from parcelstar.model import DATES, FACTS, Field, Kind, Star, Table
-from parcelstar.operators.constraints import MEMBER, keys_present, keys_used
-from parcelstar.operators.joins import broadcast_if_few, lookup, right_lookup
+from parcelstar.operators.constraints import MEMBER, keys_present, keys_used, of_dimension
+from parcelstar.operators.joins import broadcast_if_small, lookup, right_lookup
 from parcelstar.operators.ranking import first_rows
 from parcelstar.operators.stacking import stack
 from parcelstar.plans.warehouse.screening import FULL_BLANKS, typed_columns
@@ -27,23 +27,18 @@ def _typed(lines: DataFrame, table: Table) -> DataFrame:
     return lines.withColumns(typed_columns(lines, table, FULL_BLANKS))
 
 
-def _of_dimension(members: DataFrame, key: str) -> DataFrame:
-    """One dimension's rows of a table of members in long form, under its own key column."""
-    return members.where(F.col("key_column") == key).drop("key_column").withColumnRenamed("key", key)
-
-
 def delete_members(lines: Mapping[str, DataFrame], star: Star, requests: DataFrame) -> dict[str, DataFrame]:
     """The star without the requested members and without the facts that point to them.
 
     A request for a member that doesn't exist deletes nothing, and members outlive their last fact.
     """
     present = keys_present({dimension.key: lines[dimension.name] for dimension in star.dimensions})
-    requested = broadcast_if_few(keys_used(requests, star.foreign_keys).distinct())
-    deleted = broadcast_if_few(present.join(requested, MEMBER, "semi").distinct())
+    requested = broadcast_if_small(keys_used(requests, star.foreign_keys).distinct())
+    deleted = broadcast_if_small(present.join(requested, MEMBER, "semi").distinct())
     tables = {table.name: first_lines(lines[table.name], table) for table in star.tables}
     for dimension in star.dimensions:
         for name in (dimension.name, star.facts.name):
-            tables[name] = tables[name].join(_of_dimension(deleted, dimension.key), dimension.key, "anti")
+            tables[name] = tables[name].join(of_dimension(deleted, dimension.key), dimension.key, "anti")
     return {name: rows.select(*lines[name].columns) for name, rows in tables.items()}
 
 
@@ -57,7 +52,7 @@ def lookalike_members(lines: Mapping[str, DataFrame], star: Star) -> DataFrame:
     members = stack({dimension.key: looks(dimension) for dimension in star.dimensions}, "key_column")
     groups = members.groupBy("key_column", "cells").agg(*named(kept_id="min(key)", size="count(*)")).where("size > 1")
     grouped = lookup(members, groups, ["key_column", "cells"], "inner")
-    return broadcast_if_few(grouped.where("key != kept_id").select(*MEMBER, "kept_id"))
+    return broadcast_if_small(grouped.where("key != kept_id").select(*MEMBER, "kept_id"))
 
 
 def _as_loaded(field: Field) -> Column:
@@ -69,7 +64,7 @@ def merge_members(lines: Mapping[str, DataFrame], star: Star, moves: DataFrame)
     """The dimensions without the members in ``moves``, and all fact lines pointing to the members that stay."""
     tables, facts = {}, lines[star.facts.name]
     for dimension in star.dimensions:
-        key, own_moves = dimension.key, _of_dimension(moves, dimension.key)
+        key, own_moves = dimension.key, of_dimension(moves, dimension.key)
         members = first_lines(lines[dimension.name], dimension)
         tables[dimension.name] = members.join(own_moves, key, "anti").select(*members.columns)
         facts = facts.join(own_moves, key, "left").withColumn(key, F.coalesce("kept_id", key)).select(*facts.columns)

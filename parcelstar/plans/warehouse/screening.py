@@ -12,8 +12,8 @@ from parcelstar.concurrency import run_together
 from parcelstar.functions.cells import BLANK_CELLS, can_misfit, cell_problem, cell_value
 from parcelstar.functions.dates import utc_date
 from parcelstar.model import Kind, Table
-from parcelstar.operators.constraints import dangling_keys
-from parcelstar.operators.joins import broadcast_if_few
+from parcelstar.operators.constraints import missing_members, of_dimension
+from parcelstar.operators.joins import broadcast_if_small
 
 
 @dataclass(frozen=True)
@@ -64,12 +64,9 @@ def screen(lines: DataFrame, table: Table, rules: LoadRules, members: Mapping[st
     lines themselves are never shuffled.
     """
     typed = _convert(lines, table, rules)
-    line_id = list(rules.order or [table.key])
-    repeated, orphans = run_together(
-        lines.sparkSession, lambda: _repeated_keys(typed, table, rules), lambda: _orphans(typed, members, line_id)
+    repeated, marked = run_together(
+        lines.sparkSession, lambda: _repeated_keys(typed, table, rules), lambda: _mark_orphans(typed, members)
     )
-    marked = typed.join(repeated, table.key, "left")
-    marked = marked.withColumn("_orphan", F.lit(False)) if orphans is None else marked.join(orphans, line_id, "left")
     is_duplicate = _position(rules) > F.col("_first") if rules.order else F.col("_first").isNotNull()
     reason = (
         F.when(F.col("_ragged"), "cell_count")
@@ -79,7 +76,7 @@ def screen(lines: DataFrame, table: Table, rules: LoadRules, members: Mapping[st
         .when(F.col("_orphan"), "orphan")
     )
     cells = F.expr("if(reason IS NULL, NULL, to_json(_cells))")
-    screened = marked.withColumn("reason", reason).withColumn("cells", cells)
+    screened = marked.join(repeated, table.key, "left").withColumn("reason", reason).withColumn("cells", cells)
     return screened.drop("ragged", "_cells", "_ragged", "_bad_cell", "_first", "_orphan")
 
 
@@ -113,11 +110,14 @@ def _repeated_keys(typed: DataFrame, table: Table, rules: LoadRules) -> DataFram
     if not rules.bad_lines_hold_keys:
         rivals = rivals.where("NOT _bad_cell")
     keys = rivals.groupBy(table.key).agg(F.min(_position(rules)).alias("_first"), F.count("*").alias("_lines"))
-    return broadcast_if_few(keys.where("_lines > 1").drop("_lines"))
+    return broadcast_if_small(keys.where("_lines > 1").drop("_lines"))
 
 
-def _orphans(typed: DataFrame, members: Mapping[str, DataFrame], line_id: list[str]) -> DataFrame | None:
+def _mark_orphans(typed: DataFrame, members: Mapping[str, DataFrame]) -> DataFrame:
     if not members:
-        return None
-    lines = dangling_keys(typed, members, line_id).select(*line_id).distinct()
-    return broadcast_if_few(lines.withColumn("_orphan", F.lit(True)))
+        return typed.withColumn("_orphan", F.lit(False))
+    missing, marked = missing_members(typed, members), typed
+    flags = {key: f"_dangling_{key}" for key in members}
+    for key, flag in flags.items():
+        marked = marked.join(of_dimension(missing, key).withColumn(flag, F.lit(True)), key, "left")
+    return marked.withColumn("_orphan", F.coalesce(*flags.values())).drop(*flags.values())

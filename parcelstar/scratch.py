@@ -10,10 +10,16 @@ import shutil
 import tempfile
 import threading
 import uuid
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from parcelstar.filesystem import FileSystem
+
 _SETUP_LOCK = threading.Lock()
+_CLEANUP: ContextVar[ExitStack | None] = ContextVar("cleanup", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -52,4 +58,14 @@ def scratch_table(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     folder = scratch_folder(spark, "table")
     rows.write.parquet(folder)
+    if cleanup := _CLEANUP.get():
+        cleanup.callback(FileSystem(spark, folder).remove_folder, folder)
     return spark.read.schema(rows.schema).parquet(folder)
+
+
+@contextmanager
+def removing_scratch_tables() -> Iterator[None]:
+    """Remove, at the end of a job, the scratch tables that it wrote. Spark itself cleans up checkpoints."""
+    with ExitStack() as cleanup:
+        cleanup.callback(_CLEANUP.reset, _CLEANUP.set(cleanup))
+        yield

@@ -6,12 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parcelstar.functions.json_values import is_object, parse_json
-from parcelstar.operators.joins import lookup
-from parcelstar.operators.numbering import number_rows
 from parcelstar.schemas import RECORD_SCHEMA
 from parcelstar.session import configure
 from parcelstar.sources.formats import JSON, READ_OPTIONS, WRITE_OPTIONS
 from parcelstar.sources.responses import typed_records
+from parcelstar.sources.whole_files import read_whole_files
 
 _POSITIONS_PER_FILE = 1 << 32
 
@@ -32,12 +31,8 @@ def read_record_arrays(spark: SparkSession, path: str) -> DataFrame:
     ``record_no`` follows the order of the file paths, then the position in the array. A file that is not one valid
     array fails the job. A file is parsed by one task, so large deliveries should come as many files.
     """
-    files = configure(spark).read.format("binaryFile").load(path)
-    file_numbers = number_rows(files.select("path"), ["path"], "file_no")
-    elements = F.coalesce(
-        parse_json(F.col("content").cast("string"), "array<variant>"),
-        F.raise_error(F.concat(F.lit("Not a JSON array: "), "path")),
-    )
-    records = lookup(files, file_numbers, ["path"]).select("file_no", F.posexplode(elements).alias("index", "record"))
-    position = (F.col("file_no") - 1) * _POSITIONS_PER_FILE + F.col("index")
+    refusal = F.raise_error(F.concat(F.lit("Not a JSON array: "), "path"))
+    elements = F.coalesce(parse_json("content", "array<variant>"), refusal)
+    records = read_whole_files(spark, path).select("file_id", F.posexplode(elements).alias("index", "record"))
+    position = (F.col("file_id") - 1) * _POSITIONS_PER_FILE + F.col("index")
     return typed_records(records.where(is_object("record")).select(position.alias("record_no"), "record"))

@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from parcelstar.concurrency import map_together
+from parcelstar.filesystem import FileSystem
 from parcelstar.scratch import scratch_folder
-from parcelstar.sources.filesystem import FileSystem
 from parcelstar.sources.formats import PARQUET, READ_OPTIONS, WRITE_OPTIONS
 
 WHOLE = "all"

@@ -1,0 +1,16 @@
+"""Files that have to be parsed from their start, such as JSON arrays and CSV with line breaks in cells."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from parcelstar.operators.joins import broadcast_if_small
+from parcelstar.operators.numbering import number_rows
+from parcelstar.session import configure
+
+
+def read_whole_files(spark: SparkSession, path: str) -> DataFrame:
+    """One row per UTF-8 file with its ``path``, its ``content`` and a ``file_id`` from 1 in the order of the paths."""
+    files = configure(spark).read.format("binaryFile").load(path).select("path", F.col("content").cast("string"))
+    return files.join(broadcast_if_small(number_rows(files.select("path"), ["path"], "file_id")), "path")

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from parcelstar.model import FACTS, FULL_STAR
 from parcelstar.operators.constraints import MEMBER, keys_present, keys_used
-from parcelstar.operators.joins import broadcast_if_few
+from parcelstar.operators.joins import broadcast_if_small
 from parcelstar.operators.ranking import first_rows
 from parcelstar.schemas import DELETE_REQUEST_SCHEMA
 from parcelstar.sources.store import TableStore
@@ -33,7 +33,7 @@ def track_tombstones(landing: Landing, store: TableStore, memberships: DataFrame
 
     def apply(store: TableStore, batch: DataFrame, batch_id: int) -> None:
         named_members = keys_used(batch, FULL_STAR.foreign_keys, _REQUEST_ORDER)
-        earliest = broadcast_if_few(first_rows(named_members, MEMBER, _REQUEST_ORDER))
+        earliest = broadcast_if_small(first_rows(named_members, MEMBER, _REQUEST_ORDER))
         hits = memberships.join(earliest, MEMBER).select(FACTS.key, "request_id", "deleted_at")
         tombstones = first_rows(store.with_stored(TOMBSTONES, hits), [FACTS.key], _REQUEST_ORDER)
         store.commit_batch(batch_id, replace={TOMBSTONES: tombstones})

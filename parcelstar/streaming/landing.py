@@ -7,10 +7,10 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from parcelstar.filesystem import FileSystem
 from parcelstar.operators.batches import in_batches
 from parcelstar.scratch import scratch_folder
 from parcelstar.session import configure
-from parcelstar.sources.filesystem import FileSystem
 from parcelstar.sources.store import TableStore
 
 ApplyBatch = Callable[[TableStore, DataFrame, int], None]

@@ -14,7 +14,7 @@ from parcelstar.operators import ordered_groups as scans
 from parcelstar.operators.batches import in_batches
 from parcelstar.operators.components import with_component
 from parcelstar.operators.dimensions import attach_key, build_dimension, new_members
-from parcelstar.operators.joins import broadcast_if_few, lookup
+from parcelstar.operators.joins import broadcast_if_small, lookup
 from parcelstar.operators.near_matches import one_edit_pairs
 from parcelstar.operators.neighbours import nearest_neighbours
 from parcelstar.operators.numbering import number_rows
@@ -81,11 +81,15 @@ def test_lookup_to_an_aggregate_splits_the_hot_key(spark, key):
         assert "skew=true" in final_plan(lookup(rows, rows.groupBy("k").count(), ["k"]))
 
 
-def test_keys_are_broadcast_only_while_they_are_few(spark):
-    rows, keys = spark.range(100), spark.range(10)
+def test_a_table_is_broadcast_only_while_it_is_small(spark):
+    def plan(rows, text):
+        table = spark.range(rows).withColumn("text", F.lit(text))
+        return final_plan(spark.range(100).join(broadcast_if_small(table, max_bytes=1000), "id", "left"))
+
     with settings(spark, NO_BROADCAST):
-        assert "BroadcastHashJoin" in final_plan(rows.join(broadcast_if_few(keys, max_rows=10), "id"))
-        assert "BroadcastHashJoin" not in final_plan(rows.join(broadcast_if_few(keys, max_rows=9), "id"))
+        assert "BroadcastHashJoin" in plan(10, "short")
+        assert "SortMergeJoin" in plan(10, "long" * 100) and "SortMergeJoin" in plan(100, "short")
+        assert "Join" not in plan(0, "short")
 
 
 def test_first_and_last_rows_keep_their_nulls(spark):

@@ -10,7 +10,7 @@ from types import SimpleNamespace
 import pytest
 
 from parcelstar.concurrency import run_together
-from parcelstar.scratch import shared_folder
+from parcelstar.scratch import removing_scratch_tables, scratch_table, shared_folder
 from parcelstar.sources.csv_files import read_cells
 from parcelstar.sources.formats import CSV
 from parcelstar.sources.json_files import read_record_arrays, read_record_lines, write_record_lines
@@ -23,6 +23,14 @@ def test_scratch_lies_in_the_configured_folder(spark):
     assert spark.conf.get("spark.checkpoint.dir") in shared_folder(spark)
 
 
+def test_a_job_removes_its_own_scratch_tables_and_no_others(spark):
+    earlier = scratch_table(spark.range(1))
+    with removing_scratch_tables():
+        own = scratch_table(spark.range(1)).inputFiles()
+    assert own and not any(Path(file.removeprefix("file:")).exists() for file in own)
+    assert earlier.count() == scratch_table(spark.range(1)).count() == 1
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None, setCheckpointDir=pytest.fail)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -59,6 +59,12 @@ def test_the_full_star_numbers_members_by_first_appearance(full_star):
     ]
 
 
+@pytest.mark.parametrize("dimension", FULL_STAR.dimensions, ids=lambda dimension: dimension.label)
+def test_a_dimension_stored_alone_keys_the_records_as_the_star_does(edge_records, full_star, store, dimension):
+    stars.store_dimension(clean(edge_records), dimension, store)
+    assert rows_of(store.read(f"{dimension.name}_keys")) == rows_of(full_star[FACTS.name], "record_no", dimension.key)
+
+
 def test_joining_the_star_back_gives_the_cleaned_records(edge_records, full_star):
     cleaned = clean(edge_records).withColumnRenamed("sale_time", "last_sale_date")
     attributes = [name for table in FULL_STAR.dimensions for name in table.attributes if name in cleaned.columns]
