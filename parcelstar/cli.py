@@ -14,7 +14,6 @@ from parcelstar.model import COMPACT_STAR, FULL_STAR
 from parcelstar.operators.stacking import stack
 from parcelstar.plans.warehouse import jobs
 from parcelstar.plans.warehouse.loading import Warehouse
-from parcelstar.plans.warehouse.screening import COMPACT_CSV_RULES, FULL_CSV_RULES
 from parcelstar.registry import all_queries
 from parcelstar.schemas import RESPONSE_SCHEMA
 from parcelstar.session import build_session
@@ -64,9 +63,8 @@ def load_csv(options: Namespace) -> None:
     if set(paths) != set(names):
         raise SystemExit(f"Give --table once for each of: {', '.join(names)}")
     files = stack({name: read_whole_files(spark, path) for name, path in paths.items()}, "target_table")
-    rules = FULL_CSV_RULES if warehouse.star == FULL_STAR else COMPACT_CSV_RULES
     layouts = {name: columns.split(",") for name, columns in options.columns}
-    jobs.load_csv_files(files, warehouse, rules, layouts, options.strict)
+    jobs.load_csv_files(files, warehouse, layouts, options.strict)
 
 
 def publish(options: Namespace) -> None:

@@ -30,8 +30,8 @@ def keys_present(dimensions: Mapping[str, DataFrame]) -> DataFrame:
     return stack({key: rows.select(F.col(key).alias("key")) for key, rows in dimensions.items()}, "key_column")
 
 
-def of_dimension(members: DataFrame, key: str) -> DataFrame:
-    """One dimension's rows of a table in long form, under its own key column."""
+def for_key_column(members: DataFrame, key: str) -> DataFrame:
+    """The rows of a table in long form that belong to one key column, under that column's name."""
     return members.where(F.col("key_column") == key).drop("key_column").withColumnRenamed("key", key)
 
 

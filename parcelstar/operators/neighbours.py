@@ -26,32 +26,30 @@ SHOWN_PER_CELL = 32
 _AXES = ("x", "y", "z")
 _POINT = ("point_id", *_AXES)
 _SHRINK = 4
+_CURVE_LEVELS = 14
 
 
 def nearest_neighbours(
-    points: DataFrame,
-    candidates: DataFrame,
-    by: Sequence[str],
-    count: int,
-    radius_m: int,
-    shown_per_cell: int = SHOWN_PER_CELL,
+    points: DataFrame, by: Sequence[str], count: int, radius_m: int, shown_per_cell: int = SHOWN_PER_CELL
 ) -> DataFrame:
     """The ``count`` nearest other candidates of each ``point_id``, as ``rank``, ``neighbour_id`` and ``distance_m``.
 
-    Both sides have a unique ``point_id``, ``latitude``, ``longitude`` and the columns ``by``, which must be equal.
-    Distances are whole metres. Ties go to the candidate with the smaller ``preference``, then the smaller id.
+    Points have a unique ``point_id``, ``latitude``, ``longitude`` and the columns ``by``, in which neighbours must
+    agree. Candidates are the points whose ``preference`` is not NULL. Distances are whole metres; ties go to the
+    smaller preference, then to the smaller id.
     """
     side = 2.0 ** math.ceil(math.log2(2 * (radius_m + 1)))
-    ordered = candidates.withColumn("_order", F.struct("preference", "point_id"))
+    points = points.withColumns(earth_centred())
+    candidates = points.where("preference IS NOT NULL").withColumn("_order", F.struct("preference", "point_id"))
     # Of the candidates on one spot, only the first few can be anyone's neighbours.
-    eligible = top_rows(ordered, ["latitude", "longitude", *by], ["_order"], count + 1, "_rank")
-    pool = checkpointed(eligible.select(*by, "_order", *named(**earth_centred())))
-    to_open = _cells_in_reach(points, by, radius_m, side)
+    eligible = top_rows(candidates, [*_AXES, *by], ["_order"], count + 1, "_rank")
+    pool = checkpointed(eligible.select(*by, *_AXES, "_order"))
+    to_open = _cells_in_reach(_with_first_reach(points, by, count, radius_m, side), by, side)
     held, settled = None, []
     while True:
         contents, pool = _open_cells(pool, by, side, shown_per_cell)
         seen = _within_reach(to_open, contents)
-        kept = checkpointed(_keep_best(seen if held is None else seen.unionByName(held), count, radius_m))
+        kept = checkpointed(_keep_best(seen if held is None else seen.unionByName(held), count))
         settled.append(kept.where("NOT _searching"))
         to_open = kept.where("_smaller_cell IS NOT NULL").selectExpr(*_POINT, "_reach", "_smaller_cell AS _cell")
         if to_open.isEmpty():
@@ -67,14 +65,34 @@ def _cell(by: Sequence[str], side: float) -> Column:
     return F.xxhash64(*by, *(F.expr(f"floor({axis} / {side!r}D)") for axis in _AXES))
 
 
-def _cells_in_reach(points: DataFrame, by: Sequence[str], radius_m: int, side: float) -> DataFrame:
+def _with_first_reach(points: DataFrame, by: Sequence[str], count: int, radius_m: int, side: float) -> DataFrame:
+    """Add ``_reach``, how far a point has to look at most: to the k-th nearest candidate beside it in Z-order.
+
+    Any k candidates give a true bound, so this only saves work, and it doesn't matter where the ranges are cut.
+    """
+    bits = [
+        f"shiftleft(floor({axis} / {side / 2**_CURVE_LEVELS!r}D) >> {level} & 1, {len(_AXES) * level + index})"
+        for level in range(_CURVE_LEVELS)
+        for index, axis in enumerate(_AXES)
+    ]
+    order = ["_cell", "_place", "point_id"]
+    on_curve = points.select(*by, *_POINT, "preference", *named(_cell=_cell(by, side), _place=" | ".join(bits)))
+    ranges = on_curve.repartitionByRange(*order).withColumn("_range", F.spark_partition_id())
+    beside = Window.partitionBy("_cell", "_range").orderBy("_place", "point_id").rowsBetween(-2 * count, 2 * count)
+    nearby = F.collect_list(F.expr("if(preference IS NULL, NULL, struct(x, y, z))")).over(beside)
+    squares = "transform(_nearby, other -> pow(other.x - x, 2) + pow(other.y - y, 2) + pow(other.z - z, 2))"
+    # One more is skipped, since a candidate finds itself first.
+    chord = F.sqrt(F.get(F.sort_array(F.expr(squares)), count))
+    reach = F.least(F.ceil(chord) + 1, F.lit(radius_m))
+    return ranges.withColumn("_nearby", nearby).withColumn("_reach", reach)
+
+
+def _cells_in_reach(points: DataFrame, by: Sequence[str], side: float) -> DataFrame:
     """The at most eight of the coarsest cells that a ball around each point touches."""
-    cells, margin = points.withColumns(earth_centred()), radius_m + 1
     for axis in _AXES:
-        indexes = f"sequence(floor(({axis} - {margin}) / {side!r}D), floor(({axis} + {margin}) / {side!r}D))"
-        cells = cells.withColumn(f"_cell_{axis}", F.explode(F.expr(indexes)))
-    cell = F.xxhash64(*by, *(f"_cell_{axis}" for axis in _AXES))
-    return cells.select(*_POINT, *named(_reach=F.lit(radius_m), _cell=cell))
+        indexes = f"sequence(floor(({axis} - _reach - 1) / {side!r}D), floor(({axis} + _reach + 1) / {side!r}D))"
+        points = points.withColumn(f"_cell_{axis}", F.explode(F.expr(indexes)))
+    return points.select(*_POINT, "_reach", F.xxhash64(*by, *(f"_cell_{axis}" for axis in _AXES)).alias("_cell"))
 
 
 def _open_cells(pool: DataFrame, by: Sequence[str], side: float, shown_per_cell: int) -> tuple[DataFrame, DataFrame]:
@@ -96,10 +114,10 @@ def _within_reach(to_open: DataFrame, contents: DataFrame) -> DataFrame:
     chord = F.sqrt(F.expr(" + ".join(f"{gap} * {gap}" for gap in gaps)))
     met = to_open.join(contents, "_cell").withColumn("distance_m", great_circle_m(chord))
     others = met.where("_smaller_cell IS NOT NULL OR _order.point_id != point_id")
-    return others.where("distance_m <= _reach").select(*_POINT, "distance_m", "_order", "_smaller_cell")
+    return others.where("distance_m <= _reach").select(*_POINT, "_reach", "distance_m", "_order", "_smaller_cell")
 
 
-def _keep_best(seen: DataFrame, count: int, radius_m: int) -> DataFrame:
+def _keep_best(seen: DataFrame, count: int) -> DataFrame:
     """Per point, what ranks up to its k-th real candidate, that one's distance, and whether stand-ins are left."""
     ranking = Window.partitionBy("point_id").orderBy("distance_m", "_order")
     everything = ranking.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
@@ -107,7 +125,7 @@ def _keep_best(seen: DataFrame, count: int, radius_m: int) -> DataFrame:
     ranked = seen.withColumn("_beaten_by", real.over(ranking.rowsBetween(Window.unboundedPreceding, -1)))
     return ranked.where(F.col("_beaten_by") < count).withColumns(
         {
-            "_reach": F.when(real.over(everything) == count, F.max("distance_m").over(everything)).otherwise(radius_m),
+            "_reach": F.least("_reach", F.when(real.over(everything) == count, F.max("distance_m").over(everything))),
             "_searching": F.count("_smaller_cell").over(everything) > 0,
         }
     )

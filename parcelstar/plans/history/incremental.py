@@ -1,6 +1,7 @@
 """Tables that take one delivery at a time instead of being dropped and reloaded.
 
 A batch's id is committed together with its effect, so applying it again changes nothing.
+Batches may come in any order.
 """
 
 from __future__ import annotations
@@ -67,7 +68,7 @@ def update_sales_summary(store: TableStore, batch: DataFrame, batch_id: int) ->
         )
     )
     summary = store.write(SALES_SUMMARY, totals)
-    store.commit({CONTRIBUTIONS: ledger, SALES_SUMMARY: summary}, notes={"batch_id": batch_id})
+    store.commit({CONTRIBUTIONS: ledger, SALES_SUMMARY: summary}, batch_id=batch_id)
 
 
 def extend_owners(store: TableStore, members: DataFrame, records: DataFrame) -> None:

@@ -31,7 +31,7 @@ def maintain_sales_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def extend_owner_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     """The staged owner dimension with the records' new owners added, and how many records take each key."""
     store = TableStore.in_scratch(spark, "owners")
-    members = first_lines(read_staged(spark, data_dir, OWNERS), OWNERS)
+    members = first_lines({OWNERS.name: read_staged(spark, data_dir, OWNERS)}, [OWNERS])[OWNERS.name]
     incremental.extend_owners(store, members, read_records(spark, data_dir))
     return incremental.owner_usage(store)
 

@@ -71,10 +71,10 @@ def _cell_number(rows_away: int, columns_away: int) -> Column:
 def comparable_sales(records: DataFrame, count: int = 5, radius_m: int = 1000) -> DataFrame:
     """For every property, the nearest market sales of its type. Of equally near ones, the more recent comes first."""
     typed = _located(records, "property_type", "last_sale_price", sale_time()).where("property_type IS NOT NULL")
-    subjects = checkpointed(typed.withColumnRenamed("record_no", "point_id"))
-    sales = subjects.where(f"sale_time IS NOT NULL AND last_sale_price >= {MIN_MARKET_PRICE}")
-    candidates = sales.withColumn("preference", -F.unix_micros("sale_time"))
-    found = nearest_neighbours(subjects, candidates, ["property_type"], count, radius_m)
+    recency = F.when(F.col("last_sale_price") >= MIN_MARKET_PRICE, -F.unix_micros("sale_time"))
+    subjects = checkpointed(typed.withColumn("preference", recency).withColumnRenamed("record_no", "point_id"))
+    found = nearest_neighbours(subjects, ["property_type"], count, radius_m)
+    sales = subjects.where("preference IS NOT NULL")
     comps = sales.select(*named(neighbour_id="point_id", comp_property_id="property_id", comp_price="last_sale_price"))
     described = found.join(subjects.select("point_id", "property_id"), "point_id").join(comps, "neighbour_id")
     return described.selectExpr("property_id", "rank AS comp_rank", "comp_property_id", "distance_m", "comp_price")

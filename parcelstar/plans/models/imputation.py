@@ -7,7 +7,6 @@ from __future__ import annotations
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import DecisionTreeClassifier
-from pyspark.ml.feature import IndexToString, StringIndexer
 from pyspark.ml.regression import DecisionTreeRegressor
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,6 +19,9 @@ from parcelstar.plans.models.training import INPUTS, PLAUSIBLE, input_stages, pl
 from parcelstar.plans.records import current, owner_name
 from parcelstar.scratch import checkpointed
 
+# The type is free text. The model chooses among this many of the commonest, so stray spellings cannot bloat it.
+MAX_TYPES = 50
+
 _MISSING = -1.0
 _SEED = 1
 
@@ -39,11 +41,12 @@ def predict_property_types(records: DataFrame) -> DataFrame:
     if not examples:
         return properties.select(*result, F.lit(None).cast("string").alias("predicted_type"))
     training = training_rows(properties, "actual_type")
-    labels = StringIndexer(inputCol="actual_type", outputCol="label").fit(training)
+    commonest = training.groupBy("actual_type").count().orderBy(F.desc("count"), "actual_type").head(MAX_TYPES)
+    types = F.lit([row.actual_type for row in commonest])
+    numbered = training.withColumn("label", F.array_position(types, F.col("actual_type")) - 1).where("label >= 0")
     tree = DecisionTreeClassifier(featuresCol=INPUTS, maxDepth=8, minInstancesPerNode=3, seed=_SEED)
-    names = IndexToString(inputCol="prediction", outputCol="predicted_type", labels=labels.labelsArray[0])
-    model = Pipeline(stages=[*input_stages(list(inputs), {"zoning": 64}), tree, names]).fit(labels.transform(training))
-    return model.transform(properties).select(*result, "predicted_type")
+    model = Pipeline(stages=[*input_stages(list(inputs), {"zoning": 64}), tree]).fit(numbered)
+    return model.transform(properties).select(*result, *named(predicted_type=F.get(types, F.expr("int(prediction)"))))
 
 
 def predict_occupancy(records: DataFrame) -> DataFrame:

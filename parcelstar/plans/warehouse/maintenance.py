@@ -1,8 +1,11 @@
-"""Changes to a staged star, and wide views of it. ``lines`` maps each table's name to its lines."""
+"""Changes to a star, and wide views of it.
+
+``tables`` maps each table's name to its rows. A dimension must have one row per key, which ``first_lines`` sees to.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,43 +14,53 @@ from parcelstar.functions.cells import BLANK_CELLS
 from parcelstar.functions.columns import named
 from parcelstar.functions.text import null_if_in
 from parcelstar.model import DATES, FACTS, Field, Kind, Star, Table
-from parcelstar.operators.constraints import MEMBER, keys_present, keys_used, of_dimension
+from parcelstar.operators.constraints import MEMBER, for_key_column, keys_present, keys_used, unsound_keys
 from parcelstar.operators.joins import broadcast_if_small, lookup, right_lookup
-from parcelstar.operators.ranking import first_rows
 from parcelstar.operators.stacking import stack
 from parcelstar.plans.warehouse.screening import FULL_BLANKS, typed_columns
 
 
-def first_lines(lines: DataFrame, table: Table) -> DataFrame:
-    """The line that stands for each non-NULL primary key: its first."""
-    return first_rows(lines.where(F.col(table.key).isNotNull()), [table.key], ["line_no"]).select(*lines.columns)
+def first_lines(lines: Mapping[str, DataFrame], tables: Sequence[Table]) -> dict[str, DataFrame]:
+    """Cut the lines of ``tables`` down to the first one of each non-NULL primary key. Other tables stay as they are.
+
+    Repeated keys are found on the key columns alone, so the lines themselves need no shuffle.
+    """
+    keys = {table.key: lines[table.name].select("line_no", *named(key=table.key)) for table in tables}
+    unsound = unsound_keys(stack(keys, "key_column"), "key", within=["key_column"])
+    firsts = broadcast_if_small(unsound.select(*MEMBER, "first_line_no"))
+
+    def cut(table: Table) -> DataFrame:
+        keyed = lines[table.name].where(f"{table.key} IS NOT NULL")
+        marked = keyed.join(for_key_column(firsts, table.key), table.key, "left")
+        return marked.where("first_line_no IS NULL OR first_line_no = line_no").select(*keyed.columns)
+
+    return {**lines, **{table.name: cut(table) for table in tables}}
 
 
 def _typed(lines: DataFrame, table: Table) -> DataFrame:
     return lines.withColumns(typed_columns(lines, table, FULL_BLANKS))
 
 
-def delete_members(lines: Mapping[str, DataFrame], star: Star, requests: DataFrame) -> dict[str, DataFrame]:
+def delete_members(tables: Mapping[str, DataFrame], star: Star, requests: DataFrame) -> dict[str, DataFrame]:
     """The star without the requested members and without the facts that point to them.
 
     A request for a member that doesn't exist deletes nothing, and members outlive their last fact.
     """
-    present = keys_present({dimension.key: lines[dimension.name] for dimension in star.dimensions})
-    requested = broadcast_if_small(keys_used(requests, star.foreign_keys).distinct())
-    deleted = broadcast_if_small(present.join(requested, MEMBER, "semi").distinct())
-    tables = {table.name: first_lines(lines[table.name], table) for table in star.tables}
+    present = keys_present({dimension.key: tables[dimension.name] for dimension in star.dimensions})
+    deleted = broadcast_if_small(present.join(keys_used(requests, star.foreign_keys).distinct(), MEMBER, "semi"))
+    left = dict(tables)
     for dimension in star.dimensions:
         for name in (dimension.name, star.facts.name):
-            tables[name] = tables[name].join(of_dimension(deleted, dimension.key), dimension.key, "anti")
-    return {name: rows.select(*lines[name].columns) for name, rows in tables.items()}
+            left[name] = left[name].join(for_key_column(deleted, dimension.key), dimension.key, "anti")
+    return {name: rows.select(*tables[name].columns) for name, rows in left.items()}
 
 
-def lookalike_members(lines: Mapping[str, DataFrame], star: Star) -> DataFrame:
+def lookalike_members(tables: Mapping[str, DataFrame], star: Star) -> DataFrame:
     """The members that equal one with a smaller key once loaded, in long form, with the ``kept_id`` that stays."""
 
     def looks(dimension: Table) -> DataFrame:
         cells = F.array(*(_as_loaded(field) for field in dimension.fields if field.kind is not Kind.KEY))
-        return first_lines(lines[dimension.name], dimension).select(*named(key=dimension.key, cells=cells))
+        return tables[dimension.name].select(*named(key=dimension.key, cells=cells))
 
     members = stack({dimension.key: looks(dimension) for dimension in star.dimensions}, "key_column")
     groups = members.groupBy("key_column", "cells").agg(*named(kept_id="min(key)", size="count(*)")).where("size > 1")
@@ -60,15 +73,14 @@ def _as_loaded(field: Field) -> Column:
     return F.substring(cell, 1, len("YYYY-MM-DD")) if field.kind is Kind.DATE else cell
 
 
-def merge_members(lines: Mapping[str, DataFrame], star: Star, moves: DataFrame) -> dict[str, DataFrame]:
-    """The dimensions without the members in ``moves``, and all fact lines pointing to the members that stay."""
-    tables, facts = {}, lines[star.facts.name]
+def merge_members(tables: Mapping[str, DataFrame], star: Star, moves: DataFrame) -> dict[str, DataFrame]:
+    """The dimensions without the members in ``moves``, and all facts pointing to the members that stay."""
+    merged, facts = {}, tables[star.facts.name]
     for dimension in star.dimensions:
-        key, own_moves = dimension.key, of_dimension(moves, dimension.key)
-        members = first_lines(lines[dimension.name], dimension)
-        tables[dimension.name] = members.join(own_moves, key, "anti").select(*members.columns)
+        key, members, own_moves = dimension.key, tables[dimension.name], for_key_column(moves, dimension.key)
+        merged[dimension.name] = members.join(own_moves, key, "anti").select(*members.columns)
         facts = facts.join(own_moves, key, "left").withColumn(key, F.coalesce("kept_id", key)).select(*facts.columns)
-    return {**tables, star.facts.name: facts}
+    return {**merged, star.facts.name: facts}
 
 
 def count_moved_facts(facts: DataFrame, star: Star, moves: DataFrame) -> DataFrame:
@@ -78,11 +90,11 @@ def count_moved_facts(facts: DataFrame, star: Star, moves: DataFrame) -> DataFra
     return uses.unionByName(moves).groupBy(*moves.columns).agg((F.count("*") - 1).alias("facts_moved"))
 
 
-def denormalize(lines: Mapping[str, DataFrame], star: Star) -> DataFrame:
+def denormalize(tables: Mapping[str, DataFrame], star: Star) -> DataFrame:
     """Typed facts with all their members' attributes, and the number of ``unresolved`` foreign keys."""
-    wide = _typed(first_lines(lines[star.facts.name], star.facts), star.facts).withColumn("unresolved", F.lit(0))
+    wide = _typed(tables[star.facts.name], star.facts).withColumn("unresolved", F.lit(0))
     for dimension in star.dimensions:
-        members = _typed(first_lines(lines[dimension.name], dimension), dimension)
+        members = _typed(tables[dimension.name], dimension)
         wide = lookup(wide, members.select(*dimension.columns, F.lit(True).alias("_found")), [dimension.key])
         wide = wide.withColumn("unresolved", F.expr("unresolved + int(_found IS NULL)")).drop("_found")
     return wide
@@ -90,6 +102,6 @@ def denormalize(lines: Mapping[str, DataFrame], star: Star) -> DataFrame:
 
 def dates_with_facts(dates: DataFrame, facts: DataFrame) -> DataFrame:
     """Every date member with each of its fact lines, or once with NULLs if nothing was sold then."""
-    members = _typed(first_lines(dates, DATES), DATES).select(DATES.key, "last_sale_date")
+    members = _typed(dates, DATES).select(DATES.key, "last_sale_date")
     sales = _typed(facts, FACTS).select(DATES.key, F.col("line_no").alias("fact_line_no"), FACTS.key, "last_sale_price")
     return right_lookup(sales, members, [DATES.key])

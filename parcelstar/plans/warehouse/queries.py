@@ -40,10 +40,15 @@ def per_staged_table(report: Callable[[Table], DataFrame]) -> DataFrame:
     return stack({STAGED_NAMES[table.name]: report(table) for table in FULL_STAR.tables}, "table_name")
 
 
+def _lines_to_parse(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    lines = read_staged_star(spark, data_dir)
+    return {**lines, FACTS.name: spread(lines[FACTS.name])}
+
+
 def loaded_staged_export(spark: SparkSession, data_dir: str) -> Warehouse:
     """A scratch warehouse that holds the folder's staged export."""
     warehouse = Warehouse.in_scratch(spark, FULL_STAR)
-    warehouse.load(read_staged_star(spark, data_dir), STAGED_RULES)
+    warehouse.load(_lines_to_parse(spark, data_dir), STAGED_RULES)
     return warehouse
 
 
@@ -147,7 +152,7 @@ def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_cell_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """The staged cells that can't be stored in their warehouse columns."""
-    return checks.cell_faults(read_staged_star(spark, data_dir), FULL_STAR).replace(STAGED_NAMES, subset="table_name")
+    return checks.cell_faults(_lines_to_parse(spark, data_dir), FULL_STAR).replace(STAGED_NAMES, subset="table_name")
 
 
 def csv_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -157,19 +162,20 @@ def csv_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cascade_delete(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the staged star without the requested members and their facts; return the keys that survive."""
+    tables = maintenance.first_lines(read_staged_star(spark, data_dir), FULL_STAR.tables)
     requests = read_delete_requests(spark, data_dir)
     store = TableStore.in_scratch(spark, "after-deletes")
-    store.commit(store.write_all(maintenance.delete_members(read_staged_star(spark, data_dir), FULL_STAR, requests)))
+    store.commit(store.write_all(maintenance.delete_members(tables, FULL_STAR, requests)))
     return per_staged_table(lambda table: store.read(table.name).select(F.col(table.key).alias("row_key"), "line_no"))
 
 
 def merge_lookalike_members(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the staged star with members that load alike merged; return the members that went."""
-    lines = read_staged_star(spark, data_dir)
-    moves = maintenance.lookalike_members(lines, FULL_STAR)
+    tables = maintenance.first_lines(read_staged_star(spark, data_dir), FULL_STAR.dimensions)
+    moves = maintenance.lookalike_members(tables, FULL_STAR)
     store = TableStore.in_scratch(spark, "merged-star")
-    store.commit(store.write_all(maintenance.merge_members(lines, FULL_STAR, moves)))
-    report = maintenance.count_moved_facts(lines[FACTS.name], FULL_STAR, moves)
+    store.commit(store.write_all(maintenance.merge_members(tables, FULL_STAR, moves)))
+    report = maintenance.count_moved_facts(tables[FACTS.name], FULL_STAR, moves)
     table_names = {dimension.key: STAGED_NAMES[dimension.name] for dimension in FULL_STAR.dimensions}
     return report.replace(table_names, subset="key_column").toDF("table_name", "member_id", "kept_id", "facts_moved")
 
@@ -177,11 +183,13 @@ def merge_lookalike_members(spark: SparkSession, data_dir: str) -> DataFrame:
 def denormalize_star(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the staged star as one wide, typed table for dashboard tools, and read it back."""
     measures = ["bedrooms", "square_footage", "last_sale_price"]
-    wide = maintenance.denormalize(read_staged_star(spark, data_dir), FULL_STAR)
+    tables = maintenance.first_lines(read_staged_star(spark, data_dir), FULL_STAR.tables)
+    wide = maintenance.denormalize(tables, FULL_STAR)
     chosen = wide.select(FACTS.key, *measures, *DATES.attributes, *_DESCRIPTIVE_ATTRIBUTES, "unresolved")
     return TableStore.in_scratch(spark, "dashboard").publish("wide_facts", chosen)
 
 
 def date_members_with_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every staged date with its facts, including the dates on which nothing was sold."""
-    return maintenance.dates_with_facts(read_staged(spark, data_dir, DATES), read_staged(spark, data_dir, FACTS))
+    dates = maintenance.first_lines({DATES.name: read_staged(spark, data_dir, DATES)}, [DATES])[DATES.name]
+    return maintenance.dates_with_facts(dates, read_staged(spark, data_dir, FACTS))

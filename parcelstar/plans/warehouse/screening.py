@@ -12,7 +12,7 @@ from parcelstar.concurrency import run_together
 from parcelstar.functions.cells import BLANK_CELLS, can_misfit, cell_problem, cell_value
 from parcelstar.functions.dates import utc_date
 from parcelstar.model import Kind, Table
-from parcelstar.operators.constraints import missing_members, of_dimension
+from parcelstar.operators.constraints import for_key_column, missing_members
 from parcelstar.operators.joins import broadcast_if_small
 
 
@@ -34,6 +34,9 @@ class LoadRules:
 FULL_BLANKS = dict.fromkeys(Kind, BLANK_CELLS)
 COMPACT_BLANKS = {**dict.fromkeys(Kind, ("",)), Kind.DATE: BLANK_CELLS, Kind.TEXT: ()}
 
+# For stars that were just built, for a staged export, and for CSV files.
+FULL_RULES = LoadRules(FULL_BLANKS)
+COMPACT_RULES = LoadRules(COMPACT_BLANKS)
 STAGED_RULES = LoadRules(FULL_BLANKS, order=("line_no",))
 FULL_CSV_RULES = LoadRules(FULL_BLANKS, order=("file_id", "line_no"))
 COMPACT_CSV_RULES = LoadRules(COMPACT_BLANKS, order=("file_id", "line_no"), bad_lines_hold_keys=False)
@@ -119,5 +122,5 @@ def _mark_orphans(typed: DataFrame, members: Mapping[str, DataFrame]) -> DataFra
     missing, marked = missing_members(typed, members), typed
     flags = {key: f"_dangling_{key}" for key in members}
     for key, flag in flags.items():
-        marked = marked.join(of_dimension(missing, key).withColumn(flag, F.lit(True)), key, "left")
+        marked = marked.join(for_key_column(missing, key).withColumn(flag, F.lit(True)), key, "left")
     return marked.withColumn("_orphan", F.coalesce(*flags.values())).drop(*flags.values())

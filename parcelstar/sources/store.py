@@ -22,8 +22,11 @@ from parcelstar.filesystem import FileSystem
 from parcelstar.scratch import scratch_folder
 from parcelstar.sources.formats import PARQUET, READ_OPTIONS, WRITE_OPTIONS
 
+# The only part of a table that is not divided.
 WHOLE = "all"
 
+_APPLIED = "applied_batches"
+
 
 def batch_part(batch_id: int) -> str:
     """The part under which a batch appends its rows to a table."""
@@ -101,11 +104,9 @@ class TableStore:
         folder = self._save(name, rows, file_format)
         return TableFiles(rows.schema.jsonValue(), file_format, {part: folder})
 
-    def write_all(
-        self, tables: Mapping[str, DataFrame], part: str = WHOLE, file_format: str = PARQUET
-    ) -> dict[str, TableFiles]:
+    def write_all(self, tables: Mapping[str, DataFrame], file_format: str = PARQUET) -> dict[str, TableFiles]:
         """Write several tables at the same time."""
-        written = map_together(self.spark, lambda name: self.write(name, tables[name], part, file_format), tables)
+        written = map_together(self.spark, lambda name: self.write(name, tables[name], WHOLE, file_format), tables)
         return dict(zip(tables, written))
 
     def write_parts(self, name: str, rows: DataFrame, part: str) -> TableFiles:
@@ -142,10 +143,12 @@ class TableStore:
         written: Mapping[str, TableFiles],
         parts: Collection[str] | None = None,
         notes: Mapping[str, Any] | None = None,
+        batch_id: int | None = None,
     ) -> None:
         """Make the written tables visible together, along with ``notes`` on the job's progress.
 
         They replace the tables of the same names. If ``parts`` is given, only those parts are replaced.
+        ``batch_id`` is recorded as applied.
         """
         tables = dict(self.tables)
         for name, files in written.items():
@@ -154,6 +157,8 @@ class TableStore:
                 kept = {part: folder for part, folder in tables[name].parts.items() if part not in parts}
             tables[name] = files.with_parts({**kept, **files.parts})
         version, notes = self.version + 1, {**self.notes, **(notes or {})}
+        if batch_id is not None:
+            notes[_APPLIED] = [*notes.get(_APPLIED, []), batch_id]
         entry = {"version": version, "notes": notes, "tables": {name: asdict(files) for name, files in tables.items()}}
         self._files.create_text(f"{self.root}/_commits/{version:010d}.json", json.dumps(entry))
         self.version, self.tables, self.notes = version, tables, notes
@@ -174,11 +179,11 @@ class TableStore:
         writes = [(name, rows, WHOLE) for name, rows in (replace or {}).items()]
         writes += [(name, rows, part) for name, rows in (append or {}).items()]
         written = map_together(self.spark, lambda write: (write[0], self.write(*write)), writes)
-        self.commit(dict(written), parts={WHOLE, part}, notes={"batch_id": batch_id})
+        self.commit(dict(written), parts={WHOLE, part}, batch_id=batch_id)
 
     def has_applied(self, batch_id: int) -> bool:
-        """Whether a commit noted this ``batch_id`` or a later one. Batches are numbered in the order they apply."""
-        return batch_id <= self.notes.get("batch_id", -1)
+        """Whether a commit has recorded this batch."""
+        return batch_id in self.notes.get(_APPLIED, [])
 
     def superseded_folders(self) -> list[str]:
         """Folders that the newest commit no longer uses. They may be removed once no job is reading or writing."""

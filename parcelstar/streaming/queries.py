@@ -63,8 +63,6 @@ def stream_fetch_health(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_cascade_tombstones(spark: SparkSession, data_dir: str) -> DataFrame:
     """The staged facts that delete requests have hit, each with the earliest such request."""
-    lines = read_staged_star(spark, data_dir)
-    facts = first_lines(lines[FACTS.name].select("line_no", FACTS.key, *FULL_STAR.foreign_keys), FACTS)
-    memberships = checkpointed(deletes.fact_memberships({**lines, FACTS.name: facts}))
+    memberships = checkpointed(deletes.fact_memberships(first_lines(read_staged_star(spark, data_dir), [FACTS])))
     job = partial(deletes.track_tombstones, memberships=memberships)
     return replay(read_delete_requests(spark, data_dir), "request_id", job).read(deletes.TOMBSTONES)

@@ -49,4 +49,4 @@ def _alert(store: TableStore, batch: DataFrame, batch_id: int) -> None:
     new_highs = highs.where("is_new AND (previous_sale_time IS NULL OR sale_time > previous_sale_time)").drop("is_new")
     table = F.when(F.col("previous_sale_time").isNull(), FIRST_SIGHTINGS).otherwise(ALERTS)
     part = batch_part(batch_id)
-    store.commit(store.write_routed(new_highs, table, layouts, F.lit(part)), parts={part}, notes={"batch_id": batch_id})
+    store.commit(store.write_routed(new_highs, table, layouts, F.lit(part)), parts={part}, batch_id=batch_id)

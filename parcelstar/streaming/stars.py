@@ -46,7 +46,7 @@ def _refresh(store: TableStore, batch: DataFrame, batch_id: int) -> None:
         cleaned = store.with_stored(SNAPSHOT_RECORDS, cleaned)
     records = store.write(SNAPSHOT_RECORDS, cleaned)
     tables = store.write_all(build_star(store.open(records), FULL_STAR, lineage=["record_no", "snapshot_date"]))
-    store.commit({SNAPSHOT_RECORDS: records, **tables}, notes={"batch_id": batch_id, "snapshot_date": newest})
+    store.commit({SNAPSHOT_RECORDS: records, **tables}, notes={"snapshot_date": newest}, batch_id=batch_id)
 
 
 def append_to_star(landing: Landing, store: TableStore) -> None:

@@ -61,7 +61,7 @@ def test_changes_are_taken_against_the_previous_snapshot_that_exists(spark):
 def test_a_late_arrival_overwrites_nothing_and_a_repeated_batch_changes_nothing(spark, store):
     first = records(spark, {"property_id": "p", "fetched_at": minute(9), "snapshot_date": day(1)}, {"property_id": ""})
     late = records(spark, {"record_no": 5, "property_id": "p", "last_sale_price": 1.0}, {"record_no": 6})
-    for batch_id, batch in [(0, first), (1, late), (1, late), (0, first)]:
+    for batch_id, batch in [(7, first), (1, late), (1, late), (7, first)]:
         incremental.upsert_properties(TableStore(spark, store.root), batch, batch_id)
     tables = TableStore(spark, store.root).read_all()
     columns = ["record_no", "last_sale_price", "first_snapshot", "sightings"]

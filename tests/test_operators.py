@@ -171,8 +171,8 @@ def test_nearest_neighbours_equal_brute_force_in_crowds_and_at_the_edges_of_the_
         *[(draw.uniform(89.99, 90), draw.uniform(-180, 180)) for _ in range(50)],
         (5.0, 5.0),
     ]
-    points = [(index, draw.choice("ab"), *spot, draw.randrange(5)) for index, spot in enumerate(spots)]
-    candidates = [point for point in points if point[0] % 4]
+    points = [(index, draw.choice("ab"), *spot, draw.choice([None, 1, 2, 3])) for index, spot in enumerate(spots)]
+    candidates = [point for point in points if point[4] is not None]
 
     def metres(a, b):
         (lat_a, lon_a), (lat_b, lon_b) = map(math.radians, a[2:4]), map(math.radians, b[2:4])
@@ -184,8 +184,8 @@ def test_nearest_neighbours_equal_brute_force_in_crowds_and_at_the_edges_of_the_
         ranked = sorted((metres(point, c), c[4], c[0]) for c in candidates if c[1] == point[1] and c != point)
         expected += [(point[0], rank, other, m) for rank, (m, _, other) in enumerate(ranked[:5], 1) if m <= 1000]
     schema = "point_id bigint, kind string, latitude double, longitude double, preference int"
-    sides = frame(spark, schema, points), frame(spark, schema, candidates)
-    assert rows_of(nearest_neighbours(*sides, ["kind"], count=5, radius_m=1000, shown_per_cell=4)) == expected
+    found = nearest_neighbours(frame(spark, schema, points), ["kind"], count=5, radius_m=1000, shown_per_cell=4)
+    assert rows_of(found) == expected
 
 
 def test_batches_are_consecutive_and_lose_nothing(skewed):

@@ -221,7 +221,7 @@ def test_key_checks_report_the_planted_faults(lines):
 
 def test_deleting_a_member_deletes_its_facts_and_an_unknown_one_deletes_nothing(spark, lines):
     requests = frame(spark, DELETE_REQUEST_SCHEMA, [{"owner_id": 1}, {"owner_id": 99}, {"owner_id": 1}, {}])
-    once = maintenance.delete_members(lines, FULL_STAR, requests)
+    once = maintenance.delete_members(maintenance.first_lines(lines, FULL_STAR.tables), FULL_STAR, requests)
     assert rows_of(once[FACTS.name], "fact_id") == [(11,), (12,), (13,), (14,)]
     assert rows_of(once[OWNERS.name], "owner_id") == [(2,), (3,), (4,)]
     assert once[LOCATIONS.name].count() == 2
@@ -229,6 +229,7 @@ def test_deleting_a_member_deletes_its_facts_and_an_unknown_one_deletes_nothing(
 
 
 def test_merging_lookalikes_moves_their_facts_and_a_second_run_finds_nothing(lines):
+    lines = maintenance.first_lines(lines, FULL_STAR.dimensions)
     moves = maintenance.lookalike_members(lines, FULL_STAR)
     assert rows_of(maintenance.count_moved_facts(lines[FACTS.name], FULL_STAR, moves)) == [("owner_id", 4, 3, 1)]
     merged = maintenance.merge_members(lines, FULL_STAR, moves)
