@@ -13,7 +13,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from parcelstar.functions.columns import named
 from parcelstar.operators.joins import lookup
+from parcelstar.operators.salting import salted_lookup
 from parcelstar.scratch import checkpointed, scratch_table
 
 MAX_EDGES_IN_ONE_TASK = 200_000
@@ -35,7 +37,7 @@ def _label_nodes(edges: DataFrame, max_edges_in_one_task: int) -> DataFrame:
     steps: list[DataFrame] = []
     while True:
         leaders = checkpointed(_choose_leaders(edges, step=len(steps)))
-        steps.append(leaders)
+        steps.append(leaders.drop("degree"))
         # Unlike a checkpoint, a written table also resets Spark's size estimate, which every join inflates.
         edges = scratch_table(_contract(edges, leaders))
         remaining = edges.count()
@@ -55,12 +57,12 @@ def _choose_leaders(edges: DataFrame, step: int) -> DataFrame:
         return f"xxhash64({node}, {step})" if step else node
 
     offers = edges.selectExpr("explode(array(a, b)) AS node", f"if({priority('a')} < {priority('b')}, a, b) AS offer")
-    return offers.groupBy("node").agg(F.expr(f"min_by(offer, {priority('offer')}) AS leader"))
+    return offers.groupBy("node").agg(*named(leader=f"min_by(offer, {priority('offer')})", degree="count(*)"))
 
 
 def _contract(edges: DataFrame, leaders: DataFrame) -> DataFrame:
-    for end in ("a", "b"):
-        edges = lookup(edges, leaders.toDF(end, f"leader_{end}"), [end])
+    for end, other_end in ("ab", "ba"):
+        edges = salted_lookup(edges, leaders.toDF(end, f"leader_{end}", "degree"), [end], "degree", other_end)
     between_leaders = edges.where("leader_a != leader_b")
     return between_leaders.selectExpr("least(leader_a, leader_b) AS a", "greatest(leader_a, leader_b) AS b").distinct()
 

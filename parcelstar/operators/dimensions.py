@@ -4,16 +4,21 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from parcelstar.operators.joins import lookup
 from parcelstar.operators.numbering import number_rows
+from parcelstar.operators.salting import salted_lookup
+from parcelstar.scratch import checkpointed
 
 
 def distinct_members(rows: DataFrame, attributes: Sequence[str], position: str = "record_no") -> DataFrame:
     """The distinct values of ``attributes``, each with ``first_<position>`` and its ``record_count``."""
-    return rows.groupBy(*attributes).agg(F.min(position).alias(f"first_{position}"), F.count("*").alias("record_count"))
+    return rows.groupBy(*attributes).agg(*_sightings(position))
+
+
+def _sightings(position: str) -> list[Column]:
+    return [F.min(position).alias(f"first_{position}"), F.count(position).alias("record_count")]
 
 
 def build_dimension(
@@ -27,15 +32,28 @@ def build_dimension(
     return number_rows(members, [f"first_{position}"], key, within)
 
 
-def attach_key(rows: DataFrame, dimension: DataFrame, attributes: Sequence[str], key: str) -> DataFrame:
-    """Add its member's key to every row. Members with NULL attributes are found like any other."""
-    return lookup(rows, dimension.select(*attributes, key), attributes)
+def attach_key(
+    rows: DataFrame, dimension: DataFrame, attributes: Sequence[str], key: str, position: str = "record_no"
+) -> DataFrame:
+    """Add its member's key to every row. Members with NULL attributes are found like any other.
 
+    Defaults make some members very common. Their ``record_count`` gives them away, and they are salted.
+    """
+    return salted_lookup(rows, dimension.select(*attributes, key, "record_count"), attributes, "record_count", position)
 
-def new_members(
+
+def extend_dimension(
     rows: DataFrame, existing: DataFrame, attributes: Sequence[str], key: str, position: str = "record_no"
 ) -> DataFrame:
-    """The members of ``rows`` that ``existing`` lacks, numbered on from its greatest key by first appearance."""
-    unseen = lookup(distinct_members(rows, attributes, position), existing.select(*attributes), attributes, "anti")
+    """The members of ``rows`` with their keys, and whether each ``is_new``.
+
+    A member that ``existing`` has takes its key there, the smallest if it has several. The others are numbered on
+    from the greatest existing key, by first appearance.
+    """
+    # One aggregate over both sides matches them with a single shuffle.
+    both = rows.select(*attributes, position).unionByName(existing.select(*attributes, key), allowMissingColumns=True)
+    matched = both.groupBy(*attributes).agg(*_sightings(position), F.min(key).alias(key))
+    members = checkpointed(matched.where("record_count > 0").withColumn("is_new", F.col(key).isNull()))
     greatest_key = existing.agg(F.max(key)).first()[0] or 0
-    return number_rows(unseen, [f"first_{position}"], key).withColumn(key, F.col(key) + greatest_key)
+    added = number_rows(members.where("is_new"), [f"first_{position}"], key).withColumn(key, F.col(key) + greatest_key)
+    return members.where("NOT is_new").unionByName(added)

@@ -16,9 +16,7 @@ from pyspark.sql import functions as F
 
 from parcelstar.operators.joins import lookup
 from parcelstar.scratch import checkpointed
-
-MAX_GROUP_ROWS_SETTING = "spark.parcelstar.maxGroupRows"
-DEFAULT_MAX_GROUP_ROWS = 100_000
+from parcelstar.session import max_group_rows
 
 _CENSUS_BUCKETS = 4096
 _CROWDING_FACTOR = 4
@@ -145,6 +143,5 @@ class OrderedGroups:
 def _crowded_buckets(rows: DataFrame, bucket: Column) -> list[int]:
     """Counting a fixed number of hash buckets bounds every group's size without shuffling the groups."""
     sizes = dict(rows.groupBy(bucket).count().collect())
-    max_group_rows = int(rows.sparkSession.conf.get(MAX_GROUP_ROWS_SETTING, str(DEFAULT_MAX_GROUP_ROWS)))
-    limit = max(max_group_rows, _CROWDING_FACTOR * sum(sizes.values()) / _CENSUS_BUCKETS)
+    limit = max(max_group_rows(rows.sparkSession), _CROWDING_FACTOR * sum(sizes.values()) / _CENSUS_BUCKETS)
     return sorted(index for index, size in sizes.items() if size > limit)

@@ -13,7 +13,7 @@ from parcelstar.functions.columns import named
 from parcelstar.functions.dates import utc_year
 from parcelstar.functions.measures import positive
 from parcelstar.model import OWNERS
-from parcelstar.operators.dimensions import attach_key, new_members
+from parcelstar.operators.dimensions import attach_key, extend_dimension
 from parcelstar.operators.joins import lookup
 from parcelstar.operators.ranking import last_rows
 from parcelstar.plans.records import FETCH_ORDER, dated, identified, owner_name, sale_time
@@ -82,9 +82,9 @@ def extend_owners(store: TableStore, members: DataFrame, records: DataFrame) ->
         "record_no",
         *named(owner_name=F.coalesce(owner_name(), F.lit("")), owner_occupied="if(owner_occupied, '1.0', '0.0')"),
     )
-    added = new_members(incoming, existing, pair, key).select(key, *pair)
-    extended = existing.withColumn("is_new", F.lit(False)).unionByName(added.withColumn("is_new", F.lit(True)))
-    keyed = attach_key(incoming, extended.groupBy(*pair).agg(F.min(key).alias(key)), pair, key)
+    used = extend_dimension(incoming, existing, pair, key)
+    extended = existing.withColumn("is_new", F.lit(False)).union(used.where("is_new").select(key, *pair, "is_new"))
+    keyed = attach_key(incoming, used, pair, key)
     store.commit(store.write_all({OWNERS.name: extended, RECORD_OWNERS: keyed.select("record_no", key)}))
 
 

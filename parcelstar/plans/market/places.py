@@ -11,8 +11,8 @@ from parcelstar.functions.columns import named
 from parcelstar.functions.geo import is_located, map_cell
 from parcelstar.functions.measures import positive
 from parcelstar.operators.components import with_component
-from parcelstar.operators.joins import lookup
 from parcelstar.operators.neighbours import nearest_neighbours
+from parcelstar.operators.salting import with_group_totals
 from parcelstar.plans.records import MIN_MARKET_PRICE, current, sale_time, type_or_default
 from parcelstar.scratch import checkpointed
 
@@ -51,16 +51,15 @@ def dense_areas(records: DataFrame, cells_per_degree: int = 64, min_properties:
     dense = checkpointed(cells.where(F.col("properties") >= min_properties).withColumn("cell", _cell_number(0, 0)))
     onward = F.array(*(_cell_number(*step) for step in _ONWARD_NEIGHBOURS))
     touching = dense.select("cell", F.explode(onward).alias("to")).join(dense.selectExpr("cell AS to"), "to", "semi")
-    grouped = checkpointed(with_component(dense, "cell", touching))
-    areas = grouped.groupBy("component").agg(
-        *named(
-            area_y="min(cell_y)",
-            area_x="min_by(cell_x, cell)",
-            area_cells="count(*)",
-            area_properties="sum(properties)",
-        )
-    )
-    return lookup(grouped, areas, ["component"]).drop("cell", "component")
+    return with_group_totals(
+        with_component(dense, "cell", touching),
+        ["component"],
+        row_id="cell",
+        area_y="min(cell_y)",
+        area_x="min_by(cell_x, cell)",
+        area_cells="count(*)",
+        area_properties="sum(properties)",
+    ).drop("cell", "component")
 
 
 def _cell_number(rows_away: int, columns_away: int) -> Column:

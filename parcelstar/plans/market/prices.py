@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from parcelstar.functions.columns import named
 from parcelstar.functions.dates import utc_date
 from parcelstar.functions.nested import feature_entries
-from parcelstar.operators.joins import lookup
 from parcelstar.operators.quantiles import exact_quantiles, with_median
 from parcelstar.operators.ranking import top_rows
+from parcelstar.operators.salting import salted_lookup
 from parcelstar.plans.records import MIN_MARKET_PRICE, county_or_default, current_sales, owner_name
 from parcelstar.scratch import checkpointed
 
@@ -74,11 +74,12 @@ def against_trailing_year(records: DataFrame, days: int = 365) -> DataFrame:
     priors = daily.select(
         "zip_code",
         "sale_date",
+        "sales",
         *named(
             prior_sales=F.coalesce(F.sum("sales").over(before), F.lit(0)),
             prior_rate=F.sum("prices").over(before) / F.sum("areas").over(before),
         ),
     )
-    return lookup(sales, priors, ["zip_code", "sale_date"]).selectExpr(
-        "property_id", *priors.columns, "try_divide(last_sale_price / square_footage, prior_rate) AS relative_price"
-    )
+    compared = salted_lookup(sales, checkpointed(priors), ["zip_code", "sale_date"], "sales", "property_id")
+    relative_price = F.expr("try_divide(last_sale_price / square_footage, prior_rate)")
+    return compared.withColumn("relative_price", relative_price).drop("last_sale_price", "square_footage")

@@ -8,19 +8,18 @@ from pyspark.sql import functions as F
 from parcelstar.functions.columns import named
 from parcelstar.functions.text import address_key, known_text
 from parcelstar.operators.components import with_component
-from parcelstar.operators.joins import lookup
+from parcelstar.operators.salting import salted_lookup, with_group_totals
 from parcelstar.scratch import checkpointed
 
 
 def address_variants(records: DataFrame) -> DataFrame:
     """The spellings of addresses that have several, each with the spelling that most records use."""
     counted = records.where("formatted_address IS NOT NULL").groupBy("formatted_address").count()
-    spellings = checkpointed(
-        counted.select("formatted_address", *named(address_key=address_key("formatted_address"), record_count="count"))
-    ).where("address_key != ''")
+    key = address_key("formatted_address")
+    keyed = counted.select("formatted_address", *named(address_key=key, record_count="count"))
     commonest = "min_by(formatted_address, struct(-record_count, formatted_address))"
-    keys = spellings.groupBy("address_key").agg(*named(preferred_address=commonest, spellings="count(*)"))
-    return lookup(spellings, keys.where("spellings > 1").drop("spellings"), ["address_key"], "inner")
+    compared = with_group_totals(keyed, ["address_key"], "formatted_address", preferred_address=commonest, n="count(*)")
+    return compared.where("address_key != '' AND n > 1").drop("n")
 
 
 def identity_clusters(records: DataFrame) -> DataFrame:
@@ -34,16 +33,15 @@ def identity_clusters(records: DataFrame) -> DataFrame:
     keyed = records.select("record_no", *named(id=known_text("property_id"), parcel=parcel))
     nodes = checkpointed(keyed.groupBy("id", "parcel").agg(*named(node="min(record_no)", records="count(*)")))
     edges = checkpointed(_links_to_first(nodes, "id").union(_links_to_first(nodes, "parcel")))
-    grouped = checkpointed(with_component(nodes.where("id IS NOT NULL OR parcel IS NOT NULL"), "node", edges))
-    clusters = grouped.groupBy("component").agg(
-        *named(first="min(node)", size="sum(records)", ids="count(DISTINCT id)")
-    )
-    return lookup(keyed, lookup(grouped, clusters, ["component"]), ["id", "parcel"]).select(
+    totals = {"first": "min(node)", "size": "sum(records)", "ids": "count(DISTINCT id)"}
+    clusters = with_group_totals(with_component(nodes, "node", edges), ["component"], "node", **totals)
+    alone = "id IS NULL AND parcel IS NULL"
+    return salted_lookup(keyed, checkpointed(clusters), ["id", "parcel"], "records", "record_no").select(
         "record_no",
         *named(
-            cluster_id="coalesce(first, record_no)",
-            cluster_records="coalesce(size, 1)",
-            cluster_property_ids="coalesce(ids, 0)",
+            cluster_id=f"if({alone}, record_no, first)",
+            cluster_records=f"if({alone}, 1, size)",
+            cluster_property_ids="ids",
         ),
     )
 
@@ -51,4 +49,4 @@ def identity_clusters(records: DataFrame) -> DataFrame:
 def _links_to_first(nodes: DataFrame, key: str) -> DataFrame:
     holders = nodes.where(F.col(key).isNotNull()).select(key, "node")
     shared = holders.groupBy(key).agg(*named(first="min(node)", holders="count(*)")).where("holders > 1")
-    return lookup(holders, shared, [key], "inner").select("first", "node")
+    return salted_lookup(holders, checkpointed(shared), [key], "holders", "node").where("first != node").drop(key)

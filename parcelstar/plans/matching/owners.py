@@ -9,8 +9,8 @@ from parcelstar.functions.columns import named
 from parcelstar.functions.nested import assessment_in
 from parcelstar.functions.text import tidy_name, tidy_names
 from parcelstar.operators.components import with_component
-from parcelstar.operators.joins import lookup
 from parcelstar.operators.near_matches import one_edit_pairs
+from parcelstar.operators.salting import with_group_totals
 from parcelstar.plans.records import current, owner_name, sale_time
 from parcelstar.scratch import checkpointed
 
@@ -57,11 +57,14 @@ def co_owner_groups(records: DataFrame) -> DataFrame:
     mentions = titles.select("first_name", F.explode("names").alias("owner_name"))
     links = checkpointed(mentions.groupBy("first_name", "owner_name").count())
     owners = links.groupBy("owner_name").agg(F.expr("sum(if(owner_name = first_name, count, 0)) AS titles"))
-    grouped = checkpointed(with_component(owners, "owner_name", links.drop("count")))
-    groups = grouped.groupBy("component").agg(
-        *named(group_name="min(owner_name)", group_size="count(*)", group_properties="sum(titles)")
-    )
-    return lookup(grouped, groups, ["component"]).drop("titles", "component")
+    return with_group_totals(
+        with_component(owners, "owner_name", links.drop("count")),
+        ["component"],
+        row_id="owner_name",
+        group_name="min(owner_name)",
+        group_size="count(*)",
+        group_properties="sum(titles)",
+    ).drop("titles", "component")
 
 
 def near_matches(records: DataFrame) -> DataFrame:

@@ -13,11 +13,10 @@ from pyspark.sql import functions as F
 
 from parcelstar.functions.columns import named
 from parcelstar.functions.text import UNKNOWN, null_if_in, tidy_name
-from parcelstar.operators.joins import lookup
+from parcelstar.operators.salting import with_group_totals
 from parcelstar.plans.matching.parties import is_organisation
 from parcelstar.plans.models.training import INPUTS, PLAUSIBLE, input_stages, plausible, training_rows, with_held_out
 from parcelstar.plans.records import current, owner_name
-from parcelstar.scratch import checkpointed
 
 # The type is free text. The model chooses among this many of the commonest, so stray spellings cannot bloat it.
 MAX_TYPES = 50
@@ -55,15 +54,12 @@ def predict_occupancy(records: DataFrame) -> DataFrame:
     A regression tree on the flag gives each leaf's share of true. Without any flag to learn from, the chance is 0.5.
     """
     building = _building_inputs()
-    owned = checkpointed(
-        current(records, "owner_occupied", "property_type", *named(name=tidy_name(owner_name()), **building))
-    )
-    holders = owned.where("name IS NOT NULL").groupBy("name").count()
+    owned = current(records, "owner_occupied", "property_type", *named(name=tidy_name(owner_name()), **building))
     owner = {
-        "holdings": F.coalesce("count", F.lit(_MISSING)),
+        "holdings": F.when(F.col("name").isNull(), _MISSING).otherwise(F.col("holdings")),
         "is_organisation": F.coalesce(is_organisation("name"), F.lit(False)),
     }
-    described = lookup(owned, holders, ["name"]).withColumns(owner).drop("name", "count")
+    described = with_group_totals(owned, ["name"], "record_no", holdings="count(*)").withColumns(owner).drop("name")
     properties, examples = with_held_out(described, "owner_occupied")
     result = ["property_id", "owner_occupied", "held_out"]
     if not examples:

@@ -68,7 +68,7 @@ def build_star(
     )
     tables, facts = {}, cleaned
     for dimension, rows in zip(dimensions, members):
-        facts = attach_key(facts, rows, [*within, *dimension.identity], dimension.key)
+        facts = attach_key(facts, rows, [*within, *dimension.identity], dimension.key, position)
         tables[dimension.name] = _as_table(rows, *within, *dimension.columns)
     facts = facts.withColumn(star.facts.key, F.col(position))
     return {**tables, star.facts.name: _as_table(facts, *lineage, *within, *star.facts.columns)}

@@ -16,8 +16,10 @@ from parcelstar.functions.text import null_if_in
 from parcelstar.model import DATES, FACTS, Field, Kind, Star, Table
 from parcelstar.operators.constraints import MEMBER, for_key_column, keys_present, keys_used, unsound_keys
 from parcelstar.operators.joins import broadcast_if_small, lookup, right_lookup
+from parcelstar.operators.salting import salted_lookup
 from parcelstar.operators.stacking import stack
 from parcelstar.plans.warehouse.screening import FULL_BLANKS, typed_columns
+from parcelstar.scratch import checkpointed
 
 
 def first_lines(lines: Mapping[str, DataFrame], tables: Sequence[Table]) -> dict[str, DataFrame]:
@@ -64,7 +66,7 @@ def lookalike_members(tables: Mapping[str, DataFrame], star: Star) -> DataFrame:
 
     members = stack({dimension.key: looks(dimension) for dimension in star.dimensions}, "key_column")
     groups = members.groupBy("key_column", "cells").agg(*named(kept_id="min(key)", size="count(*)")).where("size > 1")
-    grouped = lookup(members, groups, ["key_column", "cells"], "inner")
+    grouped = salted_lookup(members, checkpointed(groups), ["key_column", "cells"], "size", "key")
     return broadcast_if_small(grouped.where("key != kept_id").select(*MEMBER, "kept_id"))
 
 

@@ -33,6 +33,13 @@ STARTUP_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+MAX_GROUP_ROWS_SETTING = "spark.parcelstar.maxGroupRows"
+
+
+def max_group_rows(spark: SparkSession) -> int:
+    """The number of rows above which a key counts as hot, and windows and joins split it."""
+    return int(spark.conf.get(MAX_GROUP_ROWS_SETTING, "100000"))
+
 
 def is_local(spark: SparkSession) -> bool:
     """Whether the session runs its tasks in its own process rather than on a cluster."""

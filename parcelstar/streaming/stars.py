@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from parcelstar.concurrency import map_together
 from parcelstar.model import FULL_STAR, LOCATIONS, OWNERS, Dimension, Field, Kind, Star, Table
-from parcelstar.operators.dimensions import attach_key, build_dimension, new_members
+from parcelstar.operators.dimensions import attach_key, build_dimension, extend_dimension
 from parcelstar.plans.transform.cleaning import clean
 from parcelstar.plans.transform.stars import build_star
 from parcelstar.schemas import RECORD_SCHEMA
@@ -60,14 +60,13 @@ def _append(store: TableStore, batch: DataFrame, batch_id: int) -> None:
     """New members and the facts that use them become visible in one commit, so no fact is ever without its member."""
     records, star = checkpointed(batch), GROWING_STAR
 
-    def additions(dimension: Dimension) -> DataFrame:
+    def members_in_batch(dimension: Dimension) -> DataFrame:
         if dimension.name not in store:
-            return build_dimension(records, dimension.identity, dimension.key)
-        return new_members(records, store.read(dimension.name), dimension.identity, dimension.key)
+            return build_dimension(records, dimension.identity, dimension.key).withColumn("is_new", F.lit(True))
+        return extend_dimension(records, store.read(dimension.name), dimension.identity, dimension.key)
 
     appended, facts = {}, records
-    for dimension, added in zip(star.dimensions, map_together(store.spark, additions, star.dimensions)):
-        appended[dimension.name] = added.select(*dimension.columns)
-        members = store.with_stored(dimension.name, appended[dimension.name])
+    for dimension, members in zip(star.dimensions, map_together(store.spark, members_in_batch, star.dimensions)):
+        appended[dimension.name] = members.where("is_new").select(*dimension.columns)
         facts = attach_key(facts, members, dimension.identity, dimension.key)
     store.commit_batch(batch_id, append={**appended, star.facts.name: facts.select(*star.facts.columns)})

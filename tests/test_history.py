@@ -3,8 +3,8 @@
 import random
 
 from parcelstar.model import OWNERS
-from parcelstar.operators.ordered_groups import MAX_GROUP_ROWS_SETTING
 from parcelstar.plans.history import incremental, timelines
+from parcelstar.session import MAX_GROUP_ROWS_SETTING
 from parcelstar.sources.store import TableStore
 from tests.building import day, frame, minute, records, rows_of, settings, sold
 

@@ -13,16 +13,18 @@ from pyspark.sql import functions as F
 from parcelstar.operators import ordered_groups as scans
 from parcelstar.operators.batches import in_batches
 from parcelstar.operators.components import with_component
-from parcelstar.operators.dimensions import attach_key, build_dimension, new_members
+from parcelstar.operators.dimensions import attach_key, build_dimension, extend_dimension
 from parcelstar.operators.joins import broadcast_if_small, lookup
 from parcelstar.operators.near_matches import one_edit_pairs
 from parcelstar.operators.neighbours import nearest_neighbours
 from parcelstar.operators.numbering import number_rows
-from parcelstar.operators.ordered_groups import MAX_GROUP_ROWS_SETTING, OrderedGroups
+from parcelstar.operators.ordered_groups import OrderedGroups
 from parcelstar.operators.profiling import profile, profile_in_passing
 from parcelstar.operators.quantiles import exact_quantiles
 from parcelstar.operators.ranking import first_rows, last_rows, top_rows
+from parcelstar.operators.salting import with_group_totals
 from parcelstar.scratch import scratch_table
+from parcelstar.session import MAX_GROUP_ROWS_SETTING
 from tests.building import final_plan, frame, rows_of, settings
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": -1}
@@ -66,7 +68,8 @@ def test_null_attributes_form_members_and_are_found_again(spark):
 def test_new_members_continue_after_the_greatest_key(spark):
     existing = frame(spark, "a string, key bigint", [(None, 3), ("x", 10)])
     rows = frame(spark, "record_no bigint, a string", [(1, None), (2, "z"), (3, "y"), (4, "z")])
-    assert rows_of(new_members(rows, existing, ["a"], "key"), "key", "a") == [(11, "z"), (12, "y")]
+    members = rows_of(extend_dimension(rows, existing, ["a"], "key"), "key", "a", "is_new", "record_count")
+    assert members == [(3, None, False, 1), (11, "z", True, 2), (12, "y", True, 1)]
 
 
 @pytest.mark.parametrize("key", ["if(id % 3 = 0, 0, id)", "if(id % 3 = 0, NULL, id)"], ids=["value", "null"])
@@ -92,6 +95,14 @@ def test_a_table_is_broadcast_only_while_it_is_small(spark):
         assert "Join" not in plan(0, "short")
 
 
+def test_group_totals_equal_a_window_and_spread_hot_groups_over_the_tasks(spark, skewed):
+    expected = skewed.withColumn("top", F.max("value").over(Window.partitionBy("g")))
+    with settings(spark, NO_BROADCAST):
+        found = with_group_totals(skewed, ["g"], "record_no", top="max(value)").checkpoint()
+    assert rows_of(found) == rows_of(expected)
+    assert found.groupBy("g", F.spark_partition_id()).count().where("count > 100").isEmpty()
+
+
 def test_first_and_last_rows_keep_their_nulls(spark):
     rows = frame(spark, "g string, n int, s string", [(None, 1, None), (None, 2, "b"), ("x", 3, "c"), ("x", 4, None)])
     assert rows_of(first_rows(rows, ["g"], ["n"])) == [("x", 3, "c"), (None, 1, None)]
