@@ -94,8 +94,7 @@ def query(options: Namespace) -> None:
 
 def queries(options: Namespace) -> None:
     """List the queries."""
-    for name, function in all_queries().items():
-        print(f"{name:32}{inspect.getdoc(function).splitlines()[0]}")
+    print("\n".join(f"{name:32}{inspect.getdoc(function)}" for name, function in all_queries().items()))
 
 
 def _source(spark: SparkSession, options: Namespace) -> ResponseSource:

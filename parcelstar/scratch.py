@@ -65,7 +65,7 @@ def scratch_table(rows: DataFrame) -> DataFrame:
 
 @contextmanager
 def removing_scratch_tables() -> Iterator[None]:
-    """Remove, at the end of a job, the scratch tables that it wrote. Spark itself cleans up checkpoints."""
+    """Remove, at the end of a job, the scratch tables that it wrote. Checkpoints are left to Spark."""
     with ExitStack() as cleanup:
         cleanup.callback(_CLEANUP.reset, _CLEANUP.set(cleanup))
         yield

@@ -29,10 +29,13 @@ def read_record_arrays(spark: SparkSession, path: str) -> DataFrame:
     """Read files that each hold one JSON array in the service's own layout, indented or not.
 
     ``record_no`` follows the order of the file paths, then the position in the array. A file that is not one valid
-    array fails the job. A file is parsed by one task, so large deliveries should come as many files.
+    array fails the job. One task splits each file; the records of a few files are then spread over all cores.
     """
     refusal = F.raise_error(F.concat(F.lit("Not a JSON array: "), "path"))
     elements = F.coalesce(parse_json("content", "array<variant>"), refusal)
-    records = read_whole_files(spark, path).select("file_id", F.posexplode(elements).alias("index", "record"))
+    files = read_whole_files(spark, path)
     position = (F.col("file_id") - 1) * _POSITIONS_PER_FILE + F.col("index")
-    return typed_records(records.where(is_object("record")).select(position.alias("record_no"), "record"))
+    listed = files.select("file_id", F.posexplode(elements).alias("index", "record"))
+    records = listed.where(is_object("record")).select(position.alias("record_no"), "record")
+    cores = spark.sparkContext.defaultParallelism
+    return typed_records(records if len(files.inputFiles()) >= cores else records.repartition(cores, "record_no"))
