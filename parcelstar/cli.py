@@ -12,21 +12,32 @@ from pyspark.sql import DataFrame, SparkSession
 
 from parcelstar.model import COMPACT_STAR, FULL_STAR
 from parcelstar.operators.stacking import stack
+from parcelstar.plans.transform import stars
 from parcelstar.plans.warehouse import jobs
 from parcelstar.plans.warehouse.loading import Warehouse
 from parcelstar.registry import all_queries
-from parcelstar.schemas import RESPONSE_SCHEMA
+from parcelstar.schemas import RECORD_SCHEMA, RESPONSE_SCHEMA
 from parcelstar.session import build_session
 from parcelstar.sources.database import Database
 from parcelstar.sources.json_files import read_record_arrays, read_record_lines
 from parcelstar.sources.service import HttpSource, LoggedSource, ResponseSource
 from parcelstar.sources.store import TableStore
 from parcelstar.sources.whole_files import read_whole_files
+from parcelstar.streaming.health import watch_fetch_health
 from parcelstar.streaming.landing import Landing
-from parcelstar.streaming.stars import refresh_star
+from parcelstar.streaming.sales import pass_on_distinct_sales, raise_sale_alerts
+from parcelstar.streaming.stars import append_to_star, refresh_star
 
 STARS = {"full": FULL_STAR, "compact": COMPACT_STAR}
 
+STREAMS = {
+    "refresh-star": refresh_star,
+    "append-star": append_to_star,
+    "distinct-sales": pass_on_distinct_sales,
+    "sale-alerts": raise_sale_alerts,
+    "fetch-health": watch_fetch_health,
+}
+
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run the command that the arguments name."""
@@ -77,10 +88,23 @@ def publish(options: Namespace) -> None:
     database.publish(warehouse.star, warehouse.tables())
 
 
-def refresh(options: Namespace) -> None:
-    """Rebuild the full star whenever a newer snapshot lands."""
-    landing = Landing(options.landing, poll_seconds=options.poll_seconds)
-    refresh_star(landing, TableStore(build_session(), options.target))
+def delete(options: Namespace) -> None:
+    """Remove members and their facts from a loaded star."""
+    spark = build_session()
+    jobs.apply_deletes(spark.read.parquet(options.requests), _warehouse(spark, options))
+
+
+def backfill(options: Namespace) -> None:
+    """Build one full star for each past snapshot."""
+    spark = build_session()
+    records = spark.read.schema(RECORD_SCHEMA).parquet(options.records)
+    stars.backfill(records, TableStore(spark, options.target), options.day)
+
+
+def stream(options: Namespace) -> None:
+    """Follow a landing folder with one of the streaming jobs."""
+    landing = Landing(options.landing, options.max_files_per_batch, options.poll_seconds)
+    STREAMS[options.job](landing, TableStore(build_session(), options.target))
 
 
 def query(options: Namespace) -> None:
@@ -136,7 +160,9 @@ def _parser() -> ArgumentParser:
     add_command(compact_star, _json_options, _load_options, star="compact")
     add_command(load_csv, _star_options, _csv_options, _load_options)
     add_command(publish, _star_options, _warehouse_options, _database_options)
-    add_command(refresh, _refresh_options)
+    add_command(delete, _star_options, _warehouse_options, _delete_options)
+    add_command(backfill, _backfill_options)
+    add_command(stream, _stream_options)
     add_command(query, _query_options)
     add_command(queries)
     return parser
@@ -202,9 +228,21 @@ def _database_options(command: ArgumentParser) -> None:
     command.add_argument("--connections", type=int, default=Database.connections, help="connections per table")
 
 
-def _refresh_options(command: ArgumentParser) -> None:
-    command.add_argument("--landing", required=True, help="folder in which records land as Parquet files")
-    command.add_argument("--target", required=True, help="folder of the published star")
+def _delete_options(command: ArgumentParser) -> None:
+    command.add_argument("--requests", required=True, help="Parquet table with one column per foreign key")
+
+
+def _backfill_options(command: ArgumentParser) -> None:
+    command.add_argument("--records", required=True, help="Parquet table in the record schema")
+    command.add_argument("--target", required=True, help="folder of the daily stars")
+    command.add_argument("--day", type=dt.date.fromisoformat, action="append", help="only this snapshot; repeatable")
+
+
+def _stream_options(command: ArgumentParser) -> None:
+    command.add_argument("job", choices=STREAMS)
+    command.add_argument("--landing", required=True, help="folder in which deliveries land as Parquet files")
+    command.add_argument("--target", required=True, help="folder for the job's tables and progress")
+    command.add_argument("--max-files-per-batch", type=int, help="take a backlog in batches of this many files")
     command.add_argument("--poll-seconds", type=int, help="keep running and look for new files this often")
 
 

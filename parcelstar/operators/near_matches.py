@@ -19,6 +19,8 @@ def one_edit_pairs(texts: DataFrame, text: str, within: Sequence[str]) -> DataFr
     """
     texts = checkpointed(texts.withColumn("_id", F.monotonically_increasing_id()))
     cuts = texts.withColumn("_cut", F.explode(F.sequence(F.lit(1), F.length(text) + 1)))
+    # All cuts in a run of equal characters give the same form. The cut past the end stands for the text itself.
+    cuts = cuts.where(f"substr({text}, _cut, 1) != substr({text}, _cut + 1, 1) OR _cut > length({text})")
     forms = cuts.select("_id", F.xxhash64(*within, F.overlay(text, F.lit(""), "_cut", 1)).alias("_form"))
     # Spark's size estimate ignores the explode and would broadcast far more than it thinks.
     meetings = forms.toDF("_id_a", "_form").join(forms.toDF("_id_b", "_form").hint("merge"), "_form")

@@ -25,7 +25,11 @@ SHOWN_PER_CELL = 32
 
 _AXES = ("x", "y", "z")
 _POINT = ("point_id", *_AXES)
+
+# Each step divides the side of the cells by this.
 _SHRINK = 4
+
+# How often the Z-order curve halves the coarsest cells.
 _CURVE_LEVELS = 14
 
 
@@ -99,8 +103,8 @@ def _open_cells(pool: DataFrame, by: Sequence[str], side: float, shown_per_cell:
     """What each cell shows, as boxes in space, and the candidates that stay hidden behind stand-ins."""
     placed = pool.withColumn("_cell", _cell(by, side))
     shown = checkpointed(top_rows(placed, ["_cell"], ["_order"], shown_per_cell, "_rank"))
-    last_shown = shown.where(F.col("_rank") == shown_per_cell).selectExpr("_cell", "_order AS _last")
-    hidden = checkpointed(placed.join(last_shown, "_cell").where("_order > _last").drop("_last"))
+    last_shown = shown.where(F.col("_rank") == shown_per_cell).selectExpr("_cell AS _full_cell", "_order AS _last")
+    hidden = checkpointed(placed.join(last_shown, F.expr("_cell = _full_cell AND _order > _last"), "semi"))
     corners = [(end, axis) for end in ("min", "max") for axis in _AXES]
     real = shown.selectExpr("_cell", "_order", *(f"{axis} AS {end}_{axis}" for end, axis in corners))
     stand_ins = hidden.groupBy("_cell", _cell(by, side / _SHRINK).alias("_smaller_cell")).agg(

@@ -29,6 +29,8 @@ def load_or_resume(
     A table, its quarantine and the record of its commit are one atomic write, so a restart needs nothing else. Files
     of a run that ended before their commit are never read. ``may_commit`` is asked once a table is written; a caller
     that has run out of time or lost its lock ends the run by answering no.
+
+    The store shows each table from its commit on. The catalog keeps showing the previous star until all are there.
     """
     store = warehouse.store
     committed = committed_runs(warehouse, load_id)
@@ -41,5 +43,5 @@ def load_or_resume(
             return False
         committed = {**committed, table.name: run}
         store.commit(written, notes={"load_id": load_id, "committed": committed})
-    warehouse.register(warehouse.star.tables)
+    warehouse.register()
     return True

@@ -147,13 +147,13 @@ class TableStore:
     ) -> None:
         """Make the written tables visible together, along with ``notes`` on the job's progress.
 
-        They replace the tables of the same names. If ``parts`` is given, only those parts are replaced.
-        ``batch_id`` is recorded as applied.
+        They replace the tables of the same names. If ``parts`` is given, a table that was written in parts replaces
+        only those. ``batch_id`` is recorded as applied.
         """
         tables = dict(self.tables)
         for name, files in written.items():
             kept = {}
-            if parts is not None and name in tables:
+            if parts is not None and name in tables and WHOLE not in files.parts:
                 kept = {part: folder for part, folder in tables[name].parts.items() if part not in parts}
             tables[name] = files.with_parts({**kept, **files.parts})
         version, notes = self.version + 1, {**self.notes, **(notes or {})}
@@ -179,7 +179,7 @@ class TableStore:
         writes = [(name, rows, WHOLE) for name, rows in (replace or {}).items()]
         writes += [(name, rows, part) for name, rows in (append or {}).items()]
         written = map_together(self.spark, lambda write: (write[0], self.write(*write)), writes)
-        self.commit(dict(written), parts={WHOLE, part}, batch_id=batch_id)
+        self.commit(dict(written), parts={part}, batch_id=batch_id)
 
     def has_applied(self, batch_id: int) -> bool:
         """Whether a commit has recorded this batch."""

@@ -167,6 +167,12 @@ def test_one_edit_pairs_equal_brute_force(spark):
     assert rows_of(one_edit_pairs(texts, "word", ["g"])) == expected
 
 
+def test_one_edit_pairs_reach_the_end_of_long_repetitive_texts(spark):
+    texts = frame(spark, "word string", [("a" * 5000,), ("a" * 5001,), ("a" * 4998 + "bb",), ("a" * 4998 + "bc",)])
+    pairs = one_edit_pairs(texts, "word", [])
+    assert rows_of(pairs, F.length("word_a"), F.length("word_b")) == [(5000, 5000), (5000, 5001)]
+
+
 def test_nearest_neighbours_equal_brute_force_in_crowds_and_at_the_edges_of_the_map(spark):
     draw = random.Random(6)
 

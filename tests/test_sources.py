@@ -70,6 +70,13 @@ def test_committing_parts_leaves_the_other_parts(spark, store):
     assert rows_of(store.read("t", ["c"])) == [("c", 3)]
 
 
+def test_a_batch_appends_to_a_table_that_was_published_whole(spark, store):
+    store.publish("log", spark.range(2))
+    store.publish("state", spark.range(2))
+    store.commit_batch(0, replace={"state": spark.range(1)}, append={"log": spark.range(1)})
+    assert {name: rows.count() for name, rows in store.read_all().items()} == {"log": 3, "state": 1}
+
+
 def test_csv_cells_come_back_unchanged(spark, store):
     texts = ["a,b", 'say "hi"', '"', "back\\slash\\", '\\"', "a\nb", "a\r\nb", "a\rb", " pad ", " ", "007", "#1", "é😀"]
     texts += ["\n", "NULL", "\0a", "\N{BYTE ORDER MARK}a", "x" * 50_000, ""]
