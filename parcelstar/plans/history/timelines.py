@@ -145,8 +145,7 @@ def _change(day: str, kind: str, fields: Column | None = None, old: str = "NULL"
 
 def _neighbouring_snapshots(records: DataFrame) -> DataFrame:
     """The snapshots before and after each one. There is one row per calendar day at most."""
-    in_order = Window.orderBy("snapshot_date")
-    days = records.select("snapshot_date").distinct()
-    return days.withColumns(
-        {"day_before": F.lag("snapshot_date").over(in_order), "day_after": F.lead("snapshot_date").over(in_order)}
+    days = records.agg(F.sort_array(F.collect_set("snapshot_date")).alias("days"))
+    return days.select("days", F.posexplode("days").alias("index", "snapshot_date")).select(
+        "snapshot_date", *named(day_before="get(days, index - 1)", day_after="get(days, index + 1)")
     )

@@ -131,6 +131,15 @@ def test_segments_are_tight_and_nearly_every_home_is_nearest_to_its_own(spark, s
     assert own.sum() <= 0.4 * (points**2).sum()
 
 
+def test_a_flood_of_equal_homes_shares_one_segment_and_leaves_none_empty(spark):
+    draw = random.Random(9)
+    homes = [(draw.uniform(5e4, 9e5), draw.uniform(500, 4000)) for _ in range(100)] + [(2e5, 1500.0)] * 2000
+    rows = [sale(n, 2020, price, square_footage=area, year_built=1990) for n, (price, area) in enumerate(homes)]
+    segments = patterns.market_segments(records(spark, *rows)).toPandas()
+    assert set(segments.segment) == set(range(1, 9))
+    assert segments.segment[segments.square_footage == 1500].nunique() == 1
+
+
 def test_a_bundle_on_exactly_the_threshold_is_found(spark):
     features = ['{"b": true, "a": "x", "c": false, "d": 1}'] * 3 + ['{"rare": true}'] * 2 + ["{}"] * 55 + ["[]", None]
     homes = records(spark, *({"property_id": str(n), "features": text} for n, text in enumerate(features)))
