@@ -1,51 +1,42 @@
 """Connected components by randomised contraction (Bögeholz, Brand and Todor, ICDE 2020).
 
 In each step every node joins the neighbour with the smallest hash. That shrinks any graph, long chains included, by
-a constant factor, so the steps are logarithmic in number. Only aggregates and many-to-one joins are used: the
-neighbours of a hub are never gathered in one place.
+a constant factor, so the steps are logarithmic in number. Only aggregates and many-to-one joins are used, and the
+joins split hubs: their neighbours are never gathered in one place.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from parcelstar.functions.columns import named
 from parcelstar.operators.joins import lookup
-from parcelstar.operators.salting import salted_lookup
-from parcelstar.scratch import checkpointed, scratch_table
-
-MAX_EDGES_IN_ONE_TASK = 200_000
+from parcelstar.operators.salting import hot_keys, split_lookup
+from parcelstar.scratch import scratch_table
 
 
-def with_component(
-    nodes: DataFrame, node: str, edges: DataFrame, max_edges_in_one_task: int = MAX_EDGES_IN_ONE_TASK
-) -> DataFrame:
+def with_component(nodes: DataFrame, node: str, edges: DataFrame) -> DataFrame:
     """Add ``component``: one of its nodes, the same for all nodes that chains of ``edges`` join.
 
     ``edges`` has two non-NULL columns of the node's type. Loops, repeats and direction don't matter.
     """
-    labels = _label_nodes(edges.toDF("a", "b").where("a != b"), max_edges_in_one_task)
+    labels = _label_nodes(edges.toDF("a", "b").where("a != b"))
     labelled = lookup(nodes, labels.toDF(node, "component"), [node])
     return labelled.withColumn("component", F.coalesce("component", node))
 
 
-def _label_nodes(edges: DataFrame, max_edges_in_one_task: int) -> DataFrame:
-    steps: list[DataFrame] = []
-    while True:
-        leaders = checkpointed(_choose_leaders(edges, step=len(steps)))
-        steps.append(leaders.drop("degree"))
+def _label_nodes(edges: DataFrame) -> DataFrame:
+    steps: list[tuple[DataFrame, DataFrame | None]] = []
+    while not steps or not edges.isEmpty():
         # Unlike a checkpoint, a written table also resets Spark's size estimate, which every join inflates.
-        edges = scratch_table(_contract(edges, leaders))
-        remaining = edges.count()
-        if remaining <= max_edges_in_one_task:
-            break
-    labels = _label_remainder(edges) if remaining else steps.pop()
-    for leaders in reversed(steps):
-        followed = lookup(leaders, labels.toDF("leader", "label"), ["leader"])
+        chosen = scratch_table(_choose_leaders(edges, step=len(steps)))
+        leaders, hubs = chosen.drop("degree"), hot_keys(chosen, ["node"], "degree")
+        steps.append((leaders, hubs))
+        edges = scratch_table(_contract(edges, leaders, hubs))
+    labels, _ = steps.pop()
+    for leaders, hubs in reversed(steps):
+        followed = split_lookup(leaders, labels.toDF("leader", "label"), ["leader"], hubs, "node")
         labels = followed.select("node", F.coalesce("label", "leader").alias("leader"))
     return labels
 
@@ -60,30 +51,8 @@ def _choose_leaders(edges: DataFrame, step: int) -> DataFrame:
     return offers.groupBy("node").agg(*named(leader=f"min_by(offer, {priority('offer')})", degree="count(*)"))
 
 
-def _contract(edges: DataFrame, leaders: DataFrame) -> DataFrame:
+def _contract(edges: DataFrame, leaders: DataFrame, hubs: DataFrame | None) -> DataFrame:
     for end, other_end in ("ab", "ba"):
-        edges = salted_lookup(edges, leaders.toDF(end, f"leader_{end}", "degree"), [end], "degree", other_end)
+        edges = split_lookup(edges, leaders.toDF(end, f"leader_{end}"), [end], hubs, other_end)
     between_leaders = edges.where("leader_a != leader_b")
     return between_leaders.selectExpr("least(leader_a, leader_b) AS a", "greatest(leader_a, leader_b) AS b").distinct()
-
-
-def _label_remainder(edges: DataFrame) -> DataFrame:
-    """Finish the counted, small rest of a contracted graph with union-find, sparing a tail of near-empty steps."""
-
-    def union_find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = pa.Table.from_batches(batches)
-        parents: dict = {}
-
-        def root(node):
-            while (parent := parents.setdefault(node, node)) != node:
-                parents[node] = parents[parent]
-                node = parents[node]
-            return node
-
-        for a, b in zip(table["a"].to_pylist(), table["b"].to_pylist()):
-            root_a, root_b = root(a), root(b)
-            parents[root_a] = root_b
-        nodes = list(parents)
-        yield pa.RecordBatch.from_pydict({"a": nodes, "b": [root(node) for node in nodes]}, schema=table.schema)
-
-    return edges.coalesce(1).mapInArrow(union_find, edges.schema)

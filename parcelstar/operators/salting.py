@@ -1,4 +1,8 @@
-"""Joins that spread a hot key evenly by design, for tables that already know how many rows each key has."""
+"""Joins that spread a hot key evenly by design.
+
+The rows of a hot key are dealt out by a row id, and its one row in the table is copied for each piece. Unlike adaptive
+splitting, this doesn't first write the whole key to one shuffle partition. Other keys join as usual.
+"""
 
 from __future__ import annotations
 
@@ -16,21 +20,34 @@ from parcelstar.session import max_group_rows
 _FINENESS = 20
 
 
+def hot_keys(sizes: DataFrame, on: Sequence[str], size: str) -> DataFrame | None:
+    """The keys whose column ``size`` counts too many rows for one task, each with its number of pieces; or None."""
+    limit = max_group_rows(sizes.sparkSession)
+    hot = sizes.where(F.col(size) > limit).select(*on, F.expr(f"`{size}` * {_FINENESS} DIV {limit}").alias("_pieces"))
+    return None if hot.isEmpty() else broadcast_if_small(hot)
+
+
+def split_lookup(
+    rows: DataFrame, table: DataFrame, on: Sequence[str], hot: DataFrame | None, row_id: str, how: str = "left"
+) -> DataFrame:
+    """A ``lookup`` that splits the given ``hot_keys``."""
+    if hot is None:
+        return lookup(rows, table, on, how)
+    hot, pieces = hot.toDF(*on, "_pieces"), F.coalesce("_pieces", F.lit(1))
+    dealt = lookup(rows, hot, on).withColumn("_salt", F.pmod(F.xxhash64(row_id), pieces)).drop("_pieces")
+    copies = lookup(table, hot, on).withColumn("_salt", F.explode(F.sequence(F.lit(0), pieces - 1))).drop("_pieces")
+    return lookup(dealt, copies, [*on, "_salt"], how).drop("_salt")
+
+
 def salted_lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], size: str, row_id: str) -> DataFrame:
-    """A left ``lookup`` in which the table's column ``size``, which is not returned, counts the rows of each key.
-
-    The rows of a hot key are dealt out by ``row_id``, and its one row in the table is copied for each piece. Unlike
-    adaptive splitting, this doesn't first write the whole key to one shuffle partition. Other keys join as usual.
-    """
-    limit = max_group_rows(rows.sparkSession)
-    pieces = F.expr(f"if(`{size}` > {limit}, `{size}` * {_FINENESS} DIV {limit}, 1)")
-    hot = table.where(f"`{size}` > {limit}").select(*on, pieces.alias("_pieces"))
-    if hot.isEmpty():
-        return lookup(rows, table.drop(size), on)
-    salt = F.expr(f"pmod(xxhash64(`{row_id}`), coalesce(_pieces, 1))")
-    dealt = lookup(rows, broadcast_if_small(hot), on).withColumn("_salt", salt)
-    copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), pieces - 1))).drop(size)
-    return lookup(dealt, copies, [*on, "_salt"]).drop("_pieces", "_salt")
+    """A left ``lookup`` in which the table's column ``size``, which is not returned, counts the rows of each key."""
+    return split_lookup(rows, table.drop(size), on, hot_keys(table, on, size), row_id)
+
+
+def balanced_lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], row_id: str, how: str = "left") -> DataFrame:
+    """A ``lookup`` that first counts the keys of ``rows``, which should be cheap to read again, to split hot ones."""
+    sizes = rows.groupBy(*on).agg(F.count("*").alias("_size"))
+    return split_lookup(rows, table, on, hot_keys(sizes, on, "_size"), row_id, how)
 
 
 def with_group_totals(rows: DataFrame, by: Sequence[str], row_id: str, **totals: Column | str) -> DataFrame:

@@ -139,13 +139,13 @@ def test_exact_quantiles_equal_numpy(skewed):
     assert found == {g: pytest.approx(numbers) for g, numbers in expected.items()}
 
 
-@pytest.mark.parametrize("max_edges_in_one_task", [0, 100])
-def test_components_of_a_long_chain_a_hub_and_loners(spark, max_edges_in_one_task):
+def test_components_of_a_long_chain_a_hub_and_loners(spark):
     names = [f"n{number}" for number in random.Random(4).sample(range(10_000), 450)]
     chain, star, pair, loners = names[:300], names[300:440], names[440:442], names[442:]
     edges = [*pairwise(chain), *((leaf, star[0]) for leaf in star), tuple(pair), tuple(reversed(pair))]
     nodes = frame(spark, "node string", [(name,) for name in names])
-    labelled = with_component(nodes, "node", frame(spark, "a string, b string", edges), max_edges_in_one_task)
+    with settings(spark, {MAX_GROUP_ROWS_SETTING: 100}):
+        labelled = with_component(nodes, "node", frame(spark, "a string, b string", edges))
     groups = labelled.groupBy("component").agg(F.collect_list("node")).collect()
     assert sorted(sorted(row[1]) for row in groups) == sorted(map(sorted, [chain, star, pair, *zip(loners)]))
     assert all(label in members for label, members in groups)
