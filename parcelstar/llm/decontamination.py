@@ -4,8 +4,8 @@
    whole corpus.
 2. A distributed randomised SVD of the items' passages and a sample of the corpus gives a latent space.
 3. Every passage of every document is compared with every passage of the items by its cosine in that space.
-4. A candidate is a leak if the text around it has enough of the item's passage as a common subsequence, or has the
-   item's answer and enough of its words in any order.
+4. A candidate is a leak if the text around it has enough of the item's passage as a common subsequence, quotes a long
+   stretch of it, or has the item's answer and enough of its words in any order.
 
 Only the benchmark's vocabulary and its latent vectors are sent to the tasks. The corpus is read and not shuffled, and a
 large benchmark is searched for in blocks of bounded size.
@@ -49,13 +49,14 @@ class LeakSearch:
     rank: int = 128
     max_fit_passages: int = 20_000
     # The cosine from which a passage is a candidate. It is lower for short items, which fill only part of a passage.
-    min_cosine: float = 0.4
+    min_cosine: float = 0.32
     # The share in common order that makes a leak, and the share in any order that makes one together with the answer.
     min_lcs_share: float = 0.6
     min_word_share: float = 0.6
     min_answer_share: float = 0.7
-    # So few words in common prove nothing, even if they are the whole item.
+    # Fewer words in common prove nothing, even if they are the whole item. So many in a row are a leak by themselves.
     min_words: int = 6
+    quoted_words: int = 13
     # About this much of the benchmark's text is searched for in one pass over the corpus.
     block_bytes: int = 1 << 20
 
@@ -145,17 +146,24 @@ class _Index:
         """The shares in and out of order and whether the answer is there, if the terms ``nearby`` leak the passage."""
         wanted, answer = self.items.around(probe), self.answers[self.items.texts[probe]]
         equal, weights = wanted[:, None] == nearby, self.weights[wanted].astype(float)
-        present = equal.any(axis=1)
+        present, search = equal.any(axis=1), self.search
         word_share = weights[present].sum() / weights.sum()
-        if word_share < min(self.search.min_word_share, self.search.min_lcs_share):
+        is_quoted = present.sum() >= search.quoted_words and _has_common_run(equal, search.quoted_words)
+        if not is_quoted and word_share < min(search.min_word_share, search.min_lcs_share):
             return None
         lcs_share = weighted_lcs(equal, weights) / weights.sum()
         answered = weighted_lcs(answer[:, None] == nearby, self.weights[answer]) / self.weights[answer].sum()
-        answer_found = bool(answered >= self.search.min_answer_share)
-        is_leak = lcs_share >= self.search.min_lcs_share or answer_found and word_share >= self.search.min_word_share
-        if not is_leak or present.sum() < self.search.min_words:
-            return None
-        return round(lcs_share, 6), round(word_share, 6), answer_found
+        answer_found = bool(answered >= search.min_answer_share)
+        is_reworded = lcs_share >= search.min_lcs_share or answer_found and word_share >= search.min_word_share
+        if is_quoted or is_reworded and present.sum() >= search.min_words:
+            return round(lcs_share, 6), round(word_share, 6), answer_found
+        return None
+
+
+def _has_common_run(equal: np.ndarray, length: int) -> bool:
+    while length > 1 and equal.any():
+        equal, length = equal[:-1, :-1] & equal[1:, 1:], length - 1
+    return bool(equal.any())
 
 
 def _build_index(corpus: DataFrame, items: pa.RecordBatch, search: LeakSearch) -> _Index | None:

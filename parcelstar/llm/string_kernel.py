@@ -36,7 +36,7 @@ class SubsequenceKernel:
     It is raised to the power ``degree``, which makes it small for words that share no more than a syllable.
     """
 
-    def __init__(self, landmarks: list[str], decay: float = 0.6, degree: int = 3) -> None:
+    def __init__(self, landmarks: list[str], decay: float = 0.7, degree: int = 3) -> None:
         self.landmarks, self._decay, self._degree = landmarks, decay, degree
         own = self._subsequences(pa.array(landmarks, pa.string()))
         order = np.argsort(codes := own.distinct[own.indexes])

@@ -8,6 +8,7 @@ its worst sentence.
 
 from __future__ import annotations
 
+import string
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
@@ -20,11 +21,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from parcelstar.llm.batches import (
+    CHUNK_BYTES,
     Batches,
     Columns,
     Memo,
+    Tokens,
     chunks,
     map_batches,
+    offsets_of,
     run_starts,
     spans,
     split_words,
@@ -36,7 +40,16 @@ from parcelstar.llm.string_kernel import SubsequenceKernel
 
 # A longer sentence is taken as several, so that a text without full stops cannot drown an insult.
 _MAX_SENTENCE_WORDS = 24
-_MINING_ROUNDS = 3
+_MINING_ROUNDS, _NEGATIVES_PER_ROUND = 2, 3000
+_INSERTED = string.ascii_lowercase + string.digits
+
+# The forms of a word share a beginning of one of these lengths. A text with a true insult is toxic with this
+# probability, and a word counts as one when that explains its texts this much better than chance, as a logarithm.
+_STEM_LENGTHS = (4, 5, 6, 7, None)
+_CUE_PRECISION, _SURE_EVIDENCE = 0.97, 10.0
+
+# Some labels are wrong. Up to this share of toxic texts may go without a telling sentence.
+_DOUBTED_LABELS = 0.05
 
 
 @dataclass(frozen=True)
@@ -65,7 +78,7 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     def score(batches: Batches) -> Iterator[Columns]:
         of_spelling = Memo(lambda words: pa.array(model.kernel.times(words, model.weights)), 8 << 20)
         of_word = Memo(lambda words: of_spelling(_plain_spelling(words)), 4 << 20)
-        for chunk in chunks(batches, max_bytes=4 << 20):
+        for chunk in chunks(batches, max_bytes=3 * CHUNK_BYTES):
             sentences = _split_sentences(chunk["text"])
             sums = np.bincount(sentences.of_word, of_word(sentences.words).to_numpy())
             log_odds = _largest(sums, sentences.texts, len(chunk)) + model.bias
@@ -116,64 +129,99 @@ def _sample(documents: DataFrame, labels: DataFrame, max_documents: int, max_tex
     return fitting.withColumn("size", size).where(F.col("size") <= max_text_bytes)
 
 
-def _train(sentences: _Sentences, vocabulary: pa.Array, toxic: np.ndarray, landmarks: int, penalty: float) -> ToxicityModel:
+def _train(
+    sentences: _Sentences, vocabulary: pa.Array, toxic: np.ndarray, landmarks: int, penalty: float
+) -> ToxicityModel:
     """Each round trains on the telling sentences, some random clean ones and the clean ones that were judged worst."""
-    evidence = _evidence(sentences, toxic, len(vocabulary))
-    kernel = SubsequenceKernel(_choose_landmarks(sentences, vocabulary, toxic, evidence, landmarks))
+    random, in_toxic_text = np.random.default_rng(0), toxic[sentences.texts]
+    word_scores = _evidence(sentences, vocabulary, toxic)
+    kernel = SubsequenceKernel(_choose_landmarks(sentences, vocabulary, toxic, word_scores, landmarks))
     values, vectors = np.linalg.eigh(kernel.matrix(pa.array(kernel.landmarks)).astype(float))
     whitening = vectors / np.sqrt(np.maximum(values, 1e-4))
-    in_toxic_text = toxic[sentences.texts]
+    margins, boundary = _largest(word_scores[sentences.words], sentences.of_word, len(in_toxic_text)), _SURE_EVIDENCE
     clean = np.flatnonzero(~in_toxic_text)
-    margins = _largest(evidence[sentences.words], sentences.of_word, len(in_toxic_text))
-    negatives = np.random.default_rng(0).permutation(clean)[: len(toxic)]
+    negatives = random.permutation(clean)[:_NEGATIVES_PER_ROUND]
     for _ in range(_MINING_ROUNDS):
-        positives = _best_of_each(margins, sentences.texts)
-        chosen = np.union1d(positives[in_toxic_text[positives]], negatives)
-        features = _sum_kernel(kernel, vocabulary, sentences, chosen) @ whitening
-        weights = whitening @ _fit_svm(features, in_toxic_text[chosen], penalty)
-        margins = np.bincount(sentences.of_word, kernel.times(vocabulary, weights)[sentences.words])
-        negatives = np.union1d(negatives, clean[np.argsort(-margins[clean])[: len(toxic)]])
+        positives = np.sort(random.permutation(_telling(margins, sentences.texts, toxic, boundary))[: 3 * toxic.sum()])
+        plain = _sum_kernel(kernel, vocabulary, sentences, positives)
+        cues = vocabulary.take(sentences.words[_best_of_each(word_scores[sentences.words], sentences.of_word)][positives])
+        disguised = plain - kernel.matrix(cues) + kernel.matrix(_disguise(cues, random))
+        examples = np.concatenate([plain, disguised, _sum_kernel(kernel, vocabulary, sentences, np.unique(negatives))])
+        *direction, offset = _fit_svm(examples @ whitening, np.arange(len(examples)) < 2 * len(plain), penalty)
+        weights, boundary = whitening @ direction, -offset
+        word_scores = kernel.times(vocabulary, weights)
+        margins = np.bincount(sentences.of_word, word_scores[sentences.words])
+        negatives = np.append(negatives, clean[np.argsort(-margins[clean])[:_NEGATIVES_PER_ROUND]])
     slope, bias = _fit_sigmoid(_largest(margins, sentences.texts, len(toxic)), toxic)
     return ToxicityModel(kernel, slope * weights, bias)
 
 
-def _evidence(sentences: _Sentences, toxic: np.ndarray, n_words: int) -> np.ndarray:
-    """For each word, the smoothed log ratio of the shares of toxic and of clean texts that have it."""
-    pairs = np.sort(sentences.texts[sentences.of_word] * n_words + sentences.words)
-    texts, words = np.divmod(pairs[run_starts(pairs)], n_words)
-    in_toxic, in_clean = (np.bincount(words[toxic[texts] == side], minlength=n_words) for side in (True, False))
-    return np.log((in_toxic + 1) / (in_clean * max(toxic.mean() / (1 - toxic.mean()), 1) + 1))
+def _telling(scores: np.ndarray, texts: np.ndarray, toxic: np.ndarray, sure: float) -> np.ndarray:
+    """The parts of toxic texts that score above ``sure``, and the best of each text, but for the weakest texts."""
+    best = _best_of_each(scores, texts)
+    best = best[toxic[texts[best]]]
+    trusted = best[np.argsort(scores[best], kind="stable")[int(_DOUBTED_LABELS * len(best)) :]]
+    return np.union1d(trusted, np.flatnonzero((scores > sure) & toxic[texts]))
+
+
+def _disguise(words: pa.Array, random: np.random.Generator) -> pa.Array:
+    """Each word with one more character somewhere inside, to teach the machine that this changes nothing."""
+
+    def insert(word: str) -> str:
+        place = random.integers(1, max(len(word), 2))
+        return word[:place] + _INSERTED[random.integers(len(_INSERTED))] + word[place:]
+
+    return pa.array(map(insert, words.to_pylist()), pa.string())
+
+
+def _evidence(sentences: _Sentences, vocabulary: pa.Array, toxic: np.ndarray) -> np.ndarray:
+    """For each word, the log-likelihood ratio that it or a stem of it is an insult, given the texts that have it."""
+
+    def distinct(texts: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        pairs = np.sort(texts * len(vocabulary) + words)
+        return np.divmod(pairs[run_starts(pairs)], len(vocabulary))
+
+    texts, words = distinct(sentences.texts[sentences.of_word], sentences.words)
+    chance, evidence = toxic[texts].mean(), np.zeros(len(vocabulary))
+    for length in _STEM_LENGTHS:
+        stem_of = pc.dictionary_encode(pc.utf8_slice_codeunits(vocabulary, 0, length)).indices.to_numpy()
+        holders, stems = distinct(texts, stem_of[words])
+        hits, misses = (np.bincount(stems[toxic[holders] == side], minlength=len(vocabulary)) for side in (True, False))
+        ratio = hits * np.log(_CUE_PRECISION / chance) + misses * np.log((1 - _CUE_PRECISION) / (1 - chance))
+        evidence = np.maximum(evidence, ratio[stem_of])
+    return evidence
 
 
 def _choose_landmarks(
     sentences: _Sentences, vocabulary: pa.Array, toxic: np.ndarray, evidence: np.ndarray, count: int
 ) -> list[str]:
-    """Half are words that tell toxic texts best. The rest are the clean words most like them, to set against them."""
+    """Half are words that tell toxic texts. The rest are the clean words most like them, to set against them."""
     texts = sentences.texts[sentences.of_word]
-    best = _best_of_each(evidence[sentences.words], texts)
-    votes = np.bincount(sentences.words[best[toxic[texts[best]]]], minlength=len(vocabulary))
-    telling = np.lexsort((-votes, -evidence * (votes > 0)))[: min(count // 2, np.count_nonzero(votes))]
     in_clean = np.bincount(sentences.words[~toxic[texts]], minlength=len(vocabulary))
+    votes = np.bincount(sentences.words[_telling(evidence[sentences.words], texts, toxic, _SURE_EVIDENCE)])
+    telling = _top(votes * (1 + np.minimum(evidence[: len(votes)], _SURE_EVIDENCE)), count // 2)
     in_clean[telling] = 0
-    others = np.argsort(-in_clean, kind="stable")[: min(200 * count, np.count_nonzero(in_clean))]
-    cues = vocabulary.take(telling).to_pylist()
+    others, cues = _top(in_clean, 200 * count), vocabulary.take(telling).to_pylist()
     likeness = SubsequenceKernel(cues).times(vocabulary.take(others), np.ones(len(cues)))
-    return cues + vocabulary.take(others[np.argsort(-likeness, kind="stable")[: count - len(cues)]]).to_pylist()
+    return cues + vocabulary.take(others[_top(likeness, count - len(cues))]).to_pylist()
 
 
-def _sum_kernel(kernel: SubsequenceKernel, vocabulary: pa.Array, sentences: _Sentences, chosen: np.ndarray) -> np.ndarray:
+def _sum_kernel(
+    kernel: SubsequenceKernel, vocabulary: pa.Array, sentences: _Sentences, chosen: np.ndarray
+) -> np.ndarray:
     """The kernel between the ``chosen`` sentences, which are sorted, and the landmarks."""
     wanted = np.isin(sentences.of_word, chosen)
     words, lengths = sentences.words[wanted], np.bincount(sentences.of_word[wanted])[chosen]
-    starts, sums = np.cumsum(lengths) - lengths, []
+    starts, sums = offsets_of(lengths), []
     for first, stop in spans(lengths, 1 << 14):
-        distinct, indexes = np.unique(words[starts[first] :][: lengths[first:stop].sum()], return_inverse=True)
-        sums.append(np.add.reduceat(kernel.matrix(vocabulary.take(distinct))[indexes], starts[first:stop] - starts[first]))
+        distinct, indexes = np.unique(words[starts[first] : starts[stop]], return_inverse=True)
+        rows = kernel.matrix(vocabulary.take(distinct))[indexes]
+        sums.append(np.add.reduceat(rows, starts[first:stop] - starts[first]))
     return np.concatenate(sums)
 
 
 def _fit_svm(features: np.ndarray, positive: np.ndarray, penalty: float) -> np.ndarray:
-    """Minimise the squared hinge loss by Newton steps on the examples inside the margin (Chapelle, 2007)."""
+    """The weights and then the offset, by Newton steps on the squared hinge loss (Chapelle, 2007)."""
     rows, targets = np.column_stack([features, np.ones(len(features))]), np.where(positive, 1.0, -1.0)
     ridge = np.diag([*np.full(features.shape[1], 0.5 / penalty), 1e-6])
 
@@ -189,7 +237,7 @@ def _fit_svm(features: np.ndarray, positive: np.ndarray, penalty: float) -> np.n
         weights += step
         if np.abs(step).max() < 1e-6:
             break
-    return weights[:-1]
+    return weights
 
 
 def _fit_sigmoid(margins: np.ndarray, positive: np.ndarray) -> tuple[float, float]:
@@ -205,23 +253,34 @@ def _fit_sigmoid(margins: np.ndarray, positive: np.ndarray) -> tuple[float, floa
 
 
 def _split_sentences(texts: pa.Array) -> _Sentences:
-    """Sentences end in ``.``, ``!`` or ``?``. Single characters with spaces between them are read as one word."""
-    words, owners = split_words(texts)
-    data, offsets = utf8_bytes(words)
-    single = pc.utf8_length(words).to_numpy() == 1
-    kept = run_starts(owners, single) | ~single
-    owners, offsets = owners[kept], offsets[np.append(kept, True)]
-    starts = run_starts(owners)
+    """Sentences end in ``.``, ``!`` or ``?``. A word that follows itself is left out, as it says nothing new."""
+    words, owners = _join_spaced_letters(split_words(texts))
+    is_new = run_starts(owners)
+    is_new[1:] |= pc.not_equal(words[1:], words[:-1]).to_numpy(zero_copy_only=False)
+    words, owners = words.filter(is_new), owners[is_new]
+    (data, offsets), starts = utf8_bytes(words), run_starts(owners)
     starts[1:] |= np.isin(data[offsets[1:-1] - 1], list(b".!?"))
     places = np.arange(len(owners))
     starts |= (places - np.maximum.accumulate(places * starts)) % _MAX_SENTENCE_WORDS == 0
-    return _Sentences(strings_from(data, offsets), np.cumsum(starts) - 1, owners[starts])
+    return _Sentences(words, np.cumsum(starts) - 1, owners[starts])
+
+
+def _join_spaced_letters(words: Tokens) -> Tokens:
+    """Read single characters with spaces between them as one word."""
+    (data, offsets), single = utf8_bytes(words.values), pc.utf8_length(words.values).to_numpy() == 1
+    starts = run_starts(words.owners, single) | ~single
+    return Tokens(strings_from(data, offsets[np.append(starts, True)]), words.owners[starts])
 
 
 def _plain_spelling(words: pa.Array) -> pa.Array:
     return pc.replace_substring_regex(pc.utf8_lower(words), r"[^\pL\pN]+", "")
 
 
+def _top(values: np.ndarray, count: int) -> np.ndarray:
+    """The indexes of up to ``count`` of the largest positive values."""
+    return np.argsort(-values, kind="stable")[: min(count, np.count_nonzero(values))]
+
+
 def _best_of_each(values: np.ndarray, groups: np.ndarray) -> np.ndarray:
     """The index of the first largest value in each of some sorted groups."""
     best = np.flatnonzero(values == _largest(values, groups, groups[-1] + 1)[groups])
