@@ -20,6 +20,9 @@ cloudpickle.register_pickle_by_value(sys.modules[__package__])
 # Work on texts takes some tens of times their size, so it is done on this many bytes at a time.
 CHUNK_BYTES = 1 << 20
 
+# Unless the session has chosen otherwise. Both the JVM and Python hold a batch several times over, outside the heap.
+_BATCH_BYTES_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 5_900_000
+
 Batches = Iterator[pa.RecordBatch]
 Columns = dict[str, object]
 
@@ -34,7 +37,10 @@ def map_batches(rows: DataFrame, transform: Callable[[Batches], Iterable[Columns
     def run(batches: Batches) -> Batches:
         for columns in transform(batches):
             yield pa.record_batch([typed(columns[field.name], field.type) for field in fields], schema=fields)
+        pa.default_memory_pool().release_unused()
 
+    if rows.sparkSession.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        rows.sparkSession.conf.set(_BATCH_BYTES_SETTING, _BATCH_BYTES)
     return rows.mapInArrow(run, schema)
 
 
