@@ -42,13 +42,12 @@ def write_tokens(
     Every row is written, repeated ones too; an empty text gives the end id alone. NULL ids come first, and rows with
     equal ids are ordered by a hash of their text. Only the machine that calls this needs to see ``tokenizer_file``.
     """
-    definition = Path(tokenizer_file).read_text(encoding="utf-8")
+    encoder = TextEncoder(Path(tokenizer_file).read_text(encoding="utf-8"))
 
     def encode(batches: Batches) -> Iterator[Columns]:
-        encoder, written = None, 0
-        for chunk in chunks(batches, max_bytes=4 * CHUNK_BYTES):
-            encoder = encoder or TextEncoder(definition)
-            ids, offsets = encoder(chunk["text"])
+        encode_texts, written = encoder.open(), 0
+        for chunk in chunks(batches, max_bytes=3 * CHUNK_BYTES):
+            ids, offsets = encode_texts(chunk["text"])
             ids, offsets = np.insert(ids, offsets[1:], end_id), offsets + np.arange(len(offsets))
             yield {
                 "doc_id": chunk["doc_id"],

@@ -3,73 +3,106 @@
 from __future__ import annotations
 
 import json
+import os
 import re
+from collections.abc import Callable
 from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from parcelstar.llm.batches import Memo, byte_lengths, offsets_of, spans, strings_from, utf8_bytes
 
-# Pairs of characters between which the byte-level pre-tokenizer always cuts, whatever surrounds them.
-_SURE_CUT = re.compile(rb"[!-~][ \n]| [A-Za-z]|[A-Za-z][.,;:!?]")
+# Pairs of characters between which, and before which, the byte-level pre-tokenizer cuts whatever surrounds them.
+_CUT_BETWEEN = re.compile(rb"[!-~][ \n]|[A-Za-z][.,;:!?]")
+_CUT_BEFORE = re.compile(rb" [A-Za-z]")
 
 # The library keeps about a hundred bytes for every token of a call.
-_CALL_BYTES = 64 << 10
+_CALL_BYTES, _WORDS_PER_STRING = 64 << 10, 200
+
+# Gives the ids of some texts end to end, and the offsets of the texts in them.
+Encode = Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
 
 
 class TextEncoder:
     """Gives the ids that the library gives for each whole text, without added special tokens, padding or truncation.
 
-    A byte-level tokenizer never merges across the cuts of its pre-tokenizer. For such a tokenizer, texts are cut into
-    words here and the library encodes each distinct word once. Any other tokenizer is given the whole texts.
+    A byte-level BPE tokenizer never merges across the cuts of its pre-tokenizer. For such a tokenizer, texts are cut
+    into words here and the library encodes each distinct word once. Any other tokenizer is given the whole texts.
     """
 
     def __init__(self, definition: str) -> None:
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.no_padding()
-        self._tokenizer.no_truncation()
-        self._cut_between = _sure_cuts() if _encodes_words_alone(self._tokenizer) else None
-        self._encode_words = Memo(self._encode_each)
-
-    def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts end to end, and the offsets of the texts in them."""
-        if self._cut_between is None:
-            encoded = self._encode_each(texts)
-            return encoded.values.to_numpy(), encoded.offsets.to_numpy()
-        data, bounds = utf8_bytes(texts)
-        is_cut = np.zeros(len(data) + 1, bool)
-        is_cut[1:-1] = self._cut_between[data[:-1].astype(np.uint16) << 8 | data[1:]]
-        is_cut[bounds] = True
-        cuts = np.flatnonzero(is_cut)
-        encoded = self._encode_words(strings_from(data, cuts))
-        return encoded.values.to_numpy(), encoded.offsets.to_numpy()[np.searchsorted(cuts, bounds)]
-
-    def _encode_each(self, strings: pa.Array) -> pa.ListArray:
-        ids: list[list[int]] = []
-        for start, stop in spans(byte_lengths(strings), _CALL_BYTES):
-            encodings = self._tokenizer.encode_batch_fast(strings[start:stop].to_pylist(), add_special_tokens=False)
-            ids += [encoding.ids for encoding in encodings]
-        offsets = offsets_of(np.fromiter(map(len, ids), np.int64)).astype(np.int32)
-        return pa.ListArray.from_arrays(offsets, np.fromiter(chain.from_iterable(ids), np.int32))
-
-
-def _sure_cuts() -> np.ndarray:
-    """``_SURE_CUT`` as a table over all pairs of bytes."""
-    table = np.zeros((256, 256), bool)
-    for first in range(ord(" "), ord("~") + 1):
-        table[first, :128] = [_SURE_CUT.match(bytes([first, second])) is not None for second in range(128)]
-    return table.ravel()
-
-
-def _encodes_words_alone(tokenizer: Tokenizer) -> bool:
-    splitter = json.loads(tokenizer.pre_tokenizer.__getstate__()) if tokenizer.pre_tokenizer else {}
-    added = tokenizer.get_added_tokens_decoder().values()
-    return (
-        tokenizer.normalizer is None
-        and (splitter.get("type"), splitter.get("use_regex"), splitter.get("add_prefix_space")) == ("ByteLevel", True, False)
-        and not getattr(tokenizer.model, "dropout", None)
-        and all(re.fullmatch(r"<[\w|/]+>", token.content) for token in added)
-        and not any(token.lstrip or token.rstrip or token.single_word for token in added)
+        self._definition = definition
+        self._token_bytes = _token_bytes(json.loads(definition))
+        self._cut_between, self._cut_before = _matching_pairs(_CUT_BETWEEN), _matching_pairs(_CUT_BEFORE)
+
+    def open(self) -> Encode:
+        """Load the tokenizer, for use by one task. It keeps to one thread, since Spark gives a task one core."""
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        tokenizer = Tokenizer.from_str(self._definition)
+        tokenizer.no_padding()
+        tokenizer.no_truncation()
+        if self._token_bytes is None:
+            return lambda texts: _encode_whole(tokenizer, texts)
+        encode_words = Memo(lambda words: self._encode_words(tokenizer, words))
+
+        def encode(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+            data, bounds = utf8_bytes(texts)
+            is_cut = self._sure_cuts(data)
+            is_cut[bounds] = True
+            cuts = np.flatnonzero(is_cut)
+            encoded = encode_words(strings_from(data, cuts))
+            return encoded.values.to_numpy(), encoded.offsets.to_numpy()[np.searchsorted(cuts, bounds)]
+
+        return encode
+
+    def _encode_words(self, tokenizer: Tokenizer, words: pa.Array) -> pa.ListArray:
+        """The library's cost is mostly per string, so words are joined wherever it is sure to cut them apart again."""
+        data, bounds = utf8_bytes(words)
+        breaks = ~self._sure_cuts(data)[bounds]
+        breaks[::_WORDS_PER_STRING] = True
+        ids, _ = _encode_whole(tokenizer, strings_from(data, bounds[breaks]))
+        offsets = np.searchsorted(offsets_of(self._token_bytes[ids]), bounds)
+        return pa.ListArray.from_arrays(offsets.astype(np.int32), ids)
+
+    def _sure_cuts(self, data: np.ndarray) -> np.ndarray:
+        is_cut, pairs = np.zeros(len(data) + 1, bool), data[:-1].astype(np.uint16) << 8 | data[1:]
+        is_cut[1:-1] = self._cut_between[pairs]
+        is_cut[:-2] |= self._cut_before[pairs]
+        return is_cut
+
+
+def _matching_pairs(pattern: re.Pattern[bytes]) -> np.ndarray:
+    return np.array([bool(pattern.match(pair.to_bytes(2, "big"))) for pair in range(1 << 16)])
+
+
+def _encode_whole(tokenizer: Tokenizer, strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    parts, lengths = [np.zeros(0, np.int32)], []
+    for start, stop in spans(byte_lengths(strings), _CALL_BYTES):
+        encodings = tokenizer.encode_batch_fast(strings[start:stop].to_pylist(), add_special_tokens=False)
+        ids = [encoding.ids for encoding in encodings]
+        parts.append(np.fromiter(chain.from_iterable(ids), np.int32))
+        lengths += map(len, ids)
+    return np.concatenate(parts), offsets_of(np.array(lengths, np.int64))
+
+
+def _token_bytes(definition: dict) -> np.ndarray | None:
+    """How many bytes of text each id stands for, or None if the tokenizer may not encode words on their own."""
+    model, splitter, added = definition["model"], definition["pre_tokenizer"] or {}, definition["added_tokens"]
+    is_plain = (
+        (model["type"], splitter.get("type")) == ("BPE", "ByteLevel")
+        and splitter.get("use_regex", True)
+        and not (definition["normalizer"] or splitter["add_prefix_space"])
+        and not any(model.get(name) for name in ("dropout", "continuing_subword_prefix", "end_of_word_suffix"))
+        and all(character in model["vocab"] for character in ByteLevel.alphabet())
+        and all(re.fullmatch(r"<[\w|/]+>", token["content"], re.ASCII) for token in added)
+        and not any(token[name] for token in added for name in ("lstrip", "rstrip", "single_word"))
     )
+    if not is_plain:
+        return None
+    ids = {**model["vocab"], **{token["content"]: token["id"] for token in added}}
+    lengths = np.zeros(max(ids.values()) + 1, np.int32)
+    lengths[list(ids.values())] = list(map(len, ids))
+    return lengths
