@@ -118,7 +118,12 @@ def _repeated_at_edges(ranges: DataFrame, min_documents: int) -> dict[LineHash,
 
     def edges(batches: Batches) -> Iterator[Columns]:
         counts: dict[LineHash, int] = {}
-        for runs in map(_Runs, batches):
+        last_row: list[pa.RecordBatch] = []
+        for batch in batches:
+            # The row before the batch, which is already counted, shows whether its document goes on.
+            runs = _Runs(pa.concat_batches([*last_row, batch]))
+            runs.documents[0] -= len(last_row)
+            last_row = [batch.slice(len(batch) - 1)]
             for line, documents in {runs.first_hash: runs.documents[0], runs.last_hash: runs.documents[-1]}.items():
                 counts[line] = counts.get(line, 0) + int(documents)
             counts = {line: counts[line] for line in (min(counts), max(counts))}
