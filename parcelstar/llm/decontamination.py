@@ -155,7 +155,8 @@ class _Index:
         answered = weighted_lcs(answer[:, None] == nearby, self.weights[answer]) / self.weights[answer].sum()
         answer_found = bool(answered >= search.min_answer_share)
         is_reworded = lcs_share >= search.min_lcs_share or answer_found and word_share >= search.min_word_share
-        if is_quoted or is_reworded and present.sum() >= search.min_words:
+        # A few rare words may hold most of a passage's weight, so the words must also be enough in number.
+        if is_quoted or is_reworded and present.sum() >= max(search.min_words, search.min_word_share * len(wanted)):
             return round(lcs_share, 6), round(word_share, 6), answer_found
         return None
 
