@@ -51,6 +51,9 @@ _CUE_PRECISION, _SURE_EVIDENCE = 0.97, 10.0
 # Some labels are wrong. Up to this share of toxic texts may go without a telling sentence.
 _DOUBTED_LABELS = 0.05
 
+# Scores are calibrated for this many toxic texts with disguised insults to each plain one.
+_DISGUISED_SHARE = 0.2
+
 
 @dataclass(frozen=True)
 class ToxicityModel:
@@ -152,7 +155,9 @@ def _train(
         word_scores = kernel.times(vocabulary, weights)
         margins = np.bincount(sentences.of_word, word_scores[sentences.words])
         negatives = np.append(negatives, clean[np.argsort(-margins[clean])[:_NEGATIVES_PER_ROUND]])
-    slope, bias = _fit_sigmoid(_largest(margins, sentences.texts, len(toxic)), toxic)
+    hidden = random.choice(disguised @ weights, int(_DISGUISED_SHARE * toxic.sum()))
+    of_texts = np.append(_largest(margins, sentences.texts, len(toxic)), hidden)
+    slope, bias = _fit_sigmoid(of_texts, np.append(toxic, np.ones(len(hidden), bool)))
     return ToxicityModel(kernel, slope * weights, bias)
 
 
