@@ -43,11 +43,15 @@ class FileSystem:
 
     def create_text(self, path: str, text: str) -> None:
         """Create a small file that appears whole or not at all. Raises ``FileExistsError`` if the name is taken."""
-        draft = self._path(f"{path}.{uuid.uuid4().hex}.draft")
-        stream = self._hadoop.create(draft, False)
+        draft = f"{path}.{uuid.uuid4().hex}.draft"
+        stream = self._hadoop.create(self._path(draft), False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        if self.exists(path) or not self._hadoop.rename(draft, self._path(path)):
-            raise FileExistsError(path)
+        self.rename(draft, path)
+
+    def rename(self, path: str, new_path: str) -> None:
+        """Raises ``FileExistsError`` if the new name is taken."""
+        if self.exists(new_path) or not self._hadoop.rename(self._path(path), self._path(new_path)):
+            raise FileExistsError(new_path)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from parcelstar.functions.columns import named
 from parcelstar.operators.joins import lookup
 from parcelstar.operators.salting import hot_keys, split_lookup
-from parcelstar.scratch import scratch_table
+from parcelstar.scratch import checkpointed, removing_scratch_tables, scratch_table
 
 
 def with_component(nodes: DataFrame, node: str, edges: DataFrame) -> DataFrame:
@@ -21,7 +21,8 @@ def with_component(nodes: DataFrame, node: str, edges: DataFrame) -> DataFrame:
 
     ``edges`` has two non-NULL columns of the node's type. Loops, repeats and direction don't matter.
     """
-    labels = _label_nodes(edges.toDF("a", "b").where("a != b"))
+    with removing_scratch_tables():
+        labels = checkpointed(_label_nodes(edges.toDF("a", "b").where("a != b")))
     labelled = lookup(nodes, labels.toDF(node, "component"), [node])
     return labelled.withColumn("component", F.coalesce("component", node))
 

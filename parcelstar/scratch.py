@@ -11,12 +11,14 @@ import tempfile
 import threading
 import uuid
 from collections.abc import Iterator
-from contextlib import ExitStack, contextmanager
+from contextlib import ExitStack, contextmanager, suppress
 from contextvars import ContextVar
 
+from py4j.protocol import Py4JError
 from pyspark.sql import DataFrame, SparkSession
 
 from parcelstar.filesystem import FileSystem
+from parcelstar.session import is_local
 
 _SETUP_LOCK = threading.Lock()
 _CLEANUP: ContextVar[ExitStack | None] = ContextVar("cleanup", default=None)
@@ -30,12 +32,12 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     with _SETUP_LOCK:
         if context.getCheckpointDir() is None:
-            context.setCheckpointDir(spark.conf.get("spark.checkpoint.dir", None) or _local_folder(context.master))
+            context.setCheckpointDir(spark.conf.get("spark.checkpoint.dir", None) or _local_folder(spark))
     return context.getCheckpointDir()
 
 
-def _local_folder(master: str) -> str:
-    if not master.startswith("local"):
+def _local_folder(spark: SparkSession) -> str:
+    if not is_local(spark):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
     folder = tempfile.mkdtemp(prefix="parcelstar-")
     atexit.register(shutil.rmtree, folder, ignore_errors=True)
@@ -47,6 +49,21 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
+def temporary_folder(spark: SparkSession, label: str) -> str:
+    """A ``scratch_folder`` that goes with the enclosing ``removing_scratch_tables``, or else when Python exits."""
+    folder = scratch_folder(spark, label)
+    files = FileSystem(spark, folder)
+
+    def remove() -> None:
+        # A folder that stays behind, as when the JVM has already gone, is no reason to fail a finished job.
+        with suppress(Py4JError, ConnectionError):
+            files.remove_folder(folder)
+
+    cleanup = _CLEANUP.get()
+    (cleanup.callback if cleanup else atexit.register)(remove)
+    return folder
+
+
 def checkpointed(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once, for a plan that reads them whole several times."""
     shared_folder(rows.sparkSession)
@@ -56,10 +73,8 @@ def checkpointed(rows: DataFrame) -> DataFrame:
 def scratch_table(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once, as Parquet: readers skip the columns they don't need and know the true size."""
     spark = rows.sparkSession
-    folder = scratch_folder(spark, "table")
+    folder = temporary_folder(spark, "table")
     rows.write.parquet(folder)
-    if cleanup := _CLEANUP.get():
-        cleanup.callback(FileSystem(spark, folder).remove_folder, folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
 
