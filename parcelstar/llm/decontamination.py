@@ -88,7 +88,8 @@ def flag_contaminated(documents: DataFrame, benchmark: DataFrame, search: LeakSe
     best = F.max_by(F.struct(*leaks.columns[1:]), F.struct("lcs_share", F.bitwise_not("item_id")))
     summary = leaks.groupBy("doc_key").agg(*named(n_items="count(*)", best=best))
     flagged = documents.select(doc_key()).join(summary, "doc_key", "left")
-    return flagged.selectExpr("doc_key.doc_id", "best IS NOT NULL AS contaminated", "nvl(n_items, 0) AS n_items", "best.*")
+    verdict = named(contaminated="best IS NOT NULL", n_items="nvl(n_items, 0)")
+    return flagged.select("doc_key.doc_id", *verdict, "best.*")
 
 
 def drop_contaminated(documents: DataFrame, benchmark: DataFrame, search: LeakSearch = LeakSearch()) -> DataFrame:
@@ -206,7 +207,12 @@ def _passage_frequencies(corpus: DataFrame, vocabulary: pa.Array) -> tuple[np.nd
 
 
 def _fit_latent_space(
-    corpus: DataFrame, vocabulary: pa.Array, weights: np.ndarray, item_sets: np.ndarray, n_passages: int, search: LeakSearch
+    corpus: DataFrame,
+    vocabulary: pa.Array,
+    weights: np.ndarray,
+    item_sets: np.ndarray,
+    n_passages: int,
+    search: LeakSearch,
 ) -> np.ndarray:
     """The sample weighs as much as the items together, so that a large corpus cannot crowd them out of the space."""
     size, sampled = len(vocabulary), min(search.max_fit_passages, n_passages)

@@ -102,7 +102,8 @@ def _lanes_within(
         lanes = lanes & ~carry
         if (plane + 2) % _PLANES_BETWEEN_CHECKS == 0:
             left = np.flatnonzero(lanes)
-            alive, queries, blocks, lanes, counters = (part[..., left] for part in (alive, queries, blocks, lanes, counters))
+            alive, queries, blocks = alive[left], queries[left], blocks[left]
+            lanes, counters = lanes[left], counters[:, left]
             if not len(alive):
                 break
     return alive, lanes

@@ -30,7 +30,9 @@ _HASH = ("hash_high", "hash_low")
 LineHash = tuple[int, int]
 
 
-def keep_bitmaps(documents: DataFrame, min_documents: int = 1, keep_first: bool = True, min_chars: int = 1) -> DataFrame:
+def keep_bitmaps(
+    documents: DataFrame, min_documents: int = 1, keep_first: bool = True, min_chars: int = 1
+) -> DataFrame:
     """For each document: ``doc_key``, ``n_lines`` and ``keep_runs``, the runs (``start``, ``length``) of lines to keep.
 
     Texts are split at ``\\n``, so an empty one has one line. Lines are compared without ASCII white space at their ends

@@ -39,7 +39,8 @@ def _gram_times(rows: DataFrame, basis: np.ndarray) -> np.ndarray:
             owners = pc.list_parent_indices(batch["columns"]).to_numpy()
             columns, values = batch["columns"].flatten().to_numpy().astype(int), batch["values"].flatten().to_numpy()
             for vector, product in zip(vectors, products):
-                product += np.bincount(columns, values * np.bincount(owners, values * vector[columns])[owners], len(vector))
+                image = np.bincount(owners, values * vector[columns])
+                product += np.bincount(columns, values * image[owners], len(vector))
         if products.any():
             yield {"vector": np.arange(len(vectors)), "product": [product.tobytes() for product in products]}
 

@@ -97,8 +97,9 @@ def conversation_digests(turns: DataFrame) -> DataFrame:
     def digest(texts: Column | str) -> Column:
         return F.sha2(F.array_join(texts, ""), 256)
 
-    formatted = format_reply_trees(thread_turns(turns))
-    read_back = formatted.withColumns({"turns": read_turns("text"), "trained": read_trained_texts("text", "loss_spans")})
+    read_back = format_reply_trees(thread_turns(turns)).withColumns(
+        {"turns": read_turns("text"), "trained": read_trained_texts("text", "loss_spans")}
+    )
     return read_back.select(
         *named(
             conv_id="tree_id",

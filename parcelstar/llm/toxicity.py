@@ -11,7 +11,6 @@ from __future__ import annotations
 import string
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -101,9 +100,9 @@ def fit_toxicity(
     """Learn from ``labels`` (``doc_id``, ``toxic`` as 0 or 1), which may mark single sentences or longer texts.
 
     Each class gives a sample of at most ``max_documents`` whole texts and ``max_text_bytes``. All sentences of a clean
-    text are clean. A toxic text lends its label to its most telling sentence: at first the one with the word that is
-    most particular to toxic texts, then the one with the largest margin (Andrews, Tsochantaridis and Hofmann, NIPS
-    2002). Margins become probabilities by Platt's method.
+    text are clean. A toxic text lends its label to its most telling sentences: at first those with words that are
+    particular to toxic texts, then those with large margins (Andrews, Tsochantaridis and Hofmann, NIPS 2002). Each is
+    also shown with a character inserted into its worst word. Margins become probabilities by Platt's method.
 
     NULL labels and ids are ignored, and an id with both labels is toxic. If one class is missing, every text gets the
     same score, the smoothed share of toxic labels.
@@ -123,9 +122,9 @@ def fit_toxicity(
 def _sample(documents: DataFrame, labels: DataFrame, max_documents: int, max_text_bytes: int) -> DataFrame:
     """The ids are drawn first. They are few enough to broadcast, so the texts are not shuffled."""
     known = labels.select(doc_id(), (F.col("toxic").cast("int") > 0).alias("toxic")).dropna()
-    known = known.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    drawn = [known.where(F.col("toxic") == side).orderBy(F.xxhash64("doc_id")).limit(max_documents) for side in (False, True)]
-    texts = documents.select(doc_id(), doc_text()).join(F.broadcast(reduce(DataFrame.union, drawn)), "doc_id")
+    shuffled = known.groupBy("doc_id").agg(F.max("toxic").alias("toxic")).orderBy(F.xxhash64("doc_id"))
+    drawn = shuffled.where("toxic").limit(max_documents).union(shuffled.where("NOT toxic").limit(max_documents))
+    texts = documents.select(doc_id(), doc_text()).join(F.broadcast(drawn), "doc_id")
     texts = texts.select("text", "toxic", F.xxhash64("text", "toxic").alias("draw")).distinct()
     fitting = texts.where(F.octet_length("text") <= max_text_bytes)
     size = F.sum(F.octet_length("text")).over(Window.partitionBy("toxic").orderBy("draw"))
@@ -147,7 +146,8 @@ def _train(
     for _ in range(_MINING_ROUNDS):
         positives = np.sort(random.permutation(_telling(margins, sentences.texts, toxic, boundary))[: 3 * toxic.sum()])
         plain = _sum_kernel(kernel, vocabulary, sentences, positives)
-        cues = vocabulary.take(sentences.words[_best_of_each(word_scores[sentences.words], sentences.of_word)][positives])
+        worst_words = sentences.words[_best_of_each(word_scores[sentences.words], sentences.of_word)]
+        cues = vocabulary.take(worst_words[positives])
         disguised = plain - kernel.matrix(cues) + kernel.matrix(_disguise(cues, random))
         examples = np.concatenate([plain, disguised, _sum_kernel(kernel, vocabulary, sentences, np.unique(negatives))])
         *direction, offset = _fit_svm(examples @ whitening, np.arange(len(examples)) < 2 * len(plain), penalty)

@@ -39,7 +39,8 @@ def count_units(documents: DataFrame, units: Units, is_training: Column) -> Data
             for training in (False, True):
                 texts = chunk["text"].filter(pc.equal(chunk["training"], training))
                 unit, times = pc.value_counts(units.split(texts).values).flatten()
-                partial.append(pa.record_batch({"unit": unit, "occurrences": times, "count": times.to_numpy() * training}))
+                columns = {"unit": unit, "occurrences": times, "count": times.to_numpy() * training}
+                partial.append(pa.record_batch(columns))
             if sum(part.nbytes for part in partial) > _PARTIAL_COUNT_BYTES:
                 partial = [pa.record_batch(merged := _merge_counts(partial))]
                 if 2 * partial[0].nbytes > _PARTIAL_COUNT_BYTES:
@@ -54,7 +55,7 @@ def count_units(documents: DataFrame, units: Units, is_training: Column) -> Data
 
 
 def sum_over_units(documents: DataFrame, units: Units, table: DataFrame, max_head_bytes: int = 16 << 20) -> DataFrame:
-    """For each distinct document: ``doc_key``, ``n_units`` and the sum over its units of each value column of ``table``.
+    """For each distinct document: ``doc_key``, ``n_units`` and the sum of each of ``table``'s values over its units.
 
     ``table`` has ``unit`` and ``occurrences`` as from ``count_units``, and value columns of type double. Its commonest
     units, up to ``max_head_bytes``, go to every task and are looked up while the texts are read. The others are joined

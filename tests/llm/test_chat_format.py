@@ -23,7 +23,8 @@ def test_the_best_branches_equal_a_walk_from_every_leaf(spark):
             while parents[path[0]] is not None:
                 path.insert(0, parents[path[0]])
         paths.sort(key=lambda path: (-sum(scores[n] for n in path) / len(path), -len(path), path[-1]))
-        expected += [(tree, rank, turn, str(n)) for rank, path in enumerate(paths[:3], 1) for turn, n in enumerate(path)]
+        for rank, path in enumerate(paths[:3], 1):
+            expected += [(tree, rank, turn, str(n)) for turn, n in enumerate(path)]
     with settings(spark, {"spark.parcelstar.maxGroupRows": 15}):
         found = best_branches(frame(spark, MESSAGES, rows).withColumn("above", F.lit("extra")), branches=3)
     assert rows_of(found, "tree_id", "branch", "turn", "text") == expected
@@ -52,7 +53,7 @@ def test_any_text_is_read_back_and_none_can_forge_a_turn(spark):
     def hostile():
         return "".join(draw.choices(pieces, k=draw.randrange(7)))
 
-    chats = [[(draw.choice(["assistant", hostile()]), hostile()) for _ in range(draw.randrange(1, 5))] for _ in range(500)]
+    chats = [[(draw.choice(["assistant", hostile()]), hostile()) for _ in range(n % 4 + 1)] for n in range(500)]
     chats.append([("assistant", "long " * 100_000)])
     rows = [(number, place, *turn) for number, chat in enumerate(chats) for place, turn in enumerate(chat)]
     formatted = format_reply_trees(thread_turns(frame(spark, TURNS, rows)))
@@ -63,6 +64,6 @@ def test_any_text_is_read_back_and_none_can_forge_a_turn(spark):
 
 
 def test_linear_turns_keep_ties_and_put_null_turns_last(spark):
-    rows = [(1, None, "user", "d"), (1, 5, "user", "c"), (1, 5, "user", "c"), (1, 5, "assistant", None), (1, -1, None, "a")]
+    rows = [(1, None, "user", "d"), *[(1, 5, "user", "c")] * 2, (1, 5, "assistant", None), (1, -1, None, "a")]
     threaded = rows_of(thread_turns(frame(spark, TURNS, rows)), "message_id", "parent_id", "text")
     assert threaded == [(1, 0, "a"), (2, 1, ""), (3, 2, "c"), (4, 3, "c"), (5, 4, "d")]

@@ -44,14 +44,16 @@ def test_a_score_is_the_change_of_the_weighted_probability(spark, depth, max_hea
         changes = (log_weighted([*trees[key], event], depth) - log_weighted(trees[key], depth) for key, event in steps)
         return sum(changes) / math.log(10)
 
-    scored = score_documents(documents(spark, enumerate(texts)), F.col("doc_id") < 3, depth, max_head_bytes=max_head_bytes)
+    given = documents(spark, enumerate(texts))
+    scored = score_documents(given, F.col("doc_id") < 3, depth, max_head_bytes=max_head_bytes)
     found = [row[1] for row in rows_of(scored, "doc_key.doc_id", "log10_probability")]
     assert found == pytest.approx(list(map(log10_probability, texts)), rel=1e-8)
 
 
 def test_held_out_prose_is_cheaper_than_noise_and_odd_rows_have_scores(spark):
     rows = [*ODD_ROWS, (1, prose(1)), (2, prose(1)[::-1])]
-    scored = rows_of(score_documents(documents(spark, rows), F.col("doc_id") > 2), "doc_key.doc_id", "n_bytes", "bits_per_byte")
+    result = score_documents(documents(spark, rows), F.col("doc_id") > 2)
+    scored = rows_of(result, "doc_key.doc_id", "n_bytes", "bits_per_byte")
     figures = {number: rest for number, *rest in scored}
     assert len(scored) == len(rows) - 1 and all(0 < bits < math.inf for *_, bits in scored)
     assert figures[1][1] < 3 and figures[2][1] > 6
@@ -73,9 +75,12 @@ def test_the_baseline_counts_words_and_ends(spark):
         return [*words_of(ascii_lower(text)), None]
 
     counts = Counter(token for number, text, _ in ODD_ROWS if number and number > 902 for token in tokens(text))
-    divisor = counts.total() + 0.5 * (len(counts) + 1)
+
+    def log10_share(token):
+        return math.log10((counts[token] + 0.5) / (counts.total() + 0.5 * (len(counts) + 1)))
+
     expected = in_order(
-        (number, len(own), sum(token in counts for token in own), sum(math.log10((counts[t] + 0.5) / divisor) for t in own))
+        (number, len(own), sum(token in counts for token in own), sum(map(log10_share, own)))
         for number, own in ((number, tokens(text)) for number, text in {row[:2] for row in ODD_ROWS})
     )
     baseline = unigram_baseline(documents(spark, ODD_ROWS), F.col("doc_id") > 902, max_head_bytes=2000)

@@ -52,7 +52,8 @@ def test_each_rule_catches_its_junk(spark):
 
 
 def test_a_host_is_rejected_only_on_enough_evidence(spark):
-    counts = {"spam": (3, 57), "new": (1, 2), None: (1, 20), "hot": (190, 10), **{f"h{n}": (18, 2 + n % 4) for n in range(20)}}
+    counts = {"spam": (3, 57), "new": (1, 2), None: (1, 20), "hot": (190, 10)}
+    counts |= {f"h{n}": (18, 2 + n % 4) for n in range(20)}
     texts = [(text, host) for host, (good, bad) in counts.items() for text in [prose(1)] * good + ["junk"] * bad]
     given = documents(spark, ((number, *row) for number, row in enumerate(texts)))
     with settings(spark, FINELY_CUT):
@@ -67,7 +68,8 @@ def test_the_prior_is_recovered_from_hosts_of_unequal_size(spark):
     for _ in range(3000):
         size, rate = draw.choice([1, 5, 50]), draw.betavariate(2, 8)
         hosts.append((size, sum(draw.random() < rate for _ in range(size))))
-    assert estimate_prior(frame(spark, "documents bigint, failures bigint", hosts)) == pytest.approx((0.2, 10), rel=0.15)
+    prior = estimate_prior(frame(spark, "documents bigint, failures bigint", hosts))
+    assert prior == pytest.approx((0.2, 10), rel=0.15)
 
 
 def test_odd_rows_and_an_empty_table(spark):

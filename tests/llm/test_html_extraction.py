@@ -16,15 +16,16 @@ STORY = " ".join(TEXTS[:4])
 PARAGRAPHS = "".join(f"<p>{text}</p>" for text in TEXTS[:4])
 LINKS = "<ul>" + "".join(f'<li><a href="/{n}">Section {n}</a>' for n in range(8)) + "</ul>"
 COMMENTS = "".join(f"<div><p>{text}</p><p>{text}</p></div>" for text in TEXTS[4:] * 4)
+SOUP = "<p> </p> <a\thref=x> </a> <li> <td> </div> <div> <![ <!-- &# x <nav> <h1> <br/> <".split()
 
 LAYOUTS = {
-    "semantic": f"<header><h1>Site</h1></header><nav>{LINKS}</nav><article>{PARAGRAPHS}</article><aside>{TEXTS[4]}</aside>",
+    "semantic": f"<header><h1>S</header><nav>{LINKS}</nav><article>{PARAGRAPHS}</article><aside>{TEXTS[4]}</aside>",
     "unnamed boxes": f"<div>{LINKS}</div><div>{TEXTS[4]}</div><div>{PARAGRAPHS}</div><div>All rights kept</div>",
     "table": f"<table><tr><td>{LINKS}<td>{'<br><br>'.join(TEXTS[:4])}<td>Buy now</table>",
     "longer comments": f'<div>{PARAGRAPHS}</div><div id="readerComments">{COMMENTS}</div>',
     "wrappers": f'<form><div class="with-sidebar"><main>{PARAGRAPHS}</main><div class="sidebar">x</div></div></form>',
     "furniture inside": f'<div><div class="ad">Buy</div>{PARAGRAPHS}{LINKS}<form>Mail</form><p hidden>x</p></div>',
-    "two regions": f"<div>{LINKS}</div><div><p>{TEXTS[0]}<p>{TEXTS[1]}</div>{LINKS}<div><p>{TEXTS[2]}<p>{TEXTS[3]}</div>",
+    "two regions": f"{LINKS}<div><p>{TEXTS[0]}<p>{TEXTS[1]}</div>{LINKS}<div><p>{TEXTS[2]}<p>{TEXTS[3]}</div>",
 }
 
 
@@ -36,7 +37,8 @@ def test_only_the_story_is_kept(layout):
 
 def test_references_white_space_and_unclosed_tags():
     page = "<article><header><h1>A &amp; B</h1></header><p><b>un<i>bro</i>ken<br>line<p> x&#233;\n\t&lt;p&gt; <p>."
-    assert main_text(page + '<p>See <a href="/">this</a>.</article><footer>&copy;') == "A & B unbroken line xé <p> . See this."
+    page += '<p>See <a href="/">this</a>.</article><footer>&copy;'
+    assert main_text(page) == "A & B unbroken line xé <p> . See this."
 
 
 def test_density_follows_its_formula_and_falls_with_links():
@@ -46,7 +48,7 @@ def test_density_follows_its_formula_and_falls_with_links():
     assert composite_density(100, 4, 100, 4, 0.1) == composite_density(0, 0, 0, 0, 0) == 0
 
 
-@given(st.lists(st.sampled_from("<p> </p> <a\thref=x> </a> <li> <td> </div> <div> <![ <!-- &# x <nav> <h1> <br/> <".split())))
+@given(st.lists(st.sampled_from(SOUP)))
 def test_no_tag_soup_fails(pieces):
     text = main_text("".join(pieces))
     assert text == " ".join(text.split())

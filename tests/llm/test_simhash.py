@@ -71,13 +71,14 @@ def test_groups_equal_brute_force(spark):
     firsts = [in_order(rows[member][:1] for member in groups[index])[0][0] for index in indexes]
     assert len({prints[member] for member in max(groups.values(), key=lambda own: len({prints[m] for m in own}))}) > 5
     with settings(spark, {"spark.parcelstar.maxGroupRows": 20}):
-        found = rows_of(near_duplicate_groups(documents(spark, rows)), "doc_key.doc_id", "fingerprint", "first_key.doc_id")
+        result = near_duplicate_groups(documents(spark, rows))
+    found = rows_of(result, "doc_key.doc_id", "fingerprint", "first_key.doc_id")
     assert found == in_order((row[0], *rest) for row, *rest in zip(rows, prints, firsts))
 
 
 def test_one_row_of_each_group_stays(spark):
-    rows = [(None, prose(1), "a"), (3, prose(1), "b"), (3, prose(1), "a"), (4, prose(1)), (None, prose(2), "c"), (5, None)]
-    given = documents(spark, [*rows, (6, "")])
+    rows = [(None, prose(1), "a"), (3, prose(1), "b"), (3, prose(1), "a"), (4, prose(1)), (None, prose(2), "c")]
+    given = documents(spark, [*rows, (5, None), (6, "")])
     kept = drop_near_duplicates(given)
     assert kept.columns == given.columns
     assert rows_of(kept, "doc_id", "source") == [(3, "a"), (5, None), (None, "c")]

@@ -27,7 +27,8 @@ def test_encoding_by_words_equals_encoding_whole_texts(name):
     pieces = [*" \n\t.,!'sé😀\N{NO-BREAK SPACE}\N{EM SPACE}\x1c\x85", "  ", "the", "'ll", "12", "中文", "<|endoftext|>"]
     draw = random.Random(1)
     texts = ["".join(draw.choices(pieces, k=draw.randrange(40))) for _ in range(3000)] + [prose(1, 3000)]
-    encode, library = TextEncoder(Path(tokenizer_file(name)).read_text()).open(), Tokenizer.from_file(tokenizer_file(name))
+    encode = TextEncoder(Path(tokenizer_file(name)).read_text()).open()
+    library = Tokenizer.from_file(tokenizer_file(name))
     for part in (texts[:1500], [""], texts[1500:]):
         ids, offsets = encode(pa.array(part))
         found = [ids[start:stop].tolist() for start, stop in pairwise(offsets)]
@@ -40,7 +41,8 @@ def test_every_row_comes_back_in_order_of_its_id(spark, tmp_path):
         write_tokens(documents(spark, rows), str(tmp_path), tokenizer_file(), end_id=0)
     stored, library = read_tokens(spark, str(tmp_path)), Tokenizer.from_file(tokenizer_file())
     starts, ids, lengths, tokens = zip(*rows_of(stored, "start", "doc_id", "n_tokens", "token_ids"))
-    assert in_order(zip(ids, (library.decode(own[:-1]) for own in tokens))) == in_order((r[0], r[1] or "") for r in rows)
+    texts = [library.decode(own[:-1]) for own in tokens]
+    assert in_order(zip(ids, texts)) == in_order((row[0], row[1] or "") for row in rows)
     assert {own[-1] for own in tokens} == {0} and lengths == tuple(map(len, tokens))
     assert starts == tuple(accumulate(lengths[:-1], initial=0))
     assert list(ids) == [None, None, *sorted(ids[2:])]
@@ -67,7 +69,8 @@ def test_stripes_are_read_in_parallel_and_indexes_skip_rows(spark, tmp_path):
     def rows_scanned(condition):
         result = spark.read.orc(str(file)).where(condition)
         result.collect()
-        return result._jdf.queryExecution().executedPlan().collectLeaves().head().metrics().apply("numOutputRows").value()
+        scan = result._jdf.queryExecution().executedPlan().collectLeaves().head()
+        return scan.metrics().apply("numOutputRows").value()
 
     assert 0 < rows_scanned("doc_id = 5000") <= 1000
     # This id lies within a row group's range, so only the Bloom filter can rule it out.
