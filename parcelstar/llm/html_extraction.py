@@ -49,7 +49,9 @@ _FURNITURE_WORDS = set(
     "navigation newsletter notice pagination popup promo related replies reply share side sidebar signup social "
     "sponsor sponsored subscribe toolbar topbar widget".split()
 )
-_NAME_WORD = re.compile(r"[A-Z]?[a-z]+(?!\w*\d[a-z])|[A-Z]+(?![a-z])")
+_NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+# Names that say what an element has or is about rather than what it is, and generated ones.
+_NO_DECLARATION = re.compile(r"\b(?:has|with|no|tag|category)[-_]\S+|\b\w{0,20}\d[a-z]\w*")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
@@ -183,7 +185,7 @@ def _is_furniture(node: _Node, attributes: dict[str, str | None]) -> bool:
     """A header within an article holds its headline, and markup within a paragraph is part of the sentence."""
     words = {node.tag} & _FURNITURE
     if attributes and (node.block is node or node.block.tag in _CONTAINERS):
-        names = " ".join(attributes.get(name) or "" for name in ("class", "id", "role"))
+        names = _NO_DECLARATION.sub("", " ".join(attributes.get(name) or "" for name in ("class", "id", "role")))
         words |= _FURNITURE_WORDS.intersection(word.lower() for word in _NAME_WORD.findall(names))
     return bool(words - {"header"} if node.article else words)
 
@@ -202,8 +204,12 @@ def _measure(nodes: list[_Node]) -> None:
         parent.has_headline |= node.has_headline
         parent.has_main |= node.has_main
     for node in nodes[1:]:
-        # A wrapper of the whole layout may well be a form, or have a class such as "with-sidebar".
-        is_wrapper = node.has_main or node.has_headline and node.tag != "header" and 2 * node.chars > body.chars
+        # A wrapper of the whole layout may well be a form, or have a class such as "sidebar-layout".
+        is_wrapper = (
+            node.has_main
+            or (node.has_headline and node.tag != "header" and node.chars > 0.5 * body.chars)
+            or (node.tag == "form" and node.chars > 0.9 * body.chars)
+        )
         node.furniture = node.parent.furniture or node.furniture and not is_wrapper
     link_share = body.link_chars / max(body.chars, 1)
     for node in reversed(nodes):
@@ -231,7 +237,8 @@ def _select(nodes: list[_Node], min_region_share: float) -> None:
             if node.densest.density_sum >= min_region_share * body.densest.density_sum:
                 regions.add(node.densest)
     # A region is never less than a whole article, or than the container of a paragraph or list.
-    for region in regions:
+    # Where the page marks one of them as an article, the others are not part of it.
+    for region in {region for region in regions if region.article} or regions:
         (region.article or next(node for node in _path_to_body(region) if node.tag in _CONTAINERS)).selected = True
     for node in candidates[1:]:
         is_menu = node.links > 1 and node.link_chars > 0.8 * node.chars and node.density < threshold

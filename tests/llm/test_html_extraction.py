@@ -23,7 +23,9 @@ LAYOUTS = {
     "unnamed boxes": f"<div>{LINKS}</div><div>{TEXTS[4]}</div><div>{PARAGRAPHS}</div><div>All rights kept</div>",
     "table": f"<table><tr><td>{LINKS}<td>{'<br><br>'.join(TEXTS[:4])}<td>Buy now</table>",
     "longer comments": f'<div>{PARAGRAPHS}</div><div id="readerComments">{COMMENTS}</div>',
-    "wrappers": f'<form><div class="with-sidebar"><main>{PARAGRAPHS}</main><div class="sidebar">x</div></div></form>',
+    "unmarked comments": f"<article>{PARAGRAPHS}</article>{LINKS}<section>{COMMENTS}</section>",
+    "misleading names": f'<form><div class="has-sidebar x1ad">{PARAGRAPHS}</div></form>',
+    "wrappers": f'<form><div class="sidebar-left"><main>{PARAGRAPHS}</main><div class="sidebar">x</div></div></form>',
     "furniture inside": f'<div><div class="ad">Buy</div>{PARAGRAPHS}{LINKS}<form>Mail</form><p hidden>x</p></div>',
     "two regions": f"{LINKS}<div><p>{TEXTS[0]}<p>{TEXTS[1]}</div>{LINKS}<div><p>{TEXTS[2]}<p>{TEXTS[3]}</div>",
 }
