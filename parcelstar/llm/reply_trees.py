@@ -7,7 +7,7 @@ chosen paths are then spelled out from the same pointers. Only ids and numbers t
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from parcelstar.functions.columns import named
@@ -36,7 +36,7 @@ def best_branches(messages: DataFrame, branches: int = 1) -> DataFrame:
     def follow(rows: DataFrame, pointer: str, table: DataFrame, how: str = "left") -> DataFrame:
         """Join rows to the message that they point at. Only a huge tree can have a hot one."""
         on = ["tree_id", pointer]
-        hot = hot_trees and hot_keys(rows.groupBy(*on).count(), on, "count")
+        hot = None if hot_trees is None else hot_keys(rows.groupBy(*on).count(), on, "count")
         row_id = "branch" if "branch" in rows.columns else "message_id"
         return split_lookup(rows, table.withColumnRenamed("message_id", pointer), on, hot, row_id, how)
 

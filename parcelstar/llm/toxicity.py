@@ -16,7 +16,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from parcelstar.llm.batches import (
@@ -36,6 +36,7 @@ from parcelstar.llm.batches import (
 )
 from parcelstar.llm.documents import doc_id, doc_text
 from parcelstar.llm.string_kernel import SubsequenceKernel
+from parcelstar.scratch import removing_scratch_tables, scratch_table
 
 # A longer sentence is taken as several, so that a text without full stops cannot drown an insult.
 _MAX_SENTENCE_WORDS = 24
@@ -89,6 +90,7 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     return map_batches(documents.select(doc_id(), doc_text()), score, "doc_id bigint, score double")
 
 
+@removing_scratch_tables()
 def fit_toxicity(
     documents: DataFrame,
     labels: DataFrame,
@@ -125,10 +127,17 @@ def _sample(documents: DataFrame, labels: DataFrame, max_documents: int, max_tex
     shuffled = known.groupBy("doc_id").agg(F.max("toxic").alias("toxic")).orderBy(F.xxhash64("doc_id"))
     drawn = shuffled.where("toxic").limit(max_documents).union(shuffled.where("NOT toxic").limit(max_documents))
     texts = documents.select(doc_id(), doc_text()).join(F.broadcast(drawn), "doc_id")
-    texts = texts.select("text", "toxic", F.xxhash64("text", "toxic").alias("draw")).distinct()
-    fitting = texts.where(F.octet_length("text") <= max_text_bytes)
-    size = F.sum(F.octet_length("text")).over(Window.partitionBy("toxic").orderBy("draw"))
-    return fitting.withColumn("size", size).where(F.col("size") <= max_text_bytes)
+    texts = texts.select("text", "toxic", F.xxhash64("text", "toxic").alias("draw"))
+    texts = scratch_table(texts.where(F.octet_length("text") <= max_text_bytes).distinct())
+    sizes = texts.select("draw", "toxic", F.octet_length("text")).orderBy("draw").head(2 * max_documents)
+    room, last_fitting, chosen = dict.fromkeys((False, True), max_text_bytes), {}, F.lit(False)
+    for draw, toxic, size in sizes:
+        room[toxic] -= size
+        if room[toxic] >= 0:
+            last_fitting[toxic] = draw
+    for toxic, draw in last_fitting.items():
+        chosen |= (F.col("toxic") == toxic) & (F.col("draw") <= draw)
+    return texts.where(chosen)
 
 
 def _train(
