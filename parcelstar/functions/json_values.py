@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import secrets
 from collections.abc import Callable
 
 from pyspark.sql import Column
@@ -10,9 +11,13 @@ from pyspark.sql import functions as F
 from parcelstar.functions.columns import once
 
 # Spark's parser stops after the first value and ignores whatever follows it. A text is therefore parsed inside a box,
-# an array that ends in this mark: the mark comes second only if the text is exactly one value.
-_END_MARK = "end-of-json-text"
-_BOX_END = f',"{_END_MARK}"]'
+# an array that ends in a mark which no text can know: the mark comes second only if the text is exactly one value.
+_END_MARK = secrets.token_hex(16)
+_BOX_END = f',["{_END_MARK}"]]'
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "maxStringLen": str(2**31 - 1)}
+
+# A variant holds 128 MiB. No text shorter than this comes near that.
+_SURELY_FITS_BYTES = 8 << 20
 
 # The JSON values that each Spark type accepts, as patterns over the result of schema_of_variant.
 _ACCEPTED = {"string": "STRING", "boolean": "BOOLEAN", "int": "BIGINT", "double": "BIGINT|DECIMAL|DOUBLE"}
@@ -24,9 +29,40 @@ _TOKEN = r'"(?:[^"\\]++|\\.)*+"|-?\d[\d.E-]*+|[^"\d-]++'
 _PLAIN_NUMBER_FORMAT = "0." + "#" * 340
 
 
+def _boxed(text: Column | str) -> Column:
+    return F.concat(F.lit("["), text, F.lit(_BOX_END))
+
+
 def _from_box(text: Column | str, take: Callable[[Column], Column]) -> Column:
-    boxed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(_BOX_END)))
-    return once(boxed, lambda box: F.when(F.try_variant_get(box, "$[1]", "string") == _END_MARK, take(box)))
+    def open_box(box: Column) -> Column:
+        is_one_value = F.try_variant_get(box, "$[1][0]", "string") == _END_MARK
+        return F.when(is_one_value, take(box)).when(box.isNull(), _unparsed(text))
+
+    return once(F.try_parse_json(_boxed(text)), open_box)
+
+
+def _unparsed(text: Column | str, start: str = "") -> Column:
+    """NULL for a text that gave no variant. A valid value with this ``start`` was too large, and raises."""
+
+    def is_valid(box: Column) -> Column:
+        return F.get(box, 0).startswith(start) & F.get(box, 1).contains(_END_MARK)
+
+    as_text = F.from_json(_boxed(text), "array<string>", _STRICT)
+    too_large = (F.octet_length(text) > _SURELY_FITS_BYTES) & once(as_text, is_valid)
+    return F.when(too_large, F.raise_error("A single JSON value is too large for Spark's variant type."))
+
+
+def parse_json_array(text: Column | str) -> Column:
+    """The elements of ``text`` as variants; NULL unless it is exactly one valid JSON array.
+
+    Each element becomes a variant of its own, so only single elements are bound by a variant's size.
+    """
+
+    def open_box(box: Column) -> Column:
+        mark = F.get(F.get(box, 1), 0).try_cast("string")
+        return F.coalesce(F.when(mark == _END_MARK, F.get(box, 0)), _unparsed(text, "["))
+
+    return once(F.from_json(_boxed(text), "array<array<variant>>", _STRICT), open_box)
 
 
 def parse_json(text: Column | str, data_type: str) -> Column:
@@ -45,7 +81,10 @@ def canonical_json(text: Column | str) -> Column:
         respelled = _plain_numbers(_keys_by_code_point(json))
         return F.when(json.rlike(_NEEDS_RESPELLING), respelled).when(json != "null", json)
 
-    return once(_from_box(text, lambda box: F.substr(F.replace(F.to_json(box), F.lit(_BOX_END)), F.lit(2))), finish)
+    def unbox(json: Column) -> Column:
+        return F.substr(json, F.lit(2), F.length(json) - len(_BOX_END) - 1)
+
+    return once(_from_box(text, lambda box: once(F.to_json(box), unbox)), finish)
 
 
 def _keys_by_code_point(json: Column) -> Column:

@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 
 from parcelstar.functions.columns import named
 from parcelstar.functions.geo import is_located
-from parcelstar.functions.json_values import json_type
+from parcelstar.functions.json_values import is_object, json_type
 from parcelstar.functions.text import known_text
-from parcelstar.operators.joins import lookup
+from parcelstar.operators.joins import broadcast_if_small, lookup
 from parcelstar.plans.records import owner_name, sale_time
 from parcelstar.schemas import RECORD_FIELDS
-from parcelstar.sources.responses import ANY_OBJECT, body_elements, failure_reason
+from parcelstar.sources.responses import body_elements, failure_reason
 
 
 def daily_runs(log: DataFrame) -> DataFrame:
@@ -20,7 +20,7 @@ def daily_runs(log: DataFrame) -> DataFrame:
 
     Bodies are reduced to counts before repeated log rows are dropped, so no body is shuffled.
     """
-    parsed = log.withColumn("elements", body_elements(ANY_OBJECT))
+    parsed = log.withColumn("elements", body_elements())
     responses = parsed.select(
         "response_id",
         "snapshot_date",
@@ -28,7 +28,7 @@ def daily_runs(log: DataFrame) -> DataFrame:
         *named(
             failure=failure_reason(is_good=F.col("elements").isNotNull()),
             element_count="array_size(elements)",
-            object_count="array_size(array_compact(elements))",
+            object_count=F.array_size(F.filter("elements", is_object)),
         ),
     ).distinct()
     days = responses.groupBy("snapshot_date").agg(
@@ -61,7 +61,7 @@ def field_types(raw: DataFrame) -> DataFrame:
 
 def snapshot_quality(records: DataFrame) -> DataFrame:
     """Per snapshot, the records that cleaning would drop or whose gaps it would hide behind a default."""
-    with_cutoff = lookup(records, F.broadcast(_late_cutoffs(records)), ["snapshot_date"])
+    with_cutoff = lookup(records, broadcast_if_small(_late_cutoffs(records)), ["snapshot_date"])
     return with_cutoff.groupBy("snapshot_date").agg(
         *named(
             record_count="count(*)",

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parcelstar.functions.json_values import is_object, parse_json
+from parcelstar.functions.json_values import is_object, parse_json_array
 from parcelstar.schemas import RECORD_SCHEMA
 from parcelstar.session import configure
 from parcelstar.sources.formats import JSON, READ_OPTIONS, WRITE_OPTIONS
@@ -32,7 +32,7 @@ def read_record_arrays(spark: SparkSession, path: str) -> DataFrame:
     array fails the job. One task splits each file; the records of a few files are then spread over all cores.
     """
     refusal = F.raise_error(F.concat(F.lit("Not a JSON array: "), "path"))
-    elements = F.coalesce(parse_json("content", "array<variant>"), refusal)
+    elements = F.coalesce(parse_json_array("content"), refusal)
     files = read_whole_files(spark, path)
     position = (F.col("file_id") - 1) * _POSITIONS_PER_FILE + F.col("index")
     listed = files.select("file_id", F.posexplode(elements).alias("index", "record"))

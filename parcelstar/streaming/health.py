@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from parcelstar.functions.columns import named
 from parcelstar.schemas import RESPONSE_SCHEMA
-from parcelstar.sources.responses import ANY_OBJECT, body_elements
+from parcelstar.sources.responses import body_elements
 from parcelstar.sources.store import TableStore
 from parcelstar.streaming.landing import Landing
 from parcelstar.streaming.repeats import without_repeats
@@ -36,10 +36,10 @@ def watch_fetch_health(landing: Landing, store: TableStore, length: str = "1 hou
         )
         windows = store.with_stored(HEALTH_WINDOWS, shares).groupBy("window_start", "window_end")
         sums = windows.agg(*named(**{name: F.sum(name) for name in _SUMMANDS}, max_latency_ms="max(max_latency_ms)"))
-        store.commit_batch(batch_id, replace={HEALTH_WINDOWS: sums})
+        store.commit({HEALTH_WINDOWS: store.write(HEALTH_WINDOWS, sums)}, batch_id=batch_id)
 
     responses = landing.follow(store.spark, RESPONSE_SCHEMA).select(
-        "response_id", "fetched_at", "status_code", "latency_ms", body_elements(ANY_OBJECT).isNull().alias("failed")
+        "response_id", "fetched_at", "status_code", "latency_ms", body_elements().isNull().alias("failed")
     )
     landing.apply_batches(without_repeats(responses), store, add_to_windows)
 

@@ -1,5 +1,6 @@
 """Landing and auditing the service's answers. The bodies are made up and partly broken on purpose."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from parcelstar.plans.extract import audits
@@ -56,6 +57,17 @@ def test_a_malformed_value_spoils_only_itself(spark):
     ]
 
 
+def test_a_body_above_the_size_of_a_variant_gives_every_record_unless_it_is_damaged(spark):
+    def count(ending, size=1 << 20, times=140):
+        element = f"""concat('{{"id":"', repeat('x', {size}), '"}},')"""
+        body = F.expr(f"concat('[', repeat({element}, int(response_id) + {times}), '{ending}')")
+        return raw_records(responses(spark, {}).repartition(1).withColumn("body", body)).count()
+
+    assert (count("{}]"), count("{}"), count("{}] junk")) == (141, 0, 0)
+    with pytest.raises(Exception, match="too large"):
+        count("{}]", size=140 << 20, times=1)
+
+
 def test_the_last_of_two_equal_keys_counts(spark):
     typed = typed_records(raw_records(responses(spark, {"body": '[{"id": "a", "id": "b"}]'})))
     assert rows_of(typed, "property_id") == [("b",)]

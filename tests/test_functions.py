@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from parcelstar.functions.cells import cell_problem, cell_value
 from parcelstar.functions.csv_text import csv_cells, csv_rows
 from parcelstar.functions.dates import calendar_parts, parse_instant, utc_text
-from parcelstar.functions.json_values import canonical_json, json_type, parse_json, scalar_at
+from parcelstar.functions.json_values import canonical_json, json_type, parse_json, parse_json_array, scalar_at
 from parcelstar.functions.nested import feature_entries
 from parcelstar.functions.text import address_key, tidy_name
 from parcelstar.model import Field, Kind
@@ -79,14 +79,23 @@ def test_canonical_json(spark):
         '"null"': '"null"',
         " 2.0 ": "2",
         "[]": "[]",
+        '{"k": ["a", "end-of-json-text"]}': '{"k":["a","end-of-json-text"]}',
     }
     assert evaluate(spark, canonical_json("text"), expected) == expected
 
 
 def test_only_exactly_one_json_value_is_valid(spark):
     texts = [None, "", " ", '{"a": tr', "[1,]", "{'a': 1}", "NaN", "01", "[1] x", "[1]]", "[1][2]", "[1],[2]", "{}}"]
+    texts += ["[NaN]", "['a']", '["a\nb"]', '[1],"end-of-json-text"] junk', '[1],["end-of-json-text"]] junk']
     assert evaluate(spark, canonical_json("text"), [*texts, "null"]) == dict.fromkeys([*texts, "null"])
     assert evaluate(spark, parse_json("text", "array<int>"), texts) == dict.fromkeys(texts)
+    no_arrays = [*texts, "null", "{}", '{"a": [1]}', '""', "1"]
+    assert evaluate(spark, parse_json_array("text"), no_arrays) == dict.fromkeys(no_arrays)
+
+
+def test_array_elements_keep_their_types(spark):
+    text = '[null,"1",1,1.5,{"a":[true]},[]]'
+    assert evaluate(spark, F.to_json(parse_json_array("text")), [text, " [ ] "]) == {text: text, " [ ] ": "[]"}
 
 
 def test_canonical_json_agrees_with_the_standard_library_on_random_values(spark):
