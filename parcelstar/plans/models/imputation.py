@@ -1,12 +1,8 @@
-"""Likely values for two fields that cleaning can only fill with a default: the property type and owner occupancy.
-
-Both use a decision tree, which takes one pass per level, needs no scaling and can treat 'missing' as a value.
-"""
+"""Likely values for two fields that cleaning can only fill with a default: the property type and owner occupancy."""
 
 from __future__ import annotations
 
 from pyspark.ml import Pipeline
-from pyspark.ml.classification import DecisionTreeClassifier
 from pyspark.ml.regression import DecisionTreeRegressor
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,12 +11,11 @@ from parcelstar.functions.columns import named
 from parcelstar.functions.text import UNKNOWN, null_if_in, tidy_name
 from parcelstar.operators.salting import with_group_totals
 from parcelstar.plans.matching.parties import is_organisation
+from parcelstar.plans.models.decision_list import predict_labels
 from parcelstar.plans.models.training import INPUTS, PLAUSIBLE, input_stages, plausible, training_rows, with_held_out
 from parcelstar.plans.records import current, owner_name
 
-# The type is free text. The model chooses among this many of the commonest, so stray spellings cannot bloat it.
-MAX_TYPES = 50
-
+_BANDS_PER_DOUBLING = (1, 3, 16, 64, 256)
 _MISSING = -1.0
 _SEED = 1
 
@@ -31,21 +26,21 @@ def _building_inputs() -> dict[str, Column]:
 
 
 def predict_property_types(records: DataFrame) -> DataFrame:
-    """Every property's likeliest type, learned from size, lot, units, zoning and address. NULL if no type is known."""
+    """Every property's likeliest type, learned from size, lot, units, zoning and address. NULL if no type is known.
+
+    The type is free text, so there may be any number of them. A decision list learns them all.
+    """
     units = F.try_variant_get(F.try_parse_json("features"), "$.unitCount", "int")
-    inputs = {**_building_inputs(), "units": F.coalesce(units, F.lit(_MISSING))}
+    inputs = {**_building_inputs(), "units": F.coalesce(units, F.lit(_MISSING)), "zoning": F.expr("nvl(zoning, '')")}
     label = null_if_in("property_type", ("", " ", UNKNOWN))
-    properties, examples = with_held_out(current(records, "zoning", *named(actual_type=label, **inputs)), "actual_type")
-    result = ["property_id", "actual_type", "held_out"]
-    if not examples:
-        return properties.select(*result, F.lit(None).cast("string").alias("predicted_type"))
-    training = training_rows(properties, "actual_type")
-    commonest = training.groupBy("actual_type").count().orderBy(F.desc("count"), "actual_type").head(MAX_TYPES)
-    types = F.lit([row.actual_type for row in commonest])
-    numbered = training.withColumn("label", F.array_position(types, F.col("actual_type")) - 1).where("label >= 0")
-    tree = DecisionTreeClassifier(featuresCol=INPUTS, maxDepth=8, minInstancesPerNode=3, seed=_SEED)
-    model = Pipeline(stages=[*input_stages(list(inputs), {"zoning": 64}), tree]).fit(numbered)
-    return model.transform(properties).select(*result, *named(predicted_type=F.get(types, F.expr("int(prediction)"))))
+    properties, _ = with_held_out(current(records, *named(actual_type=label, **inputs)), "actual_type")
+    features = {name: [F.col(name)] for name in inputs}
+    features["year_built"] = [F.floor(F.col("year_built") / years) for years in (40, 10, 1)]
+    for area in ("square_footage", "lot_size"):
+        features[area] = [F.floor(F.log2(F.col(area) + 2) * bands) for bands in _BANDS_PER_DOUBLING]
+    predicted = predict_labels(properties, "record_no", F.expr("if(held_out, NULL, actual_type)"), [*features.values()])
+    joined = properties.join(predicted, "record_no")
+    return joined.selectExpr("property_id", "actual_type", "held_out", "prediction AS predicted_type")
 
 
 def predict_occupancy(records: DataFrame) -> DataFrame:

@@ -108,6 +108,25 @@ def test_the_type_model_halves_the_mistakes_and_holds_out_the_same_rows_again(sp
     assert {row.property_id for row in again.where("held_out").collect()} == set(held.property_id)
 
 
+@pytest.mark.parametrize(
+    "describe",
+    [
+        lambda kind: {"square_footage": 500.0 + 40 * kind},
+        lambda kind: {"zoning": f"Z{kind}"},
+        lambda kind: {"bedrooms": 1.0 + kind % 12, "bathrooms": 1.0 + kind // 12},
+    ],
+    ids=["size", "zoning", "rooms"],
+)
+def test_the_type_model_learns_any_number_of_types(spark, describe):
+    draw = random.Random(1)
+    homes = [
+        {"property_id": f"p{n}", "property_type": f"T{kind}", "lot_size": draw.uniform(1e3, 1e5), **describe(kind)}
+        for n, kind in enumerate([*range(120)] * 30)
+    ]
+    held = imputation.predict_property_types(records(spark, *homes)).where("held_out").toPandas()
+    assert held.predicted_type.nunique() > 110 and (held.predicted_type == held.actual_type).mean() > 0.95
+
+
 def test_the_occupancy_model_ranks_well_and_is_calibrated(spark, sample_dir):
     result = queries.owner_occupancy_model(spark, sample_dir).toPandas()
     assert_fairly_held_out(result, "owner_occupied")
