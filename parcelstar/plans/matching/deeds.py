@@ -8,7 +8,12 @@ from pyspark.sql import functions as F
 from parcelstar.functions.columns import named
 from parcelstar.functions.text import known_text
 
-_LABEL = r"(\d+[A-Z]?|[A-Z]\d*)\b"
+# One label, or a list or range of them. After a separator, letters could as well begin the name of the plat.
+_FIRST_LABEL = r"(?!(?:OF|IN|NO|AND|THE|LOT|LT|BLK|TR|PB|SEC)\b)(?:\d+[A-Z]{0,2}|[A-Z]{1,3}\d*)\b"
+_NEXT_LABEL = r"(?:\d+[A-Z]?|[A-Z]\d*|[A-Z]{2}(?=\s*(?:$|[,&;]|(?:AND|BLK|BLOCK)\b)))\b(?! ?(?:[\d/'.]\d|'|FT\b))"
+_AND, _THROUGH = r"\s*(?:,?\s*(?:&|\bAND\b)|,)\s*", r"\s*(?:-|\b(?:THRU|THROUGH|TO)\b)\s*"
+_LABEL = rf"({_FIRST_LABEL}(?:(?:{_AND}|{_THROUGH}){_NEXT_LABEL})*+)"
+_LABELLED = ("lot", "block", "tract", "parcel")
 
 # How deeds write each attribute, in upper case. The first group holds its value.
 ATTRIBUTE_PATTERNS = {
@@ -51,12 +56,14 @@ def boundary_courses(text: Column) -> Column:
 def with_deed_attributes(members: DataFrame) -> DataFrame:
     """Add what each ``legal_description`` says; an attribute that it doesn't state is NULL.
 
+    Lists and ranges of lots, blocks, tracts and parcels are written as in ``1,2,4-7``.
     ``description_kind`` is 'metes_and_bounds', 'platted', 'sectional', 'other' or 'missing'. ``plat_name`` is what is
     left of a platted text without its numbers, or else the subdivision. ``courses`` is JSON, and ``closure_ft`` says
     how far from its start the boundary ends; a sound deed has nearly 0.
     """
     text = F.col("_text")
     stated = {name: F.get(F.regexp_extract_all(text, F.lit(form)), 0) for name, form in ATTRIBUTE_PATTERNS.items()}
+    stated |= {name: F.regexp_replace(F.regexp_replace(stated[name], _AND, ","), _THROUGH, "-") for name in _LABELLED}
     read = members.withColumn("_text", F.upper(known_text("legal_description"))).withColumns(
         {**stated, "_courses": boundary_courses(text)}
     )

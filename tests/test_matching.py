@@ -94,6 +94,9 @@ def read_deed(spark):
         ("#12 翠岚苑 PB 16/67", "platted", {"lot": "12", "plat_book": "16", "plat_page": "67", "plat_name": "翠岚苑"}),
         ('N 50\' OF TRACT "15" L6 ELM', "platted", {"portion": "N 50'", "tract": "15", "lot": "6", "plat_name": "ELM"}),
         ("SEC 6 NW¼ \\ PCL 5", "sectional", {"section": "6", "section_quarter": "NW", "parcel": "5"}),
+        ("LOTS 1 & 2 BLK 3 ELMVALE", "platted", {"lot": "1,2", "block": "3", "plat_name": "ELMVALE"}),
+        ("LOTS 4-7 BLOCK A OAK PARK", "platted", {"lot": "4-7", "block": "A", "plat_name": "OAK PARK"}),
+        ("LOTS 1, 3 THRU 5, AND 9 BLK AA, EL RIO", "platted", {"lot": "1,3-5,9", "block": "AA", "plat_name": "EL RIO"}),
         ("see attached", "other", {}),
         ("Not available", "missing", {}),
     ],
