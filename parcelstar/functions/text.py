@@ -47,5 +47,12 @@ def abbreviate(text: Column, short_forms: dict[str, str]) -> Column:
 
 
 def address_key(address: Column | str) -> Column:
-    """What spellings of one address share: lower case, no punctuation, abbreviated street types."""
-    return abbreviate(F.trim(F.regexp_replace(F.lower(address), r"[^\p{L}\p{Nd}]+", " ")), STREET_TYPES)
+    """What spellings of one address share: lower case, composed accents, no punctuation, short street types."""
+    words = F.regexp_replace(composed(F.lower(address)), r"[^\p{L}\p{M}\p{Nd}]+", " ")
+    return abbreviate(F.trim(words), STREET_TYPES)
+
+
+def composed(text: Column) -> Column:
+    """Text in Unicode's form NFC. Spark has no function for it, but it ships the ICU library, which has."""
+    normalised = F.reflect(F.lit("com.ibm.icu.text.Normalizer"), F.lit("compose"), text, F.lit(False))
+    return F.when(F.octet_length(text) > F.length(text), normalised).otherwise(text)

@@ -6,7 +6,7 @@ WITH spellings AS (
                 MAP {'street': 'st', 'avenue': 'ave', 'road': 'rd', 'drive': 'dr', 'lane': 'ln', 'court': 'ct'}[word],
                 word
             )
-            FOR word IN regexp_extract_all(lower(formatted_address), '[\pL\p{Nd}]+')
+            FOR word IN regexp_extract_all(nfc_normalize(lower(formatted_address)), '[\pL\pM\p{Nd}]+')
         ], ' ') AS address_key,
         count(*) AS record_count
     FROM property_records
