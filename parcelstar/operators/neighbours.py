@@ -17,9 +17,9 @@ from pyspark.sql import functions as F
 
 from parcelstar.functions.columns import named
 from parcelstar.functions.geo import earth_centred, great_circle_m
-from parcelstar.operators.joins import broadcast_if_small
 from parcelstar.operators.ranking import top_rows
-from parcelstar.scratch import checkpointed
+from parcelstar.operators.salting import balanced_lookup
+from parcelstar.scratch import checkpointed, scratch_table
 
 SHOWN_PER_CELL = 32
 
@@ -48,7 +48,7 @@ def nearest_neighbours(
     # Of the candidates on one spot, only the first few can be anyone's neighbours.
     eligible = top_rows(candidates, [*_AXES, *by], ["_order"], count + 1, "_rank")
     pool = checkpointed(eligible.select(*by, *_AXES, "_order"))
-    to_open = _cells_in_reach(_with_first_reach(points, by, count, radius_m, side), by, side)
+    to_open = checkpointed(_cells_in_reach(_with_first_reach(points, by, count, radius_m, side), by, side))
     held, settled = None, []
     while True:
         contents, pool = _open_cells(pool, by, side, shown_per_cell)
@@ -110,13 +110,14 @@ def _open_cells(pool: DataFrame, by: Sequence[str], side: float, shown_per_cell:
     stand_ins = hidden.groupBy("_cell", _cell(by, side / _SHRINK).alias("_smaller_cell")).agg(
         *named(_order="min(_order)", **{f"{end}_{axis}": f"{end}({axis})" for end, axis in corners})
     )
-    return broadcast_if_small(real.unionByName(stand_ins, allowMissingColumns=True)), hidden
+    return scratch_table(real.unionByName(stand_ins, allowMissingColumns=True)), hidden
 
 
 def _within_reach(to_open: DataFrame, contents: DataFrame) -> DataFrame:
     gaps = [f"greatest(min_{axis} - {axis}, {axis} - max_{axis}, 0D)" for axis in _AXES]
     chord = F.sqrt(F.expr(" + ".join(f"{gap} * {gap}" for gap in gaps)))
-    met = to_open.join(contents, "_cell").withColumn("distance_m", great_circle_m(chord))
+    met = balanced_lookup(to_open, contents, ["_cell"], "point_id", "inner")
+    met = met.withColumn("distance_m", great_circle_m(chord))
     others = met.where("_smaller_cell IS NOT NULL OR _order.point_id != point_id")
     return others.where("distance_m <= _reach").select(*_POINT, "_reach", "distance_m", "_order", "_smaller_cell")
 

@@ -10,7 +10,7 @@ from parcelstar.functions.dates import utc_date
 from parcelstar.functions.measures import positive
 from parcelstar.functions.nested import yearly_amounts
 from parcelstar.functions.text import known_text
-from parcelstar.operators.joins import lookup
+from parcelstar.operators.joins import broadcast_if_small, lookup
 from parcelstar.operators.ordered_groups import OrderedGroups, group_size, next_row, previous_row, row_number
 from parcelstar.operators.ranking import last_rows
 from parcelstar.plans.records import FETCH_ORDER, dated, identified, last_known, owner_name, sale_time
@@ -112,7 +112,7 @@ def snapshot_changes(records: DataFrame) -> DataFrame:
     shown = last_rows(sightings, ["property_id", "snapshot_date"], FETCH_ORDER)
     # One row per property and snapshot is left, so this window is bounded by the number of days.
     days = Window.partitionBy("property_id").orderBy("snapshot_date")
-    compared = lookup(shown, F.broadcast(_neighbouring_snapshots(records)), ["snapshot_date"]).withColumns(
+    compared = lookup(shown, broadcast_if_small(_neighbouring_snapshots(records)), ["snapshot_date"]).withColumns(
         {
             "old": F.when(F.lag("snapshot_date").over(days) == F.col("day_before"), F.lag("new").over(days)),
             "stays": F.lead("snapshot_date").over(days).eqNullSafe(F.col("day_after")),

@@ -12,7 +12,7 @@ from parcelstar.functions.geo import is_located, map_cell
 from parcelstar.functions.measures import positive
 from parcelstar.operators.components import with_component
 from parcelstar.operators.neighbours import nearest_neighbours
-from parcelstar.operators.salting import with_group_totals
+from parcelstar.operators.salting import balanced_lookup, with_group_totals
 from parcelstar.plans.records import MIN_MARKET_PRICE, current, sale_time, type_or_default
 from parcelstar.scratch import checkpointed
 
@@ -75,5 +75,6 @@ def comparable_sales(records: DataFrame, count: int = 5, radius_m: int = 1000) -
     found = nearest_neighbours(subjects, ["property_type"], count, radius_m)
     sales = subjects.where("preference IS NOT NULL")
     comps = sales.select(*named(neighbour_id="point_id", comp_property_id="property_id", comp_price="last_sale_price"))
-    described = found.join(subjects.select("point_id", "property_id"), "point_id").join(comps, "neighbour_id")
+    priced = balanced_lookup(found, comps, ["neighbour_id"], "point_id")
+    described = priced.join(subjects.select("point_id", "property_id"), "point_id")
     return described.selectExpr("property_id", "rank AS comp_rank", "comp_property_id", "distance_m", "comp_price")
