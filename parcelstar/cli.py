@@ -13,16 +13,18 @@ from pyspark.sql import DataFrame, SparkSession
 from parcelstar.model import COMPACT_STAR, FULL_STAR
 from parcelstar.operators.stacking import stack
 from parcelstar.plans.transform import stars
-from parcelstar.plans.warehouse import jobs
+from parcelstar.plans.warehouse import consolidation, jobs
 from parcelstar.plans.warehouse.loading import Warehouse
 from parcelstar.registry import all_queries
 from parcelstar.schemas import RECORD_SCHEMA, RESPONSE_SCHEMA
+from parcelstar.scratch import removing_scratch_tables
 from parcelstar.session import build_session
+from parcelstar.sources.csv_export import CsvExport
+from parcelstar.sources.csv_files import read_csv_rows
 from parcelstar.sources.database import Database
 from parcelstar.sources.json_files import read_record_arrays, read_record_lines
 from parcelstar.sources.service import HttpSource, LoggedSource, ResponseSource
 from parcelstar.sources.store import TableStore
-from parcelstar.sources.whole_files import read_whole_files
 from parcelstar.streaming.health import watch_fetch_health
 from parcelstar.streaming.landing import Landing
 from parcelstar.streaming.sales import pass_on_distinct_sales, raise_sale_alerts
@@ -42,13 +44,14 @@ STREAMS = {
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run the command that the arguments name."""
     options = _parser().parse_args(arguments)
-    options.run(options)
+    with removing_scratch_tables():
+        options.run(options)
 
 
 def daily(options: Namespace) -> None:
     """Fetch a snapshot, land it, then build, export and load the full star."""
     spark = build_session()
-    landing, export = TableStore(spark, options.landing), TableStore(spark, options.export)
+    landing, export = TableStore(spark, options.landing), CsvExport(spark, options.export)
     days = None if options.all_snapshots else [options.day]
     jobs.run_daily(_source(spark, options), landing, export, _warehouse(spark, options), days, options.strict)
 
@@ -56,7 +59,7 @@ def daily(options: Namespace) -> None:
 def full_star(options: Namespace) -> None:
     """Build, export and load the five-dimension star from JSON files."""
     spark = build_session()
-    export = TableStore(spark, options.export)
+    export = CsvExport(spark, options.export)
     jobs.load_full_star(_records(spark, options), export, _warehouse(spark, options), options.strict)
 
 
@@ -73,19 +76,17 @@ def load_csv(options: Namespace) -> None:
     names = [table.name for table in warehouse.star.tables]
     if set(paths) != set(names):
         raise SystemExit(f"Give --table once for each of: {', '.join(names)}")
-    files = stack({name: read_whole_files(spark, path) for name, path in paths.items()}, "target_table")
+    rows = stack({name: read_csv_rows(spark, path) for name, path in paths.items()}, "target_table")
     layouts = {name: columns.split(",") for name, columns in options.columns}
-    jobs.load_csv_files(files, warehouse, layouts, options.strict)
+    jobs.load_csv_rows(rows, warehouse, layouts, options.strict)
 
 
 def publish(options: Namespace) -> None:
     """Deliver a loaded star to a relational database."""
-    spark = build_session()
-    warehouse, properties = _warehouse(spark, options), dict(options.jdbc_option)
-    if options.password_env:
-        properties["password"] = os.environ[options.password_env]
-    database = Database(spark, options.jdbc_url, warehouse.schema, properties, options.connections)
-    database.publish(warehouse.star, warehouse.tables())
+    if not options.jdbc_url:
+        raise SystemExit("Give the database's address as --jdbc-url")
+    warehouse = _warehouse(build_session(), options)
+    warehouse.database.publish(warehouse.star, warehouse.tables())
 
 
 def delete(options: Namespace) -> None:
@@ -94,6 +95,13 @@ def delete(options: Namespace) -> None:
     jobs.apply_deletes(spark.read.parquet(options.requests), _warehouse(spark, options))
 
 
+def consolidate(options: Namespace) -> None:
+    """Combine a loaded full star and a loaded compact star in one warehouse."""
+    spark = build_session()
+    full, compact = (TableStore(spark, folder).read_all() for folder in (options.full, options.compact))
+    consolidation.consolidate(full, compact, _warehouse(spark, options))
+
+
 def backfill(options: Namespace) -> None:
     """Build one full star for each past snapshot."""
     spark = build_session()
@@ -141,8 +149,11 @@ def _records(spark: SparkSession, options: Namespace) -> DataFrame:
 
 
 def _warehouse(spark: SparkSession, options: Namespace) -> Warehouse:
-    schema = options.schema or f"{options.star}_star"
-    return Warehouse(TableStore(spark, options.warehouse), STARS[options.star], schema)
+    schema, properties = options.schema or f"{options.star}_star", dict(options.jdbc_option)
+    if options.password_env:
+        properties["password"] = os.environ[options.password_env]
+    database = options.jdbc_url and Database(spark, options.jdbc_url, schema, properties, options.jdbc_connections)
+    return Warehouse(TableStore(spark, options.warehouse), STARS[options.star], schema, database)
 
 
 def _parser() -> ArgumentParser:
@@ -159,8 +170,9 @@ def _parser() -> ArgumentParser:
     add_command(full_star, _json_options, _export_options, _load_options, star="full")
     add_command(compact_star, _json_options, _load_options, star="compact")
     add_command(load_csv, _star_options, _csv_options, _load_options)
-    add_command(publish, _star_options, _warehouse_options, _database_options)
+    add_command(publish, _star_options, _warehouse_options)
     add_command(delete, _star_options, _warehouse_options, _delete_options)
+    add_command(consolidate, _consolidation_options, _warehouse_options, star="full")
     add_command(backfill, _backfill_options)
     add_command(stream, _stream_options)
     add_command(query, _query_options)
@@ -214,6 +226,7 @@ def _export_options(command: ArgumentParser) -> None:
 def _warehouse_options(command: ArgumentParser) -> None:
     command.add_argument("--warehouse", required=True, help="folder of the typed tables")
     command.add_argument("--schema", help="SQL schema of the tables (full_star or compact_star)")
+    _database_options(command)
 
 
 def _load_options(command: ArgumentParser) -> None:
@@ -222,16 +235,21 @@ def _load_options(command: ArgumentParser) -> None:
 
 
 def _database_options(command: ArgumentParser) -> None:
-    command.add_argument("--jdbc-url", required=True, help="address of the database")
+    command.add_argument("--jdbc-url", help="address of a database to deliver the star to")
     _add_pairs(command, "--jdbc-option", "NAME=VALUE", "a connection property, such as user")
     command.add_argument("--password-env", metavar="VARIABLE", help="environment variable that holds the password")
-    command.add_argument("--connections", type=int, default=Database.connections, help="connections per table")
+    command.add_argument("--jdbc-connections", type=int, default=Database.connections, help="connections per table")
 
 
 def _delete_options(command: ArgumentParser) -> None:
     command.add_argument("--requests", required=True, help="Parquet table with one column per foreign key")
 
 
+def _consolidation_options(command: ArgumentParser) -> None:
+    command.add_argument("--full", required=True, help="warehouse folder of the full star")
+    command.add_argument("--compact", required=True, help="warehouse folder of the compact star")
+
+
 def _backfill_options(command: ArgumentParser) -> None:
     command.add_argument("--records", required=True, help="Parquet table in the record schema")
     command.add_argument("--target", required=True, help="folder of the daily stars")

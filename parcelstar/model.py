@@ -39,6 +39,11 @@ class Table:
     def columns(self) -> list[str]:
         return [field.name for field in self.fields]
 
+    @property
+    def csv_name(self) -> str:
+        """What an export calls the table."""
+        return "property_fact.csv"
+
     @property
     def attributes(self) -> list[str]:
         """All columns but the primary key."""
@@ -52,6 +57,10 @@ class Dimension(Table):
     label: str
     identity: tuple[str, ...]
 
+    @property
+    def csv_name(self) -> str:
+        return f"{self.name.removesuffix('_dim')}_dimension.csv"
+
 
 @dataclass(frozen=True)
 class Star:

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from parcelstar.operators.constraints import MEMBER, for_key_column
+from parcelstar.operators.joins import narrow_to
 from parcelstar.operators.numbering import number_rows
-from parcelstar.operators.salting import salted_lookup
+from parcelstar.operators.salting import hot_keys, salted_lookup, split_lookup
 from parcelstar.scratch import checkpointed
 
 
@@ -42,6 +44,20 @@ def attach_key(
     return salted_lookup(rows, dimension.select(*attributes, key, "record_count"), attributes, "record_count", position)
 
 
+def join_members(facts: DataFrame, dimensions: Mapping[str, DataFrame], fact_id: str) -> DataFrame:
+    """Add the columns of each fact's members. ``dimensions`` maps foreign keys to tables with one row per key.
+
+    One count over the key columns finds the members, NULL among them, whose facts have to be split.
+    """
+    if not dimensions:
+        return facts
+    uses = facts.unpivot([], list(dimensions), *MEMBER).groupBy(*MEMBER).count()
+    hot = hot_keys(uses, MEMBER, "count")
+    for key, members in dimensions.items():
+        facts = split_lookup(facts, members, [key], None if hot is None else for_key_column(hot, key), fact_id)
+    return facts
+
+
 def extend_dimension(
     rows: DataFrame, existing: DataFrame, attributes: Sequence[str], key: str, position: str = "record_no"
 ) -> DataFrame:
@@ -50,8 +66,9 @@ def extend_dimension(
     A member that ``existing`` has takes its key there, the smallest if it has several. The others are numbered on
     from the greatest existing key, by first appearance.
     """
-    # One aggregate over both sides matches them with a single shuffle.
-    both = rows.select(*attributes, position).unionByName(existing.select(*attributes, key), allowMissingColumns=True)
+    # One aggregate over both sides matches them with a single shuffle, which the other existing members stay out of.
+    known = narrow_to(existing.select(*attributes, key), rows, attributes)
+    both = rows.select(*attributes, position).unionByName(known, allowMissingColumns=True)
     matched = both.groupBy(*attributes).agg(*_sightings(position), F.min(key).alias(key))
     members = checkpointed(matched.where("record_count > 0").withColumn("is_new", F.col(key).isNull()))
     greatest_key = existing.agg(F.max(key)).first()[0] or 0

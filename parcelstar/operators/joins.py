@@ -48,6 +48,17 @@ def broadcast_if_small(table: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -
     return F.broadcast(table) if size <= max_bytes else table
 
 
+def narrow_to(stored: DataFrame, batch: DataFrame, on: Sequence[str]) -> DataFrame:
+    """Cut a large table down, during its scan, to little more than the rows whose values of ``on`` a batch has.
+
+    The hashes of the batch's keys are broadcast. If they are too many for that, the table stays whole.
+    """
+    hashes = checkpointed(batch.select(F.xxhash64(*on).alias("_hash")).distinct())
+    if 8 * hashes.count() > MAX_BROADCAST_BYTES:
+        return stored
+    return stored.join(F.broadcast(hashes), F.xxhash64(*on) == F.col("_hash"), "semi")
+
+
 def _cell_bytes(field: StructField) -> str:
     if isinstance(field.dataType, NumericType):
         return "8"

@@ -14,16 +14,16 @@ from parcelstar.plans.transform.cleaning import flatten
 from parcelstar.sources.responses import raw_records, typed_records
 from parcelstar.sources.service import LoggedSource
 from parcelstar.sources.store import TableStore
-from parcelstar.sources.tables import read_records, read_responses
+from parcelstar.sources.tables import read_records, read_responses, spread
 
 
 def _logged_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    return raw_records(LoggedSource(read_responses(spark, data_dir)).fetch(spark))
+    return raw_records(LoggedSource(spread(read_responses(spark, data_dir))).fetch(spark))
 
 
 def _land_log(spark: SparkSession, data_dir: str) -> TableStore:
     landing = TableStore.in_scratch(spark, "landing")
-    land_snapshots(LoggedSource(read_responses(spark, data_dir)), landing)
+    land_snapshots(LoggedSource(spread(read_responses(spark, data_dir))), landing)
     return landing
 
 

@@ -17,6 +17,7 @@ from parcelstar.operators.dimensions import attach_key, extend_dimension
 from parcelstar.operators.joins import lookup
 from parcelstar.operators.ranking import last_rows
 from parcelstar.plans.records import FETCH_ORDER, dated, identified, owner_name, sale_time
+from parcelstar.sources.keyed_table import KeyedTable
 from parcelstar.sources.store import TableStore
 
 CURRENT_PROPERTIES = "current_properties"
@@ -26,6 +27,11 @@ SALES_SUMMARY = "sales_summary"
 RECORD_OWNERS = "record_owners"
 
 
+def current_properties(store: TableStore) -> KeyedTable:
+    """The table that ``upsert_properties`` maintains."""
+    return KeyedTable(store, CURRENT_PROPERTIES, "property_id")
+
+
 def upsert_properties(store: TableStore, batch: DataFrame, batch_id: int) -> None:
     """Merge records into the table of each property's latest fetch. A late arrival never overwrites newer data.
 
@@ -37,14 +43,14 @@ def upsert_properties(store: TableStore, batch: DataFrame, batch_id: int) -> Non
     kept = ["record_no", "fetched_at", "formatted_address", "last_sale_price", "last_sale_date", "owner_name"]
     arrivals = identified(batch).withColumn("owner_name", owner_name())
     incoming = arrivals.select("property_id", *kept, *named(first_snapshot="snapshot_date", sightings="1L"))
-    merged = store.with_stored(CURRENT_PROPERTIES, incoming).groupBy("property_id")
-    latest = F.max_by(F.struct(*kept), F.struct(*FETCH_ORDER))
-    current = merged.agg(*named(latest=latest, first_snapshot="min(first_snapshot)", sightings="sum(sightings)"))
-    store.commit_batch(
-        batch_id,
-        replace={CURRENT_PROPERTIES: current.select("property_id", "latest.*", "first_snapshot", "sightings")},
-        append={UNIDENTIFIED_RECORDS: batch.where("property_id IS NULL OR property_id = ''")},
-    )
+
+    def combine(rows: DataFrame) -> DataFrame:
+        latest = F.max_by(F.struct(*kept), F.struct(*FETCH_ORDER))
+        totals = named(latest=latest, first_snapshot="min(first_snapshot)", sightings="sum(sightings)")
+        return rows.groupBy("property_id").agg(*totals).select("property_id", "latest.*", "first_snapshot", "sightings")
+
+    set_aside = store.write_batch(batch_id, {UNIDENTIFIED_RECORDS: batch.where("nvl(property_id, '') = ''")})
+    store.commit({**current_properties(store).merge(incoming, combine, batch_id), **set_aside}, batch_id=batch_id)
 
 
 def update_sales_summary(store: TableStore, batch: DataFrame, batch_id: int) -> None:
@@ -52,23 +58,22 @@ def update_sales_summary(store: TableStore, batch: DataFrame, batch_id: int) ->
 
     A narrow ledger holds what each property contributes, and a newer record takes the place of the old entry. The
     totals are added up from the ledger, not adjusted: a withdrawn maximum cannot be subtracted, and sums don't drift.
-    Earlier snapshots are never read again.
+    That takes a scan of the ledger but no shuffle of it. Earlier snapshots are never read again.
     """
     if store.has_applied(batch_id):
         return
     incoming = identified(batch).select(
         "property_id", *FETCH_ORDER, "state", *named(sale_year=utc_year(sale_time()), price=positive("last_sale_price"))
     )
-    entries = last_rows(store.with_stored(CONTRIBUTIONS, incoming), ["property_id"], FETCH_ORDER)
-    ledger = store.write(CONTRIBUTIONS, entries)
-    groups = store.open(ledger).where("sale_year IS NOT NULL").groupBy("state", "sale_year")
+    ledger = KeyedTable(store, CONTRIBUTIONS, "property_id")
+    written = ledger.merge(incoming, lambda entries: last_rows(entries, ["property_id"], FETCH_ORDER), batch_id)
+    groups = ledger.read(written).where("sale_year IS NOT NULL").groupBy("state", "sale_year")
     totals = groups.agg(
         *named(
             properties="count(*)", priced="count(price)", total_price="coalesce(sum(price), 0)", max_price="max(price)"
         )
     )
-    summary = store.write(SALES_SUMMARY, totals)
-    store.commit({CONTRIBUTIONS: ledger, SALES_SUMMARY: summary}, batch_id=batch_id)
+    store.commit({**written, SALES_SUMMARY: store.write(SALES_SUMMARY, totals)}, batch_id=batch_id)
 
 
 def extend_owners(store: TableStore, members: DataFrame, records: DataFrame) -> None:

@@ -17,7 +17,7 @@ def upsert_current_properties(spark: SparkSession, data_dir: str) -> DataFrame:
     store = TableStore.in_scratch(spark, "properties")
     for batch_id, batch in enumerate(in_batches(read_records(spark, data_dir), "record_no")):
         incremental.upsert_properties(store, batch, batch_id)
-    return store.read(incremental.CURRENT_PROPERTIES)
+    return incremental.current_properties(store).read()
 
 
 def maintain_sales_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -22,6 +22,8 @@ from parcelstar.model import (
 )
 from parcelstar.operators.stacking import stack
 from parcelstar.plans.transform import cleaning, stars
+from parcelstar.scratch import removing_scratch_tables
+from parcelstar.sources.csv_export import CsvExport
 from parcelstar.sources.csv_files import read_cells
 from parcelstar.sources.store import TableStore
 from parcelstar.sources.tables import read_records, spread
@@ -94,9 +96,10 @@ def compact_star_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     return _star(spark, data_dir, COMPACT_STAR, keep_undated=True)[COMPACT_STAR.facts.name]
 
 
-def _export(spark: SparkSession, data_dir: str) -> TableStore:
-    export = TableStore.in_scratch(spark, "export")
-    stars.export_csv(_star(spark, data_dir, FULL_STAR), FULL_STAR, export)
+@removing_scratch_tables()
+def _export(spark: SparkSession, data_dir: str) -> CsvExport:
+    export = CsvExport.in_scratch(spark)
+    export.publish(stars.draft_export(_star(spark, data_dir, FULL_STAR), FULL_STAR, export))
     return export
 
 
@@ -106,7 +109,7 @@ def export_star_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     cells = [f"cell_{index + 1}" for index in range(max(len(table.attributes) for table in FULL_STAR.dimensions))]
 
     def read_back(dimension: Dimension) -> DataFrame:
-        rows = read_cells(spark, export.folders(export.tables[dimension.name]), dimension.columns)
+        rows = read_cells(spark, export.folder(dimension.csv_name), dimension.columns)
         padded = dict(zip_longest(cells, dimension.attributes, fillvalue="string(NULL)"))
         return rows.select(*named(member_id=f"bigint({dimension.key})", **padded))
 
@@ -115,7 +118,8 @@ def export_star_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def exported_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the full star as CSV and read the facts back with their types."""
-    return _export(spark, data_dir).read(FACTS.name)
+    cells = read_cells(spark, _export(spark, data_dir).folder(FACTS.csv_name), FACTS.columns)
+    return cells.selectExpr(*(f"{each.kind.value}(nullif({each.name}, '')) AS {each.name}" for each in FACTS.fields))
 
 
 def backfill_daily_stars(spark: SparkSession, data_dir: str) -> DataFrame:

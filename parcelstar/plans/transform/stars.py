@@ -9,24 +9,31 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from parcelstar.concurrency import map_together
+from parcelstar.functions.columns import named
 from parcelstar.functions.dates import calendar_parts
 from parcelstar.model import DATES, FULL_STAR, Dimension, Star
-from parcelstar.operators.dimensions import attach_key, build_dimension
+from parcelstar.operators.dimensions import attach_key, build_dimension, join_members
+from parcelstar.operators.joins import broadcast_if_small
+from parcelstar.operators.numbering import number_rows
 from parcelstar.operators.ordered_groups import OrderedGroups, row_number
 from parcelstar.plans.transform.cleaning import clean
 from parcelstar.scratch import checkpointed, removing_scratch_tables, scratch_table
-from parcelstar.sources.csv_files import as_csv_values
-from parcelstar.sources.formats import CSV
+from parcelstar.sources.csv_export import CsvExport
 from parcelstar.sources.store import TableStore
 
 
+def star_inputs(cleaned: DataFrame, star: Star, keep: Sequence[str]) -> DataFrame:
+    """The cleaned columns that a star is built from, and the columns ``keep``."""
+    used = {*keep, *star.facts.columns, *(name for dimension in star.dimensions for name in dimension.identity)}
+    return cleaned.select(*(name for name in cleaned.columns if name in used))
+
+
 def prepare(cleaned: DataFrame, star: Star = FULL_STAR, keep: Sequence[str] = ("record_no",)) -> DataFrame:
-    """Compute, once, the cleaned columns that a star is built from, and the columns ``keep``.
+    """Compute the ``star_inputs`` once.
 
     Building reads them once per dimension and again for the facts. As Parquet, each pass costs only its own columns.
     """
-    used = {*keep, *star.facts.columns, *(name for dimension in star.dimensions for name in dimension.identity)}
-    return scratch_table(cleaned.select(*(name for name in cleaned.columns if name in used)))
+    return scratch_table(star_inputs(cleaned, star, keep))
 
 
 def members_of(
@@ -61,15 +68,16 @@ def build_star(
     collide and is the same on a rerun. Facts also keep the columns ``lineage``. With ``within``, each group of records
     gets a star of its own. Records that are costly to clean should go through ``prepare`` first.
     """
-    # Each join trades attributes for a key, so taking the widest dimensions first slims the later shuffles.
-    dimensions = sorted(star.dimensions, key=lambda dimension: -len(dimension.identity))
-    members = map_together(
-        cleaned.sparkSession, lambda dimension: members_of(cleaned, dimension, position, within), dimensions
-    )
+
+    def build(dimension: Dimension) -> tuple[DataFrame, DataFrame]:
+        members, identity = members_of(cleaned, dimension, position, within), [*within, *dimension.identity]
+        keyed = attach_key(cleaned.select(position, *identity), members, identity, dimension.key, position)
+        return _as_table(members, *within, *dimension.columns), keyed.select(position, dimension.key)
+
+    # Attributes travel only to their own dimension. The keys come back by position, so the measures move just once.
     tables, facts = {}, cleaned
-    for dimension, rows in zip(dimensions, members):
-        facts = attach_key(facts, rows, [*within, *dimension.identity], dimension.key, position)
-        tables[dimension.name] = _as_table(rows, *within, *dimension.columns)
+    for dimension, (members, keys) in zip(star.dimensions, map_together(cleaned.sparkSession, build, star.dimensions)):
+        tables[dimension.name], facts = members, facts.join(keys, position, "left")
     facts = facts.withColumn(star.facts.key, F.col(position))
     return {**tables, star.facts.name: _as_table(facts, *lineage, *within, *star.facts.columns)}
 
@@ -81,18 +89,16 @@ def _as_table(rows: DataFrame, *columns: str) -> DataFrame:
 def with_attributes(tables: Mapping[str, DataFrame], star: Star, attributes: Sequence[str]) -> DataFrame:
     """The facts with some attributes of their members. Only the dimensions that have one of them are joined."""
     facts = tables[star.facts.name]
-    own_columns = facts.columns
-    wanted = [name for name in attributes if name not in own_columns]
+    wanted, needed = [name for name in attributes if name not in facts.columns], {}
     for dimension in star.dimensions:
         if columns := [name for name in dimension.attributes if name in wanted]:
-            facts = facts.join(tables[dimension.name].select(dimension.key, *columns), dimension.key, "left")
-    return facts.select(*own_columns, *wanted)
+            needed[dimension.key] = tables[dimension.name].select(dimension.key, *columns)
+    return join_members(facts, needed, star.facts.key).select(*facts.columns, *wanted)
 
 
-def export_csv(tables: Mapping[str, DataFrame], star: Star, export: TableStore) -> None:
-    """Write the star as CSV tables with headers, which together replace any earlier export."""
-    sheets = {table.name: as_csv_values(tables[table.name].select(*table.columns)) for table in star.tables}
-    export.commit(export.write_all(sheets, file_format=CSV))
+def draft_export(tables: Mapping[str, DataFrame], star: Star, export: CsvExport) -> str:
+    """Write the star as CSV tables with headers. Once published, they together replace any earlier export."""
+    return export.write({table.csv_name: tables[table.name].select(*table.columns) for table in star.tables})
 
 
 @removing_scratch_tables()
@@ -110,14 +116,19 @@ def backfill(records: DataFrame, store: TableStore, days: Collection[dt.date] |
     store.commit(dict(zip(tables, written)), parts={day.isoformat() for day in days})
 
 
-def with_hashed_id(records: DataFrame) -> DataFrame:
-    """Add ``record_id``, a 60-bit hash of the source's id and of how often that id has come so far.
+def with_hashed_id(records: DataFrame, hex_digits: int = 15) -> DataFrame:
+    """Add ``record_id``, a hash of the source's id and of how often that id has come so far.
 
-    Unlike a position, it survives changes to the other records of a delivery. Two of 10^8 ids collide with a chance
-    of 0.4%, so the stars use the position.
+    Unlike a position, it survives changes to the other records of a delivery. Among 10^10 records some dozens of
+    hashes collide. Of each such group the first record keeps the hash, and the others are numbered -1, -2, and so on.
     """
     sightings = records.withColumn("_source_id", F.coalesce("property_id", F.lit("")))
     counted = OrderedGroups.of(sightings, ["_source_id"], ["record_no"]).with_columns(_occurrence=row_number()).rows()
     digest = F.sha2(F.concat_ws("#", "_source_id", "_occurrence"), 256)
-    record_id = F.conv(F.substring(digest, 1, 15), 16, 10).cast("bigint")
-    return counted.withColumn("record_id", record_id).drop("_source_id", "_occurrence")
+    record_id = F.conv(F.substring(digest, 1, hex_digits), 16, 10).cast("bigint")
+    hashed = scratch_table(counted.withColumn("record_id", record_id).drop("_source_id", "_occurrence"))
+    holders = hashed.groupBy("record_id").agg(*named(_first="min(record_no)", _holders="count(*)"))
+    later = hashed.join(broadcast_if_small(holders.where("_holders > 1")), "record_id").where("record_no > _first")
+    spares = broadcast_if_small(number_rows(later.select("record_no"), ["record_no"], "_spare"))
+    resolved = hashed.join(spares, "record_no", "left").withColumn("record_id", F.expr("nvl(-_spare, record_id)"))
+    return resolved.select(*hashed.columns)

@@ -1,30 +1,5 @@
--- uses: compact_csv_rows
-WITH layouts (target_table, key_at, kinds) AS (
-    VALUES
-        ('features_dim', 4, ['text', 'text', 'text', 'key']),
-        ('location_dim', 6, ['300', 'text', '300', '200', '200', 'key']),
-        ('date_dim', 6, ['date', 'whole', 'whole', 'text', 'whole', 'key']),
-        ('fact_table', 1, ['key', 'key', 'key', 'key', 'number', 'number', 'number', 'number', 'number', 'date',
-                           'number', 'number'])
-),
-loaded AS (
-    SELECT *, try_cast(cells[key_at] AS BIGINT) AS row_key
-    FROM compact_csv_rows JOIN layouts USING (target_table)
-    WHERE line_no > 0 AND len(cells) = len(kinds) AND cells[key_at] <> '' AND list_bool_and([
-        CASE kinds[place]
-            WHEN 'text' THEN true
-            WHEN 'key' THEN cell = '' OR cell SIMILAR TO ' *[+-]?\d+ *' AND try_cast(cell AS BIGINT) IS NOT NULL
-            WHEN 'whole' THEN cell = '' OR cell SIMILAR TO ' *[+-]?\d+ *' AND try_cast(cell AS INT) IS NOT NULL
-            WHEN 'number' THEN cell = '' OR cell SIMILAR TO ' *[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)? *'
-            WHEN 'date' THEN cell IN ('', ' ', 'Not available')
-                OR regexp_matches(cell, '^\d{4}-\d\d-\d\d( |$)') AND try_cast(left(cell, 10) AS DATE) IS NOT NULL
-            ELSE length(cell) <= try_cast(kinds[place] AS INT)
-        END
-        FOR cell, place IN cells
-    ])
-    QUALIFY row_number() OVER (PARTITION BY target_table, row_key ORDER BY file_id, line_no) = 1
-),
-facts AS (
+-- uses: sound_compact_rows
+WITH facts AS (
     SELECT
         row_key AS fact_id,
         try_cast(cells[2] AS BIGINT) AS date_id,
@@ -38,12 +13,12 @@ facts AS (
         try_cast(left(cells[10], 10) AS DATE) AS last_sale_date,
         try_cast(cells[11] AS DOUBLE) AS longitude,
         try_cast(cells[12] AS DOUBLE) AS latitude
-    FROM loaded
+    FROM sound_compact_rows
     WHERE target_table = 'fact_table'
 )
 SELECT facts.*, p.cells[3] AS formatted_address, f.cells[1] AS features, try_cast(d.cells[2] AS INT) AS sale_year
 FROM facts
-LEFT JOIN loaded AS d ON d.target_table = 'date_dim' AND d.row_key = date_id
-LEFT JOIN loaded AS f ON f.target_table = 'features_dim' AND f.row_key = feature_id
-LEFT JOIN loaded AS p ON p.target_table = 'location_dim' AND p.row_key = location_id
+LEFT JOIN sound_compact_rows AS d ON d.target_table = 'date_dim' AND d.row_key = date_id
+LEFT JOIN sound_compact_rows AS f ON f.target_table = 'features_dim' AND f.row_key = feature_id
+LEFT JOIN sound_compact_rows AS p ON p.target_table = 'location_dim' AND p.row_key = location_id
 WHERE [d.row_key, f.row_key, p.row_key] IS NOT DISTINCT FROM [date_id, feature_id, location_id]

@@ -15,7 +15,8 @@ from parcelstar.functions.columns import named
 from parcelstar.functions.text import null_if_in
 from parcelstar.model import DATES, FACTS, Field, Kind, Star, Table
 from parcelstar.operators.constraints import MEMBER, for_key_column, keys_present, keys_used, unsound_keys
-from parcelstar.operators.joins import broadcast_if_small, lookup, right_lookup
+from parcelstar.operators.dimensions import join_members
+from parcelstar.operators.joins import broadcast_if_small, right_lookup
 from parcelstar.operators.salting import salted_lookup
 from parcelstar.operators.stacking import stack
 from parcelstar.plans.warehouse.screening import FULL_BLANKS, typed_columns
@@ -94,12 +95,14 @@ def count_moved_facts(facts: DataFrame, star: Star, moves: DataFrame) -> DataFra
 
 def denormalize(tables: Mapping[str, DataFrame], star: Star) -> DataFrame:
     """Typed facts with all their members' attributes, and the number of ``unresolved`` foreign keys."""
-    wide = _typed(tables[star.facts.name], star.facts).withColumn("unresolved", F.lit(0))
-    for dimension in star.dimensions:
-        members = _typed(tables[dimension.name], dimension)
-        wide = lookup(wide, members.select(*dimension.columns, F.lit(True).alias("_found")), [dimension.key])
-        wide = wide.withColumn("unresolved", F.expr("unresolved + int(_found IS NULL)")).drop("_found")
-    return wide
+
+    def members(dimension: Table) -> DataFrame:
+        found = F.lit(True).alias(f"_found_{dimension.key}")
+        return _typed(tables[dimension.name], dimension).select(*dimension.columns, found)
+
+    facts, flags = _typed(tables[star.facts.name], star.facts), [f"_found_{key}" for key in star.foreign_keys]
+    wide = join_members(facts, {dimension.key: members(dimension) for dimension in star.dimensions}, star.facts.key)
+    return wide.withColumn("unresolved", F.expr(" + ".join(f"int({flag} IS NULL)" for flag in flags))).drop(*flags)
 
 
 def dates_with_facts(dates: DataFrame, facts: DataFrame) -> DataFrame:

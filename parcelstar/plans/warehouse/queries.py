@@ -3,20 +3,25 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from parcelstar.concurrency import map_together
 from parcelstar.functions.columns import named
 from parcelstar.model import COMPACT_STAR, DATES, FACTS, FEATURES, FULL_STAR, LEGAL, LOCATIONS, OWNERS, Table
 from parcelstar.operators.profiling import control_totals
 from parcelstar.operators.stacking import stack
 from parcelstar.plans.transform.stars import with_attributes
 from parcelstar.plans.warehouse import checks, jobs, maintenance
+from parcelstar.plans.warehouse.consolidation import FACT_ORIGIN, consolidate
 from parcelstar.plans.warehouse.loading import Warehouse
 from parcelstar.plans.warehouse.resumable import committed_runs, load_or_resume
 from parcelstar.plans.warehouse.screening import STAGED_RULES
-from parcelstar.scratch import checkpointed, scratch_folder
+from parcelstar.scratch import checkpointed, removing_scratch_tables, temporary_folder
+from parcelstar.sources.csv_export import CsvExport
+from parcelstar.sources.csv_files import read_cells, split_files
 from parcelstar.sources.database import embedded_database
 from parcelstar.sources.json_files import read_record_lines, write_record_lines
 from parcelstar.sources.service import LoggedSource
@@ -53,30 +58,61 @@ def loaded_staged_export(spark: SparkSession, data_dir: str) -> Warehouse:
 
 
 def _records_through_json(spark: SparkSession, data_dir: str) -> DataFrame:
-    folder = scratch_folder(spark, "records")
+    folder = temporary_folder(spark, "records")
     write_record_lines(spread(read_records(spark, data_dir)), folder)
     return read_record_lines(spark, folder)
 
 
+def _run_daily_on_log(data_dir: str, warehouse: Warehouse) -> CsvExport:
+    spark = warehouse.store.spark
+    landing, export = TableStore.in_scratch(spark, "landing"), CsvExport.in_scratch(spark)
+    jobs.run_daily(LoggedSource(spread(read_responses(spark, data_dir))), landing, export, warehouse)
+    return export
+
+
+def _loaded_compact_export(spark: SparkSession, data_dir: str) -> Warehouse:
+    warehouse = Warehouse.in_scratch(spark, COMPACT_STAR)
+    jobs.load_csv_rows(split_files(read_compact_files(spark, data_dir)), warehouse)
+    return warehouse
+
+
 def api_to_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole daily job on the logged answers; return the loaded facts with their members' attributes."""
     warehouse = Warehouse.in_scratch(spark, FULL_STAR)
-    landing, export = TableStore.in_scratch(spark, "landing"), TableStore.in_scratch(spark, "export")
-    jobs.run_daily(LoggedSource(read_responses(spark, data_dir)), landing, export, warehouse)
+    _run_daily_on_log(data_dir, warehouse)
     return with_attributes(warehouse.tables(), FULL_STAR, ["last_sale_date", *_DESCRIPTIVE_ATTRIBUTES])
 
 
+def api_to_database(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the daily job into an embedded database; return each column's declarations and control totals from there."""
+    with embedded_database(spark) as database:
+        export = _run_daily_on_log(data_dir, replace(Warehouse.in_scratch(spark, FULL_STAR), database=database))
+
+        def report(table: Table) -> DataFrame:
+            csv_rows = read_cells(spark, export.folder(table.csv_name), table.columns).count()
+            columns = database.describe(table).join(control_totals(database.read(table)), "column_name")
+            # Fact ids only tell facts apart, so their sum means nothing.
+            columns = columns.withColumn("total", F.expr(f"if(column_name = '{FACTS.key}', NULL, total)"))
+            exported = named(csv_name=F.lit(table.csv_name), csv_rows=f"{csv_rows}L")
+            return columns.select("column_name", *exported, *columns.columns[1:])
+
+        reports = map_together(spark, report, FULL_STAR.tables)
+        return checkpointed(stack({table.name: rows for table, rows in zip(FULL_STAR.tables, reports)}, "table_name"))
+
+
 def full_star_from_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build and load the five-dimension star from the records as JSON files; return the loaded facts."""
     warehouse = Warehouse.in_scratch(spark, FULL_STAR)
-    jobs.load_full_star(_records_through_json(spark, data_dir), TableStore.in_scratch(spark, "export"), warehouse)
+    with removing_scratch_tables():
+        jobs.load_full_star(_records_through_json(spark, data_dir), CsvExport.in_scratch(spark), warehouse)
     return warehouse.table(FACTS)
 
 
 def compact_star_from_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build and load the three-dimension star from the records as JSON files; return the loaded facts."""
     warehouse = Warehouse.in_scratch(spark, COMPACT_STAR)
-    jobs.load_compact_star(_records_through_json(spark, data_dir), warehouse)
+    with removing_scratch_tables():
+        jobs.load_compact_star(_records_through_json(spark, data_dir), warehouse)
     return with_attributes(warehouse.tables(), COMPACT_STAR, ["county", "property_type", "month_name"])
 
 
@@ -96,12 +132,21 @@ def load_staged_star(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_compact_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the compact star from its CSV files; return the loaded facts with one attribute of each member."""
-    warehouse = Warehouse.in_scratch(spark, COMPACT_STAR)
-    jobs.load_csv_files(read_compact_files(spark, data_dir), warehouse)
+    warehouse = _loaded_compact_export(spark, data_dir)
     facts = with_attributes(warehouse.tables(), COMPACT_STAR, ["formatted_address", "features", "sale_year"])
     return facts.drop("file_id", "line_no")
 
 
+def consolidate_stars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load both exports into one warehouse; return its facts with one attribute of each shared dimension."""
+    loads = [loaded_staged_export, _loaded_compact_export]
+    full, compact = map_together(spark, lambda load: load(spark, data_dir), loads)
+    target, attributes = Warehouse.in_scratch(spark, FULL_STAR), ["last_sale_date", "formatted_address", "features"]
+    consolidate(full.tables(), compact.tables(), target)
+    facts = with_attributes(target.tables(), FULL_STAR, attributes)
+    return facts.select(*FACT_ORIGIN, FACTS.key, *FULL_STAR.foreign_keys, "last_sale_price", *attributes)
+
+
 def publish_star_to_database(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate the staged export, deliver it to an embedded database and return control totals read from there."""
     warehouse = loaded_staged_export(spark, data_dir)

@@ -25,7 +25,10 @@ from parcelstar.sources.formats import PARQUET, READ_OPTIONS, WRITE_OPTIONS
 # The only part of a table that is not divided.
 WHOLE = "all"
 
-_APPLIED = "applied_batches"
+_APPLIED = "applied_batch_ranges"
+
+# So many appended parts of one generation are merged into one of the next, whose name has one more mark.
+_PARTS_PER_MERGE, _MERGED = 8, "+"
 
 
 def batch_part(batch_id: int) -> str:
@@ -33,6 +36,17 @@ def batch_part(batch_id: int) -> str:
     return f"batch-{batch_id}"
 
 
+def _with_number(ranges: list[list[int]], number: int) -> list[list[int]]:
+    """Add a number to sorted ranges, so that consecutive numbers take the room of one range."""
+    merged: list[list[int]] = []
+    for first, last in sorted([*ranges, [number, number]]):
+        if merged and first <= merged[-1][1] + 1:
+            merged[-1][1] = max(merged[-1][1], last)
+        else:
+            merged.append([first, last])
+    return merged
+
+
 @dataclass(frozen=True)
 class TableFiles:
     """Where a table's rows lie: one folder, relative to the store, for each part, such as a day or a batch."""
@@ -147,18 +161,18 @@ class TableStore:
     ) -> None:
         """Make the written tables visible together, along with ``notes`` on the job's progress.
 
-        They replace the tables of the same names. If ``parts`` is given, a table that was written in parts replaces
-        only those. ``batch_id`` is recorded as applied.
+        They replace the tables of the same names. If ``parts`` is given, they replace only those
+        parts. ``batch_id`` is recorded as applied.
         """
         tables = dict(self.tables)
         for name, files in written.items():
             kept = {}
-            if parts is not None and name in tables and WHOLE not in files.parts:
+            if parts is not None and name in tables:
                 kept = {part: folder for part, folder in tables[name].parts.items() if part not in parts}
             tables[name] = files.with_parts({**kept, **files.parts})
         version, notes = self.version + 1, {**self.notes, **(notes or {})}
         if batch_id is not None:
-            notes[_APPLIED] = [*notes.get(_APPLIED, []), batch_id]
+            notes[_APPLIED] = _with_number(notes.get(_APPLIED, []), batch_id)
         entry = {"version": version, "notes": notes, "tables": {name: asdict(files) for name, files in tables.items()}}
         self._files.create_text(f"{self.root}/_commits/{version:010d}.json", json.dumps(entry))
         self.version, self.tables, self.notes = version, tables, notes
@@ -168,22 +182,35 @@ class TableStore:
         self.commit({name: self.write(name, rows)})
         return self.read(name)
 
-    def commit_batch(
-        self,
-        batch_id: int,
-        replace: Mapping[str, DataFrame] | None = None,
-        append: Mapping[str, DataFrame] | None = None,
-    ) -> None:
-        """Replace some tables and append to others, in one commit that also records the batch as applied."""
-        part = batch_part(batch_id)
-        writes = [(name, rows, WHOLE) for name, rows in (replace or {}).items()]
-        writes += [(name, rows, part) for name, rows in (append or {}).items()]
-        written = map_together(self.spark, lambda write: (write[0], self.write(*write)), writes)
-        self.commit(dict(written), parts={part}, batch_id=batch_id)
+    def write_batch(self, batch_id: int, appended: Mapping[str, DataFrame]) -> dict[str, TableFiles]:
+        """Write a batch's rows for several tables, and return these tables with the rows appended."""
+
+        def append(name: str) -> TableFiles:
+            return self.extended(name, self.write(name, appended[name], batch_part(batch_id)))
+
+        return dict(zip(appended, map_together(self.spark, append, appended)))
+
+    def extended(self, name: str, written: TableFiles) -> TableFiles:
+        """A table's committed parts, followed by some written ones.
+
+        The newest parts are merged like the digits of a counter. So both the number of parts and the number of times
+        that a row is rewritten grow only with the logarithm of the number of batches.
+        """
+        parts = {**(self.tables[name].parts if name in self else {}), **written.parts}
+        while len(newest := list(parts)[-_PARTS_PER_MERGE:]) == _PARTS_PER_MERGE:
+            if WHOLE in newest or len({part.count(_MERGED) for part in newest}) > 1:
+                break
+            rows = self.open(written.with_parts({part: parts.pop(part) for part in newest}))
+            parts.update(self.write(name, rows, newest[-1] + _MERGED, written.file_format).parts)
+        return written.with_parts(parts)
+
+    def commit_batch(self, batch_id: int, appended: Mapping[str, DataFrame]) -> None:
+        """Append to several tables, in one commit that also records the batch as applied."""
+        self.commit(self.write_batch(batch_id, appended), batch_id=batch_id)
 
     def has_applied(self, batch_id: int) -> bool:
         """Whether a commit has recorded this batch."""
-        return batch_id in self.notes.get(_APPLIED, [])
+        return any(first <= batch_id <= last for first, last in self.notes.get(_APPLIED, []))
 
     def superseded_folders(self) -> list[str]:
         """Folders that the newest commit no longer uses. They may be removed once no job is reading or writing."""

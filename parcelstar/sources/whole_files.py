@@ -1,4 +1,4 @@
-"""Files that have to be parsed from their start, such as JSON arrays and CSV with line breaks in cells."""
+"""Files that have to be parsed from their start, such as JSON arrays."""
 
 from __future__ import annotations
 

@@ -8,9 +8,12 @@ from pyspark.sql import DataFrame
 
 from parcelstar.model import FACTS, FULL_STAR
 from parcelstar.operators.constraints import MEMBER, keys_present, keys_used
-from parcelstar.operators.joins import broadcast_if_small
+from parcelstar.operators.joins import narrow_to
 from parcelstar.operators.ranking import first_rows
+from parcelstar.operators.salting import balanced_lookup
 from parcelstar.schemas import DELETE_REQUEST_SCHEMA
+from parcelstar.scratch import checkpointed
+from parcelstar.sources.keyed_table import KeyedTable
 from parcelstar.sources.store import TableStore
 from parcelstar.streaming.landing import Landing
 
@@ -22,7 +25,13 @@ _REQUEST_ORDER = ["deleted_at", "request_id"]
 def fact_memberships(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Each fact's foreign keys that name an existing member of the full star, in long form."""
     present = keys_present({dimension.key: tables[dimension.name] for dimension in FULL_STAR.dimensions})
-    return keys_used(tables[FACTS.name], FULL_STAR.foreign_keys, [FACTS.key]).join(present, MEMBER, "semi")
+    used = keys_used(tables[FACTS.name], FULL_STAR.foreign_keys, [FACTS.key])
+    return balanced_lookup(used, present, MEMBER, FACTS.key, "semi")
+
+
+def tombstones(store: TableStore) -> KeyedTable:
+    """The table that ``track_tombstones`` maintains."""
+    return KeyedTable(store, TOMBSTONES, FACTS.key)
 
 
 def track_tombstones(landing: Landing, store: TableStore, memberships: DataFrame) -> None:
@@ -33,10 +42,12 @@ def track_tombstones(landing: Landing, store: TableStore, memberships: DataFrame
 
     def apply(store: TableStore, batch: DataFrame, batch_id: int) -> None:
         named_members = keys_used(batch, FULL_STAR.foreign_keys, _REQUEST_ORDER)
-        earliest = broadcast_if_small(first_rows(named_members, MEMBER, _REQUEST_ORDER))
-        hits = memberships.join(earliest, MEMBER).select(FACTS.key, "request_id", "deleted_at")
-        tombstones = first_rows(store.with_stored(TOMBSTONES, hits), [FACTS.key], _REQUEST_ORDER)
-        store.commit_batch(batch_id, replace={TOMBSTONES: tombstones})
+        earliest = checkpointed(first_rows(named_members, MEMBER, _REQUEST_ORDER))
+        affected = checkpointed(narrow_to(memberships, earliest, MEMBER))
+        hits = balanced_lookup(affected, earliest, MEMBER, FACTS.key, "inner")
+        hits = hits.select(FACTS.key, "request_id", "deleted_at")
+        written = tombstones(store).merge(hits, lambda rows: first_rows(rows, [FACTS.key], _REQUEST_ORDER), batch_id)
+        store.commit(written, batch_id=batch_id)
 
     requests = landing.follow(store.spark, DELETE_REQUEST_SCHEMA).withColumnRenamed("requested_at", "deleted_at")
     landing.apply_batches(requests, store, apply)

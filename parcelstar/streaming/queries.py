@@ -65,4 +65,4 @@ def stream_cascade_tombstones(spark: SparkSession, data_dir: str) -> DataFrame:
     """The staged facts that delete requests have hit, each with the earliest such request."""
     memberships = checkpointed(deletes.fact_memberships(first_lines(read_staged_star(spark, data_dir), [FACTS])))
     job = partial(deletes.track_tombstones, memberships=memberships)
-    return replay(read_delete_requests(spark, data_dir), "request_id", job).read(deletes.TOMBSTONES)
+    return deletes.tombstones(replay(read_delete_requests(spark, data_dir), "request_id", job)).read()

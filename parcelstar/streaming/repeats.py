@@ -5,13 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+_SALTS = 256
+
 
 def without_repeats(stream: DataFrame) -> DataFrame:
-    """Each distinct row once, in the batch that first brings it. The stream must be written in update mode.
+    """Each distinct row once, in the batch that first brings it.
 
-    ``dropDuplicates`` would send all copies of a row to one task. An aggregate merges them before the shuffle. It
-    remembers the times of the batches that had the row, and a row is new if there is only one such time.
+    A single ``dropDuplicates`` would send all copies of a row to one task. So the copies are first thinned out by the
+    partition that they come from, and only the few that are left meet.
     """
-    stamped = stream.withColumn("_batch_time", F.current_timestamp())
-    seen = stamped.groupBy(*stream.columns).agg((F.min("_batch_time") == F.max("_batch_time")).alias("_is_new"))
-    return seen.where("_is_new").drop("_is_new")
+    thinned = stream.withColumn("_salt", F.spark_partition_id() % _SALTS).dropDuplicates()
+    return thinned.drop("_salt").dropDuplicates()

@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from parcelstar.operators.joins import narrow_to
 from parcelstar.operators.ordered_groups import OrderedGroups, max_before
 from parcelstar.plans.records import dated, identified, owner_name
 from parcelstar.schemas import RECORD_SCHEMA
+from parcelstar.scratch import checkpointed
 from parcelstar.sources.store import TableStore, batch_part
 from parcelstar.streaming.landing import Landing
 from parcelstar.streaming.repeats import without_repeats
@@ -26,7 +28,7 @@ def pass_on_distinct_sales(landing: Landing, store: TableStore) -> None:
 
 
 def _pass_on(store: TableStore, batch: DataFrame, batch_id: int) -> None:
-    store.commit_batch(batch_id, append={DISTINCT_SALES: batch})
+    store.commit_batch(batch_id, {DISTINCT_SALES: batch})
 
 
 def raise_sale_alerts(landing: Landing, store: TableStore) -> None:
@@ -42,11 +44,13 @@ def raise_sale_alerts(landing: Landing, store: TableStore) -> None:
 def _alert(store: TableStore, batch: DataFrame, batch_id: int) -> None:
     layouts = {ALERTS: [*_SIGHTING, "previous_sale_time", "last_sale_price", "owner_name"], FIRST_SIGHTINGS: _SIGHTING}
     sightings = batch.withColumn("is_new", F.lit(True))
-    for remembered in store.read_all().values():
-        sightings = sightings.unionByName(remembered.select(*_SIGHTING), allowMissingColumns=True)
+    if ALERTS in store:
+        memory = store.read(ALERTS).select(*_SIGHTING).union(store.read(FIRST_SIGHTINGS))
+        remembered = narrow_to(memory, batch, ["property_id"])
+        sightings = checkpointed(sightings.unionByName(remembered, allowMissingColumns=True))
     in_order = OrderedGroups.of(sightings, ["property_id"], ["record_no"])
     highs = in_order.with_columns(previous_sale_time=max_before("sale_time")).rows()
     new_highs = highs.where("is_new AND (previous_sale_time IS NULL OR sale_time > previous_sale_time)").drop("is_new")
     table = F.when(F.col("previous_sale_time").isNull(), FIRST_SIGHTINGS).otherwise(ALERTS)
-    part = batch_part(batch_id)
-    store.commit(store.write_routed(new_highs, table, layouts, F.lit(part)), parts={part}, batch_id=batch_id)
+    written = store.write_routed(new_highs, table, layouts, F.lit(batch_part(batch_id)))
+    store.commit({name: store.extended(name, files) for name, files in written.items()}, batch_id=batch_id)

@@ -9,10 +9,10 @@ from parcelstar.concurrency import map_together
 from parcelstar.model import FULL_STAR, LOCATIONS, OWNERS, Dimension, Field, Kind, Star, Table
 from parcelstar.operators.dimensions import attach_key, build_dimension, extend_dimension
 from parcelstar.plans.transform.cleaning import clean
-from parcelstar.plans.transform.stars import build_star
+from parcelstar.plans.transform.stars import build_star, star_inputs
 from parcelstar.schemas import RECORD_SCHEMA
 from parcelstar.scratch import checkpointed
-from parcelstar.sources.store import TableStore
+from parcelstar.sources.store import TableStore, batch_part
 from parcelstar.streaming.landing import Landing
 
 SNAPSHOT_RECORDS = "snapshot_records"
@@ -40,12 +40,14 @@ def refresh_star(landing: Landing, store: TableStore) -> None:
 def _refresh(store: TableStore, batch: DataFrame, batch_id: int) -> None:
     newest, published = batch.agg(F.max("snapshot_date").cast("string")).first()[0], store.notes.get("snapshot_date")
     if published and (newest is None or newest < published):
+        store.commit({}, batch_id=batch_id)
         return
-    cleaned = clean(batch.where(F.col("snapshot_date") == F.lit(newest)))
+    lineage = ["record_no", "snapshot_date"]
+    cleaned = star_inputs(clean(batch.where(F.col("snapshot_date") == F.lit(newest))), FULL_STAR, lineage)
+    records = store.write(SNAPSHOT_RECORDS, cleaned, batch_part(batch_id))
     if newest == published:
-        cleaned = store.with_stored(SNAPSHOT_RECORDS, cleaned)
-    records = store.write(SNAPSHOT_RECORDS, cleaned)
-    tables = store.write_all(build_star(store.open(records), FULL_STAR, lineage=["record_no", "snapshot_date"]))
+        records = store.extended(SNAPSHOT_RECORDS, records)
+    tables = store.write_all(build_star(store.open(records), FULL_STAR, lineage=lineage))
     store.commit({SNAPSHOT_RECORDS: records, **tables}, notes={"snapshot_date": newest}, batch_id=batch_id)
 
 
@@ -69,4 +71,4 @@ def _append(store: TableStore, batch: DataFrame, batch_id: int) -> None:
     for dimension, members in zip(star.dimensions, map_together(store.spark, members_in_batch, star.dimensions)):
         appended[dimension.name] = members.where("is_new").select(*dimension.columns)
         facts = attach_key(facts, members, dimension.identity, dimension.key)
-    store.commit_batch(batch_id, append={**appended, star.facts.name: facts.select(*star.facts.columns)})
+    store.commit_batch(batch_id, {**appended, star.facts.name: facts.select(*star.facts.columns)})

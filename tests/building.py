@@ -6,6 +6,7 @@ import datetime as dt
 import json
 from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
+from types import SimpleNamespace
 from typing import Any
 
 import pyarrow as pa
@@ -101,6 +102,21 @@ def settings(spark: SparkSession, changes: Mapping[str, Any]) -> Iterator[None]:
                 spark.conf.set(key, value)
 
 
+@contextmanager
+def shuffle_counter(spark: SparkSession) -> Iterator[SimpleNamespace]:
+    """Afterwards, ``rows`` and ``bytes`` say what the stages that ran meanwhile wrote to shuffles."""
+    context = spark.sparkContext._jsc.sc()
+    first_stage, shuffled = context.dagScheduler().nextStageId(), SimpleNamespace(rows=0, bytes=0)
+    yield shuffled
+    context.listenerBus().waitUntilEmpty()
+    for number in range(first_stage, context.dagScheduler().nextStageId()):
+        if spark.sparkContext.statusTracker().getStageInfo(number):
+            stage = context.statusStore().lastStageAttempt(number)
+            shuffled.rows += stage.shuffleWriteRecords()
+            shuffled.bytes += stage.shuffleWriteBytes()
+    assert shuffled.rows, "no shuffle was seen"
+
+
 def final_plan(result: DataFrame) -> str:
     """Run a DataFrame and return the physical plan that adaptive execution ended with."""
     result.collect()

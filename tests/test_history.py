@@ -2,11 +2,13 @@
 
 import random
 
+import pytest
+
 from parcelstar.model import OWNERS
 from parcelstar.plans.history import incremental, timelines
 from parcelstar.session import MAX_GROUP_ROWS_SETTING
 from parcelstar.sources.store import TableStore
-from tests.building import day, frame, minute, records, rows_of, settings, sold
+from tests.building import day, frame, minute, records, rows_of, settings, shuffle_counter, sold
 
 
 def test_an_owner_who_returns_starts_a_new_period(spark):
@@ -63,10 +65,10 @@ def test_a_late_arrival_overwrites_nothing_and_a_repeated_batch_changes_nothing(
     late = records(spark, {"record_no": 5, "property_id": "p", "last_sale_price": 1.0}, {"record_no": 6})
     for batch_id, batch in [(7, first), (1, late), (1, late), (7, first)]:
         incremental.upsert_properties(TableStore(spark, store.root), batch, batch_id)
-    tables = TableStore(spark, store.root).read_all()
+    store = TableStore(spark, store.root)
     columns = ["record_no", "last_sale_price", "first_snapshot", "sightings"]
-    assert rows_of(tables[incremental.CURRENT_PROPERTIES], *columns) == [(0, None, day(0), 2)]
-    assert rows_of(tables[incremental.UNIDENTIFIED_RECORDS], "record_no") == [(1,), (6,)]
+    assert rows_of(incremental.current_properties(store).read(), *columns) == [(0, None, day(0), 2)]
+    assert rows_of(store.read(incremental.UNIDENTIFIED_RECORDS), "record_no") == [(1,), (6,)]
 
 
 def test_the_summary_withdraws_old_contributions_and_drops_empty_groups(spark, store):
@@ -86,6 +88,16 @@ def test_the_summary_withdraws_old_contributions_and_drops_empty_groups(spark, s
     assert apply(1, ("a", "2024-01-01", 7.0), ("c", None, 3.0)) == [(2020, 1, 1, 4.0, 4.0), (2024, 1, 1, 7.0, 7.0)]
 
 
+@pytest.mark.parametrize("job", [incremental.upsert_properties, incremental.update_sales_summary])
+def test_a_small_batch_neither_shuffles_nor_rewrites_the_stored_rows(spark, store, job):
+    sales = [{"property_id": f"p{number}", "last_sale_date": sold("2020-01-01")} for number in range(5000)]
+    job(store, records(spark, *sales), 0)
+    with shuffle_counter(spark) as shuffled:
+        job(store, records(spark, *sales[:3]), 1)
+    assert shuffled.rows < 100
+    assert all(incremental.SALES_SUMMARY in folder.split("/")[-1] for folder in store.superseded_folders())
+
+
 def test_extending_the_owners_twice_adds_nothing(spark, store):
     schema = "owner_id bigint, owner_name string, owner_occupied string"
     members = frame(spark, schema, [(8, "", "0.0"), (3, None, "0.0")])

@@ -2,18 +2,25 @@
 
 import re
 
+from pyspark.sql import functions as F
+
+from parcelstar.model import FACTS, FULL_STAR, OWNERS
 from parcelstar.plans.market import sales
 from parcelstar.plans.matching import owners
 from parcelstar.plans.records import current
 from parcelstar.plans.transform.cleaning import clean
+from parcelstar.plans.transform.stars import build_star, prepare, with_attributes
+from parcelstar.session import MAX_GROUP_ROWS_SETTING
 from parcelstar.sources.tables import read_records, spread
-from tests.building import final_plan
+from tests.building import final_plan, settings
+
+NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": -1}
 
 
 def test_cleaning_needs_no_shuffle_and_parses_json_once(spark, sample_dir):
     plan = final_plan(clean(read_records(spark, sample_dir)).select("record_no", "features"))
     assert "Exchange" not in plan
-    assert plan.count("concat([, features#") == 1
+    assert plan.count("parseJson(concat([, features#") == 1
 
 
 def test_a_report_reads_only_its_columns(spark, sample_dir):
@@ -36,3 +43,21 @@ def test_owner_reports_use_no_window(spark, sample_dir):
 def test_a_table_with_enough_pieces_is_not_spread(spark):
     rows = spark.range(100, numPartitions=spark.sparkContext.defaultParallelism)
     assert spread(rows) is rows
+
+
+def test_a_star_shuffles_its_measures_once_and_its_texts_only_to_their_dimension(spark, sample_dir):
+    with settings(spark, NO_BROADCAST):
+        facts = build_star(prepare(clean(read_records(spark, sample_dir))))[FACTS.name]
+        plan = spark._jvm.PythonSQLUtils.explainString(facts._jdf.queryExecution(), "formatted")
+    shuffled = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", plan)
+    assert [sum(name in columns for columns in shuffled) for name in ("lot_size", "legal_description")] == [1, 2]
+
+
+def test_joining_facts_back_to_their_members_spreads_hot_and_missing_ones(spark):
+    facts = spark.range(6000).selectExpr("id AS fact_id", "CASE id % 3 WHEN 0 THEN 1 WHEN 1 THEN id END AS owner_id")
+    tables = {FACTS.name: facts, OWNERS.name: spark.range(6000).selectExpr("id AS owner_id", "id AS owner_name")}
+    finely = {"spark.sql.adaptive.coalescePartitions.enabled": False, MAX_GROUP_ROWS_SETTING: 200}
+    with settings(spark, {**NO_BROADCAST, **finely}):
+        joined = with_attributes(tables, FULL_STAR, ["owner_name"]).checkpoint()
+    assert joined.where("owner_id <=> owner_name").count() == joined.count() == 6000
+    assert joined.groupBy(F.spark_partition_id()).count().where("count > 1200").isEmpty()

@@ -2,6 +2,7 @@
 
 import io
 import json
+import random
 import urllib.error
 import urllib.request
 from pathlib import Path
@@ -11,12 +12,12 @@ import pytest
 
 from parcelstar.concurrency import run_together
 from parcelstar.scratch import removing_scratch_tables, scratch_table, shared_folder
-from parcelstar.sources.csv_files import read_cells
+from parcelstar.sources.csv_files import read_cells, read_csv_rows, split_files
 from parcelstar.sources.formats import CSV
 from parcelstar.sources.json_files import read_record_arrays, read_record_lines, write_record_lines
 from parcelstar.sources.service import REQUEST_ID_HEADER, HttpSource, http_get
 from parcelstar.sources.store import TableStore
-from tests.building import day, frame, records, rows_of
+from tests.building import day, frame, records, rows_of, settings
 
 
 def test_scratch_lies_in_the_configured_folder(spark):
@@ -73,8 +74,31 @@ def test_committing_parts_leaves_the_other_parts(spark, store):
 def test_a_batch_appends_to_a_table_that_was_published_whole(spark, store):
     store.publish("log", spark.range(2))
     store.publish("state", spark.range(2))
-    store.commit_batch(0, replace={"state": spark.range(1)}, append={"log": spark.range(1)})
-    assert {name: rows.count() for name, rows in store.read_all().items()} == {"log": 3, "state": 1}
+    store.commit_batch(0, {"log": spark.range(1)})
+    assert {name: rows.count() for name, rows in store.read_all().items()} == {"log": 3, "state": 2}
+
+
+def test_parts_and_applied_batches_stay_few(spark, store):
+    for batch_id in [*range(9, 17), *range(9), 20]:
+        store.commit_batch(batch_id, {"log": spark.range(batch_id, batch_id + 1, numPartitions=1)})
+    assert rows_of(store.read("log")) == list(zip([*range(17), 20]))
+    assert len(store.tables["log"].parts) == 4 and list(store.notes.values()) == [[[0, 16], [20, 20]]]
+    assert [store.has_applied(batch_id) for batch_id in (0, 16, 17, 20)] == [True, True, False, True]
+
+
+def test_csv_files_are_split_into_the_same_rows_in_blocks_as_whole(spark, tmp_path):
+    draw, cells = random.Random(1), ["a", "", "é", '"x\ny"', '"\r\n\n"', '"say ""hi"""', '"' + "long\n" * 60 + '"']
+
+    def content(rows):
+        lines = (",".join(draw.choices(cells, k=draw.randrange(4))) for _ in range(rows))
+        return "".join(line + draw.choice(["\n", "\r\n"]) for line in lines)
+
+    contents = ['\N{BYTE ORDER MARK}"h\n"\n' + content(40), "h", "\nh\n" + content(10) + "no,ending"]
+    for number, text in enumerate(contents):
+        (tmp_path / f"{number}.csv").write_bytes(text.encode())
+    whole = split_files(frame(spark, "file_id bigint, content string", enumerate(contents, start=1)))
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": 200}):
+        assert rows_of(read_csv_rows(spark, str(tmp_path))) == rows_of(whole)
 
 
 def test_csv_cells_come_back_unchanged(spark, store):
@@ -114,6 +138,11 @@ def test_array_files_are_read_in_file_order(spark, tmp_path):
     ]
 
 
+def test_an_array_file_may_be_larger_than_a_variant(spark, tmp_path):
+    (tmp_path / "a.json").write_text(json.dumps([{"unknown": "x" * (1 << 20)}] * 140))
+    assert read_record_arrays(spark, str(tmp_path)).count() == 140
+
+
 @pytest.mark.parametrize("content", ['[{"id": "cut off', '{"error": "no"}'])
 def test_a_file_that_is_no_array_fails_the_job(spark, tmp_path, content):
     (tmp_path / "a.json").write_text(content)

@@ -9,7 +9,7 @@ from parcelstar.schemas import DELETE_REQUEST_SCHEMA
 from parcelstar.sources.store import TableStore
 from parcelstar.streaming import deletes, health, sales, stars
 from parcelstar.streaming.landing import Landing
-from tests.building import day, frame, minute, records, responses, rows_of, sold, staged
+from tests.building import day, frame, minute, records, responses, rows_of, shuffle_counter, sold, staged
 
 
 @pytest.fixture
@@ -56,6 +56,24 @@ def test_an_appended_star_never_renumbers_and_survives_a_crash(spark, deliver):
     assert rows_of(star.read(FACTS.name), "record_no", "owner_id") == [(1, 3), (2, 2), (7, 1), (8, 2)]
 
 
+@pytest.mark.parametrize("job", [stars.append_to_star, sales.raise_sale_alerts])
+def test_a_small_delivery_does_not_shuffle_what_is_stored(spark, deliver, job):
+    known = [sighting(n, f"Owner {n}", property_id=f"p{n}", formatted_address=f"{n} Main St") for n in range(5000)]
+    deliver(job, records(spark, *known))
+    with shuffle_counter(spark) as shuffled:
+        deliver(job, records(spark, sighting(5000, year=2024, property_id="p1")))
+    assert shuffled.rows < 100
+
+
+def test_one_more_request_does_not_shuffle_the_tombstones(spark, deliver):
+    memberships = spark.range(5000).selectExpr("id AS fact_id", "'owner_id' AS key_column", "least(id, 1) AS key")
+    job = partial(deletes.track_tombstones, memberships=memberships)
+    deliver(job, frame(spark, DELETE_REQUEST_SCHEMA, [{"request_id": 1, "owner_id": 1}]))
+    with shuffle_counter(spark) as shuffled:
+        output = deliver(job, frame(spark, DELETE_REQUEST_SCHEMA, [{"request_id": 2, "owner_id": 0}]))
+    assert shuffled.rows < 100 and deletes.tombstones(output).read().count() == 5000
+
+
 def test_a_sale_is_remembered_across_restarts(spark, deliver):
     deliver(sales.pass_on_distinct_sales, records(spark, sighting(1), sighting(2)))
     respelled = sighting(3, last_sale_date="2020-01-01T01:00:00.0+01:00")
@@ -96,4 +114,4 @@ def test_a_late_request_with_an_earlier_time_takes_over_the_tombstone(spark, del
 
     deliver(job, frame(spark, DELETE_REQUEST_SCHEMA, [request(1, 50, 1), request(2, 50, 99), request(3, 0, None)]))
     output = deliver(job, frame(spark, DELETE_REQUEST_SCHEMA, [request(4, 10, 1), request(5, 10, 1)]), crash=True)
-    assert rows_of(output.read(deletes.TOMBSTONES), "fact_id", "request_id") == [(1, 4)]
+    assert rows_of(deletes.tombstones(output).read(), "fact_id", "request_id") == [(1, 4)]

@@ -7,6 +7,7 @@ import pytest
 from parcelstar.model import COMPACT_STAR, DATES, FACTS, FULL_STAR, OWNERS
 from parcelstar.plans.transform import stars
 from parcelstar.plans.transform.cleaning import clean, fill_defaults, flatten
+from parcelstar.sources.csv_export import CsvExport
 from parcelstar.sources.csv_files import read_cells
 from parcelstar.sources.json_files import read_record_arrays
 from tests.building import day, frame, records, rows_of, sold
@@ -78,12 +79,13 @@ def test_undated_records_share_one_date_member_in_the_compact_star(edge_records)
     assert rows_of(tables[DATES.name].where("date_id = 2")) == [(None, None, None, None, None, 2)]
 
 
-def test_a_second_export_replaces_the_first(spark, store, full_star):
-    stars.export_csv({name: rows.union(rows) for name, rows in full_star.items()}, FULL_STAR, store)
-    stars.export_csv(full_star, FULL_STAR, store)
+def test_a_second_export_replaces_the_first(spark, full_star):
+    export = CsvExport.in_scratch(spark)
+    for tables in ({name: rows.union(rows) for name, rows in full_star.items()}, full_star):
+        export.publish(stars.draft_export(tables, FULL_STAR, export))
 
     def cells(table):
-        return rows_of(read_cells(spark, store.folders(store.tables[table.name]), table.columns))
+        return rows_of(read_cells(spark, export.folder(table.csv_name), table.columns))
 
     assert cells(OWNERS) == [("", "0.0", "2"), ("", "0.0", "3"), ("Owner One", "1.0", "1")]
     assert cells(DATES)[-1] == ("2021-01-01 04:30:00+00:00", "2021", "1", "January", "1", "3")
@@ -124,3 +126,8 @@ def test_hashed_ids_are_unique_and_ignore_other_records(spark):
     together = ids("x", "a", None, "a", "")
     assert len(set(together)) == 5
     assert ids("a", "a") == [together[1], together[3]]
+
+
+def test_colliding_hashes_are_replaced_by_spare_ids(spark):
+    hashed = stars.with_hashed_id(records(spark, *({"property_id": str(n)} for n in range(200))), hex_digits=1)
+    assert rows_of(hashed, "record_id") == list(zip(range(-184, 16)))

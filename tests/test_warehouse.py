@@ -9,13 +9,18 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from parcelstar.model import COMPACT_STAR, DATES, FACTS, FULL_STAR, LOCATIONS, OWNERS
+from parcelstar.plans.extract.landing import read_landed
 from parcelstar.plans.transform.cleaning import profile_cleaning
 from parcelstar.plans.warehouse import checks, jobs, maintenance
+from parcelstar.plans.warehouse.consolidation import consolidate
 from parcelstar.plans.warehouse.loading import RejectedLines, Warehouse
 from parcelstar.plans.warehouse.resumable import committed_runs, load_or_resume
 from parcelstar.plans.warehouse.screening import STAGED_RULES
 from parcelstar.schemas import CSV_FILE_SCHEMA, DELETE_REQUEST_SCHEMA
+from parcelstar.sources.csv_export import CsvExport
+from parcelstar.sources.csv_files import read_cells, split_files
 from parcelstar.sources.database import embedded_database
+from parcelstar.sources.ddl import POSTGRESQL, StarStatements
 from parcelstar.sources.service import LoggedSource
 from parcelstar.sources.store import TableStore
 from tests.building import day, frame, records, responses, rows_of, sold, staged
@@ -153,7 +158,7 @@ def test_the_daily_job_quarantines_a_location_with_its_facts_and_repeats_exactly
     ]
     source = LoggedSource(responses(spark, {"response_id": 2**62, "body": body[2:]}, {"response_id": -5, "body": body}))
     warehouse = Warehouse.in_scratch(spark, FULL_STAR)
-    folders = TableStore.in_scratch(spark, "landing"), TableStore.in_scratch(spark, "export")
+    folders = TableStore.in_scratch(spark, "landing"), CsvExport.in_scratch(spark)
     jobs.run_daily(source, *folders, warehouse)
     assert rows_of(warehouse.table(FACTS), "response_id", "array_index", "location_id") == [(-5, 2, 2), (2**62, 0, 2)]
     assert rows_of(warehouse.table(LOCATIONS)) == [(None, None, None, None, None, 2)]
@@ -167,12 +172,93 @@ def test_the_daily_job_quarantines_a_location_with_its_facts_and_repeats_exactly
     assert contents(warehouse) == first_run
 
 
-def test_the_full_star_job_stores_its_profile(spark, store):
+def test_a_failed_daily_run_changes_nothing(spark, store, monkeypatch):
+    export, warehouse = CsvExport.in_scratch(spark), Warehouse.in_scratch(spark, FULL_STAR.with_only(LOCATIONS))
+
+    def run(city, status_code=200, **options):
+        answer = {"status_code": status_code, "body": [{"lastSaleDate": sold("2020-01-01"), "city": city}]}
+        jobs.run_daily(LoggedSource(responses(spark, answer)), store, export, warehouse, **options)
+
+    def published_cities():
+        exported = read_cells(spark, export.folder(LOCATIONS.csv_name), LOCATIONS.columns)
+        tables = exported, reopened(warehouse).table(LOCATIONS), spark.table(warehouse.sql_name(LOCATIONS))
+        return [table.first().city for table in tables]
+
+    run("First")
+    with pytest.raises(jobs.EmptySnapshot):
+        run("Outage", status_code=503)
+    assert read_landed(TableStore(spark, store.root)).count() == 1
+    with pytest.raises(RejectedLines):
+        run("x" * 201, strict=True)
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(CsvExport, "write", lambda *_: 1 / 0)
+        run("Not exported")
+    assert published_cities() == ["First"] * 3
+    run("Second")
+    assert published_cities() == ["Second"] * 3
+
+
+def test_postgresql_gets_text_lengths_and_builds_its_keys_before_the_switch():
+    statements = StarStatements(COMPACT_STAR.with_only(COMPACT_STAR.dimensions[1]), "s", POSTGRESQL)
+    assert statements.create_side_tables()[0] == (
+        'CREATE TABLE "s"."location_dim_incoming" ("county" VARCHAR(300), "zip_code" TEXT, '
+        '"formatted_address" VARCHAR(300), "state" VARCHAR(200), "city" VARCHAR(200), "location_id" BIGINT NOT NULL)'
+    )
+    assert statements.build_keys() == [
+        'ALTER TABLE "s"."location_dim_incoming" ADD PRIMARY KEY ("location_id")',
+        'ALTER TABLE "s"."fact_table_incoming" ADD PRIMARY KEY ("fact_id")',
+        'ALTER TABLE "s"."fact_table_incoming" ADD FOREIGN KEY ("location_id") '
+        'REFERENCES "s"."location_dim_incoming" ("location_id") ON DELETE CASCADE',
+    ]
+    assert statements.switch_over({"location_dim", "fact_table"}) == [
+        'DROP TABLE "s"."fact_table"',
+        'DROP TABLE "s"."location_dim"',
+        'ALTER TABLE "s"."location_dim_incoming" RENAME TO "location_dim"',
+        'ALTER TABLE "s"."fact_table_incoming" RENAME TO "fact_table"',
+    ]
+
+
+def test_the_wide_table_counts_null_and_dangling_keys_as_unresolved(lines):
+    wide = maintenance.denormalize(maintenance.first_lines(lines, FULL_STAR.tables), FULL_STAR)
+    assert rows_of(wide, "fact_id", "owner_name", "owner_occupied", "bedrooms", "last_sale_date", "unresolved") == [
+        (10, LONG_NAME, 1.0, None, dt.date(2020, 8, 4), 2),
+        (11, "Bad flag", None, None, None, 4),
+        (12, None, None, None, None, 5),
+        (13, None, None, None, None, 5),
+        (14, None, None, None, dt.date(2020, 8, 4), 3),
+    ]
+
+
+def test_the_full_star_job_stores_its_profile(spark, tmp_path):
     source = records(spark, {"last_sale_date": sold("2020-01-01")}, {"city": "Undated"})
     warehouse = Warehouse.in_scratch(spark, FULL_STAR)
-    jobs.load_full_star(source, store, warehouse)
+    jobs.load_full_star(source, CsvExport(spark, str(tmp_path)), warehouse)
     assert rows_of(warehouse.store.read(jobs.COLUMN_PROFILE)) == rows_of(profile_cleaning(source))
-    assert set(store.tables) == {table.name for table in FULL_STAR.tables}
+    assert {path.name for path in (tmp_path / "current").iterdir()} == {table.csv_name for table in FULL_STAR.tables}
+
+
+def test_consolidation_shares_equal_members_and_numbers_the_others_on(spark, loaded):
+    def table(spec, *rows):
+        return frame(spark, ", ".join(f"{field.name} {field.kind.value}" for field in spec.fields), rows)
+
+    features, locations, dates = COMPACT_STAR.dimensions
+    places = [("new", None, None, None, None, 1), ("c" * 300, "", " ", None, None, 7), ("new", None, "", None, None, 9)]
+    compact = {
+        features.name: table(features, {"feature_id": 8, "zoning": "b"}, {"feature_id": 5, "zoning": "unused"}),
+        locations.name: table(locations, *places),
+        dates.name: table(dates),
+        FACTS.name: table(COMPACT_STAR.facts, {"fact_id": 10, "location_id": 7}, (11, None, 8, 9)),
+    }
+    target = Warehouse.in_scratch(spark, FULL_STAR)
+    consolidate(loaded.tables(), compact, target)
+    assert rows_of(target.table(LOCATIONS), "location_id", "county") == [(1, "c" * 300), (2, "new")]
+    assert rows_of(target.table(FACTS), "fact_id", "source", "source_fact_id", "location_id", "features_id") == [
+        (1, "compact", 10, 1, None),
+        (2, "compact", 11, 2, 2),
+        (3, "full", 10, 1, None),
+        (4, "full", 13, None, None),
+        (5, "full", 14, None, None),
+    ]
 
 
 def test_compact_csv_keeps_text_and_lets_a_good_row_replace_a_bad_one(spark):
@@ -187,7 +273,7 @@ def test_compact_csv_keeps_text_and_lets_a_good_row_replace_a_bad_one(spark):
         ],
     )
     warehouse = Warehouse.in_scratch(spark, COMPACT_STAR)
-    jobs.load_csv_files(files, warehouse)
+    jobs.load_csv_rows(split_files(files), warehouse)
     features, facts = COMPACT_STAR.dimensions[0], COMPACT_STAR.facts
     assert rows_of(warehouse.table(features), *features.columns) == [('a\r\n"b"', "", "Not available", 1)]
     assert rows_of(warehouse.quarantine(features), "file_id", "line_no", "reason") == [
