@@ -14,7 +14,6 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from parcelstar.functions.columns import named
 from parcelstar.llm.batches import Batches, Columns, chunks, map_batches, offsets_of, split_words
