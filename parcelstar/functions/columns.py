@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column
+from pyspark.sql import Column, Window, WindowSpec
 from pyspark.sql import functions as F
 
 
@@ -18,6 +18,11 @@ def named(**expressions: Column | str) -> list[Column]:
     return [(F.expr(value) if isinstance(value, str) else value).alias(name) for name, value in expressions.items()]
 
 
+def sum_before(value: str, window: WindowSpec) -> Column:
+    """The sum of a SQL expression, which is never NULL, over the earlier rows of an ordered window."""
+    return F.sum(F.expr(value)).over(window.rowsBetween(Window.unboundedPreceding, Window.currentRow)) - F.expr(value)
+
+
 def once(value: Column, use: Callable[[Column], Column]) -> Column:
     """Return ``use(value)``, evaluating the costly ``value`` once however often ``use`` mentions it."""
     return F.get(F.transform(F.array(value), use), 0)

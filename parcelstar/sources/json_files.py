@@ -5,12 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parcelstar.functions.json_values import is_object, parse_json_array
 from parcelstar.schemas import RECORD_SCHEMA
 from parcelstar.session import configure
 from parcelstar.sources.formats import JSON, READ_OPTIONS, WRITE_OPTIONS
+from parcelstar.sources.json_arrays import read_array_objects
 from parcelstar.sources.responses import typed_records
-from parcelstar.sources.whole_files import read_whole_files
 
 _POSITIONS_PER_FILE = 1 << 32
 
@@ -29,13 +28,7 @@ def read_record_arrays(spark: SparkSession, path: str) -> DataFrame:
     """Read files that each hold one JSON array in the service's own layout, indented or not.
 
     ``record_no`` follows the order of the file paths, then the position in the array. A file that is not one valid
-    array fails the job. One task splits each file; the records of a few files are then spread over all cores.
+    array fails the job.
     """
-    refusal = F.raise_error(F.concat(F.lit("Not a JSON array: "), "path"))
-    elements = F.coalesce(parse_json_array("content"), refusal)
-    files = read_whole_files(spark, path)
     position = (F.col("file_id") - 1) * _POSITIONS_PER_FILE + F.col("index")
-    listed = files.select("file_id", F.posexplode(elements).alias("index", "record"))
-    records = listed.where(is_object("record")).select(position.alias("record_no"), "record")
-    cores = spark.sparkContext.defaultParallelism
-    return typed_records(records if len(files.inputFiles()) >= cores else records.repartition(cores, "record_no"))
+    return typed_records(read_array_objects(spark, path).select(position.alias("record_no"), "record"))

@@ -9,11 +9,13 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import functions as F
 
 from parcelstar.concurrency import run_together
 from parcelstar.scratch import removing_scratch_tables, scratch_table, shared_folder
 from parcelstar.sources.csv_files import read_cells, read_csv_rows, split_files
 from parcelstar.sources.formats import CSV
+from parcelstar.sources.json_arrays import read_array_objects
 from parcelstar.sources.json_files import read_record_arrays, read_record_lines, write_record_lines
 from parcelstar.sources.service import REQUEST_ID_HEADER, HttpSource, http_get
 from parcelstar.sources.store import TableStore
@@ -150,6 +152,32 @@ def test_a_file_that_is_no_array_fails_the_job(spark, tmp_path, content):
         read_record_arrays(spark, str(tmp_path)).collect()
 
 
+def test_an_array_read_in_blocks_gives_the_same_objects(spark, tmp_path):
+    draw = random.Random(2)
+
+    def text():
+        return "".join(draw.choices('{}[]"\\,é ', k=draw.choice([0, 3, 3, 150])))
+
+    elements = [draw.choice([{text(): [{"a": text()}]}, {"b": text()}, {}, text(), [{}], 1]) for _ in range(60)]
+    arrays = [[text(), *elements], [{}], ["no objects", text() * 9], elements[:9]]
+    for number, array in enumerate(arrays):
+        (tmp_path / f"{number}.json").write_text(json.dumps(array, indent=number or None, ensure_ascii=False))
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": 120}):
+        found = rows_of(read_array_objects(spark, str(tmp_path), 12), "file_id", "index", F.to_json("record"))
+    assert [(file_id, index, json.loads(record)) for file_id, index, record in found] == [
+        (file_id, *placed)
+        for file_id, array in enumerate(arrays, 1)
+        for placed in enumerate(element for element in array if isinstance(element, dict))
+    ]
+
+
+@pytest.mark.parametrize("content", ['[{}, {"id": "cut', "[{}, 1{}]", "[{}]{"])
+def test_damage_is_found_in_an_array_read_in_blocks(spark, tmp_path, content):
+    (tmp_path / "a.json").write_text(content)
+    with pytest.raises(Exception, match="Not a JSON array"):
+        read_array_objects(spark, str(tmp_path), max_whole_bytes=0).count()
+
+
 def test_requests_carry_address_limit_and_key(spark):
     def echo(url, headers, timeout):
         return 200, json.dumps([url, headers["x-key"], headers["x-host"]])
