@@ -12,8 +12,9 @@ def doc_id() -> Column:
     return F.col("doc_id").cast("bigint").alias("doc_id")
 
 
-def doc_text() -> Column:
-    return F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text")
+def doc_text(column: str = "text") -> Column:
+    """A column as text, under its own name, with NULL as the empty text."""
+    return F.coalesce(F.col(column).cast("string"), F.lit("")).alias(column)
 
 
 def doc_key() -> Column:

@@ -16,9 +16,9 @@ from dataclasses import dataclass, field
 from html.parser import HTMLParser
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from parcelstar.llm.batches import Batches, Columns, chunks, map_batches
+from parcelstar.llm.documents import doc_text
 
 # HTML elements by the part that they play in a page.
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
@@ -70,7 +70,7 @@ def extract_main_text(pages: DataFrame, min_region_share: float = 0.3) -> DataFr
             texts = [main_text(html, min_region_share) for html in chunk["html"].to_pylist()]
             yield {"page_id": chunk["page_id"], "url": chunk["url"], "text": texts, "n_chars": list(map(len, texts))}
 
-    rows = pages.select("page_id", "url", F.coalesce("html", F.lit("")).alias("html"))
+    rows = pages.select("page_id", pages["url"].cast("string"), doc_text("html"))
     return map_batches(rows, extract, "page_id bigint, url string, text string, n_chars bigint")
 
 

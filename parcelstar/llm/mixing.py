@@ -14,7 +14,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from parcelstar.functions.columns import as_column, named
+from parcelstar.functions.columns import as_column, named, sum_before
 from parcelstar.llm.documents import doc_id, doc_text
 from parcelstar.operators.salting import hot_keys, split_lookup
 from parcelstar.scratch import scratch_table
@@ -69,7 +69,8 @@ def mix_sources(
         return split_lookup(some_rows, sources, ["source"], hot, "draw").withColumn("block", block)
 
     blocks = in_blocks(sizes).groupBy("source", "block", "tokens", "budget").agg(F.sum("n_tokens").alias("size"))
-    placed = in_blocks(rows).withColumn("before", _sum_before("n_tokens", ["source", "block"], ["draw", "n_tokens"]))
+    in_block = Window.partitionBy("source", "block").orderBy("draw", "n_tokens")
+    placed = in_blocks(rows).withColumn("before", sum_before("n_tokens", in_block))
     drawn = placed.join(_permute(blocks, seed), ["source", "block"])
     middle = F.col("block_start") + F.col("before") + F.col("n_tokens") / 2
     return drawn.where(middle < F.col("budget")).select(
@@ -134,13 +135,10 @@ def _permute(blocks: DataFrame, seed: int) -> DataFrame:
         .withColumn("slice", F.shiftright("rank", 64 - _SLICE_BITS))
     )
     by_slice = ["source", "epoch", "slice"]
+    in_epoch = Window.partitionBy("source", "epoch").orderBy("slice")
+    in_slice = Window.partitionBy(*by_slice).orderBy("rank", "block")
     slices = ranked.groupBy(*by_slice).agg(F.sum("size").alias("size"))
-    slices = slices.select(*by_slice, _sum_before("size", ["source", "epoch"], ["slice"]).alias("slice_start"))
-    start = F.expr("epoch * tokens + slice_start") + _sum_before("size", by_slice, ["rank", "block"])
+    slices = slices.select(*by_slice, sum_before("size", in_epoch).alias("slice_start"))
+    start = F.expr("epoch * tokens + slice_start") + sum_before("size", in_slice)
     started = ranked.join(slices, by_slice).withColumn("block_start", start)
     return started.where("block_start < budget").select("source", "block", "epoch", "block_start")
-
-
-def _sum_before(value: str, by: Sequence[str], order: Sequence[str]) -> Column:
-    so_far = Window.partitionBy(*by).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return F.sum(value).over(so_far) - F.col(value)

@@ -40,7 +40,7 @@ from parcelstar.scratch import removing_scratch_tables, scratch_table
 
 # A longer sentence is taken as several, so that a text without full stops cannot drown an insult.
 _MAX_SENTENCE_WORDS = 24
-_MINING_ROUNDS, _NEGATIVES_PER_ROUND = 2, 3000
+_MINING_PASSES, _NEGATIVES_PER_PASS = 2, 3000
 _INSERTED = string.ascii_lowercase + string.digits
 
 # The forms of a word share a beginning of one of these lengths. A text with a true insult is toxic with this
@@ -143,7 +143,7 @@ def _sample(documents: DataFrame, labels: DataFrame, max_documents: int, max_tex
 def _train(
     sentences: _Sentences, vocabulary: pa.Array, toxic: np.ndarray, landmarks: int, penalty: float
 ) -> ToxicityModel:
-    """Each round trains on the telling sentences, some random clean ones and the clean ones that were judged worst."""
+    """Each pass trains on the telling sentences, some random clean ones and the clean ones that were judged worst."""
     random, in_toxic_text = np.random.default_rng(0), toxic[sentences.texts]
     word_scores = _evidence(sentences, vocabulary, toxic)
     kernel = SubsequenceKernel(_choose_landmarks(sentences, vocabulary, toxic, word_scores, landmarks))
@@ -151,8 +151,8 @@ def _train(
     whitening = vectors / np.sqrt(np.maximum(values, 1e-4))
     margins, boundary = _largest(word_scores[sentences.words], sentences.of_word, len(in_toxic_text)), _SURE_EVIDENCE
     clean = np.flatnonzero(~in_toxic_text)
-    negatives = random.permutation(clean)[:_NEGATIVES_PER_ROUND]
-    for _ in range(_MINING_ROUNDS):
+    negatives = random.permutation(clean)[:_NEGATIVES_PER_PASS]
+    for _ in range(_MINING_PASSES):
         positives = np.sort(random.permutation(_telling(margins, sentences.texts, toxic, boundary))[: 3 * toxic.sum()])
         plain = _sum_kernel(kernel, vocabulary, sentences, positives)
         worst_words = sentences.words[_best_of_each(word_scores[sentences.words], sentences.of_word)]
@@ -163,7 +163,7 @@ def _train(
         weights, boundary = whitening @ direction, -offset
         word_scores = kernel.times(vocabulary, weights)
         margins = np.bincount(sentences.of_word, word_scores[sentences.words])
-        negatives = np.append(negatives, clean[np.argsort(-margins[clean])[:_NEGATIVES_PER_ROUND]])
+        negatives = np.append(negatives, clean[np.argsort(-margins[clean])[:_NEGATIVES_PER_PASS]])
     hidden = random.choice(disguised @ weights, int(_DISGUISED_SHARE * toxic.sum()))
     of_texts = np.append(_largest(margins, sentences.texts, len(toxic)), hidden)
     slope, bias = _fit_sigmoid(of_texts, np.append(toxic, np.ones(len(hidden), bool)))
