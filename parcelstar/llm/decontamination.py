@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from parcelstar.functions.columns import named
 from parcelstar.llm.batches import Batches, Columns, chunks, map_batches, offsets_of
 from parcelstar.llm.documents import DOC_KEY_TYPE, doc_key, doc_text, drop_documents
-from parcelstar.llm.low_rank import right_singular_vectors
+from parcelstar.llm.low_rank import randomised_svd
 from parcelstar.llm.passages import PASSAGE_WORDS, Passages, plain_words
 from parcelstar.scratch import scratch_table
 
@@ -57,8 +57,9 @@ class LeakSearch:
     # Fewer words in common prove nothing, even if they are the whole item. So many in a row are a leak by themselves.
     min_words: int = 6
     quoted_words: int = 13
-    # About this much of the benchmark's text is searched for in one pass over the corpus.
-    block_bytes: int = 1 << 20
+    # About this much of the benchmark's text shares one latent space and one search of the corpus. Much more than a
+    # kilobyte for each dimension loses no leak, but gives many false candidates.
+    block_bytes: int = 96 << 10
 
 
 def find_leaks(documents: DataFrame, benchmark: DataFrame, search: LeakSearch = LeakSearch()) -> DataFrame:
@@ -68,7 +69,7 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, search: LeakSearch =
     ``word_share`` and ``answer_found``. Case and punctuation don't matter. Empty and NULL texts match nothing, and
     repeated rows of either table give one row.
     """
-    answer = F.coalesce("answer", F.lit("")) if "answer" in benchmark.columns else F.lit("")
+    answer = doc_text("answer") if "answer" in benchmark.columns else F.lit("")
     items = benchmark.select(F.col("item_id").cast("bigint"), doc_text(), answer.alias("answer")).distinct()
     size = items.selectExpr("coalesce(sum(octet_length(text) + octet_length(answer) + 8), 0)").first()[0]
     n_blocks, corpus = math.ceil(size / search.block_bytes), documents.select(doc_key(), doc_text())
@@ -155,9 +156,11 @@ class _Index:
         lcs_share = weighted_lcs(equal, weights) / weights.sum()
         answered = weighted_lcs(answer[:, None] == nearby, self.weights[answer]) / self.weights[answer].sum()
         answer_found = bool(answered >= search.min_answer_share)
-        is_reworded = lcs_share >= search.min_lcs_share or answer_found and word_share >= search.min_word_share
-        # A few rare words may hold most of a passage's weight, so the words must also be enough in number.
-        if is_quoted or is_reworded and present.sum() >= max(search.min_words, search.min_word_share * len(wanted)):
+        # A few rare words may hold most of a passage's weight, so each share must also be reached in number.
+        in_order, in_any_order = weighted_lcs(equal, np.ones(len(wanted))), present.sum()
+        is_edited = min(lcs_share, in_order / len(wanted)) >= search.min_lcs_share
+        is_answered = answer_found and min(word_share, in_any_order / len(wanted)) >= search.min_word_share
+        if is_quoted or ((is_edited or is_answered) and in_any_order >= search.min_words):
             return round(lcs_share, 6), round(word_share, 6), answer_found
         return None
 
@@ -182,7 +185,7 @@ def _build_index(corpus: DataFrame, items: pa.RecordBatch, search: LeakSearch) -
     rarities = np.log1p((n_passages + len(term_sets)) / np.maximum(frequencies, 1))
     # Words that the benchmark lacks only lengthen a passage's vector. They weigh as much as a typical word.
     weights = np.append(rarities, [np.median(rarities), 0]).astype(np.float32)
-    vectors = _fit_latent_space(corpus, vocabulary, weights, term_sets, n_passages, search)
+    vectors = _fit_latent_space(corpus, vocabulary, weights, passages, n_passages, search)
     basis = (np.pad(vectors, ((0, 2), (0, 0))) * weights[:, None]).astype(np.float32)
     given = Passages.of(items["answer"], vocabulary)
     texts, answers = (np.split(side.terms, side.bounds[1:-1]) for side in (passages, given))
@@ -207,18 +210,15 @@ def _passage_frequencies(corpus: DataFrame, vocabulary: pa.Array) -> tuple[np.nd
 
 
 def _fit_latent_space(
-    corpus: DataFrame,
-    vocabulary: pa.Array,
-    weights: np.ndarray,
-    item_sets: np.ndarray,
-    n_passages: int,
-    search: LeakSearch,
+    corpus: DataFrame, vocabulary: pa.Array, weights: np.ndarray, items: Passages, n_passages: int, search: LeakSearch
 ) -> np.ndarray:
-    """The sample weighs as much as the items together, so that a large corpus cannot crowd them out of the space."""
+    """The sample weighs about as much as the items, so that a large corpus cannot crowd them out of the space."""
     size, sampled = len(vocabulary), min(search.max_fit_passages, n_passages)
-    length = math.sqrt(min(len(item_sets) / max(sampled, 1), 1))
+    length = math.sqrt(min(len(items.starts) / max(sampled, 1), 1))
+    # The words of a long item are in two passages each. At full weight they would crowd out the short items.
+    item_lengths = np.where(np.bincount(items.texts)[items.texts] > 1, math.sqrt(0.5), 1.0)[:, None]
 
-    def matrix_rows(term_sets: np.ndarray, length: float) -> Columns:
+    def matrix_rows(term_sets: np.ndarray, length: float | np.ndarray) -> Columns:
         known, values = term_sets < size, weights[term_sets].astype(float)
         values *= length / np.linalg.norm(values, axis=1, keepdims=True)
         offsets = offsets_of(known.sum(axis=1)).astype(np.int32)
@@ -234,5 +234,7 @@ def _fit_latent_space(
     tasks = sampled // _PASSAGES_PER_FIT_TASK + 1
     drawn = corpus.where(F.pmod(F.xxhash64("doc_key"), F.lit(n_passages)) < sampled).select("text").repartition(tasks)
     sample = map_batches(drawn, vectorise, _MATRIX_SCHEMA).orderBy(F.xxhash64("columns")).limit(sampled)
-    own = corpus.sparkSession.createDataFrame(pa.table(matrix_rows(item_sets, 1.0)), _MATRIX_SCHEMA)
-    return right_singular_vectors(scratch_table(sample.union(own).repartition(tasks)), size, search.rank)
+    own = corpus.sparkSession.createDataFrame(pa.table(matrix_rows(items.term_sets(), item_lengths)), _MATRIX_SCHEMA)
+    strengths, vectors = randomised_svd(scratch_table(sample.union(own).repartition(tasks)), size, search.rank)
+    # A direction stronger than one passage is shared by many, like a language, and would make them all look alike.
+    return vectors / np.maximum(strengths, 1)

@@ -14,8 +14,10 @@ from parcelstar.llm.batches import Batches, Columns, map_batches
 _OVERSAMPLING = 16
 
 
-def right_singular_vectors(rows: DataFrame, n_columns: int, rank: int, passes: int = 3, seed: int = 0) -> np.ndarray:
-    """The leading right singular vectors, as columns. ``rows`` has the arrays ``columns`` and ``values``.
+def randomised_svd(
+    rows: DataFrame, n_columns: int, rank: int, passes: int = 3, seed: int = 0
+) -> tuple[np.ndarray, np.ndarray]:
+    """The leading singular values, and their right vectors as columns. ``rows`` has arrays ``columns`` and ``values``.
 
     Each pass multiplies a random basis by ``AᵀA``, which turns it towards the leading vectors. Every task multiplies by
     its own rows, and the products are summed by one task for each vector. Only the basis, ``n_columns`` by a little
@@ -27,7 +29,7 @@ def right_singular_vectors(rows: DataFrame, n_columns: int, rank: int, passes: i
         product = _gram_times(rows, basis)
     squares, rotation = np.linalg.eigh(basis.T @ product)
     leading = np.flatnonzero(squares > 1e-9 * squares.max(initial=0))[::-1][:rank]
-    return np.linalg.qr(product @ rotation[:, leading]).Q
+    return np.sqrt(squares[leading]), np.linalg.qr(product @ rotation[:, leading]).Q
 
 
 def _gram_times(rows: DataFrame, basis: np.ndarray) -> np.ndarray:

@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 
 from parcelstar.llm.decontamination import LeakSearch, drop_contaminated, find_leaks, flag_contaminated, weighted_lcs
-from parcelstar.llm.low_rank import right_singular_vectors
+from parcelstar.llm.low_rank import randomised_svd
 from tests.building import frame, rows_of
 from tests.llm.corpus import ODD_ROWS, documents, prose
 
@@ -82,5 +82,6 @@ def test_the_randomised_svd_finds_the_leading_vectors(spark):
     draw = np.random.default_rng(1)
     matrix = draw.standard_normal((300, 60)) * 0.8 ** np.arange(60) * (draw.random((300, 60)) < 0.3)
     rows = [(np.flatnonzero(row).tolist(), row[row != 0].tolist()) for row in matrix] + [([], [])]
-    found = right_singular_vectors(frame(spark, "columns array<int>, values array<double>", rows), 60, 4)
-    assert np.abs(np.linalg.svd(matrix).Vh[:4] @ found) == pytest.approx(np.eye(4), abs=1e-3)
+    values, vectors = randomised_svd(frame(spark, "columns array<int>, values array<double>", rows), 60, 4)
+    assert values == pytest.approx(np.linalg.svd(matrix).S[:4])
+    assert np.abs(np.linalg.svd(matrix).Vh[:4] @ vectors) == pytest.approx(np.eye(4), abs=1e-3)
