@@ -196,7 +196,7 @@ def _evidence(sentences: _Sentences, vocabulary: pa.Array, toxic: np.ndarray) ->
         return np.divmod(pairs[run_starts(pairs)], len(vocabulary))
 
     texts, words = distinct(sentences.texts[sentences.of_word], sentences.words)
-    chance, evidence = toxic[texts].mean(), np.zeros(len(vocabulary))
+    chance, evidence = min(toxic[texts].mean(), 0.9), np.zeros(len(vocabulary))
     for length in _STEM_LENGTHS:
         stem_of = pc.dictionary_encode(pc.utf8_slice_codeunits(vocabulary, 0, length)).indices.to_numpy()
         holders, stems = distinct(texts, stem_of[words])
