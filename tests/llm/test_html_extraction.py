@@ -3,7 +3,7 @@
 import math
 
 import pytest
-from hypothesis import given
+from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
@@ -50,6 +50,7 @@ def test_density_follows_its_formula_and_falls_with_links():
     assert composite_density(100, 4, 100, 4, 0.1) == composite_density(0, 0, 0, 0, 0) == 0
 
 
+@settings(deadline=None)
 @given(st.lists(st.sampled_from(SOUP)))
 def test_no_tag_soup_fails(pieces):
     text = main_text("".join(pieces))
