@@ -2,11 +2,14 @@
 
 Self-joins double the reach of every message's pointer to an ancestor until it has passed the root, summing the scores
 on the way. That takes a number of joins logarithmic in the depth and gives each leaf the figures of its path. The
-chosen paths are then spelled out from the same pointers. Only ids and numbers take part in these joins.
+chosen paths are then spelled out from the same pointers. Only ids and numbers take part in these joins, and a message
+that has reached its root climbs no further.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -44,17 +47,17 @@ def best_branches(messages: DataFrame, branches: int = 1) -> DataFrame:
     parents = nodes.select(*_MESSAGE, F.col("message_id").alias("above"))
     linked = follow(nodes.select(*_MESSAGE, "parent_id", "score"), "parent_id", parents)
     reach = scratch_table(linked.select(*_MESSAGE, "above", *named(length="1L", total="score")))
-    jumps, climbing = [], None
+    jumps, arrived = [], [reach.where("above IS NULL")]
     # In a tree each step brings some more messages to their root. What is left when none does hangs on a cycle.
-    while (left := reach.where("above IS NOT NULL").count()) not in (0, climbing):
-        climbing = left
-        jumps.append(reach.where("above IS NOT NULL").select(*_MESSAGE, "above", "length"))
-        further = follow(reach, "above", reach.toDF(*_MESSAGE, "next_above", "next_length", "next_total"))
-        doubled = named(above="next_above", length="length + nvl(next_length, 0)", total="total + nvl(next_total, 0)")
-        reach = scratch_table(further.select(*_MESSAGE, *doubled))
+    while not (climbing := reach.where("above IS NOT NULL")).isEmpty() and not arrived[-1].isEmpty():
+        known = reduce(DataFrame.union, arrived, climbing).toDF(*_MESSAGE, "next_above", "next_length", "next_total")
+        doubled = named(above="next_above", length="length + next_length", total="total + next_total")
+        reach = scratch_table(follow(climbing, "above", known, "inner").select(*_MESSAGE, *doubled))
+        jumps.append(climbing.drop("total"))
+        arrived.append(reach.where("above IS NULL"))
 
     answered = nodes.select("tree_id", F.col("parent_id").alias("message_id")).distinct()
-    leaves = follow(reach.where("above IS NULL"), "message_id", answered, "anti")
+    leaves = follow(reduce(DataFrame.union, arrived), "message_id", answered, "anti")
     members = _rank(leaves, branches).select(*_BRANCH, "message_id", (F.col("length") - 1).alias("turn"))
     for jump in reversed(jumps):
         ancestors = follow(members, "message_id", jump, "inner").selectExpr(*_BRANCH, "above", "turn - length")
