@@ -23,7 +23,7 @@ def format_reply_trees(messages: DataFrame, branches: int = 1, trained_role: str
     The columns are ``tree_id``, ``branch``, ``branch_score``, ``text`` and ``loss_spans``: the ``start`` (from 0) and
     ``length``, in code points, of each text of the ``trained_role``. A path becomes one row and has to fit in one.
     """
-    path = ["tree_id", "branch", "branch_score"]
+    path = ["tree_id", "branch"]
     header = F.concat(F.lit(_ROLE_START), escape("role"), F.lit(_ROLE_END))
     turns = best_branches(messages, branches).withColumns({"header": header, "text": escape("text")})
     so_far = Window.partitionBy(*path).orderBy("turn").rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -32,10 +32,11 @@ def format_reply_trees(messages: DataFrame, branches: int = 1, trained_role: str
     span = F.when(F.col("role") == trained_role, F.struct(*named(start=start.cast("int"), length="length(text)")))
     written = F.struct("turn", F.concat("header", "text", F.lit(_TURN_END)).alias("text"))
     return (
-        turns.select(*path, written.alias("written"), span.alias("span"))
+        turns.select(*path, "branch_score", written.alias("written"), span.alias("span"))
         .groupBy(*path)
         .agg(
             *named(
+                branch_score="max(branch_score)",
                 text="array_join(sort_array(collect_list(written)).text, '')",
                 loss_spans="sort_array(collect_list(span))",
             )
