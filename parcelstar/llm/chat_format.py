@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from parcelstar.functions.columns import as_column, named
+from parcelstar.functions.columns import as_column, named, once
 from parcelstar.llm.reply_trees import best_branches
 
 _ROLE_START, _ROLE_END, _TURN_END = "<|", "|>\n", "</s>\n"
@@ -21,15 +21,16 @@ def format_reply_trees(messages: DataFrame, branches: int = 1, trained_role: str
     """One row for each of the ``best_branches``, which also says what becomes of odd rows.
 
     The columns are ``tree_id``, ``branch``, ``branch_score``, ``text`` and ``loss_spans``: the ``start`` (from 0) and
-    ``length``, in code points, of each text of the ``trained_role``. A path becomes one row and has to fit in one.
+    ``length``, in UTF-8 bytes, of each text of the ``trained_role``. A path becomes one row and has to fit in one.
     """
     path = ["tree_id", "branch"]
     header = F.concat(F.lit(_ROLE_START), escape("role"), F.lit(_ROLE_END))
     turns = best_branches(messages, branches).withColumns({"header": header, "text": escape("text")})
     so_far = Window.partitionBy(*path).orderBy("turn").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    rest_of_turn = F.length("text") + len(_TURN_END)
-    start = F.sum(F.length("header") + rest_of_turn).over(so_far) - rest_of_turn
-    span = F.when(F.col("role") == trained_role, F.struct(*named(start=start.cast("int"), length="length(text)")))
+    rest_of_turn = F.octet_length("text") + len(_TURN_END)
+    start = F.sum(F.octet_length("header") + rest_of_turn).over(so_far) - rest_of_turn
+    place = F.struct(*named(start=start.cast("int"), length="octet_length(text)"))
+    span = F.when(F.col("role") == trained_role, place)
     written = F.struct("turn", F.concat("header", "text", F.lit(_TURN_END)).alias("text"))
     return (
         turns.select(*path, "branch_score", written.alias("written"), span.alias("span"))
@@ -63,5 +64,9 @@ def read_turns(text: Column | str) -> Column:
 
 
 def read_trained_texts(text: Column | str, loss_spans: Column | str) -> Column:
-    """The original text under each span of a loss mask."""
-    return F.transform(loss_spans, lambda span: unescape(as_column(text).substr(span["start"] + 1, span["length"])))
+    """The original text under each span of a loss mask. Unlike characters, bytes are found without counting."""
+
+    def cut(data: Column) -> Column:
+        return F.transform(loss_spans, lambda span: unescape(data.substr(span.start + 1, span.length).cast("string")))
+
+    return once(as_column(text).cast("binary"), cut)
