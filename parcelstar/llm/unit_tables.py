@@ -67,7 +67,7 @@ def sum_over_units(documents: DataFrame, units: Units, table: DataFrame, max_hea
     def look_up(batches: Batches) -> Iterator[Columns]:
         for chunk in chunks(batches, max_bytes=2 * CHUNK_BYTES):
             found, owners = units.split(chunk["text"])
-            rows = pc.index_in(found, head["unit"]).fill_null(len(head)).to_numpy()
+            rows = _positions(found, head["unit"])
             is_rare = rows == len(head)
             offsets = np.searchsorted(owners[is_rare], np.arange(len(chunk) + 1)).astype(np.int32)
             yield {
@@ -86,6 +86,14 @@ def sum_over_units(documents: DataFrame, units: Units, table: DataFrame, max_hea
     return parts.groupBy("doc_key").agg(*(F.sum(name).alias(name) for name in ("n_units", *values)))
 
 
+def _positions(units: pa.Array, known: pa.ChunkedArray) -> np.ndarray:
+    """Where each unit is among the known ones, or else their number. The chunk is hashed, as it has fewer units."""
+    encoded = pc.dictionary_encode(units)
+    positions = np.full(len(encoded.dictionary) + 1, len(known))
+    positions[pc.index_in(known, encoded.dictionary).fill_null(-1).to_numpy()] = np.arange(len(known))
+    return positions[encoded.indices.to_numpy()]
+
+
 def _merge_counts(parts: list[pa.RecordBatch]) -> Columns:
     rows = pa.concat_batches(parts)
     encoded = pc.dictionary_encode(rows["unit"])
