@@ -18,8 +18,11 @@ def doc_text(column: str = "text") -> Column:
 
 
 def doc_key() -> Column:
-    """The id with a hash of the text. It is never NULL, and it keeps apart texts whose ids are missing or equal."""
-    return F.struct(doc_id(), F.xxhash64(doc_text()).alias("text_hash")).alias("doc_key")
+    """The id with a hash of the text. It is never NULL, and it keeps apart texts whose ids are missing or equal.
+
+    It has the very type of a key that was read from a table, so that a join keeps its partitioning for the next step.
+    """
+    return F.struct(doc_id(), F.xxhash64(doc_text()).alias("text_hash")).cast(DOC_KEY_TYPE).alias("doc_key")
 
 
 def in_fold(folds: int, fold: int) -> Column:
