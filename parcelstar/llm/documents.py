@@ -5,7 +5,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from parcelstar.operators.joins import MAX_BROADCAST_BYTES
+from parcelstar.scratch import checkpointed
+
 DOC_KEY_TYPE = "struct<doc_id: bigint, text_hash: bigint>"
+_KEY_BYTES = 64
 
 
 def doc_id() -> Column:
@@ -31,8 +35,13 @@ def in_fold(folds: int, fold: int) -> Column:
 
 
 def drop_documents(documents: DataFrame, keys: DataFrame) -> DataFrame:
-    """The rows whose ``doc_key`` is not among ``keys``, with all their columns."""
-    return _matched(documents, keys, "anti").select("row.*")
+    """The rows whose ``doc_key`` is not among ``keys``, with all their columns.
+
+    The keys are counted. If they are few enough to broadcast, the texts are not shuffled.
+    """
+    keys = checkpointed(keys.select("doc_key"))
+    strategy = "broadcast" if keys.count() * _KEY_BYTES <= MAX_BROADCAST_BYTES else "shuffle_hash"
+    return _matched(documents, keys, "anti", strategy).select("row.*")
 
 
 def keep_documents_once(documents: DataFrame, keys: DataFrame) -> DataFrame:
@@ -41,7 +50,7 @@ def keep_documents_once(documents: DataFrame, keys: DataFrame) -> DataFrame:
     return _matched(documents, keys, "semi").withColumn("copy", copy).where("copy = 1").select("row.*")
 
 
-def _matched(documents: DataFrame, keys: DataFrame, how: str) -> DataFrame:
+def _matched(documents: DataFrame, keys: DataFrame, how: str, strategy: str = "shuffle_hash") -> DataFrame:
     """The keys are far narrower than the rows, so hashing them spares the join a sort of the texts."""
     keyed = documents.select(doc_key(), F.struct("*").alias("row"))
-    return keyed.join(keys.select("doc_key").hint("shuffle_hash"), "doc_key", how)
+    return keyed.join(keys.select("doc_key").hint(strategy), "doc_key", how)
