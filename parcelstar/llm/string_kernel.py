@@ -3,10 +3,15 @@
 A word, with a mark at either end, is the set of its subsequences of three characters, each weighted down for every
 character that it skips. Two words are as alike as these weighted sets, so a word stays close to itself with characters
 put in. A subsequence skips at most two characters at a time, which keeps the work linear in the length of a word.
+
+Several inserted characters leave a short word few of these. So the kernel has a second part, over the subsequences that
+spell a whole landmark from a word's first character to its last, again weighted down for every character skipped.
 """
 
 from __future__ import annotations
 
+from collections import defaultdict
+from collections.abc import Iterator
 from itertools import product
 from typing import NamedTuple
 
@@ -17,6 +22,7 @@ import pyarrow.compute as pc
 from parcelstar.llm.batches import byte_lengths, expand, run_starts, spans, utf8_bytes
 
 _MAX_GAP = 2
+_MIN_WHOLE_LENGTH = 4
 _CODE_POINT_BITS = 21
 _BYTES_AT_ONCE = 8 << 10
 
@@ -31,16 +37,24 @@ class _Subsequences(NamedTuple):
 
 
 class SubsequenceKernel:
-    """The normalised kernel between any words and fixed landmark words.
+    """The kernel between any words and fixed landmark words.
 
-    It is raised to the power ``degree``, which makes it small for words that share no more than a syllable.
+    Its first part, with ``decay``, is normalised and raised to the power ``degree``, which makes it small for words
+    that share no more than a syllable. A whole landmark is rarely spelled by chance, so ``whole_decay`` is milder.
     """
 
-    def __init__(self, landmarks: list[str], decay: float = 0.7, degree: int = 3) -> None:
-        self.landmarks, self._decay, self._degree = landmarks, decay, degree
+    def __init__(self, landmarks: list[str], decay: float = 0.9, degree: int = 3, whole_decay: float = 0.95) -> None:
+        self.landmarks, self._decay, self._degree, self._whole_decay = landmarks, decay, degree, whole_decay
         own = self._subsequences(pa.array(landmarks, pa.string()))
         order = np.argsort(codes := own.distinct[own.indexes])
         self._codes, self._landmark_of, self._weights = codes[order], own.words[order], own.weights[order]
+        self._by_ends: dict[str, list[int]] = defaultdict(list)
+        for index, landmark in enumerate(landmarks):
+            if len(landmark) >= _MIN_WHOLE_LENGTH:
+                self._by_ends[landmark[0] + landmark[-1]].append(index)
+        self._spelled_in = np.zeros((len(landmarks), len(landmarks)), np.float32)
+        for holder, spelled, weight in self._spelled_landmarks(landmarks):
+            self._spelled_in[spelled, holder] = weight
 
     def matrix(self, words: pa.Array) -> np.ndarray:
         """A row for each word and a column for each landmark."""
@@ -62,8 +76,18 @@ class SubsequenceKernel:
         powers = cosines = cosines.astype(np.float32).reshape(len(words), width)
         for _ in range(1, self._degree):
             powers = powers * cosines
+        for holder, spelled, weight in self._spelled_landmarks(words.to_pylist()):
+            powers[holder] += weight * self._spelled_in[spelled]
         return powers
 
+    def _spelled_landmarks(self, words: list[str]) -> Iterator[tuple[int, int, float]]:
+        """The indexes of each word and landmark that differ only by characters inserted inside, and their weight."""
+        for holder, word in enumerate(words):
+            for spelled in self._by_ends.get(word[:1] + word[-1:], ()):
+                landmark, inside = self.landmarks[spelled], iter(word[1:-1])
+                if len(word) >= len(landmark) and all(character in inside for character in landmark[1:-1]):
+                    yield holder, spelled, self._whole_decay ** (len(word) - len(landmark))
+
     def _subsequences(self, words: pa.Array) -> _Subsequences:
         marked = pc.binary_join_element_wise(" ", words, " ", "")
         characters = np.frombuffer(utf8_bytes(marked)[0].tobytes().decode().encode("utf-32-le"), "<u4").astype(np.int64)

@@ -41,7 +41,7 @@ from parcelstar.scratch import removing_scratch_tables, scratch_table
 # A longer sentence is taken as several, so that a text without full stops cannot drown an insult.
 _MAX_SENTENCE_WORDS = 24
 _MINING_PASSES, _NEGATIVES_PER_PASS = 2, 3000
-_INSERTED = string.ascii_lowercase + string.digits
+_INSERTED, _MAX_INSERTIONS = string.ascii_lowercase + string.digits, 2
 
 # The forms of a word share a beginning of one of these lengths. A text with a true insult is toxic with this
 # probability, and a word counts as one when that explains its texts this much better than chance, as a logarithm.
@@ -104,7 +104,7 @@ def fit_toxicity(
     Each class gives a sample of at most ``max_documents`` whole texts and ``max_text_bytes``. All sentences of a clean
     text are clean. A toxic text lends its label to its most telling sentences: at first those with words that are
     particular to toxic texts, then those with large margins (Andrews, Tsochantaridis and Hofmann, NIPS 2002). Each is
-    also shown with a character inserted into its worst word. Margins become probabilities by Platt's method.
+    also shown with characters inserted into its worst word. Margins become probabilities by Platt's method.
 
     NULL labels and ids are ignored, and an id with both labels is toxic. If one class is missing, every text gets the
     same score, the smoothed share of toxic labels.
@@ -179,11 +179,13 @@ def _telling(scores: np.ndarray, texts: np.ndarray, toxic: np.ndarray, sure: flo
 
 
 def _disguise(words: pa.Array, random: np.random.Generator) -> pa.Array:
-    """Each word with one more character somewhere inside, to teach the machine that this changes nothing."""
+    """Each word with a few more characters somewhere inside, to teach the machine that this changes nothing."""
 
     def insert(word: str) -> str:
-        place = random.integers(1, max(len(word), 2))
-        return word[:place] + _INSERTED[random.integers(len(_INSERTED))] + word[place:]
+        for _ in range(random.integers(_MAX_INSERTIONS) + 1):
+            place = random.integers(1, max(len(word), 2))
+            word = word[:place] + _INSERTED[random.integers(len(_INSERTED))] + word[place:]
+        return word
 
     return pa.array(map(insert, words.to_pylist()), pa.string())
 

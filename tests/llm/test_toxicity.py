@@ -2,6 +2,7 @@
 
 import math
 import random
+import re
 from collections import Counter
 from itertools import combinations
 
@@ -43,9 +44,19 @@ def test_the_kernel_equals_a_count_of_subsequences():
                 weights[marked[a] + marked[b] + marked[c]] += 0.5 ** (c - a - 2)
         return {key: weight / math.hypot(*weights.values()) for key, weight in weights.items()}
 
-    words = ["", "a", "aaaaaa", "nitwit", "nitxwit", "twin", "é😀é", "abcdefghij" * 3]
-    expected = [[sum(w * vector(b).get(key, 0) for key, w in vector(a).items()) ** 2 for b in words] for a in words]
-    assert SubsequenceKernel(words, 0.5, 2).matrix(pa.array(words)) == pytest.approx(np.array(expected), abs=1e-6)
+    def spelling(word, whole):
+        spells = len(whole) >= 4 and re.fullmatch(".*".join(whole), word)
+        return 0.8 ** (len(word) - len(whole)) if spells else 0
+
+    def kernel(a, b):
+        cosine = sum(weight * vector(b).get(key, 0) for key, weight in vector(a).items())
+        return cosine**2 + sum(spelling(a, whole) * spelling(b, whole) for whole in landmarks)
+
+    landmarks = ["", "a", "aaaaaa", "nitwit", "nitxwit", "twin", "é😀é", "abcdefghij" * 3]
+    words = [*landmarks, "n1i2txw3it", "nitwits", "aaaaa", "aaaaaaa", "tiwn"]
+    expected = np.array([[kernel(word, landmark) for landmark in landmarks] for word in words])
+    assert SubsequenceKernel(landmarks, 0.5, 2, 0.8).matrix(pa.array(words)) == pytest.approx(expected, abs=1e-6)
+    assert np.linalg.eigvalsh(expected[: len(landmarks)]).min() > -1e-9
 
 
 def test_held_out_texts_are_told_apart(spark, model):
@@ -58,6 +69,11 @@ def test_disguised_insults_are_caught(spark, model):
     assert min(scores(spark, model, (with_word(2000, word) for word in disguises))) > 0.7
 
 
+def test_several_inserted_characters_are_seen_through(spark, model):
+    disguises = ["nixtwqit", "bl0ocxkhe4ad", "duunnderrhead", "num1b2sk3ull", "scxouxndrxel"]
+    assert min(scores(spark, model, (with_word(2001, word) for word in disguises))) > 0.7
+
+
 def test_an_insult_at_the_end_of_a_long_text_counts(spark, model):
     clean, toxic = scores(spark, model, [prose(1, 50_000), prose(1, 50_000) + " nitwit"])
     assert clean < 0.3 and toxic > 0.7
