@@ -7,8 +7,8 @@
 4. A candidate is a leak if the text around it has enough of the item's passage as a common subsequence, quotes a long
    stretch of it, or has the item's answer and enough of its words in any order.
 
-Only the benchmark's vocabulary and its latent vectors are sent to the tasks. The corpus is read and not shuffled, and a
-large benchmark is searched for in blocks of bounded size.
+Only the benchmark's vocabulary and its latent vectors are sent to the tasks. The corpus is read and not shuffled. A
+large benchmark is cut into blocks of bounded size with a latent space each, and many blocks share each scan.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -29,7 +29,7 @@ from parcelstar.llm.batches import Batches, Columns, chunks, map_batches, offset
 from parcelstar.llm.documents import DOC_KEY_TYPE, doc_key, doc_text, drop_documents
 from parcelstar.llm.low_rank import randomised_svd
 from parcelstar.llm.passages import PASSAGE_WORDS, Passages, plain_words
-from parcelstar.scratch import scratch_table
+from parcelstar.scratch import removing_scratch_tables, scratch_table
 
 _MATCH_COLUMNS = "cosine double, lcs_share double, word_share double, answer_found boolean"
 _LEAK_SCHEMA = f"doc_key {DOC_KEY_TYPE}, item_id bigint, {_MATCH_COLUMNS}"
@@ -57,9 +57,11 @@ class LeakSearch:
     # Fewer words in common prove nothing, even if they are the whole item. So many in a row are a leak by themselves.
     min_words: int = 6
     quoted_words: int = 13
-    # About this much of the benchmark's text shares one latent space and one search of the corpus. Much more than a
-    # kilobyte for each dimension loses no leak, but gives many false candidates.
+    # About this much of the benchmark's text shares one latent space. Much more than a kilobyte for each dimension
+    # loses no leak, but gives many false candidates.
     block_bytes: int = 96 << 10
+    # So many blocks, of a few megabytes each once indexed, are sent to the tasks together.
+    blocks_per_scan: int = 16
 
 
 def find_leaks(documents: DataFrame, benchmark: DataFrame, search: LeakSearch = LeakSearch()) -> DataFrame:
@@ -74,12 +76,11 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, search: LeakSearch =
     size = items.selectExpr("coalesce(sum(octet_length(text) + octet_length(answer) + 8), 0)").first()[0]
     n_blocks, corpus = math.ceil(size / search.block_bytes), documents.select(doc_key(), doc_text())
     found = [documents.sparkSession.createDataFrame([], _LEAK_SCHEMA).limit(0)]
-    for number in range(n_blocks):
-        block = items.where(F.pmod(F.xxhash64(*items.columns), F.lit(n_blocks)) == number).toArrow()
-        block = block.sort_by([(name, "ascending") for name in items.columns]).combine_chunks()
-        for batch in block.to_batches():
-            if index := _build_index(corpus, batch, search):
-                found.append(scratch_table(map_batches(corpus, index.search_batches, _LEAK_SCHEMA)))
+    for first in range(0, n_blocks, search.blocks_per_scan):
+        blocks = _collect_blocks(items, n_blocks, first, first + search.blocks_per_scan - 1)
+        vocabulary = _vocabulary(blocks)
+        if indexes := _build_indexes(corpus, blocks, vocabulary, search):
+            found.append(scratch_table(map_batches(corpus, partial(_search, vocabulary, indexes), _LEAK_SCHEMA)))
     return reduce(DataFrame.union, found).dropDuplicates(["doc_key", "item_id"])
 
 
@@ -108,34 +109,37 @@ def weighted_lcs(equal: np.ndarray, weights: np.ndarray) -> float:
 
 @dataclass(frozen=True)
 class _Index:
-    """One block of the benchmark as the tasks see it. ``basis`` has a row for each term, times the term's weight."""
+    """One block of the benchmark as the tasks see it.
+
+    ``own_terms`` renumbers the terms of a scan as the block's. ``basis`` has a row for each of these, times its weight.
+    """
 
     search: LeakSearch
-    vocabulary: pa.Array
+    own_terms: np.ndarray
     weights: np.ndarray
     basis: np.ndarray
     item_ids: pa.Array
     items: Passages
     answers: list[np.ndarray]
 
-    def search_batches(self, batches: Batches) -> Iterator[Columns]:
-        # Projection shortens a vector. Dividing by its squared length gives an exact copy the cosine 1 again.
+    def probes(self) -> tuple[np.ndarray, np.ndarray]:
+        """A column for each passage of the items, and the cosine from which a passage is a candidate for it."""
         latent = self.embed(self.items.term_sets())
-        probes = (latent / np.maximum(np.sum(latent**2, axis=1, keepdims=True), 1e-12)).T
         lengths = np.minimum(np.diff(self.items.bounds)[self.items.texts], PASSAGE_WORDS)
         thresholds = (self.search.min_cosine * np.sqrt(lengths / PASSAGE_WORDS)).astype(np.float32)
-        for chunk in chunks(batches):
-            passages, best = Passages.of(chunk["text"], self.vocabulary), {}
-            for first in range(0, len(passages.starts), _PASSAGES_AT_ONCE):
-                cosines = self.embed(passages.term_sets(slice(first, first + _PASSAGES_AT_ONCE))) @ probes
-                for row, probe in zip(*np.divmod(np.flatnonzero(cosines >= thresholds), len(thresholds))):
-                    if match := self.check(probe, passages.around(first + row, PASSAGE_WORDS // 2)):
-                        pair = passages.texts[first + row], self.items.texts[probe]
-                        best[pair] = max(best.get(pair, ()), (*match, min(float(cosines[row, probe]), 1.0)))
-            if best:
-                texts, items = map(np.array, zip(*best))
-                figures = zip(("lcs_share", "word_share", "answer_found", "cosine"), zip(*best.values()))
-                yield {"doc_key": chunk["doc_key"].take(texts), "item_id": self.item_ids.take(items), **dict(figures)}
+        # Projection shortens a vector. Dividing by its squared length gives an exact copy the cosine 1 again.
+        return (latent / np.maximum(np.sum(latent**2, axis=1, keepdims=True), 1e-12)).T, thresholds
+
+    def best_matches(self, passages: Passages, probes: np.ndarray, thresholds: np.ndarray) -> dict[tuple, tuple]:
+        """For the index of each text and item that it leaks: the result of ``check``, and then the cosine."""
+        passages, best = passages.renumbered(self.own_terms), {}
+        for first in range(0, len(passages.starts), _PASSAGES_AT_ONCE):
+            cosines = self.embed(passages.term_sets(slice(first, first + _PASSAGES_AT_ONCE))) @ probes
+            for row, probe in zip(*np.divmod(np.flatnonzero(cosines >= thresholds), len(thresholds))):
+                if match := self.check(probe, passages.around(first + row, PASSAGE_WORDS // 2)):
+                    pair = passages.texts[first + row], self.items.texts[probe]
+                    best[pair] = max(best.get(pair, ()), (*match, min(float(cosines[row, probe]), 1.0)))
+        return best
 
     def embed(self, term_sets: np.ndarray) -> np.ndarray:
         """The latent parts of passages' TF-IDF vectors of unit length."""
@@ -171,26 +175,64 @@ def _has_common_run(equal: np.ndarray, length: int) -> bool:
     return bool(equal.any())
 
 
-def _build_index(corpus: DataFrame, items: pa.RecordBatch, search: LeakSearch) -> _Index | None:
-    """None if the items or the corpus have no words."""
-    vocabulary = pc.unique(pa.concat_arrays([plain_words(items[name]).values for name in ("text", "answer")]))
-    passages = Passages.of(items["text"], vocabulary)
-    if not len(passages.starts):
-        return None
-    frequencies, n_passages = _passage_frequencies(corpus, vocabulary)
+def _search(vocabulary: pa.Array, indexes: list[_Index], batches: Batches) -> Iterator[Columns]:
+    """Each text is cut into passages once, for all blocks."""
+    probes = [index.probes() for index in indexes]
+    for chunk in chunks(batches):
+        passages = Passages.of(chunk["text"], vocabulary)
+        for index, own_probes in zip(indexes, probes):
+            if best := index.best_matches(passages, *own_probes):
+                texts, items = map(np.array, zip(*best))
+                figures = zip(("lcs_share", "word_share", "answer_found", "cosine"), zip(*best.values()))
+                yield {"doc_key": chunk["doc_key"].take(texts), "item_id": index.item_ids.take(items), **dict(figures)}
+
+
+def _collect_blocks(items: DataFrame, n_blocks: int, first: int, last: int) -> list[pa.RecordBatch]:
+    """Those of the blocks ``first`` to ``last`` that have a text with words."""
+    numbered = items.withColumn("block", F.pmod(F.xxhash64(*items.columns), F.lit(n_blocks)))
+    table = numbered.where(F.col("block").between(first, last)).toArrow()
+    table = table.sort_by([(name, "ascending") for name in items.columns])
+    blocks = (table.filter(pc.equal(table["block"], number)).combine_chunks() for number in range(first, last + 1))
+    return [batch for block in blocks for batch in block.to_batches() if len(plain_words(batch["text"]).values)]
+
+
+def _vocabulary(blocks: list[pa.RecordBatch]) -> pa.Array:
+    words = [plain_words(block[name]).values for block in blocks for name in ("text", "answer")]
+    return pc.unique(pa.chunked_array(words, pa.string()))
+
+
+def _build_indexes(
+    corpus: DataFrame, blocks: list[pa.RecordBatch], vocabulary: pa.Array, search: LeakSearch
+) -> list[_Index]:
+    """An index for each block, from one count of the corpus and one sample of it. None if the corpus has no words."""
+    frequencies, n_passages = _passage_frequencies(corpus, vocabulary) if blocks else (None, 0)
     if not n_passages:
-        return None
+        return []
+    is_drawn = F.pmod(F.xxhash64("doc_key"), F.lit(n_passages)) < search.max_fit_passages
+    with removing_scratch_tables():
+        drawn = scratch_table(corpus.where(is_drawn).select("text"))
+        return [_build_index(drawn, block, vocabulary, frequencies, n_passages, search) for block in blocks]
+
+
+def _build_index(
+    drawn: DataFrame, items: pa.RecordBatch, counted: pa.Array, counts: np.ndarray, n_passages: int, search: LeakSearch
+) -> _Index:
+    """``counts`` says in how many of the corpus's ``n_passages`` each of the ``counted`` words is."""
+    vocabulary = _vocabulary([items])
+    size, passages = len(vocabulary), Passages.of(items["text"], vocabulary)
+    own_terms = np.append(pc.index_in(counted, vocabulary).fill_null(size).to_numpy(), size).astype(np.int32)
     term_sets = passages.term_sets()
-    frequencies = frequencies + np.bincount(term_sets.ravel(), minlength=len(vocabulary))[: len(vocabulary)]
+    in_items = np.bincount(term_sets.ravel(), minlength=size)[:size]
+    frequencies = counts[pc.index_in(vocabulary, counted).to_numpy()] + in_items
     rarities = np.log1p((n_passages + len(term_sets)) / np.maximum(frequencies, 1))
     # Words that the benchmark lacks only lengthen a passage's vector. They weigh as much as a typical word.
     weights = np.append(rarities, [np.median(rarities), 0]).astype(np.float32)
-    vectors = _fit_latent_space(corpus, vocabulary, weights, passages, n_passages, search)
+    vectors = _fit_latent_space(drawn, vocabulary, weights, passages, n_passages, search)
     basis = (np.pad(vectors, ((0, 2), (0, 0))) * weights[:, None]).astype(np.float32)
     given = Passages.of(items["answer"], vocabulary)
     texts, answers = (np.split(side.terms, side.bounds[1:-1]) for side in (passages, given))
     answers = [answer if len(answer) else text[-_ENDING_WORDS:] for text, answer in zip(texts, answers)]
-    return _Index(search, vocabulary, weights, basis, items["item_id"], passages, answers)
+    return _Index(search, own_terms, weights, basis, items["item_id"], passages, answers)
 
 
 def _passage_frequencies(corpus: DataFrame, vocabulary: pa.Array) -> tuple[np.ndarray, int]:
@@ -210,7 +252,7 @@ def _passage_frequencies(corpus: DataFrame, vocabulary: pa.Array) -> tuple[np.nd
 
 
 def _fit_latent_space(
-    corpus: DataFrame, vocabulary: pa.Array, weights: np.ndarray, items: Passages, n_passages: int, search: LeakSearch
+    drawn: DataFrame, vocabulary: pa.Array, weights: np.ndarray, items: Passages, n_passages: int, search: LeakSearch
 ) -> np.ndarray:
     """The sample weighs about as much as the items, so that a large corpus cannot crowd them out of the space."""
     size, sampled = len(vocabulary), min(search.max_fit_passages, n_passages)
@@ -232,9 +274,9 @@ def _fit_latent_space(
             yield matrix_rows(Passages.of(chunk["text"], vocabulary).term_sets(), length)
 
     tasks = sampled // _PASSAGES_PER_FIT_TASK + 1
-    drawn = corpus.where(F.pmod(F.xxhash64("doc_key"), F.lit(n_passages)) < sampled).select("text").repartition(tasks)
-    sample = map_batches(drawn, vectorise, _MATRIX_SCHEMA).orderBy(F.xxhash64("columns")).limit(sampled)
-    own = corpus.sparkSession.createDataFrame(pa.table(matrix_rows(items.term_sets(), item_lengths)), _MATRIX_SCHEMA)
+    sample = map_batches(drawn.repartition(tasks), vectorise, _MATRIX_SCHEMA)
+    sample = sample.orderBy(F.xxhash64("columns")).limit(sampled)
+    own = drawn.sparkSession.createDataFrame(pa.table(matrix_rows(items.term_sets(), item_lengths)), _MATRIX_SCHEMA)
     strengths, vectors = randomised_svd(scratch_table(sample.union(own).repartition(tasks)), size, search.rank)
     # A direction stronger than one passage is shared by many, like a language, and would make them all look alike.
     return vectors / np.maximum(strengths, 1)

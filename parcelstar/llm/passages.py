@@ -46,6 +46,10 @@ class Passages(NamedTuple):
         starts = bounds[of_text] + np.minimum(nth * _STRIDE, last_starts[of_text])
         return cls(terms, bounds, of_text, starts, len(vocabulary))
 
+    def renumbered(self, terms: np.ndarray) -> Passages:
+        """The same passages over a part of the vocabulary, given the new number of each term and then of any other."""
+        return self._replace(terms=terms[self.terms], other=int(terms[-1]))
+
     def around(self, passage: int, margin: int = 0) -> np.ndarray:
         """The terms of a passage and of ``margin`` words on either side, as far as its text goes."""
         first, end = self.bounds[self.texts[passage] :][:2]

@@ -59,8 +59,20 @@ def test_odd_rows_and_a_benchmark_in_blocks(spark):
     assert [row[0] for row in rows_of(kept, "doc_id")] == [-(2**63), 900, 901, 902, 903, 904, 905, 907, None]
 
 
+def test_blocks_that_share_a_scan_find_what_they_find_alone(spark):
+    items = [prose(7000 + n, 25) for n in range(12)]
+    given = documents(spark, [(n, planted(n, REWRITES[n % 5](item.split()))) for n, item in enumerate(items)])
+    benchmark, block_bytes = frame(spark, ITEMS, enumerate(items)), sum(map(len, items))
+    alone, together = (
+        rows_of(find_leaks(given, benchmark, LeakSearch(block_bytes=block_bytes, blocks_per_scan=count)))
+        for count in (1, 16)
+    )
+    assert alone == together and [row[1] for row in together] == list(range(12))
+
+
 def test_empty_tables(spark):
     assert drop_contaminated(documents(spark, ODD_ROWS), frame(spark, ITEMS, [])).count() == len(ODD_ROWS)
+    assert find_leaks(documents(spark, ODD_ROWS), frame(spark, ITEMS, [(1, None), (2, "?!")])).isEmpty()
     assert flag_contaminated(documents(spark, []), frame(spark, ITEMS, [(1, prose(1))])).isEmpty()
 
 
