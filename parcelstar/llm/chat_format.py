@@ -11,21 +11,21 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from parcelstar.functions.columns import as_column, named, once
-from parcelstar.llm.reply_trees import best_branches
+from parcelstar.llm.reply_trees import ReplyTrees, best_branches
 
 _ROLE_START, _ROLE_END, _TURN_END = "<|", "|>\n", "</s>\n"
 _NEEDS_ESCAPE = r"\\|<(?=\||/?s>)|\|(?=>)|\[(?=/?INST\])"
 
 
-def format_reply_trees(messages: DataFrame, branches: int = 1, trained_role: str = "assistant") -> DataFrame:
-    """One row for each of the ``best_branches``, which also says what becomes of odd rows.
+def format_reply_trees(trees: ReplyTrees, branches: int = 1, trained_role: str = "assistant") -> DataFrame:
+    """One row for each of the ``best_branches``. That function and ``ReplyTrees`` say what becomes of odd rows.
 
     The columns are ``tree_id``, ``branch``, ``branch_score``, ``text`` and ``loss_spans``: the ``start`` (from 0) and
     ``length``, in UTF-8 bytes, of each text of the ``trained_role``. A path becomes one row and has to fit in one.
     """
     path = ["tree_id", "branch"]
     header = F.concat(F.lit(_ROLE_START), escape("role"), F.lit(_ROLE_END))
-    turns = best_branches(messages, branches).withColumns({"header": header, "text": escape("text")})
+    turns = best_branches(trees, branches).withColumns({"header": header, "text": escape("text")})
     so_far = Window.partitionBy(*path).orderBy("turn").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     rest_of_turn = F.octet_length("text") + len(_TURN_END)
     start = F.sum(F.octet_length("header") + rest_of_turn).over(so_far) - rest_of_turn

@@ -14,7 +14,7 @@ from parcelstar.llm.decontamination import flag_contaminated
 from parcelstar.llm.documents import in_fold
 from parcelstar.llm.html_extraction import extract_main_text
 from parcelstar.llm.mixing import mix_sources
-from parcelstar.llm.reply_trees import thread_turns
+from parcelstar.llm.reply_trees import ReplyTrees
 from parcelstar.llm.simhash import near_duplicate_groups
 from parcelstar.llm.toxicity import fit_toxicity, score_toxicity
 from parcelstar.scratch import scratch_folder
@@ -97,7 +97,7 @@ def conversation_digests(turns: DataFrame) -> DataFrame:
     def digest(texts: Column | str) -> Column:
         return F.sha2(F.array_join(texts, ""), 256)
 
-    read_back = format_reply_trees(thread_turns(turns)).withColumns(
+    read_back = format_reply_trees(ReplyTrees.of_turns(turns)).withColumns(
         {"turns": read_turns("text"), "trained": read_trained_texts("text", "loss_spans")}
     )
     return read_back.select(

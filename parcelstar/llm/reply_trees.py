@@ -3,37 +3,78 @@
 Self-joins double the reach of every message's pointer to an ancestor until it has passed the root, summing the scores
 on the way. That takes a number of joins logarithmic in the depth and gives each leaf the figures of its path. The
 chosen paths are then spelled out from the same pointers. Only ids and numbers take part in these joins, and a message
-that has reached its root climbs no further.
+that has reached its root climbs no further. The texts are shuffled once, at the end, to where their paths are.
 """
 
 from __future__ import annotations
 
 from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from parcelstar.functions.columns import named
+from parcelstar.operators.joins import broadcast_if_small, lookup
+from parcelstar.operators.ordered_groups import OrderedGroups, row_number
 from parcelstar.operators.ranking import top_rows
 from parcelstar.operators.salting import hot_keys, split_lookup
 from parcelstar.scratch import scratch_table
 
 _MESSAGE = ["tree_id", "message_id"]
+_CONTENT = ["tree_id", "content"]
 _BRANCH = ["tree_id", "branch", "branch_score"]
 
 
-def best_branches(messages: DataFrame, branches: int = 1) -> DataFrame:
-    """The turns of the best ``branches`` paths of each tree.
+class ReplyTrees(NamedTuple):
+    """The shapes of some trees, kept apart from their texts.
 
-    ``messages`` has ``tree_id``, ``message_id``, ``parent_id``, ``role``, ``text`` and ``score``. The result has
-    ``tree_id``, ``branch`` (its rank, from 1), ``branch_score``, ``turn`` (from 0), ``role`` and ``text``. Paths rank
-    by the mean score of their messages; ties go to the longer path, then to the smaller id of the leaf.
+    ``links`` has one row for each ``tree_id`` and ``message_id``, with ``parent_id``, ``score`` and ``content``, a hash
+    of what was said. ``contents`` has the ``role`` and ``text`` of each ``tree_id`` and ``content`` at least once. A
+    NULL role or text is empty, and a NULL tree id is a tree like any other.
+    """
 
-    A message whose parent is NULL or absent is a root. One without an id, or in or below a cycle, is on no path. A
-    NULL score is 0, a NULL role or text is empty, and a NULL tree id is a tree like any other. Of several rows with
-    one message id, that with the highest score counts.
+    links: DataFrame
+    contents: DataFrame
+
+    @classmethod
+    def of_messages(cls, messages: DataFrame) -> ReplyTrees:
+        """From ``tree_id``, ``message_id``, ``parent_id``, ``role``, ``text`` and ``score``.
+
+        A NULL score is 0. A row without a message id is left out, and of several with one id the best scored counts.
+        """
+        rows = _with_content(messages.select(*_MESSAGE, "parent_id", "score", "role", "text"))
+        rows = rows.where("message_id IS NOT NULL")
+        links = rows.selectExpr(*_MESSAGE, "parent_id", "nvl(nanvl(double(score), 0D), 0D) AS score", "content")
+        best = top_rows(links, _MESSAGE, [F.desc("score"), "parent_id", "content"], 1, "version")
+        return cls(best.drop("version"), rows.select(*_CONTENT, "role", "text"))
+
+    @classmethod
+    def of_turns(cls, turns: DataFrame) -> ReplyTrees:
+        """From linear conversations (``conv_id``, ``turn``, ``role``, ``text``), in which each row answers the last.
+
+        Every row is a message, repeated ones too. NULL turns come last, and equal turns go by role and then by text.
+        """
+        rows = _with_content(turns.selectExpr("conv_id AS tree_id", "turn IS NULL AS late", "turn", "role", "text"))
+        place = ["tree_id", "turn", "role"]
+        rivals = rows.groupBy(*place).agg(*named(contested="min(content) != max(content)")).where("contested")
+        ordering = lookup(rows, broadcast_if_small(rivals), place).selectExpr(
+            *place, "late", "content", "if(contested, text, '') AS tiebreak"
+        )
+        in_order = OrderedGroups.of(scratch_table(ordering), ["tree_id"], ["late", "turn", "role", "tiebreak"])
+        numbered = in_order.with_columns(message_id=row_number()).rows()
+        links = numbered.select(*_MESSAGE, *named(parent_id="message_id - 1", score="0D"), "content")
+        return cls(links, rows.select(*_CONTENT, "role", "text"))
+
+
+def best_branches(trees: ReplyTrees, branches: int = 1) -> DataFrame:
+    """The turns of the best ``branches`` paths of each tree, partitioned by tree.
+
+    The result has ``tree_id``, ``branch`` (its rank, from 1), ``branch_score``, ``turn`` (from 0), ``role`` and
+    ``text``. Paths rank by the mean score of their messages; ties go to the longer path, then to the smaller id of the
+    leaf. A message whose parent is NULL or absent is a root. One in or below a cycle is on no path.
     """
-    nodes = scratch_table(_one_row_per_message(messages))
+    nodes = scratch_table(trees.links)
     hot_trees = hot_keys(nodes.groupBy("tree_id").count(), ["tree_id"], "count")
 
     def follow(rows: DataFrame, pointer: str, table: DataFrame, how: str = "left") -> DataFrame:
@@ -62,23 +103,29 @@ def best_branches(messages: DataFrame, branches: int = 1) -> DataFrame:
     for jump in reversed(jumps):
         ancestors = follow(members, "message_id", jump, "inner").selectExpr(*_BRANCH, "above", "turn - length")
         members = scratch_table(members.union(ancestors))
-    return follow(members, "message_id", nodes.select(*_MESSAGE, "role", "text")).drop("message_id")
+    places = follow(members, "message_id", nodes.select(*_MESSAGE, "content")).drop("message_id")
+    return _with_texts(places, trees.contents, hot_trees)
 
 
-def thread_turns(turns: DataFrame) -> DataFrame:
-    """Linear conversations (``conv_id``, ``turn``, ``role``, ``text``) as trees in which each row answers the last.
+def _with_content(rows: DataFrame) -> DataFrame:
+    filled = rows.withColumns({name: F.expr(f"nvl(string({name}), '')") for name in ("role", "text")})
+    return filled.withColumn("content", F.xxhash64("role", "text"))
 
-    Every row is a message, repeated ones too. NULL turns come last, and equal turns go by role and then by text.
-    """
-    rows = turns.select("conv_id", "turn", *named(role="nvl(role, '')", text="nvl(text, '')"))
-    number = F.row_number().over(Window.partitionBy("conv_id").orderBy(F.asc_nulls_last("turn"), "role", "text"))
-    return rows.select(*named(tree_id="conv_id", message_id=number, parent_id=number - 1, score="0D"), "role", "text")
 
+def _with_texts(places: DataFrame, contents: DataFrame, hot_trees: DataFrame | None) -> DataFrame:
+    """Sort each text in front of the places that it fills. Unlike a join by message, this keeps a path together.
 
-def _one_row_per_message(messages: DataFrame) -> DataFrame:
-    filled = named(role="nvl(role, '')", text="nvl(text, '')", score="nvl(nanvl(double(score), 0D), 0D)")
-    rows = messages.where("message_id IS NOT NULL").select(*_MESSAGE, "parent_id", *filled)
-    return top_rows(rows, _MESSAGE, [F.desc("score"), "parent_id", "role", "text"], 1, "version").drop("version")
+    A huge tree first sheds, spread over all tasks, the texts that are on none of its chosen paths.
+    """
+    if hot_trees is not None:
+        crowded, ordinary = (lookup(contents, hot_trees, ["tree_id"], how) for how in ("semi", "anti"))
+        chosen = lookup(places, hot_trees, ["tree_id"], "semi").select(*_CONTENT).distinct()
+        contents = ordinary.unionByName(lookup(crowded.dropDuplicates(_CONTENT), chosen, _CONTENT, "semi"))
+    texts = contents.select(*_CONTENT, F.struct("role", "text").alias("said"))
+    together = places.unionByName(texts, allowMissingColumns=True).repartition("tree_id")
+    text_first = Window.partitionBy(*_CONTENT).orderBy(F.asc_nulls_first("branch"))
+    said = F.first("said").over(text_first.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    return together.withColumn("said", said).where("branch IS NOT NULL").select(*_BRANCH, "turn", "said.*")
 
 
 def _rank(leaves: DataFrame, branches: int) -> DataFrame:

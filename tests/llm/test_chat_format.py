@@ -1,11 +1,12 @@
 """Branches against a plain tree walk, and the template's round trip. All chat turns are made up."""
 
 import random
+import re
 
 from pyspark.sql import functions as F
 
 from parcelstar.llm.chat_format import format_reply_trees, read_trained_texts, read_turns
-from parcelstar.llm.reply_trees import best_branches, thread_turns
+from parcelstar.llm.reply_trees import ReplyTrees, best_branches
 from tests.building import frame, rows_of, settings
 
 MESSAGES = "tree_id bigint, message_id bigint, parent_id bigint, role string, text string, score double"
@@ -26,7 +27,8 @@ def test_the_best_branches_equal_a_walk_from_every_leaf(spark):
         for rank, path in enumerate(paths[:3], 1):
             expected += [(tree, rank, turn, str(n)) for turn, n in enumerate(path)]
     with settings(spark, {"spark.parcelstar.maxGroupRows": 15}):
-        found = best_branches(frame(spark, MESSAGES, rows).withColumn("above", F.lit("extra")), branches=3)
+        given = frame(spark, MESSAGES, rows).withColumns(dict.fromkeys(["above", "content"], F.lit("extra")))
+        found = best_branches(ReplyTrees.of_messages(given), branches=3)
     assert rows_of(found, "tree_id", "branch", "turn", "text") == expected
 
 
@@ -42,9 +44,9 @@ def test_orphans_cycles_nulls_and_repeats(spark):
         (7, 3, 2, "user", "below the cycle", 0.0),
         (8, 1, 1, "user", "its own parent", 0.0),
     ]
-    formatted = format_reply_trees(frame(spark, MESSAGES, rows))
+    formatted = format_reply_trees(ReplyTrees.of_messages(frame(spark, MESSAGES, rows)))
     assert rows_of(formatted) == [(None, 1, 2.0, "<||>\n</s>\n<|assistant|>\nbetter</s>\n", [(24, 6)])]
-    assert format_reply_trees(frame(spark, MESSAGES, [])).isEmpty()
+    assert format_reply_trees(ReplyTrees.of_messages(frame(spark, MESSAGES, []))).isEmpty()
 
 
 def test_any_text_is_read_back_and_none_can_forge_a_turn(spark):
@@ -56,7 +58,7 @@ def test_any_text_is_read_back_and_none_can_forge_a_turn(spark):
     chats = [[(draw.choice(["assistant", hostile()]), hostile()) for _ in range(n % 4 + 1)] for n in range(500)]
     chats.append([("assistant", "long " * 100_000)])
     rows = [(number, place, *turn) for number, chat in enumerate(chats) for place, turn in enumerate(chat)]
-    formatted = format_reply_trees(thread_turns(frame(spark, TURNS, rows)))
+    formatted = format_reply_trees(ReplyTrees.of_turns(frame(spark, TURNS, rows)))
     found = rows_of(formatted, "tree_id", "text", read_turns("text"), read_trained_texts("text", "loss_spans"))
     for (_, text, turns, trained), chat in zip(found, chats, strict=True):
         assert turns == chat and trained == [said for role, said in chat if role == "assistant"]
@@ -65,5 +67,17 @@ def test_any_text_is_read_back_and_none_can_forge_a_turn(spark):
 
 def test_linear_turns_keep_ties_and_put_null_turns_last(spark):
     rows = [(1, None, "user", "d"), *[(1, 5, "user", "c")] * 2, (1, 5, "assistant", None), (1, -1, None, "a")]
-    threaded = rows_of(thread_turns(frame(spark, TURNS, rows)), "message_id", "parent_id", "text")
-    assert threaded == [(1, 0, "a"), (2, 1, ""), (3, 2, "c"), (4, 3, "c"), (5, 4, "d")]
+    rows += [(None, None, "user", text) for text in "zxwy"]
+    with settings(spark, {"spark.parcelstar.maxGroupRows": 4}):
+        found = best_branches(ReplyTrees.of_turns(frame(spark, TURNS, rows)))
+    expected = {1: ["a", "", "c", "c", "d"], None: "wxyz"}
+    assert rows_of(found, "tree_id", "turn", "text") == [
+        (tree, *turn) for tree, texts in expected.items() for turn in enumerate(texts)
+    ]
+
+
+def test_the_texts_are_shuffled_once(spark, capsys):
+    given = frame(spark, MESSAGES, [(1, 1, None, "user", "hello", 0.0)])
+    format_reply_trees(ReplyTrees.of_messages(given)).explain("formatted")
+    shuffled = re.findall(r"\) Exchange\nInput (.*)", capsys.readouterr().out)
+    assert sum(bool(re.search("(text|said|written|buf)#", columns)) for columns in shuffled) == 1
