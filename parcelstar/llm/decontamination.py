@@ -3,7 +3,8 @@
 1. Documents and items are cut into overlapping passages, which become TF-IDF vectors. The frequencies are those of the
    whole corpus.
 2. A distributed randomised SVD of the items' passages and a sample of the corpus gives a latent space.
-3. Every passage of every document is compared with every passage of the items by its cosine in that space.
+3. Every passage of every document is compared with every passage of the items by its cosine in that space. A quote
+   may fill too little of a passage to show there, so passages with a long run of words in common are candidates too.
 4. A candidate is a leak if the text around it has enough of the item's passage as a common subsequence, quotes a long
    stretch of it, or has the item's answer and enough of its words in any order.
 
@@ -29,6 +30,7 @@ from parcelstar.llm.batches import Batches, Columns, chunks, map_batches, offset
 from parcelstar.llm.documents import DOC_KEY_TYPE, doc_key, doc_text, drop_documents
 from parcelstar.llm.low_rank import randomised_svd
 from parcelstar.llm.passages import PASSAGE_WORDS, Passages, plain_words
+from parcelstar.llm.quotes import QuoteLookup
 from parcelstar.scratch import removing_scratch_tables, scratch_table
 
 _MATCH_COLUMNS = "cosine double, lcs_share double, word_share double, answer_found boolean"
@@ -130,12 +132,25 @@ class _Index:
         # Projection shortens a vector. Dividing by its squared length gives an exact copy the cosine 1 again.
         return (latent / np.maximum(np.sum(latent**2, axis=1, keepdims=True), 1e-12)).T, thresholds
 
-    def best_matches(self, passages: Passages, probes: np.ndarray, thresholds: np.ndarray) -> dict[tuple, tuple]:
+    def quotes(self) -> QuoteLookup:
+        """The runs of words that make a candidate at any cosine: ``quoted_words`` of an item, or all of a short one."""
+        lengths = np.diff(self.items.bounds)
+        can_leak = lengths >= min(self.search.min_words, self.search.quoted_words)
+        runs = np.minimum(lengths, self.search.quoted_words) * can_leak
+        return QuoteLookup(self.items.term_rows(), self.items.other + 1, runs[self.items.texts])
+
+    def best_matches(
+        self, passages: Passages, probes: np.ndarray, thresholds: np.ndarray, quotes: QuoteLookup
+    ) -> dict[tuple, tuple]:
         """For the index of each text and item that it leaks: the result of ``check``, and then the cosine."""
         passages, best = passages.renumbered(self.own_terms), {}
         for first in range(0, len(passages.starts), _PASSAGES_AT_ONCE):
-            cosines = self.embed(passages.term_sets(slice(first, first + _PASSAGES_AT_ONCE))) @ probes
-            for row, probe in zip(*np.divmod(np.flatnonzero(cosines >= thresholds), len(thresholds))):
+            chosen = slice(first, first + _PASSAGES_AT_ONCE)
+            cosines = self.embed(passages.term_sets(chosen)) @ probes
+            is_candidate = cosines >= thresholds
+            for rows, quoted in quotes.pairs(passages.term_rows(chosen)):
+                is_candidate[rows, quoted] = True
+            for row, probe in zip(*np.divmod(np.flatnonzero(is_candidate), len(thresholds))):
                 if match := self.check(probe, passages.around(first + row, PASSAGE_WORDS // 2)):
                     pair = passages.texts[first + row], self.items.texts[probe]
                     best[pair] = max(best.get(pair, ()), (*match, min(float(cosines[row, probe]), 1.0)))
@@ -177,7 +192,7 @@ def _has_common_run(equal: np.ndarray, length: int) -> bool:
 
 def _search(vocabulary: pa.Array, indexes: list[_Index], batches: Batches) -> Iterator[Columns]:
     """Each text is cut into passages once, for all blocks."""
-    probes = [index.probes() for index in indexes]
+    probes = [(*index.probes(), index.quotes()) for index in indexes]
     for chunk in chunks(batches):
         passages = Passages.of(chunk["text"], vocabulary)
         for index, own_probes in zip(indexes, probes):

@@ -56,10 +56,14 @@ class Passages(NamedTuple):
         start = self.starts[passage]
         return self.terms[max(start - margin, first) : min(start + PASSAGE_WORDS + margin, end)]
 
-    def term_sets(self, chosen: slice | np.ndarray = slice(None)) -> np.ndarray:
-        """A row for each passage in which every term of the vocabulary stands once: the term frequency is binary."""
+    def term_rows(self, chosen: slice | np.ndarray = slice(None)) -> np.ndarray:
+        """A row for each passage with its terms in order."""
         places = self.starts[chosen, None] + np.arange(PASSAGE_WORDS)
         inside = places < self.bounds[self.texts[chosen] + 1, None]
-        rows = np.sort(np.where(inside, self.terms.take(places, mode="clip"), self.other + 1), axis=1)
+        return np.where(inside, self.terms.take(places, mode="clip"), self.other + 1)
+
+    def term_sets(self, chosen: slice | np.ndarray = slice(None)) -> np.ndarray:
+        """A row for each passage in which every term of the vocabulary stands once: the term frequency is binary."""
+        rows = np.sort(self.term_rows(chosen), axis=1)
         rows[:, 1:][(rows[:, 1:] == rows[:, :-1]) & (rows[:, 1:] < self.other)] = self.other + 1
         return rows

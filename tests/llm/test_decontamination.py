@@ -38,6 +38,22 @@ def test_retrieval_finds_what_checking_every_passage_finds(spark):
     assert set(rows_of(every_pair, "doc_key.doc_id", "item_id")) == {pair for pair in found if pair[0] % 60 == 2}
 
 
+def test_every_short_quote_of_a_long_item_is_found(spark):
+    lengths, items, texts = [12 + n // 3 % 9 for n in range(162)], [], []
+    for n, length in enumerate(lengths):
+        # Short words are common, so a quote of them adds little to a cosine.
+        quote = [word for word in prose(9000 + n, 120).split() if len(word) <= 5][:length]
+        rest = prose(5000 + n, 45 + n % 40).split()
+        place = len(rest) * (n % 3) // 2
+        items.append(" ".join([*rest[:place], *quote, *rest[place:]]))
+        texts.append(planted(n, ["quote", *quote, "unquote"]))
+    given, benchmark = documents(spark, enumerate(texts)), frame(spark, ITEMS, enumerate(items))
+    found = rows_of(find_leaks(given, benchmark), "doc_key.doc_id", "item_id")
+    assert found == [(n, n) for n in range(162) if lengths[n] >= 13]
+    every_pair = find_leaks(given.where("doc_id < 27"), benchmark, LeakSearch(min_cosine=-np.inf))
+    assert rows_of(every_pair, "doc_key.doc_id", "item_id") == [pair for pair in found if pair[0] < 27]
+
+
 def test_a_reordered_question_leaks_only_with_its_answer(spark):
     question = prose(1, 20).split()
     benchmark = frame(spark, f"{ITEMS}, answer string", [(7, " ".join(question), "forty two"), (8, prose(2), None)])
