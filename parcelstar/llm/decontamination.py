@@ -6,7 +6,7 @@
 3. Every passage of every document is compared with every passage of the items by its cosine in that space. A quote
    may fill too little of a passage to show there, so passages with a long run of words in common are candidates too.
 4. A candidate is a leak if the text around it has enough of the item's passage as a common subsequence, quotes a long
-   stretch of it, or has the item's answer and enough of its words in any order.
+   stretch of it, or has the item's answer and enough of its words in any order. A short question needs its answer.
 
 Only the benchmark's vocabulary and its latent vectors are sent to the tasks. The corpus is read and not shuffled. A
 large benchmark is cut into blocks of bounded size with a latent space each, and many blocks share each scan.
@@ -39,6 +39,9 @@ _MATRIX_SCHEMA = "columns array<int>, values array<double>"
 _PASSAGES_AT_ONCE = 512
 _PASSAGES_PER_FIT_TASK = 5000
 
+# A candidate is checked together with so many words on either side.
+_NEARBY_WORDS = PASSAGE_WORDS // 2
+
 # An item without an answer is taken as a text to be completed, whose answer is its last words.
 _ENDING_WORDS = 6
 
@@ -56,8 +59,9 @@ class LeakSearch:
     min_lcs_share: float = 0.6
     min_word_share: float = 0.6
     min_answer_share: float = 0.7
-    # Fewer words in common prove nothing, even if they are the whole item. So many in a row are a leak by themselves.
+    # Fewer words of a question and its given answer prove nothing, unless both are quoted whole.
     min_words: int = 6
+    # So many words in a row are a leak by themselves.
     quoted_words: int = 13
     # About this much of the benchmark's text shares one latent space. Much more than a kilobyte for each dimension
     # loses no leak, but gives many false candidates.
@@ -114,6 +118,7 @@ class _Index:
     """One block of the benchmark as the tasks see it.
 
     ``own_terms`` renumbers the terms of a scan as the block's. ``basis`` has a row for each of these, times its weight.
+    ``answers`` is empty for an item that was given none.
     """
 
     search: LeakSearch
@@ -135,7 +140,8 @@ class _Index:
     def quotes(self) -> QuoteLookup:
         """The runs of words that make a candidate at any cosine: ``quoted_words`` of an item, or all of a short one."""
         lengths = np.diff(self.items.bounds)
-        can_leak = lengths >= min(self.search.min_words, self.search.quoted_words)
+        has_answer = np.array([len(answer) > 0 for answer in self.answers])
+        can_leak = has_answer | (lengths >= min(self.search.min_words, self.search.quoted_words))
         runs = np.minimum(lengths, self.search.quoted_words) * can_leak
         return QuoteLookup(self.items.term_rows(), self.items.other + 1, runs[self.items.texts])
 
@@ -151,7 +157,7 @@ class _Index:
             for rows, quoted in quotes.pairs(passages.term_rows(chosen)):
                 is_candidate[rows, quoted] = True
             for row, probe in zip(*np.divmod(np.flatnonzero(is_candidate), len(thresholds))):
-                if match := self.check(probe, passages.around(first + row, PASSAGE_WORDS // 2)):
+                if match := self.check(probe, passages.around(first + row, _NEARBY_WORDS)):
                     pair = passages.texts[first + row], self.items.texts[probe]
                     best[pair] = max(best.get(pair, ()), (*match, min(float(cosines[row, probe]), 1.0)))
         return best
@@ -165,7 +171,7 @@ class _Index:
 
     def check(self, probe: int, nearby: np.ndarray) -> tuple[float, float, bool] | None:
         """The shares in and out of order and whether the answer is there, if the terms ``nearby`` leak the passage."""
-        wanted, answer = self.items.around(probe), self.answers[self.items.texts[probe]]
+        wanted, item = self.items.around(probe), self.items.texts[probe]
         equal, weights = wanted[:, None] == nearby, self.weights[wanted].astype(float)
         present, search = equal.any(axis=1), self.search
         word_share = weights[present].sum() / weights.sum()
@@ -173,16 +179,40 @@ class _Index:
         if not is_quoted and word_share < min(search.min_word_share, search.min_lcs_share):
             return None
         lcs_share = weighted_lcs(equal, weights) / weights.sum()
+        given, text = self.answers[item], self.items.terms[self.items.bounds[item] : self.items.bounds[item + 1]]
+        answer = given if len(given) else text[-_ENDING_WORDS:]
         answered = weighted_lcs(answer[:, None] == nearby, self.weights[answer]) / self.weights[answer].sum()
         answer_found = bool(answered >= search.min_answer_share)
         # A few rare words may hold most of a passage's weight, so each share must also be reached in number.
         in_order, in_any_order = weighted_lcs(equal, np.ones(len(wanted))), present.sum()
         is_edited = min(lcs_share, in_order / len(wanted)) >= search.min_lcs_share
         is_answered = answer_found and min(word_share, in_any_order / len(wanted)) >= search.min_word_share
-        if is_quoted or ((is_edited or is_answered) and in_any_order >= search.min_words):
+        lacking = search.min_words - in_any_order
+        if is_quoted or ((is_edited or is_answered) and self.answer_makes_up(lacking, wanted, given, nearby)):
             return round(lcs_share, 6), round(word_share, 6), answer_found
         return None
 
+    def answer_makes_up(self, lacking: int, question: np.ndarray, answer: np.ndarray, nearby: np.ndarray) -> bool:
+        """Whether the answer, after or before the question, gives any words ``lacking``, or both are quoted whole.
+
+        A word of the text counts for only one of the two. Of a long answer, the end next to the question is ``nearby``.
+        """
+        if lacking <= 0 or not len(answer):
+            return lacking <= 0
+
+        def matched(terms: np.ndarray) -> np.ndarray:
+            equal = terms[:, None] == nearby
+            return np.array([weighted_lcs(equal, np.ones(len(terms))), weighted_lcs(equal, self.weights[terms])])
+
+        is_whole = all(_has_common_run(part[:, None] == nearby, len(part)) for part in (question, answer))
+        opening, ending = answer[:_NEARBY_WORDS], answer[-_NEARBY_WORDS:]
+        for part, both in (opening, np.append(question, opening)), (ending, np.append(ending, question)):
+            count, weight = matched(both) - matched(question)
+            is_there = weight >= self.search.min_answer_share * self.weights[part].sum()
+            if (is_there and count >= lacking) or (is_whole and count == len(answer)):
+                return True
+        return False
+
 
 def _has_common_run(equal: np.ndarray, length: int) -> bool:
     while length > 1 and equal.any():
@@ -245,8 +275,7 @@ def _build_index(
     vectors = _fit_latent_space(drawn, vocabulary, weights, passages, n_passages, search)
     basis = (np.pad(vectors, ((0, 2), (0, 0))) * weights[:, None]).astype(np.float32)
     given = Passages.of(items["answer"], vocabulary)
-    texts, answers = (np.split(side.terms, side.bounds[1:-1]) for side in (passages, given))
-    answers = [answer if len(answer) else text[-_ENDING_WORDS:] for text, answer in zip(texts, answers)]
+    answers = np.split(given.terms, given.bounds[1:-1])
     return _Index(search, own_terms, weights, basis, items["item_id"], passages, answers)
 
 

@@ -66,6 +66,32 @@ def test_a_reordered_question_leaks_only_with_its_answer(spark):
     ]
 
 
+def test_a_short_question_leaks_with_its_answer(spark):
+    # The questions and answers are made up for the test.
+    items = [
+        (0, "Who wrote Hamlet?", "William Shakespeare"),
+        (1, "Which river flows through Vienna?", "Danube"),
+        (2, "Explain tides.", prose(3, 90)),
+        (3, "Is Rome or Oslo older?", "Rome"),
+        (4, "Name three noble gases.", None),
+    ]
+    leaks = [
+        (0, "Who wrote Hamlet? William Shakespeare"),
+        (0, "William Shakespeare is the answer to: who wrote Hamlet?"),
+        (1, "Q: Which big river flows through Vienna? A: the Danube"),
+        (2, f"Explain tides. {prose(3, 90)}"),
+        (3, "Is Rome or Oslo older? Rome."),
+    ]
+    harmless = [item[1] for item in items] + [
+        "Who wrote Hamlet? William Tell",
+        "William Shakespeare",
+        "a man who once wrote from a hamlet to William about Shakespeare",
+    ]
+    texts = [planted(60 + n, [text]) for n, text in enumerate([text for _, text in leaks] + harmless)]
+    found = find_leaks(documents(spark, enumerate(texts)), frame(spark, f"{ITEMS}, answer string", items))
+    assert rows_of(found, "doc_key.doc_id", "item_id") == [(n, item) for n, (item, _) in enumerate(leaks)]
+
+
 def test_odd_rows_and_a_benchmark_in_blocks(spark):
     ending = " ".join(prose(906, 12_000).split()[-20:])
     items = [(1, ending), (1, ending), (None, prose(907)), (2, None), (3, ""), (4, "one"), (5, prose(909))]
