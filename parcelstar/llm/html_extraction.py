@@ -31,6 +31,10 @@ _OTHER_BLOCKS = set(
     "table tbody tfoot th thead tr ul".split()
 )
 _BLOCKS = (_CONTAINERS | _HEADINGS | _FURNITURE | _OTHER_BLOCKS) - {"button"}
+_PROSE = _HEADINGS | set("blockquote dl figure ol p pre section ul".split())
+
+# An article with less than this share of the largest density sum may be a teaser. It is kept, but displaces nothing.
+_TEASER_SHARE = 0.3
 
 # The open elements that a start tag ends. Any block also ends a paragraph.
 _IMPLIED_ENDS = {
@@ -55,11 +59,11 @@ _NO_DECLARATION = re.compile(r"\b(?:has|with|no|tag|category)[-_]\S+|\b\w{0,20}\
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
-def extract_main_text(pages: DataFrame, min_region_share: float = 0.3) -> DataFrame:
+def extract_main_text(pages: DataFrame) -> DataFrame:
     """For every row of ``pages`` (``page_id``, ``url``, ``html``): its id and URL, ``text`` and ``n_chars``.
 
-    Character references are decoded, and all white space and all breaks between blocks become one space. A region
-    beside the densest one is kept if it reaches the threshold and ``min_region_share`` of that one's density sum.
+    Character references are decoded, and all white space and all breaks between blocks become one space. A region or
+    paragraph beside the densest region is kept, however small, if it reaches the threshold or continues its ``<main>``.
 
     NULL or empty HTML gives an empty text. Unclosed and stray tags are repaired, at any depth of nesting. NULL ids and
     URLs pass through, repeated rows stay repeated, and of two equal regions both are kept. Nothing is shuffled.
@@ -67,18 +71,18 @@ def extract_main_text(pages: DataFrame, min_region_share: float = 0.3) -> DataFr
 
     def extract(batches: Batches) -> Iterator[Columns]:
         for chunk in chunks(batches, "html"):
-            texts = [main_text(html, min_region_share) for html in chunk["html"].to_pylist()]
+            texts = [main_text(html) for html in chunk["html"].to_pylist()]
             yield {"page_id": chunk["page_id"], "url": chunk["url"], "text": texts, "n_chars": list(map(len, texts))}
 
     rows = pages.select("page_id", pages["url"].cast("string"), doc_text("html"))
     return map_batches(rows, extract, "page_id bigint, url string, text string, n_chars bigint")
 
 
-def main_text(html: str, min_region_share: float = 0.3) -> str:
+def main_text(html: str) -> str:
     """The main text of one page."""
     page = _Page(html)
     _measure(page.nodes)
-    _select(page.nodes, min_region_share)
+    _select(page.nodes)
     return " ".join("".join(text if node.selected else " " for node, text in page.texts).split())
 
 
@@ -221,7 +225,7 @@ def _measure(nodes: list[_Node]) -> None:
             node.parent.block.density_sum += node.density
 
 
-def _select(nodes: list[_Node], min_region_share: float) -> None:
+def _select(nodes: list[_Node]) -> None:
     """Mark the nodes of the main text."""
     body, candidates = nodes[0], [node for node in nodes if not node.furniture]
     for node in reversed(candidates):
@@ -230,23 +234,46 @@ def _select(nodes: list[_Node], min_region_share: float) -> None:
         if (parent := node.parent) and (not parent.densest or node.densest.density_sum >= parent.densest.density_sum):
             parent.densest = node.densest
     threshold = min(node.density for node in _path_to_body(body.densest))
-    reached, regions = {None}, set()
-    for node in candidates:
-        if node.parent in reached and node.density >= threshold:
-            reached.add(node)
-            if node.densest.density_sum >= min_region_share * body.densest.density_sum:
-                regions.add(node.densest)
-    # A region is never less than a whole article, or than the container of a paragraph or list.
-    # Where the page marks one of them as an article, the others are not part of it.
-    for region in {region for region in regions if region.article} or regions:
-        (region.article or next(node for node in _path_to_body(region) if node.tag in _CONTAINERS)).selected = True
+    regions, teaser_sum = _regions(candidates, threshold), _TEASER_SHARE * body.densest.density_sum
+    # Where the page marks its story as an article, the other regions are not part of it.
+    has_story = any(region.article and region.densest.density_sum >= teaser_sum for region in regions)
+    for region in regions:
+        region.selected = bool(region.article) or not has_story
     for node in candidates[1:]:
-        is_menu = node.links > 1 and node.link_chars > 0.8 * node.chars and node.density < threshold
-        node.selected |= node.parent.selected and not (is_menu and node.block.tag != "p")
+        node.selected |= node.parent.selected and not (_is_menu(node, threshold) and node.block.tag != "p")
         if node.tag == "h1" and node.parent is body.densest.parent:
             node.selected = True
 
 
+def _regions(candidates: list[_Node], threshold: float) -> set[_Node]:
+    """The densest part of every element that reaches the threshold, and the sections and paragraphs that do."""
+    densest = candidates[0].densest
+    ancestors = list(_path_to_body(densest))
+    main = next((place for place, node in enumerate(ancestors) if node.tag == "main"), -1)
+    path, in_main = set(ancestors), set(ancestors[: main + 1])
+    reached, regions, containers = {None}, set(), {}
+    for node in candidates:
+        containers[node] = node if node.tag in _CONTAINERS else containers[node.parent]
+    for node in candidates:
+        # Density grows with length, so on a page with few links the threshold is above a short section's.
+        continues = node.parent in in_main and node.tag in _PROSE and node.density and not _is_menu(node, threshold)
+        if node.parent not in reached or not (node.density >= threshold or continues):
+            continue
+        reached.add(node)
+        if node not in path and (node.tag in _PROSE or node.parent in in_main):
+            regions.add(node)
+        elif node.densest.density_sum or not densest.density_sum:
+            # A paragraph or list stands for its container, unless it merely lies beside the densest region in it.
+            container = containers[node.densest]
+            regions.add(node if container in path and node not in path else container)
+    # A region is never less than a whole article.
+    return {region.article or region for region in regions}
+
+
+def _is_menu(node: _Node, threshold: float) -> bool:
+    return node.links > 1 and node.link_chars > 0.8 * node.chars and node.density < threshold
+
+
 def _path_to_body(node: _Node | None) -> Iterator[_Node]:
     while node:
         yield node

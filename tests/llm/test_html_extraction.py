@@ -37,6 +37,27 @@ def test_only_the_story_is_kept(layout):
     assert main_text(f"{head}<body><!-- note -->{LAYOUTS[layout]}") == STORY
 
 
+@pytest.mark.parametrize("repeats", [3, 30])
+@pytest.mark.parametrize(
+    "layout",
+    [
+        "<main>{lead}<section>{long}</section><section>{short}</section>{closing}</main>",
+        "{links}<main>{lead}<section>{long}</section><aside>{short}</aside><section>{short}</section>{closing}</main>",
+        '{links}<div>{lead}<div>{long}</div><div>{short}</div>{closing}<p class="ad">Buy</div><p>All rights kept',
+    ],
+)
+def test_an_uneven_story_is_kept_whole_without_an_article_tag(layout, repeats):
+    lead, closing = f"<p>{TEXTS[4]}</p>", f"<p>{TEXTS[5]}</p>"
+    parts = {"lead": lead, "long": PARAGRAPHS * repeats, "short": closing + lead, "closing": closing}
+    expected = [TEXTS[4], *[STORY] * repeats, TEXTS[5], TEXTS[4], TEXTS[5]]
+    assert main_text(layout.format(links=LINKS, **parts)) == " ".join(expected)
+
+
+def test_a_teaser_does_not_displace_the_story():
+    page = f"{LINKS}<div>{PARAGRAPHS * 3}</div><article><p>{TEXTS[4]}</article>"
+    assert main_text(page).startswith(" ".join([STORY] * 3))
+
+
 def test_references_white_space_and_unclosed_tags():
     page = "<article><header><h1>A &amp; B</h1></header><p><b>un<i>bro</i>ken<br>line<p> x&#233;\n\t&lt;p&gt; <p>."
     page += '<p>See <a href="/">this</a>.</article><footer>&copy;'
