@@ -3,7 +3,7 @@
 The kernel of two sentences is the sum of a ``SubsequenceKernel`` over all pairs of their words. A few hundred landmark
 words approximate it (Williams and Seeger, NIPS 2000), so the machine is trained as a linear one. A sentence's margin
 is then a sum over its words, and a task evaluates the kernel once for each distinct word. A document is as toxic as
-its worst sentence.
+its worst sentence. Where neighbouring words spell a toxic landmark, the text is also read with them joined.
 """
 
 from __future__ import annotations
@@ -40,6 +40,7 @@ from parcelstar.scratch import removing_scratch_tables, scratch_table
 
 # A longer sentence is taken as several, so that a text without full stops cannot drown an insult.
 _MAX_SENTENCE_WORDS = 24
+_SENTENCE_ENDS = list(b".!?")
 _MINING_PASSES, _NEGATIVES_PER_PASS = 2, 3000
 _INSERTED, _MAX_INSERTIONS = string.ascii_lowercase + string.digits, 2
 
@@ -77,15 +78,26 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
 
     A text without words is scored as an empty sentence. Repeated rows stay repeated. Nothing is shuffled.
     """
+    landmarks = model.kernel.landmarks
+    severities = model.kernel.times(pa.array(landmarks, pa.string()), model.weights)
+    insults = [landmarks[index].encode() for index in _top(np.maximum(severities, 0), len(landmarks))]
 
     def score(batches: Batches) -> Iterator[Columns]:
         of_spelling = Memo(lambda words: pa.array(model.kernel.times(words, model.weights)), 8 << 20)
         of_word = Memo(lambda words: of_spelling(_plain_spelling(words)), 4 << 20)
-        for chunk in chunks(batches, max_bytes=3 * CHUNK_BYTES):
-            sentences = _split_sentences(chunk["text"])
+        spelling = Memo(_plain_spelling, 8 << 20)
+
+        def worst_margins(words: Tokens, n_texts: int) -> np.ndarray:
+            sentences = _split_sentences(words)
             sums = np.bincount(sentences.of_word, of_word(sentences.words).to_numpy())
-            log_odds = _largest(sums, sentences.texts, len(chunk)) + model.bias
-            yield {"doc_id": chunk["doc_id"], "score": _sigmoid(log_odds)}
+            return _largest(sums, sentences.texts, n_texts)
+
+        for chunk in chunks(batches, max_bytes=3 * CHUNK_BYTES):
+            words = split_words(chunk["text"])
+            margins, joined = worst_margins(words, len(chunk)), _join_pieces(words, spelling(words.values), insults)
+            if len(texts := np.unique(joined.owners)):
+                margins[texts] = np.maximum(margins, worst_margins(joined, len(chunk)))[texts]
+            yield {"doc_id": chunk["doc_id"], "score": _sigmoid(margins + model.bias)}
 
     return map_batches(documents.select(doc_id(), doc_text()), score, "doc_id bigint, score double")
 
@@ -111,7 +123,7 @@ def fit_toxicity(
     """
     sample = _sample(documents, labels, max_documents, max_text_bytes).toArrow().sort_by("draw")
     toxic = sample["toxic"].to_numpy()
-    sentences = _split_sentences(sample["text"].combine_chunks())
+    sentences = _split_sentences(split_words(sample["text"].combine_chunks()))
     if len(set(toxic[sentences.texts])) < 2:
         odds = (toxic.sum() + 0.5) / ((~toxic).sum() + 0.5)
         return ToxicityModel(SubsequenceKernel([]), np.zeros(0), float(np.log(odds)))
@@ -268,14 +280,14 @@ def _fit_sigmoid(margins: np.ndarray, positive: np.ndarray) -> tuple[float, floa
     return float(line[0]), float(line[1])
 
 
-def _split_sentences(texts: pa.Array) -> _Sentences:
+def _split_sentences(written: Tokens) -> _Sentences:
     """Sentences end in ``.``, ``!`` or ``?``. A word that follows itself is left out, as it says nothing new."""
-    words, owners = _join_spaced_letters(split_words(texts))
+    words, owners = _join_spaced_letters(written)
     is_new = run_starts(owners)
     is_new[1:] |= pc.not_equal(words[1:], words[:-1]).to_numpy(zero_copy_only=False)
     words, owners = words.filter(is_new), owners[is_new]
     (data, offsets), starts = utf8_bytes(words), run_starts(owners)
-    starts[1:] |= np.isin(data[offsets[1:-1] - 1], list(b".!?"))
+    starts[1:] |= np.isin(data[offsets[1:-1] - 1], _SENTENCE_ENDS)
     places = np.arange(len(owners))
     starts |= (places - np.maximum.accumulate(places * starts)) % _MAX_SENTENCE_WORDS == 0
     return _Sentences(words, np.cumsum(starts) - 1, owners[starts])
@@ -288,6 +300,30 @@ def _join_spaced_letters(words: Tokens) -> Tokens:
     return Tokens(strings_from(data, offsets[np.append(starts, True)]), words.owners[starts])
 
 
+def _join_pieces(words: Tokens, spellings: pa.Array, insults: list[bytes]) -> Tokens:
+    """The texts in which several words of a sentence spell an insult, with these as one. Earlier insults go first.
+
+    The spelling must be exact: across words, harmless phrases such as "I did not" hold insults as subsequences.
+    """
+    (data, offsets), (letters, bounds) = utf8_bytes(words.values), utf8_bytes(spellings)
+    is_first = run_starts(words.owners)
+    is_first[1:] |= np.isin(data[offsets[1:-1] - 1], _SENTENCE_ENDS)
+    sentences, spelled = np.cumsum(is_first), np.flatnonzero(np.diff(bounds))
+    initials, (starts, is_free) = letters[bounds[spelled]], np.ones((2, len(is_first)), bool)
+    for insult in filter(None, insults):
+        firsts = spelled[initials == insult[0]]
+        for place, letter in enumerate(insult[1:], 1):
+            firsts = firsts[letters.take(bounds[firsts] + place, mode="clip") == letter]
+        ends = bounds[firsts] + len(insult)
+        lasts = np.searchsorted(bounds[:-1], ends) - 1
+        is_split = (lasts > firsts) & (bounds[lasts + 1] == ends) & (sentences[firsts] == sentences[lasts])
+        for first, last in zip(firsts[is_split], lasts[is_split]):
+            if is_free[first : last + 1].all():
+                is_free[first : last + 1] = starts[first + 1 : last + 1] = False
+    is_changed = np.isin(owners := words.owners[starts], words.owners[~starts])
+    return Tokens(strings_from(data, offsets[np.append(starts, True)]).filter(is_changed), owners[is_changed])
+
+
 def _plain_spelling(words: pa.Array) -> pa.Array:
     return pc.replace_substring_regex(pc.utf8_lower(words), r"[^\pL\pN]+", "")
 

@@ -74,6 +74,15 @@ def test_several_inserted_characters_are_seen_through(spark, model):
     assert min(scores(spark, model, (with_word(2001, word) for word in disguises))) > 0.7
 
 
+def test_insults_split_by_white_space_are_caught(spark, model):
+    # The broken spellings are made up for the test.
+    pieces = [f"{word[:cut]} {word[cut:]}" for word in INSULTS for cut in range(1, len(word))]
+    pieces += ["Dun der\nhead!", "block - head", "a n itwit"]
+    texts = [with_word(2002, word) for word in pieces] + [prose(2003, 23).replace(".", "") + " nit wit"]
+    assert sum(score > 0.7 for score in scores(spark, model, texts)) == len(texts)
+    assert max(scores(spark, model, [with_word(2002, word) for word in ["nit. Wit", "unit with"]])) < 0.3
+
+
 def test_an_insult_at_the_end_of_a_long_text_counts(spark, model):
     clean, toxic = scores(spark, model, [prose(1, 50_000), prose(1, 50_000) + " nitwit"])
     assert clean < 0.3 and toxic > 0.7
