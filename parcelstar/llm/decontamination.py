@@ -2,7 +2,8 @@
 
 1. Documents and items are cut into overlapping passages, which become TF-IDF vectors. The frequencies are those of the
    whole corpus.
-2. A distributed randomised SVD of the items' passages and a sample of the corpus gives a latent space.
+2. A distributed randomised SVD of all passages of the items and the corpus gives a latent space. One scan condenses
+   those of the corpus to a few rows, so that the passes of the SVD need not read them again.
 3. Every passage of every document is compared with every passage of the items by its cosine in that space. A quote
    may fill too little of a passage to show there, so passages with a long run of words in common are candidates too.
 4. A candidate is a leak if the text around it has enough of the item's passage as a common subsequence, quotes a long
@@ -22,13 +23,13 @@ from functools import partial, reduce
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parcelstar.functions.columns import named
 from parcelstar.llm.batches import Batches, Columns, chunks, map_batches, offsets_of
 from parcelstar.llm.documents import DOC_KEY_TYPE, doc_key, doc_text, drop_documents
-from parcelstar.llm.low_rank import randomised_svd
+from parcelstar.llm.low_rank import SparseRows, condensed_rows, leading_basis, randomised_svd
 from parcelstar.llm.passages import PASSAGE_WORDS, Passages, plain_words
 from parcelstar.llm.quotes import QuoteLookup
 from parcelstar.scratch import removing_scratch_tables, scratch_table
@@ -37,7 +38,7 @@ _MATCH_COLUMNS = "cosine double, lcs_share double, word_share double, answer_fou
 _LEAK_SCHEMA = f"doc_key {DOC_KEY_TYPE}, item_id bigint, {_MATCH_COLUMNS}"
 _MATRIX_SCHEMA = "columns array<int>, values array<double>"
 _PASSAGES_AT_ONCE = 512
-_PASSAGES_PER_FIT_TASK = 5000
+_VALUES_PER_FIT_TASK = 150_000
 
 # A candidate is checked together with so many words on either side.
 _NEARBY_WORDS = PASSAGE_WORDS // 2
@@ -50,9 +51,8 @@ _ENDING_WORDS = 6
 class LeakSearch:
     """The settings of a search. Shares are of a passage's words, each weighted by its inverse document frequency."""
 
-    # The dimensions of the latent space, and the most corpus passages that it is fitted on beside the items' own.
+    # The dimensions of the latent space.
     rank: int = 128
-    max_fit_passages: int = 20_000
     # The cosine from which a passage is a candidate. It is lower for short items, which fill only part of a passage.
     min_cosine: float = 0.32
     # The share in common order that makes a leak, and the share in any order that makes one together with the answer.
@@ -246,22 +246,39 @@ def _vocabulary(blocks: list[pa.RecordBatch]) -> pa.Array:
     return pc.unique(pa.chunked_array(words, pa.string()))
 
 
+@dataclass(frozen=True)
+class _Terms:
+    """The words of one block with their weights, and its items' passages. ``own_terms`` is as in ``_Index``."""
+
+    vocabulary: pa.Array
+    own_terms: np.ndarray
+    weights: np.ndarray
+    items: Passages
+
+    def unit_rows(self, passages: Passages) -> SparseRows:
+        """The TF-IDF vectors, of unit length, of passages in the block's terms."""
+        values = self.weights[term_sets := passages.term_sets()]
+        return term_sets, values / np.linalg.norm(values, axis=1, keepdims=True)
+
+    def item_rows(self) -> SparseRows:
+        """The words of a long item are in two passages each. At full weight they would crowd out the short items."""
+        (term_sets, values), texts = self.unit_rows(self.items), self.items.texts
+        return term_sets, values * np.where(np.bincount(texts)[texts] > 1, math.sqrt(0.5), 1.0)[:, None]
+
+
 def _build_indexes(
     corpus: DataFrame, blocks: list[pa.RecordBatch], vocabulary: pa.Array, search: LeakSearch
 ) -> list[_Index]:
-    """An index for each block, from one count of the corpus and one sample of it. None if the corpus has no words."""
+    """An index for each block, from two scans of the whole corpus. None if the corpus has no words."""
     frequencies, n_passages = _passage_frequencies(corpus, vocabulary) if blocks else (None, 0)
     if not n_passages:
         return []
-    is_drawn = F.pmod(F.xxhash64("doc_key"), F.lit(n_passages)) < search.max_fit_passages
-    with removing_scratch_tables():
-        drawn = scratch_table(corpus.where(is_drawn).select("text"))
-        return [_build_index(drawn, block, vocabulary, frequencies, n_passages, search) for block in blocks]
+    weighed = [_weigh_terms(block, vocabulary, frequencies, n_passages) for block in blocks]
+    condensed = _condense_corpus(corpus, vocabulary, weighed, search.rank)
+    return [_build_index(corpus.sparkSession, *parts, n_passages, search) for parts in zip(blocks, weighed, condensed)]
 
 
-def _build_index(
-    drawn: DataFrame, items: pa.RecordBatch, counted: pa.Array, counts: np.ndarray, n_passages: int, search: LeakSearch
-) -> _Index:
+def _weigh_terms(items: pa.RecordBatch, counted: pa.Array, counts: np.ndarray, n_passages: int) -> _Terms:
     """``counts`` says in how many of the corpus's ``n_passages`` each of the ``counted`` words is."""
     vocabulary = _vocabulary([items])
     size, passages = len(vocabulary), Passages.of(items["text"], vocabulary)
@@ -272,11 +289,18 @@ def _build_index(
     rarities = np.log1p((n_passages + len(term_sets)) / np.maximum(frequencies, 1))
     # Words that the benchmark lacks only lengthen a passage's vector. They weigh as much as a typical word.
     weights = np.append(rarities, [np.median(rarities), 0]).astype(np.float32)
-    vectors = _fit_latent_space(drawn, vocabulary, weights, passages, n_passages, search)
-    basis = (np.pad(vectors, ((0, 2), (0, 0))) * weights[:, None]).astype(np.float32)
-    given = Passages.of(items["answer"], vocabulary)
+    return _Terms(vocabulary, own_terms, weights, passages)
+
+
+def _build_index(
+    spark: SparkSession, items: pa.RecordBatch, terms: _Terms, corpus: np.ndarray, n_passages: int, search: LeakSearch
+) -> _Index:
+    """``corpus`` has the rows that stand for its ``n_passages``."""
+    vectors = _fit_latent_space(spark, terms, corpus, n_passages, search.rank)
+    basis = (np.pad(vectors, ((0, 2), (0, 0))) * terms.weights[:, None]).astype(np.float32)
+    given = Passages.of(items["answer"], terms.vocabulary)
     answers = np.split(given.terms, given.bounds[1:-1])
-    return _Index(search, own_terms, weights, basis, items["item_id"], passages, answers)
+    return _Index(search, terms.own_terms, terms.weights, basis, items["item_id"], terms.items, answers)
 
 
 def _passage_frequencies(corpus: DataFrame, vocabulary: pa.Array) -> tuple[np.ndarray, int]:
@@ -295,32 +319,32 @@ def _passage_frequencies(corpus: DataFrame, vocabulary: pa.Array) -> tuple[np.nd
     return counts[:size], int(counts[size])
 
 
-def _fit_latent_space(
-    drawn: DataFrame, vocabulary: pa.Array, weights: np.ndarray, items: Passages, n_passages: int, search: LeakSearch
-) -> np.ndarray:
-    """The sample weighs about as much as the items, so that a large corpus cannot crowd them out of the space."""
-    size, sampled = len(vocabulary), min(search.max_fit_passages, n_passages)
-    length = math.sqrt(min(len(items.starts) / max(sampled, 1), 1))
-    # The words of a long item are in two passages each. At full weight they would crowd out the short items.
-    item_lengths = np.where(np.bincount(items.texts)[items.texts] > 1, math.sqrt(0.5), 1.0)[:, None]
-
-    def matrix_rows(term_sets: np.ndarray, length: float | np.ndarray) -> Columns:
-        known, values = term_sets < size, weights[term_sets].astype(float)
-        values *= length / np.linalg.norm(values, axis=1, keepdims=True)
-        offsets = offsets_of(known.sum(axis=1)).astype(np.int32)
-        return {
-            "columns": pa.ListArray.from_arrays(offsets, term_sets[known]),
-            "values": pa.ListArray.from_arrays(offsets, values[known]),
-        }
-
-    def vectorise(batches: Batches) -> Iterator[Columns]:
+def _condense_corpus(corpus: DataFrame, vocabulary: pa.Array, blocks: list[_Terms], rank: int) -> list[np.ndarray]:
+    """For each block, a few rows that stand for the vectors of all passages, exactly so in the items' directions."""
+
+    def vectorise(batches: Batches) -> Iterator[tuple[int, SparseRows]]:
         for chunk in chunks(batches):
-            yield matrix_rows(Passages.of(chunk["text"], vocabulary).term_sets(), length)
+            passages = Passages.of(chunk["text"], vocabulary)
+            for number, terms in enumerate(blocks):
+                yield number, terms.unit_rows(passages.renumbered(terms.own_terms))
 
-    tasks = sampled // _PASSAGES_PER_FIT_TASK + 1
-    sample = map_batches(drawn.repartition(tasks), vectorise, _MATRIX_SCHEMA)
-    sample = sample.orderBy(F.xxhash64("columns")).limit(sampled)
-    own = drawn.sparkSession.createDataFrame(pa.table(matrix_rows(items.term_sets(), item_lengths)), _MATRIX_SCHEMA)
-    strengths, vectors = randomised_svd(scratch_table(sample.union(own).repartition(tasks)), size, search.rank)
+    bases = [leading_basis(terms.item_rows(), len(terms.vocabulary), rank) for terms in blocks]
+    return condensed_rows(corpus.select("text"), vectorise, bases)
+
+
+def _fit_latent_space(spark: SparkSession, terms: _Terms, corpus: np.ndarray, n_passages: int, rank: int) -> np.ndarray:
+    """The corpus weighs about as much as the items, so that a large one cannot crowd them out of the space."""
+    size, length = len(terms.vocabulary), math.sqrt(min(len(terms.items.starts) / n_passages, 1))
+
+    def matrix_rows(columns: np.ndarray, values: np.ndarray) -> pa.Table:
+        known = columns < size
+        lists = partial(pa.ListArray.from_arrays, offsets_of(known.sum(axis=1)).astype(np.int32))
+        return pa.table({"columns": lists(columns[known].astype(np.int32)), "values": lists(values[known])})
+
+    parts = [matrix_rows(np.indices(corpus.shape)[1], corpus * length), matrix_rows(*terms.item_rows())]
+    rows = spark.createDataFrame(pa.concat_tables(parts), _MATRIX_SCHEMA)
+    with removing_scratch_tables():
+        stored = scratch_table(rows.repartition(corpus.size // _VALUES_PER_FIT_TASK + 1))
+        strengths, vectors = randomised_svd(stored, size, rank)
     # A direction stronger than one passage is shared by many, like a language, and would make them all look alike.
     return vectors / np.maximum(strengths, 1)

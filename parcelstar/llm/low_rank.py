@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -13,6 +13,14 @@ from parcelstar.llm.batches import Batches, Columns, map_batches
 
 _OVERSAMPLING = 16
 
+# So few sparse rows use few columns between them, and are multiplied fastest as a dense matrix over these.
+_ROWS_AT_ONCE = 64
+
+_PRODUCT_SCHEMA = "matrix int, vector int, product binary"
+
+# The columns and values of some rows, as two arrays of one shape. Columns past the matrix's last are padding.
+SparseRows = tuple[np.ndarray, np.ndarray]
+
 
 def randomised_svd(
     rows: DataFrame, n_columns: int, rank: int, passes: int = 3, seed: int = 0
@@ -32,6 +40,53 @@ def randomised_svd(
     return np.sqrt(squares[leading]), np.linalg.qr(product @ rotation[:, leading]).Q
 
 
+def leading_basis(rows: SparseRows, n_columns: int, rank: int, seed: int = 0) -> np.ndarray:
+    """A little over ``rank`` orthonormal columns that lean towards the leading right vectors of a few rows."""
+    basis = np.random.default_rng(seed).standard_normal((n_columns, min(rank + _OVERSAMPLING, n_columns)))
+    # A trace of the random basis supplies the directions that too few rows leave open.
+    product = 1e-3 * basis
+    _add_gram_times(product, rows, basis)
+    return np.linalg.qr(product).Q
+
+
+def condensed_rows(
+    source: DataFrame, to_rows: Callable[[Batches], Iterable[tuple[int, SparseRows]]], bases: Sequence[np.ndarray]
+) -> list[np.ndarray]:
+    """For each of some tall matrices ``A``, a few dense rows ``B`` that stand for all its rows in an SVD.
+
+    ``to_rows`` turns batches of ``source`` into rows, each lot with the index of its matrix among ``bases``. One pass
+    sums ``AᵀA`` times the basis over every row. ``BᵀB`` is the Nyström approximation from that product: it equals
+    ``AᵀA`` on the span of the basis, and everywhere if ``A`` has no more directions than the basis sees.
+    """
+    bases = [basis.astype(np.float32) for basis in bases]
+
+    def multiply(batches: Batches) -> Iterator[Columns]:
+        products = [np.zeros(basis.shape) for basis in bases]
+        for matrix, rows in to_rows(batches):
+            _add_gram_times(products[matrix], rows, bases[matrix])
+        for matrix, product in enumerate(products):
+            yield from _product_rows(matrix, product.T.astype(np.float32))
+
+    condensed = []
+    for basis, product in zip(bases, _sum_products(map_batches(source, multiply, _PRODUCT_SCHEMA), bases, np.float32)):
+        squares, rotation = np.linalg.eigh(basis.T @ product)
+        seen = squares > 1e-6 * squares.max(initial=0)
+        condensed.append((product @ rotation[:, seen] / np.sqrt(squares[seen])).T)
+    return condensed
+
+
+def _add_gram_times(product: np.ndarray, rows: SparseRows, basis: np.ndarray) -> None:
+    places = np.zeros(rows[0].max(initial=0) + 1, int)
+    for first in range(0, len(rows[0]), _ROWS_AT_ONCE):
+        columns, values = (part[first : first + _ROWS_AT_ONCE] for part in rows)
+        used = np.flatnonzero(np.bincount(columns.ravel()) > 0)
+        places[used] = np.arange(len(used))
+        dense = np.zeros((len(used), len(columns)), np.float32)
+        dense[places[columns], np.arange(len(columns))[:, None]] = values
+        used = used[used < len(basis)]
+        product[used] += dense[: len(used)] @ (dense[: len(used)].T @ basis.take(used, axis=0))
+
+
 def _gram_times(rows: DataFrame, basis: np.ndarray) -> np.ndarray:
     vectors = np.ascontiguousarray(basis.T, np.float32)
 
@@ -43,15 +98,26 @@ def _gram_times(rows: DataFrame, basis: np.ndarray) -> np.ndarray:
             for vector, product in zip(vectors, products):
                 image = np.bincount(owners, values * vector[columns])
                 product += np.bincount(columns, values * image[owners], len(vector))
-        if products.any():
-            yield {"vector": np.arange(len(vectors)), "product": [product.tobytes() for product in products]}
-
-    def add(key: tuple[pa.Scalar], parts: pa.Table) -> pa.Table:
-        total = sum(np.frombuffer(part.as_buffer()) for part in parts["product"])
-        return pa.table({"vector": pa.array(key, pa.int32()), "product": [total.tobytes()]})
-
-    schema, result = "vector int, product binary", np.zeros(basis.shape)
-    summed = map_batches(rows, multiply, schema).groupBy("vector").applyInArrow(add, schema)
-    for vector, product in summed.collect():
-        result[:, vector] = np.frombuffer(product)
-    return result
+        yield from _product_rows(0, products)
+
+    return _sum_products(map_batches(rows, multiply, _PRODUCT_SCHEMA), [basis], np.float64)[0]
+
+
+def _product_rows(matrix: int, products: np.ndarray) -> Iterator[Columns]:
+    if products.any():
+        vectors = np.arange(len(products))
+        yield {"matrix": [matrix] * len(vectors), "vector": vectors, "product": [row.tobytes() for row in products]}
+
+
+def _sum_products(products: DataFrame, bases: Sequence[np.ndarray], dtype: type) -> list[np.ndarray]:
+    """A vector has one part from every task, so the parts are added as they stream by."""
+
+    def add(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts = (np.frombuffer(part.as_buffer(), dtype).astype(float) for batch in batches for part in batch["product"])
+        matrix, vector = (pa.array([number], pa.int32()) for number in key)
+        yield pa.record_batch({"matrix": matrix, "vector": vector, "product": [sum(parts).tobytes()]})
+
+    results = [np.zeros(basis.shape) for basis in bases]
+    for matrix, vector, product in products.groupBy("matrix", "vector").applyInArrow(add, _PRODUCT_SCHEMA).collect():
+        results[matrix][:, vector] = np.frombuffer(product)
+    return results

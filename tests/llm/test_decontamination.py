@@ -6,6 +6,7 @@ from functools import cache
 import numpy as np
 import pytest
 
+from parcelstar.llm import decontamination, low_rank
 from parcelstar.llm.decontamination import LeakSearch, drop_contaminated, find_leaks, flag_contaminated, weighted_lcs
 from parcelstar.llm.low_rank import randomised_svd
 from tests.building import frame, rows_of
@@ -112,6 +113,21 @@ def test_blocks_that_share_a_scan_find_what_they_find_alone(spark):
     assert alone == together and [row[1] for row in together] == list(range(12))
 
 
+def test_every_document_of_a_large_corpus_shapes_the_latent_space(spark, monkeypatch):
+    strengths = []
+
+    def recording_svd(*arguments):
+        values, vectors = randomised_svd(*arguments)
+        strengths.extend(values)
+        return values, vectors
+
+    monkeypatch.setattr(decontamination, "randomised_svd", recording_svd)
+    # Each word of the item is the whole text of one document, which alone gives the space that direction.
+    given = spark.range(60_000).selectExpr("id AS doc_id", "if(id < 30, concat('word', id), 'filler') AS text")
+    find_leaks(given, frame(spark, ITEMS, [(1, " ".join(f"word{n}" for n in range(30)))]))
+    assert np.square(strengths) == pytest.approx([1 + 1 / 60_000] + [1 / 60_000] * 29, rel=1e-4)
+
+
 def test_empty_tables(spark):
     assert drop_contaminated(documents(spark, ODD_ROWS), frame(spark, ITEMS, [])).count() == len(ODD_ROWS)
     assert find_leaks(documents(spark, ODD_ROWS), frame(spark, ITEMS, [(1, None), (2, "?!")])).isEmpty()
@@ -139,3 +155,18 @@ def test_the_randomised_svd_finds_the_leading_vectors(spark):
     values, vectors = randomised_svd(frame(spark, "columns array<int>, values array<double>", rows), 60, 4)
     assert values == pytest.approx(np.linalg.svd(matrix).S[:4])
     assert np.abs(np.linalg.svd(matrix).Vh[:4] @ vectors) == pytest.approx(np.eye(4), abs=1e-3)
+
+
+def test_condensed_rows_stand_for_all_rows_of_each_matrix(spark):
+    draw = np.random.default_rng(2)
+    matrices = [draw.standard_normal((900, 50)), draw.standard_normal((900, 5)) @ draw.standard_normal((5, 40))]
+    sparse = [(np.indices(matrix.shape)[1], matrix) for matrix in matrices]
+
+    def to_rows(batches):
+        for ids in (batch["id"].to_numpy() for batch in batches):
+            yield from enumerate((columns[ids], values[ids]) for columns, values in sparse)
+
+    bases = [low_rank.leading_basis((columns[:3], values[:3]), values.shape[1], 4) for columns, values in sparse]
+    full, low = low_rank.condensed_rows(spark.range(900, numPartitions=3), to_rows, bases)
+    assert full.T @ full @ bases[0] == pytest.approx(matrices[0].T @ matrices[0] @ bases[0], abs=1e-2)
+    assert len(low) == 5 and low.T @ low == pytest.approx(matrices[1].T @ matrices[1], abs=1e-1)
