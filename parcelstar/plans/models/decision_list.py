@@ -13,6 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from parcelstar.functions.columns import named
+from parcelstar.operators.joins import broadcast_if_small, lookup
+from parcelstar.operators.numbering import number_rows
 from parcelstar.operators.salting import salted_lookup
 from parcelstar.scratch import scratch_table
 
@@ -20,19 +22,42 @@ from parcelstar.scratch import scratch_table
 _SURENESS = "(hits + 2 - 2 * sqrt(hits * (1 - hits / examples) + 1)) / (examples + 4)"
 
 
-def predict_labels(rows: DataFrame, row_id: str, label: Column, features: Sequence[Sequence[Column]]) -> DataFrame:
+def predict_labels(
+    rows: DataFrame,
+    row_id: str,
+    label: Column,
+    features: Sequence[Sequence[Column]],
+    max_broadcast_rules: int = 1_000_000,
+) -> DataFrame:
     """``row_id`` and ``prediction`` for all rows, learned from those whose ``label`` is not NULL.
 
     Each feature is given in one or more grains, from coarse to fine. Ties go to the greater label, and the prediction
-    is NULL only if there is no label at all.
+    is NULL only if there is no label at all. ``max_broadcast_rules`` changes how rules are joined, never the result.
     """
     cells = rows.select(row_id, label.alias("label"), F.explode(F.array(*_cells(features))).alias("cell"))
     votes = cells.groupBy("cell", "label").agg(*named(hits="count(label)", size="count(*)"))
     tallies = votes.groupBy("cell").agg(*named(top="max(struct(hits, label))", examples="sum(hits)", size="sum(size)"))
-    learned = tallies.where("examples > 0").select("*", "top.*")
-    rules = learned.select("cell", "label", "size", *named(sureness=_SURENESS))
-    matched = salted_lookup(cells.drop("label"), scratch_table(rules), ["cell"], "size", row_id)
-    return matched.groupBy(row_id).agg(*named(prediction="max(struct(sureness, label)).label"))
+    sureness = named(sureness=f"if(examples > 0, {_SURENESS}, NULL)")
+    rules = scratch_table(tallies.select("*", "top.*").select("cell", "label", "size", *sureness))
+    # The maximum of a number is kept in a hash table, one entry for each row. That of a struct would sort all matches.
+    ranked = number_rows(rules, ["sureness", "label", "cell"], "rank")
+    matched = _matches(cells.drop("label"), ranked.select("cell", "rank", "size"), row_id, max_broadcast_rules)
+    surest = matched.groupBy(row_id).agg(*named(rank="max(rank)"))
+    labels = broadcast_if_small(ranked.selectExpr("rank", "label AS prediction"))
+    return lookup(surest, labels, ["rank"]).select(row_id, "prediction")
+
+
+def _matches(cells: DataFrame, rules: DataFrame, row_id: str, max_broadcast_rules: int) -> DataFrame:
+    """Every cell with the ``rank`` of its rule. Common rules go to the rows, so that only rare cells are shuffled."""
+    n_rules, n_matches = rules.selectExpr("count(*)", "sum(size)").first()
+    rare_size = 0 if n_rules <= max_broadcast_rules else n_matches // max_broadcast_rules
+    is_rare = F.col("size") <= rare_size
+    common = F.broadcast(rules.where(~is_rare).drop("size"))
+    matched = cells.join(common, "cell")
+    if not rare_size:
+        return matched
+    rare = salted_lookup(cells.join(common, "cell", "anti"), rules.where(is_rare), ["cell"], "size", row_id)
+    return matched.unionByName(rare)
 
 
 def _cells(features: Sequence[Sequence[Column]]) -> list[Column]:

@@ -6,12 +6,14 @@ import random
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from parcelstar.plain_sql import plain_sql
 from parcelstar.plans.models import imputation, indexes, patterns, queries, sale_price
+from parcelstar.plans.models.decision_list import predict_labels
 from parcelstar.sources.store import TableStore
 from parcelstar.sources.tables import read_records
-from tests.building import records, rows_of, sold
+from tests.building import final_plan, frame, records, rows_of, settings, sold
 from tests.comparing import run_sql
 
 
@@ -127,6 +129,22 @@ def test_the_type_model_learns_any_number_of_types(spark, describe):
     assert held.predicted_type.nunique() > 110 and (held.predicted_type == held.actual_type).mean() > 0.95
 
 
+def test_a_decision_list_neither_sorts_nor_shuffles_the_matches_of_common_rules(spark):
+    features = [[F.col("id") % 7], [F.col("id") % 11]]
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        plan = final_plan(predict_labels(spark.range(500).selectExpr("id * 3 AS id"), "id", F.col("id") % 7, features))
+    assert "Sort" not in plan and plan.count("Exchange hashpartitioning") == 1
+
+
+@pytest.mark.parametrize("max_broadcast_rules", [1, 12, 1000])
+def test_a_decision_list_follows_the_surest_rule_however_rare(spark, max_broadcast_rules):
+    # Zone x is pure, y is tied and less sure than the rule for all rows, and z has no label to learn from.
+    homes = [("w", "a")] * 8 + [("x", "b")] * 5 + [("y", "b"), ("y", "c")] * 3 + [("x", None), ("z", None)]
+    rows = frame(spark, "id int, zone string, kind string", [(n, *home) for n, home in enumerate(homes)])
+    predicted = predict_labels(rows, "id", F.col("kind"), [[F.col("zone")]], max_broadcast_rules)
+    assert rows_of(predicted) == [(n, "a" if zone == "w" else "b") for n, (zone, _) in enumerate(homes)]
+
+
 def test_the_occupancy_model_ranks_well_and_is_calibrated(spark, sample_dir):
     result = queries.owner_occupancy_model(spark, sample_dir).toPandas()
     assert_fairly_held_out(result, "owner_occupied")
