@@ -59,7 +59,7 @@ def loaded_staged_export(spark: SparkSession, data_dir: str) -> Warehouse:
 
 def _records_through_json(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = temporary_folder(spark, "records")
-    write_record_lines(spread(read_records(spark, data_dir)), folder)
+    write_record_lines(spread(read_records(spark, data_dir)), folder, compressed=True)
     return read_record_lines(spark, folder)
 
 

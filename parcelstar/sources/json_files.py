@@ -13,14 +13,20 @@ from parcelstar.sources.responses import typed_records
 
 _POSITIONS_PER_FILE = 1 << 32
 
+# A compressed file cannot be split among tasks, so none is allowed to grow large.
+_COMPRESSED = {"compression": "gzip", "maxRecordsPerFile": "50000"}
 
-def write_record_lines(records: DataFrame, folder: str) -> None:
-    """Write records to a new folder as JSON Lines in the record schema."""
-    records.write.options(**WRITE_OPTIONS[JSON]).json(folder)
+
+def write_record_lines(records: DataFrame, folder: str, compressed: bool = False) -> None:
+    """Write records to a new folder as JSON Lines in the record schema.
+
+    Every line repeats the field names, so ``compressed`` files, in gzip, take a fraction of the room.
+    """
+    records.write.options(**WRITE_OPTIONS[JSON], **(_COMPRESSED if compressed else {})).json(folder)
 
 
 def read_record_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Read JSON Lines in the record schema. A damaged line fails the job rather than vanishing."""
+    """Read JSON Lines in the record schema, compressed or not. A damaged line fails the job rather than vanishing."""
     return configure(spark).read.schema(RECORD_SCHEMA).options(**READ_OPTIONS[JSON]).json(path)
 
 

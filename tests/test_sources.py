@@ -129,6 +129,13 @@ def test_record_lines_are_read_back_exactly(spark, tmp_path):
     assert rows_of(read_record_lines(spark, str(tmp_path / "lines"))) == rows_of(written)
 
 
+def test_compressed_record_lines_are_cut_into_files_that_tasks_can_share(spark, tmp_path):
+    folder = tmp_path / "lines"
+    write_record_lines(spark.range(120_000, numPartitions=1).toDF("record_no"), str(folder), compressed=True)
+    assert len(list(folder.glob("part-*.json.gz"))) == 3
+    assert read_record_lines(spark, str(folder)).select("record_no").distinct().count() == 120_000
+
+
 def test_array_files_are_read_in_file_order(spark, tmp_path):
     (tmp_path / "b.json").write_text(json.dumps([{"id": "third", "zipCode": "00123"}]))
     (tmp_path / "a.json").write_text(json.dumps([{"id": "first"}, "stray", {"id": "second", "zipCode": 1}], indent=4))

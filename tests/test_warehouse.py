@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from parcelstar.model import COMPACT_STAR, DATES, FACTS, FULL_STAR, LOCATIONS, OWNERS
 from parcelstar.plans.extract.landing import read_landed
 from parcelstar.plans.transform.cleaning import profile_cleaning
-from parcelstar.plans.warehouse import checks, jobs, maintenance
+from parcelstar.plans.warehouse import checks, jobs, maintenance, queries
 from parcelstar.plans.warehouse.consolidation import consolidate
 from parcelstar.plans.warehouse.loading import RejectedLines, Warehouse
 from parcelstar.plans.warehouse.resumable import committed_runs, load_or_resume
@@ -326,3 +326,14 @@ def test_merging_lookalikes_moves_their_facts_and_a_second_run_finds_nothing(lin
 def test_a_date_without_facts_is_listed_once(lines):
     listed = maintenance.dates_with_facts(lines[DATES.name], lines[FACTS.name])
     assert rows_of(listed, "date_id", "fact_id") == [(1, 10), (1, 14), (2, None)]
+
+
+def test_a_star_from_files_keeps_its_json_far_smaller_than_the_text(spark, tmp_path, monkeypatch):
+    homes = [{"formatted_address": f"{n} Elm St", "last_sale_date": sold("2020-06-01")} for n in range(2000)]
+    records(spark, *homes).write.parquet(str(tmp_path / "property_records.parquet"))
+    delivery = tmp_path / "delivery"
+    monkeypatch.setattr(queries, "temporary_folder", lambda *_: str(delivery))
+    assert queries.full_star_from_files(spark, str(tmp_path)).select("location_id").distinct().count() == 2000
+    lines = [line for (line,) in spark.read.text(str(delivery)).collect()]
+    assert len(lines) == 2000
+    assert sum(file.stat().st_size for file in delivery.glob("part-*")) < sum(map(len, lines)) / 4
