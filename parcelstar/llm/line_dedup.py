@@ -142,7 +142,10 @@ def _repeated_at_edges(ranges: DataFrame, min_documents: int) -> dict[LineHash,
 def _stream_repeats(
     ranges: DataFrame, at_edges: dict[LineHash, int], min_documents: int, keep_first: bool
 ) -> DataFrame:
-    """The lines to drop. Between batches a task holds back only a run that is not yet in enough documents."""
+    """The lines to drop. Between batches a task holds back only a run that is not yet in enough documents.
+
+    If a batch ends with a first occurrence, that row is held too, so that its copies in the next batch are known.
+    """
 
     def stream(batches: Batches) -> Iterator[Columns]:
         held: list[pa.RecordBatch] = []
@@ -154,10 +157,12 @@ def _stream_repeats(
             repeated[0] |= runs.first_hash == being_dropped or runs.first_hash in at_edges
             repeated[-1] |= runs.last_hash in at_edges
             spared = runs.is_first & keep_first
-            if runs.first_hash == being_dropped or at_edges.get(runs.first_hash, runs.range) < runs.range:
+            if (runs.first_hash == being_dropped and not held) or at_edges.get(runs.first_hash, runs.range) < runs.range:
                 spared &= runs.of_row > 0
             dropped = rows.filter(repeated[runs.of_row] & ~spared)
             yield {"doc_key": dropped["doc_key"], "position": dropped["position"]}
             held, being_dropped = ([], runs.last_hash) if repeated[-1] else ([rows.slice(runs.starts[-1])], None)
+            if repeated[-1] and spared[-1]:
+                held = [rows.slice(len(rows) - 1)]
 
     return map_batches(ranges, stream, f"doc_key {DOC_KEY_TYPE}, position int")

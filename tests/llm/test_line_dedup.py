@@ -39,6 +39,12 @@ def test_removal_equals_plain_python(spark, min_documents, keep_first):
     assert found == in_order(expected_texts(rows, min_documents, keep_first))
 
 
+def test_a_first_occurrence_stays_when_copies_of_its_row_span_batches(spark):
+    given = documents(spark, [(1, "a\nb\na")] * 20 + [(2, "a")])
+    with settings(spark, FINELY_CUT):
+        assert rows_of(keep_bitmaps(given), "doc_key.doc_id", "keep_runs") == [(1, [(0, 2)]), (2, [])]
+
+
 def test_a_bitmap_holds_runs_of_kept_lines(spark):
     given = documents(spark, [(1, "a\nb\na\na\nc"), (2, "a"), (3, None)])
     assert rows_of(keep_bitmaps(given), "doc_key.doc_id", "n_lines", "keep_runs") == [
